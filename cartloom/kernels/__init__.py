@@ -1,6 +1,6 @@
 """Small NumPy routines that operators apply to one bounded block of rows at a time.
 
-They import nothing else from the library and travel to the executors with the tasks, so the
+They import nothing outside this package and travel to the executors with the tasks, so the
 library needn't be installed there.
 """
 

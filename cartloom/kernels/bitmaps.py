@@ -7,7 +7,7 @@ import pandas as pd
 
 
 def intersect(block: pd.DataFrame) -> pd.DataFrame:
-    """From distinct ``scope``, ``basket``, ``item`` rows of one scope to ``x``, ``y``, ``count``."""
+    """From the distinct ``basket``, ``item`` rows of one ``scope`` to ``x``, ``y``, ``count``."""
     item, items = pd.factorize(block["item"])
     basket, baskets = pd.factorize(block["basket"])
     bitmaps = np.zeros((len(items), len(baskets) // 64 + 1), np.uint64)
@@ -16,7 +16,8 @@ def intersect(block: pd.DataFrame) -> pd.DataFrame:
     found = []
     for first, bitmap in enumerate(bitmaps):
         words = np.flatnonzero(bitmap)
-        shared = np.bitwise_count(bitmaps[:first, words] & bitmap[words]).sum(axis=1, dtype=np.int64)
+        common = bitmaps[:first, words] & bitmap[words]
+        shared = np.bitwise_count(common).sum(axis=1, dtype=np.int64)
         partners = np.flatnonzero(shared)
         found.append((np.full(len(partners), first), partners, shared[partners]))
     x, y, count = map(np.concatenate, zip(*found, strict=True))

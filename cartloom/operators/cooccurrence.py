@@ -150,7 +150,7 @@ class _PairCounter:
             )
         in_giants = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
         sides = [
-            F.col(f"{side}.{part}").alias(f"{part}_{side}") for part in ("item", "n") for side in "ab"
+            F.col(side)[part].alias(f"{part}_{side}") for part in ("item", "n") for side in "ab"
         ]
         return meetings.groupBy("scope", *sides).agg(
             (F.sum("met") + F.max(in_giants)).alias("n_both")
@@ -177,7 +177,8 @@ def _giant_pairs_passing(counter: _PairCounter, keep: PairTest) -> DataFrame | N
     """The pairs that pass ``keep`` on their shared giants alone; None if no item can."""
     in_giants = F.bit_count("mask")
     best_case = Overlap(in_giants, F.col("n"), in_giants, F.col("n_baskets"))
-    items, n_items = materialize_counted(counter.items.where(F.when(in_giants > 0, keep(best_case))))
+    hopeful = F.when(in_giants > 0, keep(best_case))
+    items, n_items = materialize_counted(counter.items.where(hopeful))
     if not n_items:
         return None
     classes = items.select("scope", "mask", "n").distinct()

@@ -7,7 +7,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,9 +61,23 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
 
     Adaptive execution sizes partitions by their bytes, and would leave such a step a few tasks.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return frame.repartition(_cluster_width(frame.sparkSession), *keys)
+
+
+def by_block(frame: DataFrame, block: str, n_blocks: int) -> GroupedData:
+    """Group by a ``block`` number from 0, dealing the blocks out to the tasks in turn.
+
+    Hashing a few large groups would give some tasks several of them and others none. The columns
+    get new identities, so that a frame can be cogrouped with one derived from it.
+    """
+    n_tasks = min(n_blocks, _cluster_width(frame.sparkSession))
+    numbered = frame.withColumn(block, F.col(block).cast("int")).toDF(*frame.columns)
+    return numbered.repartitionById(n_tasks, block).groupBy(block)
+
+
+def _cluster_width(spark: SparkSession) -> int:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def with_totals(frame: DataFrame, **aggregates: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Points:
-    """``rows`` with a unique ``id`` and a ``point`` of ``dimensions`` doubles, none of them null."""
+    """``rows`` with a unique ``id`` and a ``point`` of ``dimensions`` non-null doubles."""
 
     rows: DataFrame
     dimensions: int

@@ -89,8 +89,8 @@ def histograms(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     """Count ``value`` in equal-width bins per group, empty bins included, beside its median."""
     padding = F.when(F.col("minimum") == F.col("maximum"), 0.5).otherwise(0.0)
     low, high = F.col("minimum") - padding, F.col("maximum") + padding
-    summary = describe(values, by, MEDIAN)
-    ranges = materialize(summary.select(*by, "median", low.alias("low"), (high - low).alias("span")))
+    summary = describe(values, by, MEDIAN).withColumns({"low": low, "span": high - low})
+    ranges = materialize(summary.select(*by, "median", "low", "span"))
 
     place = F.floor(bins * (F.col("value") - F.col("low")) / F.col("span") + TIE_TOLERANCE)
     counts = (

@@ -1,7 +1,7 @@
 """Top-k lists for all users at once. No user's history is ever gathered into one row or task.
 
-``owned`` has distinct rows of ``user`` and ``item``. Each operator returns ``user`` and
-``entries``, a list as described in :mod:`cartloom.functions.lists`, of items the user doesn't own.
+Each operator returns ``user`` and ``entries``, a list as described in
+:mod:`cartloom.functions.lists`, of items that the user doesn't own.
 """
 
 from __future__ import annotations
@@ -9,24 +9,27 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.lists import entry
-from cartloom.functions.numbers import tie_key
-from cartloom.operators.frames import ordered_list, spread
+from cartloom.functions.numbers import TIE_DECIMALS, tie_key
+from cartloom.kernels import votes
+from cartloom.operators.baskets import WIDE_BASKET, Baskets, as_members
+from cartloom.operators.frames import by_block, ordered_list, spread
 from cartloom.operators.ranking import Ordering, top_overall, top_per_group, with_position
 from cartloom.sources.scratch import materialize, materialize_measured
 
 # Users are served from this many best items beyond the list length, unless they own too many.
 HEAD_MARGIN = 250
+USERS_PER_BLOCK = 20_000
 
 
 def top_lists(candidates: DataFrame, order: Ordering, k: int) -> DataFrame:
     """Each user's first ``k`` of ``candidates`` (``user``, ``item``, ``score``) by ``order``."""
     best = top_per_group(candidates, ["user"], order, k)
-    listed = ordered_list(entry(F.col("item"), F.col("score")), "rank")
-    return best.groupBy("user").agg(listed.alias("entries"))
+    return best.groupBy("user").agg(_ranked_entries().alias("entries"))
 
 
 def best_unowned(
@@ -37,53 +40,84 @@ def best_unowned(
     shelf: Sequence[str] = (),
     margin: int = HEAD_MARGIN,
 ) -> DataFrame:
-    """The ``offers`` (``item``, ``score``) with the highest score; ties to the smaller item.
+    """The rows of ``users`` with the best ``offers`` (``item``, ``score``); ties to smaller items.
+
+    ``owned`` has distinct rows of ``user`` and ``item``. With ``shelf``, columns of both ``users``
+    and ``offers``, a user draws from their own shelf only.
 
-    With ``shelf``, columns of both ``users`` and ``offers``, a user draws from their own shelf.
     Nearly everybody is served from a short head of the ranking. Those who own too much of it are
     served from the full ranking, which is built only if there are any.
     """
-    shelf, order, length = list(shelf), [-F.col("score"), "item"], k + margin
-    head = top_per_group(offers, shelf, order, length) if shelf else top_overall(offers, order, length)
-    head = materialize(head)
-    listed = ordered_list(entry(F.col("item"), F.col("score")), "rank")
-    heads = head.groupBy(*shelf).agg(listed.alias("head"))
-    facing = users.join(heads, shelf) if shelf else users.withColumn("head", heads.scalar())
-
-    taken = owned.join(head, "item", "left_semi").groupBy("user").agg(F.collect_list("item").alias("taken"))
+    shelf, order = list(shelf), [-F.col("score"), "item"]
+    if shelf:
+        head = materialize(top_per_group(offers, shelf, order, k + margin))
+    else:
+        head = materialize(top_overall(offers, order, k + margin))
+    heads = head.groupBy(*shelf).agg(_ranked_entries().alias("head"))
+    in_head = owned.join(head, "item", "left_semi").groupBy("user")
+    taken, most = materialize_measured(
+        in_head.agg(F.collect_list("item").alias("taken")), taken=F.max(F.size("taken"))
+    )
+    facing = users.join(taken, "user", "left")
+    facing = facing.join(heads, shelf) if shelf else facing.withColumn("head", heads.scalar())
     free = F.filter(
         F.slice("head", 1, F.size("taken") + k),
         lambda offer: ~F.array_contains("taken", offer["item"]),
     )
-    entries = F.slice(F.when(F.col("taken").isNull(), F.col("head")).otherwise(free), 1, k)
-    served = facing.join(taken, "user", "left").select(
-        "user", *shelf, entries.alias("entries"), (F.size("head") == length).alias("has_more")
-    )
-    is_short = F.col("has_more") & (F.size("entries") < k)
-    served, found = materialize_measured(served, short=F.count_if(is_short))
-    if not found["short"]:
-        return served.select("user", "entries")
+    entries = F.slice(F.when(F.isnull("taken"), F.col("head")).otherwise(free), 1, k)
 
-    ranking = with_position(offers, order, shelf)
-    deep = _free_positions(served.where(is_short).select("user", *shelf), owned, ranking, k)
-    lists = top_lists(deep.join(ranking, [*shelf, "position"]), ["position"], k)
-    return served.where(~is_short).select("user", "entries").union(materialize(lists))
+    if (most["taken"] or 0) > margin:
+        collectors = facing.where(F.size("taken") > margin).select("user", *shelf)
+        ranking = with_position(offers, order, shelf)
+        deep = _free_positions(collectors, owned, ranking, k).join(ranking, [*shelf, "position"])
+        facing = facing.join(materialize(top_lists(deep, ["position"], k)), "user", "left")
+        entries = F.coalesce("entries", entries)
+    return facing.select(*users.columns, entries.alias("entries"))
 
 
-def by_similarity(holdings: DataFrame, neighbors: DataFrame, owned: DataFrame, k: int) -> DataFrame:
-    """The items with the highest similarity, summed over what the user holds.
+def by_similarity(
+    holdings: DataFrame, neighbors: DataFrame, k: int, wide: int = WIDE_BASKET
+) -> DataFrame:
+    """The items with the highest similarity, summed over all that the user owns.
+
+    ``holdings`` has a row of ``user``, ``item`` and ``source`` per owned item, and ``neighbors``
+    lists each ``source``'s ``item``, ``similarity`` and ``rank``.
 
-    ``holdings`` has ``user``, ``source`` and the ``count`` of owned items that share that source's
-    neighbours; ``neighbors`` has ``source``, ``item`` and ``similarity``.
+    This is a sparse matrix product, done in blocks of users. A list is shuffled once per block that
+    needs it, not once per owner. Users with more than ``wide`` items stay out of the blocks; their
+    votes are added up across the cluster.
     """
-    votes = (
-        spread(holdings, "user", "source")
-        .join(neighbors, "source")
-        .select("user", "item", (F.col("count") * F.col("similarity")).alias("score"))
+    census = Baskets(as_members(holdings, "user", "item"), wide=wide).census
+    heavy = census.wide.select(F.col("basket").alias("user"))
+    n_blocks = max(
+        math.ceil(census.n_baskets / USERS_PER_BLOCK),
+        holdings.sparkSession.sparkContext.defaultParallelism,
     )
-    vetoes = owned.select("user", "item", F.lit(-math.inf))
-    scores = votes.union(vetoes).groupBy("user", "item").agg(F.sum("score").alias("score"))
-    return top_lists(scores.where("score > 0"), [tie_key(F.col("score")).desc(), "item"], k)
+    light = holdings.join(heavy, "user", "left_anti") if census.n_wide else holdings
+    blocks = light.withColumn("block", F.pmod(F.hash("user"), F.lit(n_blocks)))
+    needed = blocks.select("block", "source").distinct().join(neighbors, "source")
+
+    def score_block(held: pa.Table, listed: pa.Table) -> pa.Table:
+        return votes.best_per_user(held, listed, k, TIE_DECIMALS)
+
+    of_heavy = _sum_across_cluster(holdings.join(heavy, "user"), neighbors, k)
+    of_light = (
+        by_block(blocks, "block", n_blocks)
+        .cogroup(by_block(needed, "block", n_blocks))
+        .applyInArrow(score_block, of_heavy.schema.toNullable())
+    )
+    return of_light.union(of_heavy) if census.n_wide else of_light
+
+
+def _sum_across_cluster(holdings: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:
+    cast = spread(holdings, "user", "item").drop("item").join(neighbors, "source")
+    totals = cast.groupBy("user", "item").agg(F.sum("similarity").alias("score"))
+    unowned = totals.join(holdings, ["user", "item"], "left_anti")
+    return top_lists(unowned, [tie_key(F.col("score")).desc(), "item"], k)
+
+
+def _ranked_entries() -> Column:
+    return ordered_list(entry(F.col("item"), F.col("score")), "rank")
 
 
 def _free_positions(users: DataFrame, owned: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
@@ -92,7 +126,8 @@ def _free_positions(users: DataFrame, owned: DataFrame, ranking: DataFrame, k: i
     Each of those lies at most k places after the start or after an owned position.
     """
     shelf = [name for name in users.columns if name != "user"]
-    taken = users.join(owned, "user").join(ranking, [*shelf, "item"]).select(*users.columns, "position")
+    ranked = users.join(owned, "user").join(ranking, [*shelf, "item"])
+    taken = ranked.select(*users.columns, "position")
     starts = taken.union(users.withColumn("position", F.lit(0)))
     following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + k))
     return starts.withColumn("position", following).subtract(taken)

@@ -119,4 +119,5 @@ def threshold_sweep(
 def each_threshold(thresholds: Sequence[float]) -> Column:
     """One row per threshold from 0 to 1, as a decimal with as many places as the finest needs."""
     places = max(-Decimal(str(threshold)).as_tuple().exponent for threshold in thresholds)
-    return F.explode(F.array(*map(exact, thresholds)).cast(f"array<decimal({places + 1},{places})>"))
+    kind = f"decimal({places + 1},{places})"
+    return F.explode(F.array(*(exact(threshold).cast(kind) for threshold in thresholds)))

@@ -68,5 +68,5 @@ class PrincipalComponents:
 
     def score(self, component: int) -> Column:
         """A row's coordinate along ``component``, counted from 0."""
-        loadings = self.loadings[component].tolist()
-        return add_up(F.col(name) * load for name, load in zip(self.features, loadings, strict=True))
+        loadings = zip(self.features, self.loadings[component].tolist(), strict=True)
+        return add_up(F.col(feature) * loading for feature, loading in loadings)

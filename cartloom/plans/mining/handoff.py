@@ -107,12 +107,11 @@ def _ranked(rule_sets: dict[str, DataFrame]) -> DataFrame:
     return union_all(ranked_handoff(rules, BASKET_TYPES[name]) for name, rules in rule_sets.items())
 
 
-def run_handoff(
-    warehouse: Warehouse, general: TableStore, by_segment: TableStore, output: TableStore
-) -> DataFrame:
+def run_handoff(warehouse: Warehouse, rules: TableStore, output: TableStore) -> DataFrame:
     """Merge the stored general and segment rules, and return them with both sides described."""
-    general_rules = general.read(RANKED_RULES).withColumn("segment", F.lit(None).cast("string"))
-    segment_rules = by_segment.read(RANKED_SEGMENT_RULES).withColumns(
+    mined = rules.snapshot()
+    general_rules = mined.read(RANKED_RULES).withColumn("segment", F.lit(None).cast("string"))
+    segment_rules = mined.read(RANKED_SEGMENT_RULES).withColumns(
         {"basket_type": F.lit(PRODUCT), "condition": F.lit("segment")}
     )
     combined = general_rules.unionByName(segment_rules).select(*HANDOFF_COLUMNS).distinct()
@@ -142,4 +141,4 @@ def readable_rule_handoff(spark: SparkSession, source: str) -> DataFrame:
             lambda: draft.write(RANKED_RULES, _ranked(_mine_rule_sets(miner, HolidayStudy(miner)))),
             lambda: draft.write(RANKED_SEGMENT_RULES, SegmentMiner(miner).ranked_rules()),
         )
-    return run_handoff(miner.warehouse, store, store, store)
+    return run_handoff(miner.warehouse, store, store)

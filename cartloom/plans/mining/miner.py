@@ -99,7 +99,8 @@ class Miner:
         """The number and mean lift of category rules over a grid of thresholds."""
         supports, confidences = self.settings.sweep_supports, self.settings.sweep_confidences
         pairs = apriori_pairs(self.category_baskets, min(supports))
-        return rules.threshold_sweep(rules.pair_rules(pairs, min(confidences)), supports, confidences)
+        loosest = rules.pair_rules(pairs, min(confidences))
+        return rules.threshold_sweep(loosest, supports, confidences)
 
     @shared_property
     def _trial_pairs(self) -> DataFrame:
@@ -124,7 +125,7 @@ class Miner:
         return self._trial_rule_counts().orderBy(*preference).first()
 
     def product_trials(self) -> DataFrame:
-        """Itemsets, rules and mean lift for each trial setting, with the ``selected`` one marked."""
+        """Itemsets, rules and mean lift per trial setting, with the ``selected`` one marked."""
         baskets, chosen = self.frequent_product_baskets, self.product_thresholds
         singles = baskets.items.join(baskets.census.totals, "scope").select("n", "n_baskets")
         itemsets = (

@@ -98,3 +98,8 @@ def run_segment_mining(
 def segment_rule_mining(spark: SparkSession, source: str) -> DataFrame:
     """Ranked product rules for each macro-region."""
     return run_segment_mining(Miner.at(spark, source), TableStore.scratch(spark, "segment_rules"))
+
+
+def segment_rule_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Per macro-region, how many baskets, products, itemsets and rules its mining involves."""
+    return SegmentMiner(Miner.at(spark, source)).summary()

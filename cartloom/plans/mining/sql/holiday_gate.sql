@@ -6,12 +6,14 @@ WITH sides AS (
     FROM $holiday_category_mix GROUP BY category_group
 ), cells AS (
     SELECT
-        dof, coalesce(n_baskets, 0) AS observed, in_side * in_group / sum(n_baskets) OVER () AS expected
+        dof, coalesce(n_baskets, 0) AS observed, in_side * in_group / sum(n_baskets) OVER ()
+        AS expected
     FROM sides JOIN groups ON dof > 0 AND (SELECT count(*) FROM sides) = 2
     LEFT JOIN $holiday_category_mix USING (is_holiday, category_group)
 ), test AS (
     SELECT
-        sum(greatest(abs(observed - expected) - if(dof = 1, 0.5, 0), 0) ** 2 / expected) AS chi_square,
+        sum(greatest(abs(observed - expected) - if(dof = 1, 0.5, 0), 0) ** 2 / expected)
+        AS chi_square,
         max(dof)::INT AS dof
     FROM cells
 ), baskets AS (

@@ -3,7 +3,8 @@ WITH trials AS (
         min_support::DECIMAL(5, 4) AS min_support, min_confidence::DECIMAL(3, 2) AS min_confidence,
         (
             SELECT count(DISTINCT product_id) FROM $frequent_members
-            WHERE n_product >= s.min_support * (SELECT count(DISTINCT order_id) FROM $frequent_members)
+            WHERE n_product >= s.min_support
+                * (SELECT count(DISTINCT order_id) FROM $frequent_members)
         ) + (
             SELECT count(*) // 2 FROM $product_pair_counts WHERE n_both >= s.min_support * n
         ) AS frequent_itemsets,

@@ -1,30 +1,9 @@
-WITH members AS (
-    SELECT DISTINCT region AS segment, order_id, product_id
-    FROM $known_facts JOIN $customer_regions USING (customer_id)
-    WHERE product_id IS NOT NULL AND region IS NOT NULL
-), products AS (
-    SELECT segment, product_id, count(*) AS n_product
-    FROM members
-    GROUP BY segment, product_id
-    HAVING n_product >= 2
-    QUALIFY row_number() OVER (PARTITION BY segment ORDER BY n_product DESC, product_id) <= 500
-), kept AS (
-    SELECT *, count(DISTINCT order_id) OVER (PARTITION BY segment) AS n
-    FROM members JOIN products USING (segment, product_id)
-), rules AS (
-    SELECT
-        segment, a.product_id AS query_item, b.product_id AS recommended_item,
-        count(*) / a.n AS support, count(*) / a.n_product AS confidence,
-        count(*) * a.n / (a.n_product * b.n_product) AS lift
-    FROM kept a JOIN kept b USING (segment, order_id)
-    WHERE a.product_id <> b.product_id
-    GROUP BY segment, a.product_id, b.product_id, a.n, a.n_product, b.n_product
-    HAVING count(*) >= greatest(2, 0.0003 * a.n, 0.05 * a.n_product)
-)
 SELECT
     segment, query_item, recommended_item,
     row_number() OVER (
-        PARTITION BY segment, query_item ORDER BY lift DESC, confidence DESC, recommended_item
+        PARTITION BY segment, query_item
+        ORDER BY n_both * n / (n_a * n_b) DESC, n_both / n_a DESC, recommended_item
     )::INT AS rank,
-    support, confidence, lift
-FROM rules
+    n_both / n AS support, n_both / n_a AS confidence, n_both * n / (n_a * n_b) AS lift
+FROM $segment_pair_counts
+WHERE n_both >= 0.05 * n_a

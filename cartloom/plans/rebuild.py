@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.concurrency import in_parallel
 from cartloom.operators.frames import local_table
 from cartloom.operators.sampling import DEFAULT_SEED
 from cartloom.plans.mining.handoff import run_rule_mining
@@ -42,6 +46,7 @@ class Rebuild:
     ) -> None:
         self._spark, self._source, self._seed = spark, source, seed
         self._extracts = Extracts(spark, source)
+        self._recording = threading.Lock()
         self.warehouse = TableStore(spark, f"{output}/warehouse")
         self.taxonomy = TableStore(spark, f"{output}/taxonomy")
         self.rules = TableStore(spark, f"{output}/rules")
@@ -49,46 +54,70 @@ class Rebuild:
         self.evaluation = TableStore(spark, f"{output}/evaluation")
         self.progress = TableStore(spark, f"{output}/progress")
 
-    def stages(self) -> dict[str, Callable[[], int]]:
-        """The stages in order. Each returns the size of its result."""
-        return {
-            "date_dimension_load": lambda: run_calendar_load(self._extracts, self.warehouse).count(),
-            "category_rollup": lambda: run_rollup(self._extracts, self.taxonomy).count(),
-            "warehouse_load": self._load,
-            "warehouse_cleaning": lambda: run_cleaning(self.warehouse).count(),
-            "warehouse_audit": lambda: run_audit(self.warehouse).count(),
-            "association_rule_mining": self._mine,
-            "customer_segmentation": self._segment,
-            "segment_rule_mining": self._mine_segments,
-            "recommender_evaluation": self._evaluate,
-        }
+    def waves(self) -> list[dict[str, Callable[[], int]]]:
+        """The stages in order; each returns the size of its result.
+
+        The stages of one wave are independent of each other, and run side by side.
+        """
+        return [
+            {"date_dimension_load": self._load_calendar, "category_rollup": self._roll_up},
+            {"warehouse_load": self._load},
+            {"warehouse_cleaning": self._clean},
+            {
+                "warehouse_audit": self._audit,
+                "association_rule_mining": self._mine,
+                "customer_segmentation": self._segment,
+            },
+            {"segment_rule_mining": self._mine_segments},
+            {"recommender_evaluation": self._evaluate},
+        ]
 
     def run(self) -> DataFrame:
         """Run the unfinished stages; return each stage's size and whether it was ``reused``."""
+        earlier = self._finished()
+        for wave in self.waves():
+            pending = [stage for stage in wave.items() if stage[0] not in earlier]
+            in_parallel(self._spark, *(partial(self._run_stage, *stage) for stage in pending))
+        sizes = self._finished()
+        rows = [
+            (name, position, sizes[name], name in earlier)
+            for position, name in enumerate(chain.from_iterable(self.waves()), start=1)
+        ]
+        schema = "stage string, position int, n bigint, reused boolean"
+        return local_table(self._spark, rows, schema)
+
+    def _finished(self) -> dict[str, int]:
         notes = self.progress.snapshot().notes
         if notes.get("source", self._source) != self._source:
             raise ValueError(f"{self.progress.location} belongs to a build of {notes['source']}")
-        earlier = notes.get("finished", {})
-        finished = dict(earlier)
-        for name, stage in self.stages().items():
-            if name not in finished:
-                logger.info("running stage %s", name)
-                finished[name] = stage()
-                with self.progress.transaction() as draft:
-                    draft.notes.update(source=self._source, finished=dict(finished))
-        rows = [
-            (name, position, finished[name], name in earlier)
-            for position, name in enumerate(self.stages(), start=1)
-        ]
-        return local_table(self._spark, rows, "stage string, position int, n bigint, reused boolean")
+        return notes.get("finished", {})
+
+    def _run_stage(self, name: str, stage: Callable[[], int]) -> None:
+        logger.info("running stage %s", name)
+        size = stage()
+        with self._recording, self.progress.transaction() as draft:
+            finished = {**draft.notes.get("finished", {}), name: size}
+            draft.notes.update(source=self._source, finished=finished)
 
     def _cleaned(self) -> Warehouse:
         return open_warehouse(self._spark, self.warehouse.location)
 
+    def _load_calendar(self) -> int:
+        return run_calendar_load(self._extracts, self.warehouse).count()
+
+    def _roll_up(self) -> int:
+        return run_rollup(self._extracts, self.taxonomy).count()
+
     def _load(self) -> int:
         regrouped = Extracts(self._spark, self._source, derived_lookups(self.taxonomy))
         return run_load(regrouped, self.warehouse).count()
 
+    def _clean(self) -> int:
+        return run_cleaning(self.warehouse).count()
+
+    def _audit(self) -> int:
+        return run_audit(self.warehouse).count()
+
     def _mine(self) -> int:
         return run_rule_mining(Miner(self._cleaned()), self.rules).count()
 

@@ -33,7 +33,7 @@ TRAITS = ["category_group_id", "price_bucket"]
 
 def mean_prices(warehouse: Warehouse) -> DataFrame:
     """Per priced product, ``avg_price`` and the ``cents`` and ``units`` that it is the ratio of."""
-    priced = warehouse.facts("product_id", "price").where("product_id IS NOT NULL AND price IS NOT NULL")
+    priced = warehouse.facts("product_id", "price").dropna()
     cents = F.sum((F.col("price") * 100).cast("bigint"))
     totals = priced.groupBy("product_id").agg(cents.alias("cents"), F.count("*").alias("units"))
     return totals.withColumn("avg_price", F.col("cents") / (F.col("units") * 100))
@@ -58,6 +58,7 @@ def content_neighbors(items: DataFrame, n: int = N_NEIGHBORS) -> tuple[DataFrame
     ever compared. Returned are each ``item``'s ``source``, and each source's neighbours as
     ``item``, ``similarity`` and ``rank``. An item that is on its own list of n gets one of n + 1.
     """
+    # Wrapped in structs, two missing traits match in a join.
     items = materialize(items.select("item", *(F.struct(name).alias(name) for name in TRAITS)))
     leaders = materialize(top_per_group(items, TRAITS, ["item"], n + 1).drop("rank"))
     kinds = leaders.select(*TRAITS).distinct()
@@ -74,7 +75,8 @@ def content_neighbors(items: DataFrame, n: int = N_NEIGHBORS) -> tuple[DataFrame
     )
     lists = materialize(top_per_group(offers, TRAITS, [F.desc("similarity"), "item"], n + 1))
 
-    source = F.struct(*TRAITS, "length").alias("source")
+    traits = (F.col(name)[name] for name in TRAITS)
+    source = F.array(*traits, "length").cast("string").alias("source")
     own_length = F.when(F.col("rank") <= n, n + 1).otherwise(n)
     sources = items.join(lists, [*TRAITS, "item"], "left").withColumn("length", own_length)
     both_lengths = lists.withColumn("length", F.explode(F.lit([n, n + 1]))).where("rank <= length")
@@ -158,8 +160,9 @@ def approx_price_buckets(spark: SparkSession, source: str) -> DataFrame:
 
 def item_neighbors(spark: SparkSession, source: str) -> DataFrame:
     """Each product's 200 most similar products, by the people who bought them in the train half."""
-    return cosine_neighbors(_train_buyers(spark, source), N_NEIGHBORS).selectExpr(
-        "item AS product_id", "neighbor AS neighbor_id", "rank", "n_both AS shared_users", "similarity"
+    neighbors = cosine_neighbors(_train_buyers(spark, source), N_NEIGHBORS)
+    return neighbors.select("item", "neighbor", "rank", "n_both", "similarity").toDF(
+        "product_id", "neighbor_id", "rank", "shared_users", "similarity"
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartloom.concurrency import in_parallel, shared_property
 from cartloom.operators import recommend
-from cartloom.operators.baskets import WHOLE_POPULATION, Baskets
+from cartloom.operators.baskets import WHOLE_POPULATION, Baskets, as_members
 from cartloom.operators.cooccurrence import cosine_neighbors
 from cartloom.plans.mining.handoff import PRODUCT, RANKED_RULES, ranked_handoff
 from cartloom.plans.mining.miner import Miner
@@ -85,37 +85,43 @@ class Components:
         return self.history.with_segment(self.users, self._account, self._handoff.segments)
 
     def lineup(self, *names: str) -> DataFrame:
-        """The audience with one list column per named component; a list may be empty."""
+        """The audience with a list column for ``popular`` and each named component."""
         spark = self.history.warehouse.spark
-        tables = in_parallel(spark, *(partial(getattr, self, name) for name in names))
-        lineup = self.users
+        *tables, lineup = in_parallel(
+            spark, *(partial(getattr, self, name) for name in (*names, "popular"))
+        )
+        lineup = lineup.withColumnRenamed("entries", "popular")
         for name, table in zip(names, tables, strict=True):
-            lineup = lineup.join(table.withColumnRenamed("entries", name), "user", "left")
+            # Lists compress so well that their file size would mislead Spark into a broadcast.
+            lists = table.withColumnRenamed("entries", name).hint("merge")
+            lineup = lineup.join(lists, "user", "left")
         return lineup.withColumns({name: F.coalesce(name, F.array()) for name in names})
 
     @shared_property
     def popular(self) -> DataFrame:
-        """The best sellers, scored by units sold."""
-        return recommend.best_unowned(self.users, self._owned, self.history.sales, self.k)
+        """The best sellers, scored by units sold, beside all columns of :attr:`users`."""
+        spark = self.history.warehouse.spark
+        users, sales = in_parallel(spark, lambda: self.users, lambda: self.history.sales)
+        return recommend.best_unowned(users, self._owned, sales, self.k)
 
     @shared_property
     def group_popular(self) -> DataFrame:
-        """The best sellers of the user's favourite group, with that ``top_group_id``."""
-        group = "category_group_id"
-        favourites = materialize(self.history.favourite_groups().join(self.users, "user", "left_semi"))
+        """The best sellers of the user's favourite group, beside that ``top_group_id``."""
+        favourites = self.history.favourite_groups().join(self.users, "user", "left_semi")
         offers = self.history.sales.join(self._item_groups().dropna(), "item")
-        lists = recommend.best_unowned(favourites, self._owned, offers, self.k, [group])
-        return lists.join(favourites.withColumnRenamed(group, "top_group_id"), "user")
+        shelf = "category_group_id"
+        lists = recommend.best_unowned(favourites, self._owned, offers, self.k, [shelf])
+        return lists.withColumnRenamed(shelf, "top_group_id")
 
     @shared_property
     def item_cf(self) -> DataFrame:
         """Products with the same buyers as the user's own, scored by summed cosine."""
-        buyers = Baskets.of(self.history.items_of_users(train=True), "user", "item")
+        buyers = Baskets(as_members(self.history.items_of_users(train=True), "user", "item"))
         neighbors = cosine_neighbors(buyers, N_NEIGHBORS).selectExpr(
             "item AS source", "neighbor AS item", "similarity", "rank"
         )
-        holdings = self._owned.selectExpr("user", "item AS source", "1 AS count")
-        return materialize(recommend.by_similarity(holdings, materialize(neighbors), self._owned, self.k))
+        holdings = self._owned.withColumn("source", F.col("item"))
+        return materialize(recommend.by_similarity(holdings, materialize(neighbors), self.k))
 
     @shared_property
     def content(self) -> DataFrame:
@@ -123,8 +129,8 @@ class Components:
         bands = price_bands(self._known).selectExpr("product_id AS item", "price_bucket")
         items = self.history.sales.join(self._item_groups(), "item").join(bands, "item", "left")
         sources, neighbors = content_neighbors(items)
-        holdings = self._owned.join(sources, "item").groupBy("user", "source").count()
-        return materialize(recommend.by_similarity(holdings, neighbors, self._owned, self.k))
+        holdings = materialize(self._owned.join(sources, "item"))
+        return materialize(recommend.by_similarity(holdings, neighbors, self.k))
 
     @shared_property
     def general_rules(self) -> DataFrame:
@@ -158,8 +164,8 @@ class Components:
         return self.history.warehouse.product_groups().withColumnRenamed("product_id", "item")
 
     def _following(self, users: DataFrame, rules: DataFrame, *keys: str) -> DataFrame:
-        offers = rules.selectExpr(
-            *keys, "query_item AS last_item", "recommended_item AS item", "lift AS score", "rank AS place"
+        offers = rules.select(*keys, "query_item", "recommended_item", "lift", "rank").toDF(
+            *keys, "last_item", "item", "score", "place"
         )
         matched = users.join(materialize(offers), [*keys, "last_item"])
         unowned = matched.join(self._owned, ["user", "item"], "left_anti")

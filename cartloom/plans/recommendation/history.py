@@ -45,15 +45,16 @@ class History:
 
     @shared_property
     def purchases(self) -> DataFrame:
-        """Per ``user`` (null too), ``item`` and half (``train``): ``units`` and the latest purchase.
+        """The ``units`` per ``user`` (null too), ``item`` and half (``train``).
 
-        That purchase is given by its ``age``, which is lower for later dates, and ``account``.
+        The latest of these purchases is given by its ``age``, which is lower for later dates, and
+        its ``account``.
         """
         latest = F.min(F.struct((-F.unix_date("orderdate")).alias("age"), "customer_id"))
-        keys = F.col(USER).alias("user"), F.col("product_id").alias("item"), self.in_train.alias("train")
         return materialize(
             self.interactions()
-            .groupBy(*keys)
+            .withColumnsRenamed({USER: "user", "product_id": "item"})
+            .groupBy("user", "item", self.in_train.alias("train"))
             .agg(
                 F.count("*").alias("units"),
                 latest["age"].alias("age"),
@@ -136,11 +137,11 @@ def user_profiles(spark: SparkSession, source: str) -> DataFrame:
     products = (
         history.purchases.where("user IS NOT NULL")
         .groupBy("user", "item")
-        .agg(F.max("train").alias("train"))
+        .agg(F.when(F.max("train"), F.col("item")).alias("train_item"))
         .groupBy("user")
         .agg(
             F.count("*").alias("n_products"),
-            F.sort_array(F.collect_list(F.when(F.col("train"), F.col("item")))).alias("train_products"),
+            F.sort_array(F.collect_list("train_item")).alias("train_products"),
         )
     )
     return (

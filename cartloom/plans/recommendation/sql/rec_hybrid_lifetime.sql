@@ -1,6 +1,7 @@
 -- Scores are compared in whole units of 1 / (61 * 62 * ... * 70).
 WITH entries AS (
-    SELECT list, customer_unique_id, rank, product_id FROM $component_entries WHERE score IS NOT NULL
+    SELECT list, customer_unique_id, rank,
+        product_id FROM $component_entries WHERE score IS NOT NULL
     UNION ALL
     SELECT 0, customer_unique_id, rank, product_id FROM $rec_lifetime_rules WHERE source = 'rule'
 ), fused AS (
@@ -13,5 +14,6 @@ SELECT
     customer_unique_id, row_number() OVER listing::INT AS rank, product_id, score,
     coalesce(n_lists, 0) AS n_lists
 FROM fused FULL JOIN $rec_most_popular p USING (customer_unique_id, product_id)
-WINDOW listing AS (PARTITION BY customer_unique_id ORDER BY units DESC NULLS LAST, first_met, p.rank)
+WINDOW listing AS (PARTITION BY customer_unique_id ORDER BY units DESC NULLS LAST, first_met,
+    p.rank)
 QUALIFY row_number() OVER listing <= 10

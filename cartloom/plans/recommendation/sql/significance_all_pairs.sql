@@ -2,7 +2,7 @@
 WITH differences AS (
     SELECT a.system AS system_a, b.system AS system_b, a.n_hits - b.n_hits AS d
     FROM $user_scores a JOIN $user_scores b USING (customer_unique_id)
-    WHERE a.system < b.system
+    WHERE a.system < b.system AND 'Hybrid (Lifetime)' NOT IN (a.system, b.system)
 ), ranked AS (
     SELECT
         *, count(*) OVER (PARTITION BY system_a, system_b, abs(d)) AS tied,

@@ -7,3 +7,4 @@ UNION ALL SELECT 'Hybrid (RRF)', customer_unique_id, product_id FROM $rec_hybrid
 UNION ALL SELECT 'Content-Based', customer_unique_id, product_id FROM $rec_content
 UNION ALL SELECT 'Lifetime-ARM', customer_unique_id, product_id FROM $rec_lifetime_rules
 UNION ALL SELECT 'Weighted-Blend', customer_unique_id, product_id FROM $rec_weighted_blend
+UNION ALL SELECT 'Hybrid (Lifetime)', customer_unique_id, product_id FROM $rec_hybrid_lifetime

@@ -1,4 +1,4 @@
--- Hits of all nine recommenders for every evaluated user.
+-- Hits of all recommenders for every evaluated user.
 WITH actual AS (
     SELECT customer_unique_id, list(DISTINCT product_id) AS bought
     FROM $interaction_split WHERE evaluated AND split = 'test' GROUP BY ALL

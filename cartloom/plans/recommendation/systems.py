@@ -26,10 +26,15 @@ class System:
     components: tuple[str, ...]
     combine: Callable[[int], Column]
 
+    def items(self, k: int) -> Column:
+        """The products of a user's list."""
+        return self.combine(k)["item"]
+
 
 def or_popular(component: str) -> Column:
     """A component's list, or the best sellers for a user to whom it offers nothing at all."""
-    return F.when(F.size(component) > 0, F.col(component)).otherwise(lists.as_filler(F.col("popular")))
+    own = F.col(component)
+    return F.when(F.size(own) > 0, own).otherwise(lists.as_filler(F.col("popular")))
 
 
 def hybrid_lists() -> list[Column]:
@@ -77,6 +82,7 @@ LIFETIME_HYBRID = System("Hybrid (Lifetime)", ("lifetime_rules", *HYBRID_PARTS),
 
 STANDARD_SYSTEMS = (MOST_POPULAR, CATEGORY_POPULAR, APRIORI, FP_GROWTH, ITEM_CF, HYBRID)
 EXTENDED_SYSTEMS = (*STANDARD_SYSTEMS, CONTENT, LIFETIME_RULES, blend())
+ALL_SYSTEMS = (*EXTENDED_SYSTEMS, LIFETIME_HYBRID)
 
 
 def recommendations(components: Components, system: System, *columns: Column | str) -> DataFrame:
@@ -84,7 +90,7 @@ def recommendations(components: Components, system: System, *columns: Column | s
 
     Those may use the entry's ``score``, which is null for filler, and the component lists.
     """
-    lineup = components.lineup("popular", *system.components)
+    lineup = components.lineup(*system.components)
     return listed_rows(lineup, system.combine(components.k), *columns)
 
 
@@ -140,7 +146,7 @@ def rec_content(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rec_rules(spark: SparkSession, source: str) -> DataFrame:
-    """What the product rules recommend after a user's last purchase, topped up with best sellers."""
+    """What product rules recommend after a user's last purchase, topped up with best sellers."""
     return recommendations(_components(spark, source), APRIORI, _source())
 
 

@@ -31,7 +31,9 @@ NUMERIC_FEATURES = (
 SKEWED_FEATURES = ("frequency", "monetary", "avg_basket_size", "payment_installments")
 MACRO_REGIONS = ("Centro-Oeste", "Nordeste", "Norte", "Sudeste", "Sul")
 
-SCALED_BEHAVIOUR = [f"z_log_{name}" if name in SKEWED_FEATURES else f"z_{name}" for name in NUMERIC_FEATURES]
+SCALED_BEHAVIOUR = [
+    f"z_log_{name}" if name in SKEWED_FEATURES else f"z_{name}" for name in NUMERIC_FEATURES
+]
 SCALED_REGIONS = [f"z_region_{region.lower().replace('-', '_')}" for region in MACRO_REGIONS]
 SCALED_FEATURES = [*SCALED_BEHAVIOUR, *SCALED_REGIONS]
 
@@ -121,7 +123,8 @@ def _order_habits(extracts: Extracts) -> DataFrame:
     """Per customer, over delivered orders: mean review, mean freight share, mean instalments."""
     comment = "review_comment_message"
     reviews = extracts["raw_reviews"].withColumn(comment, F.sha2(comment, 256)).distinct()
-    lines = tables.without_resent(extracts["raw_order_items"], ["order_id", "price", "freight_value"])
+    amounts = ["order_id", "price", "freight_value"]
+    lines = tables.without_resent(extracts["raw_order_items"], amounts)
     share = F.try_divide(F.col("freight_value").cast("double"), tables.item_total().cast("double"))
     evidence = reviews.select("order_id", "review_score")
     for more in (

@@ -8,7 +8,8 @@ WITH sales AS (
     ) USING (order_id)
     GROUP BY customer_id
 ), freight AS (
-    SELECT customer_id, avg(freight_value::DOUBLE / nullif(price + freight_value, 0)::DOUBLE) AS share
+    SELECT customer_id, avg(freight_value::DOUBLE / nullif(price + freight_value, 0)::DOUBLE)
+    AS share
     FROM sales JOIN (SELECT DISTINCT * FROM raw_order_items) USING (order_id)
     GROUP BY customer_id
 ), payments AS (

@@ -2,7 +2,8 @@ WITH users AS (
     SELECT
         first(region ORDER BY order_purchase_timestamp, order_id) AS first_label,
         last(region ORDER BY order_purchase_timestamp, order_id) AS last_label
-    FROM raw_orders JOIN raw_customers USING (customer_id) JOIN $customer_regions USING (customer_id)
+    FROM raw_orders JOIN raw_customers USING (customer_id)
+    JOIN $customer_regions USING (customer_id)
     WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
         AND customer_unique_id IS NOT NULL AND region IS NOT NULL
     GROUP BY customer_unique_id

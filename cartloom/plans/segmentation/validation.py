@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.operators import hypothesis, quantiles
@@ -111,30 +112,41 @@ def run_stability(
     """Fit k-means to each subsample, and publish how well every two fits agree where they meet."""
     points = features.points
     samples = exact_samples(points.rows, "id", N_SUBSAMPLES, SUBSAMPLE_SHARE, seed)
-    fits = {sample: fit.centers for (sample, _), fit in KMeansFitter(points, seed, samples).fit([k]).items()}
+    fits = KMeansFitter(points, seed, samples).fit([k])
+    centers = {sample + 1: fit.centers for (sample, _), fit in fits.items()}
     pairs = local_table(
         output.spark,
-        [(a + 1, b + 1, fits[a].tolist(), fits[b].tolist()) for a, b in combinations(fits, 2)],
-        "sample_a int, sample_b int, centers_a array<array<double>>, centers_b array<array<double>>",
+        [(a, b, centers[a].tolist(), centers[b].tolist()) for a, b in combinations(centers, 2)],
+        "sample_a int, sample_b int, centers_a array<array<double>>,"
+        " centers_b array<array<double>>",
     )
-
-    # Customers are first counted per combination of labels, of which there are few.
-    drawn = F.array(*(F.when(samples[sample], sample + 1) for sample in fits)).cast("array<int>")
-    labelled = points.rows.select(drawn.alias("sample"), nearest_centers(fits.values()).alias("label"))
-    patterns = labelled.groupBy("sample", "label").count()
-    cells = array_pairs(patterns.select(F.arrays_zip("sample", "label").alias("fits"), "count"), "fits")
-    cells = cells.select("a.*", "b.*", "count").toDF("sample_a", "label_a", "sample_b", "label_b", "count")
-    agreements = hypothesis.adjusted_rand_index(cells.dropna(), ["sample_a", "sample_b"])
-    compared = pairs.join(agreements.where(F.col("n") >= MIN_COMMON_CUSTOMERS), ["sample_a", "sample_b"])
-    results = with_totals(
-        compared.selectExpr("sample_a", "sample_b", "n AS n_common", "centers_a", "centers_b", "ari"),
-        mean_ari=F.avg("ari"),
-        std_ari=F.stddev_pop("ari"),
+    pair = ["sample_a", "sample_b"]
+    compared = (
+        hypothesis.adjusted_rand_index(_label_crossings(points, samples, centers), pair)
+        .where(F.col("n") >= MIN_COMMON_CUSTOMERS)
+        .join(pairs, pair)
+        .selectExpr(*pair, "n AS n_common", "centers_a", "centers_b", "ari")
     )
+    results = with_totals(compared, mean_ari=F.avg("ari"), std_ari=F.stddev_pop("ari"))
     verdict = F.when(F.col("mean_ari") >= MIN_STABLE_ARI, "STABLE").otherwise("UNSTABLE")
     return output.publish("segment_stability", results.withColumn("verdict", verdict))
 
 
+def _label_crossings(
+    points: Points, samples: list[Column], centers: dict[int, np.ndarray]
+) -> DataFrame:
+    """Per two samples, numbered from 1, the ``count`` of common points by their label in each.
+
+    Points are first counted per combination of all their labels, of which there are few.
+    """
+    drawn = F.array(*(F.when(samples[number - 1], number) for number in centers))
+    labelled = points.rows.select(drawn.cast("array<int>"), nearest_centers(list(centers.values())))
+    patterns = labelled.toDF("sample", "label").groupBy("sample", "label").count()
+    zipped = patterns.select(F.arrays_zip("sample", "label").alias("fits"), "count")
+    crossings = array_pairs(zipped, "fits").select("a.*", "b.*", "count")
+    return crossings.toDF("sample_a", "label_a", "sample_b", "label_b", "count").dropna()
+
+
 def _tested_customers(features: CustomerFeatures, segments: DataFrame | None) -> DataFrame:
     delays = delivery_delays(features.extracts["raw_orders"])
     customers = features.in_segments(features.complete, segments).join(delays, "customer_id")
@@ -143,12 +155,15 @@ def _tested_customers(features: CustomerFeatures, segments: DataFrame | None) ->
 
 def _segment_points(spark: SparkSession, source: str, segments: DataFrame | None) -> Points:
     features = CustomerFeatures.at(spark, source)
-    labelled = features.in_segments(features.scaled, segments).withColumn("labels", F.array("segment"))
+    members = features.in_segments(features.scaled, segments)
+    labelled = members.withColumn("labels", F.array("segment"))
     points = Points.of(labelled, "customer_id", SCALED_FEATURES, "labels")
     return points.with_rows(materialize(spread(points.rows, "id")))
 
 
-def segment_profile(spark: SparkSession, source: str, segments: DataFrame | None = None) -> DataFrame:
+def segment_profile(
+    spark: SparkSession, source: str, segments: DataFrame | None = None
+) -> DataFrame:
     """Each segment's size, spend, behaviour and leading state, with means scaled from 0 to 1."""
     features = CustomerFeatures.at(spark, source)
     states = features.extracts["raw_customers"].select("customer_id", "customer_state")

@@ -88,9 +88,11 @@ def publish_winner(extracts: Extracts, output: TableStore) -> DataFrame:
     ``category_groups`` and the CSV ``category_mapping`` are published in the form of the extracts
     of the same names, so that a warehouse can be loaded with them.
     """
-    lines = without_resent(extracts["raw_order_items"], ["product_id"]).groupBy("product_id").count()
     sales = (
-        lines.join(product_categories(extracts["raw_products"]), "product_id")
+        without_resent(extracts["raw_order_items"], ["product_id"])
+        .groupBy("product_id")
+        .count()
+        .join(product_categories(extracts["raw_products"]), "product_id")
         .groupBy(F.col("category").alias("product_category_name"))
         .agg(F.sum("count").alias("n_lines"))
     )

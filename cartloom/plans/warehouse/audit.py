@@ -119,7 +119,7 @@ def _shape_report(
 
 def _row_counts(snapshot: Snapshot, expected: Mapping[str, int]) -> DataFrame:
     actual = {name: table.rows for name, table in snapshot.tables.items()}
-    rows = [(name, actual.get(name, 0), expected.get(name)) for name in sorted({*actual, *expected})]
+    rows = [(name, actual.get(name, 0), expected.get(name)) for name in {**actual, **expected}]
     counts = local_table(snapshot.spark, rows, "table_name string, actual bigint, expected bigint")
     return counts.withColumn("passed", F.expr("coalesce(actual = expected, actual > 0)"))
 
@@ -161,7 +161,9 @@ def _consistency(snapshot: Snapshot) -> DataFrame:
             counters["wrong_total", f"{name}.total_item_value"] = F.count_if(wrong)
         results.append(checks.tally(snapshot.read(name), counters))
     for name, keys in LOOKUP_KEYS.items():
-        surplus = {("bad_key", f"{name}.{key}"): F.count("*") - F.count_distinct(key) for key in keys}
+        surplus = {
+            ("bad_key", f"{name}.{key}"): F.count("*") - F.count_distinct(key) for key in keys
+        }
         results.append(checks.tally(snapshot.read(name), surplus))
     return union_all(results).withColumn("passed", F.col("n") == 0)
 

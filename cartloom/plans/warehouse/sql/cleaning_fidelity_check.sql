@@ -15,7 +15,8 @@ WITH both_customers AS (
     ) UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (cleaned, product_id))))
     UNION ALL
     SELECT
-        cleaned, unnest(['customer_city', 'customer_state']), unnest([customer_city, customer_state])
+        cleaned, unnest(['customer_city', 'customer_state']), unnest([customer_city,
+            customer_state])
     FROM both_customers
     UNION ALL
     SELECT cleaned, unnest(['seller_city', 'seller_state']), unnest([seller_city, seller_state])
@@ -26,7 +27,8 @@ WITH both_customers AS (
         unnest([
             'order_item_key', 'freight_value', 'customer_id', 'seller_id', 'product_id', 'orderdate'
         ]),
-        unnest([key, freight_value::VARCHAR, customer_id, seller_id, product_id, orderdate::VARCHAR])
+        unnest([key, freight_value::VARCHAR, customer_id, seller_id, product_id,
+            orderdate::VARCHAR])
     FROM both_facts
 ), rules(check_name, column_name) AS (
     SELECT 'outer_space', unnest(['customer_city', 'customer_state', 'seller_city', 'seller_state'])

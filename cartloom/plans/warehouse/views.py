@@ -73,6 +73,30 @@ def order_multiplicity(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def buyer_multiplicity(spark: SparkSession, source: str) -> DataFrame:
+    """How many buyers ordered just once, counted by checkout ``account`` and by ``person``.
+
+    Nearly every account is used once, so only the second row shows how many people come back.
+    """
+    warehouse = open_warehouse(spark, source)
+    orders = warehouse.facts("order_id", "customer_id").distinct()
+    identities = F.expr("stack(2, 'account', customer_id, 'person', customer_unique_id)")
+    buyers = (
+        orders.join(warehouse.customer_users(), "customer_id")
+        .select(identities.alias("identity", "buyer"))
+        .where("buyer IS NOT NULL")
+        .groupBy("identity", "buyer")
+        .count()
+    )
+    once = F.count_if(F.col("count") == 1)
+    return buyers.groupBy("identity").agg(
+        F.count("*").alias("n_buyers"),
+        once.alias("one_time_buyers"),
+        (once / F.count("*")).alias("one_time_share"),
+        F.max("count").alias("most_orders"),
+    )
+
+
 def top_product_pairs(spark: SparkSession, source: str, n: int = TOP_PAIRS) -> DataFrame:
     """The product pairs whose lines most often share an order; further units multiply."""
     lines = open_warehouse(spark, source).product_lines()

@@ -13,6 +13,8 @@ RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Adaptive execution renders the plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # A job compiles several hundred distinct stages; the default cache holds one hundred.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression triples the time to build a plan.

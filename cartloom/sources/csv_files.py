@@ -6,6 +6,7 @@ folder of files, each with its own header.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -38,12 +40,17 @@ def read_csv(spark: SparkSession, location: str, columns: Mapping[str, str]) ->
 
     Empty text is read as null. A value that doesn't fit its type fails the job that reads it.
     """
-    header = spark.read.options(**READ_OPTIONS).csv(location).columns
+    first = spark.read.text(location, lineSep="\n").first()
+    header_line = first.value.removeprefix("\N{BYTE ORDER MARK}") if first else ""
+    header = next(csv.reader([header_line]))
     require_columns(location, header, columns)
     schema = ", ".join(
         f"`{name.replace('`', '``')}` {columns.get(name, 'string')}" for name in header
     )
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(location).select(*columns)
+    # Left to detect the line ending itself, the parser would also rewrite it inside values.
+    ending = "\r\n" if header_line.endswith("\r") else "\n"
+    reader = spark.read.options(**READ_OPTIONS).schema(schema)
+    return reader.csv(location, lineSep=ending).select(*columns)
 
 
 def write_csv(frame: DataFrame, location: str, quote_all: bool = False) -> None:

@@ -22,7 +22,7 @@ def read_arrivals(
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a query that runs ``every`` interval, like ``"1 minute"``, or else until it is level."""
+    """Start a query that runs ``every`` interval, like "1 minute", or else until it catches up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -54,3 +54,8 @@ def merge_into(
 def stored_or_empty(draft: Transaction, name: str, like: DataFrame) -> DataFrame:
     """The table ``name``; before its first batch, no rows in the columns of ``like``."""
     return draft.read(name) if name in draft.tables else like.limit(0)
+
+
+def touched_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``stored`` whose ``key`` occurs in ``batch``."""
+    return stored.join(batch.select(key).distinct(), key, "left_semi")

@@ -10,7 +10,7 @@ from cartloom.operators.cooccurrence import array_pairs
 from cartloom.plans.taxonomy.similarity import PAIR, order_categories
 from cartloom.sources.extracts import Extracts
 from cartloom.sources.store import TableStore, Transaction
-from cartloom.streaming.arrivals import merge_into, stored_or_empty
+from cartloom.streaming.arrivals import merge_into, stored_or_empty, touched_by
 
 PAIR_COUNTS, ORDER_CATEGORIES = "category_pair_counts", "order_categories"
 
@@ -29,9 +29,9 @@ def start_category_pairs(
         arrived = order_categories(orders, batch, products).distinct()
         known = stored_or_empty(draft, ORDER_CATEGORIES, arrived)
         fresh = draft.append(ORDER_CATEGORIES, arrived.join(known, arrived.columns, "left_anti"))
-        earlier = known.join(fresh.select("order_id"), "order_id", "left_semi")
+        earlier = touched_by(known, fresh, "order_id")
 
-        members = fresh.withColumn("fresh", F.lit(True)).union(earlier.withColumn("fresh", F.lit(False)))
+        members = fresh.selectExpr("*", "true AS fresh").union(earlier.selectExpr("*", "false"))
         baskets = members.groupBy("order_id").agg(
             F.sort_array(F.collect_list(F.struct("category", "fresh"))).alias("categories")
         )

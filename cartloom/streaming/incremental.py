@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from cartloom.plans.warehouse import tables
 from cartloom.sources.extracts import Extracts
 from cartloom.sources.scratch import materialize
 from cartloom.sources.store import TableStore, Transaction
-from cartloom.streaming.arrivals import stored_or_empty
+from cartloom.streaming.arrivals import stored_or_empty, touched_by
 
 FACTS, ORDERS, WAITING_LINES, TOTALS = "facts", "orders", "waiting_lines", "customer_totals"
 FINISHED_BATCHES = "finished_batches"
@@ -43,16 +42,20 @@ def merge_batch(
             F.coalesce(tables.is_delivered(), F.lit(False)).alias("delivered"),
         )
         known = stored_or_empty(draft, ORDERS, headers)
-        draft.append(ORDERS, headers.join(known, "order_id", "left_anti"))
-
-        lines = materialize(_unmerged_lines(draft, items.select(*_LINE_COLUMNS)))
+        arrived = items.where(tables.has_valid_freight()).select(*_LINE_COLUMNS)
+        lines, _ = in_parallel(
+            store.spark,
+            lambda: materialize(_lines_of_touched_orders(draft, arrived, known.union(headers))),
+            lambda: draft.append(ORDERS, headers),
+        )
         facts = lines.where("delivered").withColumn("total_item_value", tables.item_total())
-        stamped = facts.select(*tables.FACT_COLUMNS, F.lit(batch).alias("batch"))
+        fresh = facts.where("NOT merged").select(*tables.FACT_COLUMNS, F.lit(batch).alias("batch"))
+        waiting = lines.where("delivered IS NULL").select(*_LINE_COLUMNS)
         in_parallel(
             store.spark,
-            partial(draft.append, FACTS, stamped),
-            partial(draft.write, WAITING_LINES, lines.where("delivered IS NULL").select(*_LINE_COLUMNS)),
-            partial(draft.upsert, TOTALS, _new_totals(draft, facts, batch), ["customer_id"]),
+            lambda: draft.upsert(TOTALS, _new_totals(draft, facts, batch), ["customer_id"]),
+            lambda: draft.append(FACTS, fresh),
+            lambda: draft.write(WAITING_LINES, waiting),
         )
         draft.notes[FINISHED_BATCHES] = [*finished, batch.isoformat()]
 
@@ -74,38 +77,41 @@ def run_quarterly_merge(extracts: Extracts, store: TableStore) -> DataFrame:
     return store.read(TOTALS)
 
 
-def _unmerged_lines(draft: Transaction, arrived: DataFrame) -> DataFrame:
-    """New and waiting lines that aren't facts yet, with their order if it is known.
+def _lines_of_touched_orders(
+    draft: Transaction, arrived: DataFrame, orders: DataFrame
+) -> DataFrame:
+    """Each line, once, of the orders with new or waiting lines, beside its order if that is known.
 
-    ``counted`` tells whether earlier facts have already counted the order.
+    ``merged`` tells whether the line is a fact already. History is narrowed to these orders before
+    any of it is shuffled.
     """
-    lines = arrived.union(stored_or_empty(draft, WAITING_LINES, arrived))
-
-    def concerned(history: DataFrame) -> DataFrame:
-        return history.join(lines.select("order_id"), "order_id", "left_semi")
-
-    merged = concerned(stored_or_empty(draft, FACTS, arrived).select(*tables.LINE_KEY))
-    counted = merged.select("order_id", F.lit(True).alias("counted")).distinct()
+    open_lines = arrived.union(stored_or_empty(draft, WAITING_LINES, arrived))
+    facts = touched_by(stored_or_empty(draft, FACTS, arrived), open_lines, "order_id")
     return (
-        lines.distinct()
-        .join(merged, tables.LINE_KEY, "left_anti")
-        .join(counted, "order_id", "left")
-        .join(concerned(draft.read(ORDERS)), "order_id", "left")
+        open_lines.selectExpr(*_LINE_COLUMNS, "false AS merged")
+        .union(facts.selectExpr(*_LINE_COLUMNS, "true"))
+        .groupBy(*_LINE_COLUMNS)
+        .agg(F.max("merged").alias("merged"))
+        .join(touched_by(orders, open_lines, "order_id").distinct(), "order_id", "left")
     )
 
 
 def _new_totals(draft: Transaction, facts: DataFrame, batch: datetime.date) -> DataFrame:
-    """The totals of the customers that new ``facts`` touch."""
-    facts = facts.where("customer_id IS NOT NULL")
-    gains = facts.groupBy("customer_id", "order_id").agg(
-        F.max(F.isnull("counted").cast("bigint")).alias("n_orders"),
-        F.count("*").alias("n_facts"),
-        F.sum("total_item_value").alias("monetary"),
-        F.lit(batch).alias("first_batch"),
-        F.lit(batch).alias("last_batch"),
+    """The totals of the customers with new ``facts``. An order counts with its first fact."""
+    fresh = ~F.col("merged")
+    gains = (
+        facts.groupBy("customer_id", "order_id")
+        .agg(
+            F.min(fresh).cast("bigint").alias("n_orders"),
+            F.count_if(fresh).alias("n_facts"),
+            F.sum(F.when(fresh, F.col("total_item_value"))).alias("monetary"),
+            F.lit(batch).alias("first_batch"),
+            F.lit(batch).alias("last_batch"),
+        )
+        .where("customer_id IS NOT NULL AND n_facts > 0")
+        .drop("order_id")
     )
-    gains = gains.drop("order_id")
-    touched = stored_or_empty(draft, TOTALS, gains).join(facts, "customer_id", "left_semi")
+    touched = touched_by(stored_or_empty(draft, TOTALS, gains), facts.where(fresh), "customer_id")
     return (
         touched.union(gains)
         .groupBy("customer_id")

@@ -10,7 +10,7 @@ from cartloom.plans.recommendation.history import USER
 from cartloom.plans.warehouse import tables
 from cartloom.sources.extracts import Extracts
 from cartloom.sources.store import TableStore, Transaction
-from cartloom.streaming.arrivals import merge_into, stored_or_empty
+from cartloom.streaming.arrivals import merge_into, stored_or_empty, touched_by
 
 USER_STATE, USER_PURCHASES = "user_state", "user_purchases"
 
@@ -39,7 +39,7 @@ def start_user_state(
             F.col("orderdate").alias("last_date"),
             F.col("product_id").alias("last_product"),
         )
-        touched = stored_or_empty(draft, USER_STATE, additions).join(fresh, USER, "left_semi")
+        touched = touched_by(stored_or_empty(draft, USER_STATE, additions), fresh, USER)
         draft.upsert(USER_STATE, _merged(touched.union(additions)), [USER])
 
     return merge_into(store, "user_state", items, merge, every)
