@@ -5,7 +5,8 @@ A list is an ``array<struct<item, score>>``, best first. Filler entries have a n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from cartloom.functions.numbers import add_up, tie_key
 
 # The damping constant of reciprocal rank fusion (Cormack, Clarke and Buettcher, 2009).
 RRF_OFFSET = 60
+_FINEST_UNIT = 2**60
 
 
 def entry(item: Column, score: Column) -> Column:
@@ -37,46 +39,44 @@ def top_up(entries: Column, filler: Column, k: int) -> Column:
     return F.slice(let(entries, filled), 1, k)
 
 
-def reciprocal_rank_fusion(lists: Sequence[Column], k: int, offset: int = RRF_OFFSET) -> Column:
-    """The ``k`` items with the highest sum of 1 / (``offset`` + rank); ties to the first met.
+def reciprocal_rank_fusion(rankings: Sequence[Column], k: int, offset: int = RRF_OFFSET) -> Column:
+    """Fuse arrays of up to ``k`` items into a list scored by the sum of 1 / (``offset`` + rank).
 
-    The sum is built as one fraction of whole numbers and divided once, so equal sums are equal.
+    Ties go to the item met first. The terms are added as whole multiples of their common
+    denominator, so equal sums tie exactly; lists of over a dozen items make do with 60 bits.
     """
+    divisors = range(offset + 1, offset + k + 1)
+    unit = min(math.lcm(*divisors), _FINEST_UNIT)
+    points = F.expr(f"array(0L, {', '.join(str(unit // divisor) for divisor in divisors)})")
 
-    def add(fraction: Column, rank: Column) -> Column:
-        top, bottom, divisor = fraction[0], fraction[1], rank + offset
-        extended = F.array(top * divisor + bottom, bottom * divisor)
-        return F.when(rank > 0, extended).otherwise(fraction)
+    def ranked(arrays: Column) -> Column:
+        def keyed(item: Column, met: Column) -> Column:
+            ranks = (F.array_position(arrays[number], item) for number in range(len(rankings)))
+            total = add_up(points[rank] for rank in ranks)
+            return F.struct((-total).alias("negated"), met, item.alias("item"))
 
-    def fuse(rankings: Column) -> Column:
-        def scored(item: Column) -> Column:
-            ranks = F.transform(rankings, lambda ranking: F.array_position(ranking, item))
-            total = F.aggregate(ranks, F.lit([0.0, 1.0]), add, lambda sums: sums[0] / sums[1])
-            return entry(item, total)
-
-        return F.transform(F.array_distinct(F.flatten(rankings)), scored)
+        return F.sort_array(F.transform(F.array_distinct(F.flatten(arrays)), keyed))
 
-    fused = let(F.array(*(entries["item"] for entries in lists)), fuse)
-    return _first(fused, k, lambda scored, place: F.struct(-scored["score"], place))
+    best = F.slice(let(F.array(*rankings), ranked), 1, k)
+    return F.transform(best, lambda one: entry(one["item"], -one["negated"] / unit))
 
 
 def weighted_blend(lists: Sequence[Column], weights: Sequence[float], k: int) -> Column:
     """The ``k`` items with the highest weighted sum of scores, each relative to its list's best."""
 
-    def scored(item: Column) -> Column:
-        def term(entries: Column, weight: float) -> Column:
-            place = F.array_position(entries["item"], item).cast("int") - 1
-            relative = F.get(entries, place)["score"] / F.array_max(entries["score"])
-            return weight * F.coalesce(relative, F.lit(0.0))
+    def ranked(arrays: Column) -> Column:
+        def term(item: Column, number: int) -> Column:
+            place = F.array_position(arrays[number], item).cast("int") - 1
+            relative = F.get(lists[number], place)["score"] / F.get(lists[number], 0)["score"]
+            return weights[number] * F.coalesce(relative, F.lit(0.0))
 
-        return entry(item, add_up(term(*pair) for pair in zip(lists, weights, strict=True)))
+        def scored(item: Column) -> Column:
+            return entry(item, add_up(term(item, number) for number in range(len(lists))))
 
-    items = F.array_distinct(F.concat(*(entries["item"] for entries in lists)))
-    blended = F.transform(items, scored)
-    return _first(blended, k, lambda one, _: F.struct(-tie_key(one["score"]), one["item"]))
+        def keyed(one: Column) -> Column:
+            return F.struct(-tie_key(one["score"]), one.alias("entry"))
 
+        blended = F.transform(F.array_distinct(F.flatten(arrays)), scored)
+        return F.sort_array(F.transform(blended, keyed))
 
-def _first(entries: Column, k: int, order: Callable[[Column, Column], Column]) -> Column:
-    """The first ``k`` entries by ``order`` of an entry and its present place."""
-    keyed = F.transform(entries, lambda one, place: F.struct(order(one, place), one.alias("entry")))
-    return F.slice(F.sort_array(keyed), 1, k)["entry"]
+    return F.slice(let(F.array(*(entries["item"] for entries in lists)), ranked), 1, k)["entry"]

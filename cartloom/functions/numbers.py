@@ -19,7 +19,7 @@ _LIMB_DIGITS = 12
 
 def tie_key(value: Column) -> Column:
     """A sort key under which values that differ only by summation order are equal."""
-    return F.round(value, TIE_DECIMALS)
+    return F.rint(value * 10.0**TIE_DECIMALS)
 
 
 def exact(number: float | Decimal) -> Column:

@@ -95,7 +95,8 @@ def by_similarity(
     )
     light = holdings.join(heavy, "user", "left_anti") if census.n_wide else holdings
     blocks = light.withColumn("block", F.pmod(F.hash("user"), F.lit(n_blocks)))
-    needed = blocks.select("block", "source").distinct().join(neighbors, "source")
+    requests = spread(blocks.select("block", "source"), "block", "source").distinct()
+    needed = requests.join(neighbors, "source")
 
     def score_block(held: pa.Table, listed: pa.Table) -> pa.Table:
         return votes.best_per_user(held, listed, k, TIE_DECIMALS)

@@ -48,7 +48,7 @@ class PrincipalComponents:
         size = len(features)
         rows, columns = np.tril_indices(size)
         products = ", ".join(
-            f"coalesce(avg(`{features[row]}` * `{features[column]}`), 0)"
+            f"coalesce(sum(`{features[row]}` * `{features[column]}`) / greatest(count(*), 1), 0)"
             for row, column in zip(rows, columns, strict=True)
         )
         covariance = np.zeros((size, size))

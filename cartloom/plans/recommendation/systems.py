@@ -16,6 +16,7 @@ from cartloom.plans.warehouse.model import open_warehouse
 
 EQUAL_WEIGHTS = (1 / 3, 1 / 3, 1 / 3)
 HYBRID_PARTS = ("segment_rules", "item_cf", "content")
+LIFETIME_HYBRID_PARTS = ("lifetime_rules", *HYBRID_PARTS)
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,15 @@ def or_popular(component: str) -> Column:
     return F.when(F.size(own) > 0, own).otherwise(lists.as_filler(F.col("popular")))
 
 
-def hybrid_lists() -> list[Column]:
-    """The lists that the hybrid fuses, in the order that breaks its ties."""
-    return [F.col("segment_rules"), or_popular("item_cf"), or_popular("content")]
+def hybrid_rankings() -> list[Column]:
+    """The item arrays that the hybrid fuses, in the order that breaks its ties."""
+    by_rule, *by_similarity = (F.col(name)["item"] for name in HYBRID_PARTS)
+    popular = F.col("popular")["item"]
+    return [by_rule, *(F.when(F.size(own) > 0, own).otherwise(popular) for own in by_similarity)]
+
+
+def _lifetime_rankings() -> list[Column]:
+    return [F.col(name)["item"] for name in LIFETIME_HYBRID_PARTS]
 
 
 def _topped_up(name: str, component: str) -> System:
@@ -51,12 +58,11 @@ def _category_popular(k: int) -> Column:
 
 
 def _hybrid(k: int) -> Column:
-    return lists.top_up(lists.reciprocal_rank_fusion(hybrid_lists(), k), F.col("popular"), k)
+    return lists.top_up(lists.reciprocal_rank_fusion(hybrid_rankings(), k), F.col("popular"), k)
 
 
 def _lifetime_hybrid(k: int) -> Column:
-    parts = [F.col(name) for name in LIFETIME_HYBRID.components]
-    return lists.top_up(lists.reciprocal_rank_fusion(parts, k), F.col("popular"), k)
+    return lists.top_up(lists.reciprocal_rank_fusion(_lifetime_rankings(), k), F.col("popular"), k)
 
 
 def blend(weights: Sequence[float] = EQUAL_WEIGHTS) -> System:
@@ -78,7 +84,7 @@ ITEM_CF = System("CF-only", ("item_cf",), lambda k: or_popular("item_cf"))
 CONTENT = System("Content-Based", ("content",), lambda k: or_popular("content"))
 LIFETIME_RULES = _topped_up("Lifetime-ARM", "lifetime_rules")
 HYBRID = System("Hybrid (RRF)", HYBRID_PARTS, _hybrid)
-LIFETIME_HYBRID = System("Hybrid (Lifetime)", ("lifetime_rules", *HYBRID_PARTS), _lifetime_hybrid)
+LIFETIME_HYBRID = System("Hybrid (Lifetime)", LIFETIME_HYBRID_PARTS, _lifetime_hybrid)
 
 STANDARD_SYSTEMS = (MOST_POPULAR, CATEGORY_POPULAR, APRIORI, FP_GROWTH, ITEM_CF, HYBRID)
 EXTENDED_SYSTEMS = (*STANDARD_SYSTEMS, CONTENT, LIFETIME_RULES, blend())
@@ -96,7 +102,11 @@ def recommendations(components: Components, system: System, *columns: Column | s
 
 def listed_rows(lineup: DataFrame, entries: Column, *columns: Column | str) -> DataFrame:
     """The list ``entries`` of each ``user`` of ``lineup`` as ranked rows."""
-    rows = lineup.select("*", F.posexplode(entries).alias("place", "entry")).withColumns(
+    # A plain explode would add a filter for empty lists, which builds every list twice more.
+    exploded = lineup.withColumn("listed", entries).select(
+        "*", F.posexplode_outer("listed").alias("place", "entry")
+    )
+    rows = exploded.where("place IS NOT NULL").withColumns(
         {
             USER: F.col("user"),
             "rank": F.col("place") + 1,
@@ -119,8 +129,8 @@ def _fallback() -> Column:
     return F.isnull("score").alias("fallback")
 
 
-def _n_lists(fused: Sequence[Column]) -> Column:
-    holding = (F.array_contains(entries["item"], F.col("product_id")) for entries in fused)
+def _n_lists(rankings: Sequence[Column]) -> Column:
+    holding = (F.array_contains(ranking, F.col("product_id")) for ranking in rankings)
     return add_up(holds.cast("int") for holds in holding).alias("n_lists")
 
 
@@ -164,7 +174,7 @@ def rec_segment_rules(spark: SparkSession, source: str) -> DataFrame:
 
 def rec_hybrid(spark: SparkSession, source: str) -> DataFrame:
     """Segment rules, collaborative filtering and content, fused by reciprocal rank."""
-    return recommendations(_components(spark, source), HYBRID, "score", _n_lists(hybrid_lists()))
+    return recommendations(_components(spark, source), HYBRID, "score", _n_lists(hybrid_rankings()))
 
 
 def rec_hybrid_lifetime(spark: SparkSession, source: str) -> DataFrame:
@@ -173,7 +183,7 @@ def rec_hybrid_lifetime(spark: SparkSession, source: str) -> DataFrame:
     Best sellers only fill it up. They don't stand in for an empty component, where they would
     outvote the evidence of the others.
     """
-    n_lists = _n_lists([F.col(name) for name in LIFETIME_HYBRID.components])
+    n_lists = _n_lists(_lifetime_rankings())
     return recommendations(_components(spark, source), LIFETIME_HYBRID, "score", n_lists)
 
 

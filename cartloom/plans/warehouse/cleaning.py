@@ -38,6 +38,7 @@ def run_cleaning(store: TableStore) -> DataFrame:
     """
     counts: list[list[StepCount]] = []
     with store.transaction() as draft:
+        draft.require(*tables.TABLE_COLUMNS)
         if CLEANED_FROM not in draft.notes:
             dimensions = (partial(_clean_dimension, draft, name) for name in CLEANED_DIMENSIONS)
             counts = in_parallel(store.spark, partial(_clean_facts, draft), *dimensions)

@@ -69,10 +69,14 @@ class Snapshot:
     tables: dict[str, StoredTable]
     notes: dict[str, Any]
 
+    def require(self, *names: str) -> None:
+        """Stop unless all the named tables exist."""
+        if missing := [name for name in names if name not in self.tables]:
+            raise MissingTableError(f"not published in {self.location}: {', '.join(missing)}")
+
     def read(self, name: str) -> DataFrame:
         """The table ``name`` as of this commit."""
-        if name not in self.tables:
-            raise MissingTableError(f"no table '{name}' has been published in {self.location}")
+        self.require(name)
         table = self.tables[name]
         rows = self._scan(table)
         if not table.key or len(table.parts) == 1:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def test_fraction_key_tells_apart_what_doubles_cannot(spark):
 
 def test_a_share_is_reached_exactly_at_the_boundary(spark):
     rows = [(7, 100), (6, 100), (7 * 10**15 - 1, 10**17)]
-    reached = apply(spark, lambda *counts: numbers.reaches_share(*counts, 0.07), rows, "a long, b long")
+    reached = apply(spark, partial(numbers.reaches_share, share=0.07), rows, "a long, b long")
     assert reached == [True, False, False]
 
 
@@ -85,10 +86,11 @@ def ranked(items, scores=None):
 
 
 def test_fusion_breaks_ties_by_first_mention(spark):
-    row = (ranked("zb"), ranked(""), ranked("abc"))
-    (fused,) = apply(
-        spark, lambda *parts: lists.reciprocal_rank_fusion(parts, 3), [row], f"a {LIST}, b {LIST}, c {LIST}"
-    )
+    def fuse(*rankings):
+        return lists.reciprocal_rank_fusion(rankings, 3)
+
+    schema = "a array<string>, b array<string>, c array<string>"
+    (fused,) = apply(spark, fuse, [(["z", "b"], [], ["a", "b", "c"])], schema)
     assert [tuple(entry) for entry in fused] == [("b", 2 / 62), ("z", 1 / 61), ("a", 1 / 61)]
 
 

@@ -8,7 +8,7 @@ from cartloom.plans.definitions import definition_sql
 from cartloom.plans.warehouse import audit, cleaning, load, subset, tables, views
 from cartloom.plans.warehouse.model import open_warehouse
 from cartloom.sources.extracts import Extracts
-from cartloom.sources.store import TableStore
+from cartloom.sources.store import MissingTableError, TableStore
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 from tests.datasets import line, order, write_extracts
 
@@ -61,13 +61,16 @@ def test_calendar_report(cleaned):
     assert dict(report.collect()) == {"all": 1096, "holiday": 27, "payday_window": 304}
 
 
-def test_load_and_cleaning_report_their_work_and_can_be_repeated(spark, small):
+def test_load_and_cleaning_report_their_work_and_can_be_repeated(spark, small, tmp_path):
     report = {row[:2]: row.n for row in small.reports.read("load_report").collect()}
     assert (report["rows", tables.FACTS], report["orphans", "product_id"]) == (2, 1)
     assert (report["nulls", "seller_id"], report["orphans", "orderdate"]) == (2, 0)
     with pytest.raises(ValueError, match="not cleaned"):
         open_warehouse(spark, small.location)
+    with pytest.raises(MissingTableError, match="dim_date"):
+        cleaning.run_cleaning(small)
 
+    load.run_calendar_load(Extracts(spark, str(tmp_path)), small)
     assert [fact.order_item_key for fact in cleaning.run_cleaning(small).collect()] == ["o-1"]
     version = small.snapshot().version
     cleaning.run_cleaning(small)
@@ -85,7 +88,8 @@ def test_load_and_cleaning_report_their_work_and_can_be_repeated(spark, small):
     ]
 
 
-def test_cleaning_publishes_nothing_if_the_key_repeats(small):
+def test_cleaning_publishes_nothing_if_the_key_repeats(spark, small, tmp_path):
+    load.run_calendar_load(Extracts(spark, str(tmp_path)), small)
     facts = small.read(tables.FACTS)
     small.publish(tables.FACTS, facts.union(facts))
     before = small.snapshot()
