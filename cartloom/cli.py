@@ -18,9 +18,10 @@ from cartloom.plans.mining.miner import Miner
 from cartloom.plans.mining.segments import run_segment_mining
 from cartloom.plans.rebuild import Rebuild
 from cartloom.plans.recommendation.cards import look_up_card, run_cards
-from cartloom.plans.recommendation.components import LIST_LENGTH, Handoff
+from cartloom.plans.recommendation.components import LIST_LENGTH
 from cartloom.plans.recommendation.diagnostics import run_multi_item_experiment
 from cartloom.plans.recommendation.evaluation import Evaluation, model_warehouse, run_evaluation
+from cartloom.plans.recommendation.handoff import StoredHandoff
 from cartloom.plans.recommendation.history import DEFAULT_CUTOFF, History
 from cartloom.plans.recommendation.significance import run_significance
 from cartloom.plans.segmentation.assignments import stored_segments
@@ -164,7 +165,7 @@ class Commands:
         seed: int,
     ) -> DataFrame:
         """Evaluate the six recommenders, and test the hybrid against the others."""
-        handoff = Handoff.stored(self._store(rules), self._segments(segments))
+        handoff = StoredHandoff(self._store(rules), self._segments(segments))
         facts = model_warehouse(self._spark, warehouse)
         evaluation = Evaluation(facts, handoff, cutoff=cutoff, k=length)
         comparison = run_evaluation(evaluation, self._store(output))
@@ -175,7 +176,7 @@ class Commands:
         self, warehouse: str, rules: str, output: str, segments: str | None, cutoff: datetime.date
     ) -> DataFrame:
         """Precompute every user's explained recommendations."""
-        handoff = Handoff.stored(self._store(rules), self._segments(segments))
+        handoff = StoredHandoff(self._store(rules), self._segments(segments))
         history = History(model_warehouse(self._spark, warehouse), cutoff)
         return run_cards(history, self._store(output), handoff)
 

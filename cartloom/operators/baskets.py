@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartloom.concurrency import shared_property
 from cartloom.operators.ranking import top_per_group
-from cartloom.sources.scratch import materialize, materialize_measured
+from cartloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
 WHOLE_POPULATION = "all"
 # A basket with more items than this is wide, and is never gathered into one row.
@@ -48,10 +48,16 @@ class Baskets:
     """Distinct ``members`` (``scope``, ``basket``, ``item``) with their counts."""
 
     def __init__(
-        self, members: DataFrame, items: DataFrame | None = None, wide: int = WIDE_BASKET
+        self,
+        members: DataFrame,
+        items: DataFrame | None = None,
+        wide: int = WIDE_BASKET,
+        n_items: int | None = None,
     ) -> None:
         self.members = members
         self.wide = wide
+        self.has_few_items = n_items is not None and n_items <= wide
+        """Whether the items are known to be so few that no basket can be wide."""
         counted = members.groupBy(*ITEM).agg(F.count("*").alias("n"))
         self.items = counted if items is None else items
         """``scope``, ``item`` and the number ``n`` of baskets that hold it."""
@@ -76,8 +82,8 @@ class Baskets:
         items = self.items.where(F.col("n") >= min_baskets)
         if most is not None:
             items = top_per_group(items, ["scope"], [F.desc("n"), "item"], most).drop("rank")
-        items = materialize(items)
-        return Baskets(self.members.join(items, ITEM, "left_semi"), items, self.wide)
+        items, n_items = materialize_counted(items)
+        return Baskets(self.members.join(items, ITEM, "left_semi"), items, self.wide, n_items)
 
     def sizes(self) -> DataFrame:
         """``scope``, ``basket`` and its ``size``."""

@@ -24,14 +24,24 @@ def duplicate_keys(frame: DataFrame, key: Sequence[str], check: str, subject: st
     return tally(frame.groupBy(*key).count(), {(check, subject): F.count_if(F.col("count") > 1)})
 
 
-def orphans(frame: DataFrame, column: str, parent_keys: DataFrame, check: str) -> DataFrame:
-    """Count the rows whose non-null ``column`` is absent from the one-column ``parent_keys``.
+def orphans(frame: DataFrame, parent_keys: Mapping[str, DataFrame], check: str) -> DataFrame:
+    """Count, per column, the rows whose non-null value is absent from its one-column parent.
 
-    Rows are counted per value first, so a hot value crosses the network once per partition.
+    All columns share one scan. Rows are counted per value first, so a hot value crosses the
+    network once per partition.
     """
-    used = frame.dropna(subset=column).groupBy(column).count()
-    unmatched = used.join(parent_keys.toDF(column), column, "left_anti")
-    return tally(unmatched, {(check, column): F.coalesce(F.sum("count"), F.lit(0))})
+    links = frame.select(*(F.col(column).cast("string") for column in parent_keys))
+    used = links.unpivot([], list(parent_keys), "link", "value").dropna()
+    allowed = union_all(
+        keys.select(F.lit(column).alias("link"), keys[0].cast("string").alias("value"))
+        for column, keys in parent_keys.items()
+    )
+    unmatched = used.groupBy(*used.columns).count().join(allowed, used.columns, "left_anti")
+    counters = {
+        (check, column): F.zeroifnull(F.sum(F.when(F.col("link") == column, F.col("count"))))
+        for column in parent_keys
+    }
+    return tally(unmatched, counters)
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -23,6 +23,7 @@ from cartloom.functions.numbers import TIE_TOLERANCE, cosine_of_counts, tie_key
 from cartloom.operators.baskets import BASKET, ITEM, Baskets, as_members
 from cartloom.operators.frames import spread
 from cartloom.operators.ranking import top_overall, top_per_group
+from cartloom.operators.skew import fan_out
 from cartloom.sources.scratch import materialize, materialize_counted
 
 # The bits of a positive 64-bit mask, less one to keep its negation in range.
@@ -190,8 +191,9 @@ def _giant_pairs_passing(counter: _PairCounter, keep: PairTest) -> DataFrame | N
         .join(counter.baskets.census.totals, "scope")
         .where(keep(_overlap_columns()))
     )
-    firsts = spread(passing.join(_as_side(members, "a"), ["scope", "mask_a", "n_a"]), "item_a")
-    return firsts.join(_as_side(members, "b"), ["scope", "mask_b", "n_b"]).where("item_a < item_b")
+    firsts = materialize(passing.join(_as_side(members, "a"), ["scope", "mask_a", "n_a"]))
+    pairs = fan_out(firsts, _as_side(members, "b"), ["scope", "mask_b", "n_b"])
+    return pairs.where("item_a < item_b")
 
 
 def _giant_pairs_nearest(counter: _PairCounter, k: int) -> DataFrame:
@@ -216,9 +218,9 @@ def _giant_pairs_nearest(counter: _PairCounter, k: int) -> DataFrame:
     )
     reachable = counter.overlapping_masks(items).join(_as_side(classes, "a"), ["scope", "mask_a"])
     class_key = ["scope", "mask_a", "n_a"]
-    offers = spread(reachable, *class_key).join(_as_side(leaders, "b"), ["scope", "mask_b"])
+    offers = fan_out(materialize(reachable), _as_side(leaders, "b"), ["scope", "mask_b"])
     lists = top_per_group(offers, class_key, [tie_key(_similarity()).desc(), "item_b"], k + 1)
-    return spread(_as_side(items, "a"), "item_a").join(lists, class_key)
+    return fan_out(_as_side(items, "a"), lists, class_key)
 
 
 def _expand(entries: DataFrame, wide: DataFrame | None, tile_size: int) -> DataFrame:

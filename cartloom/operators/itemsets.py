@@ -18,19 +18,32 @@ from cartloom.kernels import bitmaps
 from cartloom.operators.baskets import BASKET, ITEM, Baskets
 from cartloom.operators.cooccurrence import count_pairs
 from cartloom.operators.frames import spread, union_all
+from cartloom.operators.rules import with_support
+from cartloom.operators.vocabulary import CountMatrix
 from cartloom.sources.scratch import materialize, materialize_counted
 
 # The vertical miner intersects bitmaps over blocks of about this many baskets.
 BASKETS_PER_BLOCK = 16_384
 
 
-def apriori_pairs(baskets: Baskets, min_support: float, min_baskets: int = 1) -> DataFrame:
-    """Level by level: drop the infrequent items, then count pairs basket by basket."""
-    return count_pairs(
-        baskets,
-        lambda pair: (pair.n_both >= min_baskets)
-        & reaches_share(pair.n_both, pair.n_baskets, min_support),
-    )
+def singles_and_pairs(baskets: Baskets, min_support: float, min_baskets: int = 1) -> DataFrame:
+    """The frequent pairs, and the frequent items as pairs with ``item_a`` = ``item_b``."""
+    if baskets.has_few_items:
+        counts = CountMatrix.of_members(baskets.members).itemsets()
+    else:
+        singles = baskets.items.join(baskets.census.totals, "scope")
+        pairs = count_pairs(
+            baskets,
+            lambda pair: (pair.n_both >= min_baskets)
+            & reaches_share(pair.n_both, pair.n_baskets, min_support),
+        )
+        counts = pairs.union(singles.select("scope", "item", "item", "n", "n", "n", "n_baskets"))
+    return with_support(counts, min_support, min_baskets)
+
+
+def apriori_pairs(baskets: Baskets, min_support: float) -> DataFrame:
+    """Horizontally: count the pairs of frequent items, basket by basket."""
+    return singles_and_pairs(baskets, min_support).where("item_a < item_b")
 
 
 def fp_growth_pairs(baskets: Baskets, min_support: float) -> DataFrame:
@@ -75,7 +88,7 @@ PAIR_MINERS: dict[str, Callable[[Baskets, float], DataFrame]] = {
 
 
 def frequent_itemsets(
-    baskets: Baskets, min_support: float, min_baskets: int = 1, max_length: int | None = None
+    baskets: Baskets, min_support: float, min_baskets: int = 1, max_length: float = math.inf
 ) -> DataFrame:
     """All itemsets that reach both minimums: ``scope``, ascending ``items``, ``n``, ``n_baskets``.
 
@@ -83,31 +96,33 @@ def frequent_itemsets(
     known to extend it. A basket's work thus follows the number of frequent itemsets that it
     holds, not the number of its subsets.
     """
-    totals = baskets.census.totals
-
-    def frequent(counts: DataFrame) -> DataFrame:
-        enough = reaches_share(F.col("n"), F.col("n_baskets"), min_support)
-        return counts.join(totals, "scope").where(enough & (F.col("n") >= min_baskets))
-
-    levels = [frequent(baskets.items.select("scope", F.array("item").alias("items"), "n"))]
-    if max_length == 1:
-        return levels[0]
-    level = apriori_pairs(baskets, min_support, min_baskets).selectExpr(
-        "scope", "array(item_a, item_b) AS items", "n_both AS n", "n_baskets"
+    short = singles_and_pairs(baskets, min_support, min_baskets).selectExpr(
+        "scope", "array_distinct(array(item_a, item_b)) AS items", "n_both", "n_baskets"
+    )
+    levels = [short.where(F.size("items") <= max_length)]
+    if max_length > 2:
+        levels = [materialize(short)]
+        level, tails = levels[0].where(F.size("items") == 2), None
+        while len(levels) + 1 < max_length:
+            tails = _first_tails(baskets, level) if tails is None else tails
+            tails = materialize(_longer_prefixes(tails, level))
+            level, n_found = materialize_counted(
+                with_support(_count_extensions(tails), min_support, min_baskets)
+            )
+            levels.append(level)
+            # A set one item longer has that many subsets of this length, all of them frequent.
+            if n_found < len(levels) + 2:
+                break
+    return union_all(levels).withColumnRenamed("n_both", "n")
+
+
+def _count_extensions(tails: DataFrame) -> DataFrame:
+    extended = F.array_append("prefix", F.col("last")).alias("items")
+    return (
+        tails.withColumn("last", F.explode("tail"))
+        .groupBy("scope", extended)
+        .agg(F.sum("count").alias("n_both"), F.max("n_baskets").alias("n_baskets"))
     )
-    tails = None
-    while len(levels) + 1 != max_length:
-        level, n_found = materialize_counted(level)
-        levels.append(level)
-        if n_found <= len(levels):
-            return union_all(levels)
-        tails = _longer_prefixes(_first_tails(baskets, level) if tails is None else tails, level)
-        tails = materialize(tails)
-        candidates = tails.withColumn("last", F.explode("tail")).groupBy(
-            "scope", F.array_append("prefix", F.col("last")).alias("items")
-        )
-        level = frequent(candidates.agg(F.sum("count").alias("n")))
-    return union_all([*levels, level])
 
 
 def _first_tails(baskets: Baskets, pairs: DataFrame) -> DataFrame:
@@ -127,22 +142,24 @@ def _first_tails(baskets: Baskets, pairs: DataFrame) -> DataFrame:
 def _longer_prefixes(tails: DataFrame, level: DataFrame) -> DataFrame:
     """Keep the tail items that extend their prefix to an itemset of ``level``, and take one on."""
     prefix = F.slice("items", 1, F.size("items") - 1).alias("prefix")
-    extensions = level.groupBy("scope", prefix).agg(
+    extensions = level.groupBy("scope", "n_baskets", prefix).agg(
         F.collect_list(F.element_at("items", -1)).alias("extensions")
     )
-    pruned = tails.join(extensions, ["scope", "prefix"])
-    return _shift_into_prefix(pruned.withColumn("tail", F.array_intersect("tail", "extensions")))
+    matched = tails.drop("n_baskets").join(extensions, ["scope", "prefix"])
+    pruned = matched.withColumn("tail", F.array_intersect("tail", "extensions"))
+    return _shift_into_prefix(pruned.drop("extensions"))
 
 
 def _shift_into_prefix(tails: DataFrame) -> DataFrame:
     """One row per tail item but the last, which joins the prefix and leaves the items after it."""
     chosen = tails.select("*", F.posexplode("tail").alias("place", "next"))
-    return chosen.where(F.col("place") + 1 < F.size("tail")).select(
-        "scope",
-        F.array_append("prefix", F.col("next")).alias("prefix"),
-        F.slice("tail", F.col("place") + 2, F.size("tail")).alias("tail"),
-        "count",
+    shifted = chosen.where(F.col("place") + 1 < F.size("tail")).withColumns(
+        {
+            "prefix": F.array_append("prefix", F.col("next")),
+            "tail": F.slice("tail", F.col("place") + 2, F.size("tail")),
+        }
     )
+    return shifted.drop("place", "next")
 
 
 def _frequent_members(baskets: Baskets, min_support: float) -> DataFrame:

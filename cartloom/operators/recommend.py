@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartloom.functions.lists import entry
 from cartloom.functions.numbers import TIE_DECIMALS, tie_key
 from cartloom.kernels import votes
-from cartloom.operators.baskets import WIDE_BASKET, Baskets, as_members
+from cartloom.operators.baskets import Census
 from cartloom.operators.frames import by_block, ordered_list, spread
 from cartloom.operators.ranking import Ordering, top_overall, top_per_group, with_position
 from cartloom.sources.scratch import materialize, materialize_measured
@@ -75,19 +75,17 @@ def best_unowned(
     return facing.select(*users.columns, entries.alias("entries"))
 
 
-def by_similarity(
-    holdings: DataFrame, neighbors: DataFrame, k: int, wide: int = WIDE_BASKET
-) -> DataFrame:
+def by_similarity(holdings: DataFrame, neighbors: DataFrame, census: Census, k: int) -> DataFrame:
     """The items with the highest similarity, summed over all that the user owns.
 
     ``holdings`` has a row of ``user``, ``item`` and ``source`` per owned item, and ``neighbors``
-    lists each ``source``'s ``item``, ``similarity`` and ``rank``.
+    lists each ``source``'s ``item``, ``similarity`` and ``rank``. ``census`` describes the
+    users as baskets of what they own.
 
     This is a sparse matrix product, done in blocks of users. A list is shuffled once per block that
-    needs it, not once per owner. Users with more than ``wide`` items stay out of the blocks; their
-    votes are added up across the cluster.
+    needs it, not once per owner. Users with a wide basket stay out of the blocks; their votes are
+    added up across the cluster.
     """
-    census = Baskets(as_members(holdings, "user", "item"), wide=wide).census
     heavy = census.wide.select(F.col("basket").alias("user"))
     n_blocks = max(
         math.ceil(census.n_baskets / USERS_PER_BLOCK),
@@ -111,8 +109,9 @@ def by_similarity(
 
 
 def _sum_across_cluster(holdings: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:
-    cast = spread(holdings, "user", "item").drop("item").join(neighbors, "source")
-    totals = cast.groupBy("user", "item").agg(F.sum("similarity").alias("score"))
+    weights = spread(holdings.groupBy("user", "source").count(), "source")
+    cast = weights.join(neighbors.hint("merge"), "source")
+    totals = cast.groupBy("user", "item").agg(F.expr("sum(count * similarity) AS score"))
     unowned = totals.join(holdings, ["user", "item"], "left_anti")
     return top_lists(unowned, [tie_key(F.col("score")).desc(), "item"], k)
 

@@ -19,6 +19,13 @@ RULE = ["antecedent", "consequent"]
 CORE_MEASURES = ["support", "confidence", "lift"]
 
 
+def with_support(pairs: DataFrame, min_support: float | Decimal, min_baskets: int = 1) -> DataFrame:
+    """The counted ``pairs`` that lie in enough baskets, by share and by number."""
+    n_both = F.col("n_both")
+    common = reaches_share(n_both, F.col("n_baskets"), min_support)
+    return pairs.where(common & (n_both >= min_baskets))
+
+
 def pair_rules(pairs: DataFrame, min_confidence: float | Decimal) -> DataFrame:
     """The rules, in either direction, that counted ``pairs`` give with enough confidence."""
     sides = {
@@ -30,7 +37,8 @@ def pair_rules(pairs: DataFrame, min_confidence: float | Decimal) -> DataFrame:
     n_both, n_baskets = F.col("n_both"), F.col("n_baskets")
     confidence = n_both / F.col("n_antecedent")
     return (
-        pairs.select("scope", F.inline(both_directions(sides)), n_both, n_baskets)
+        pairs.where("item_a != item_b")
+        .select("scope", F.inline(both_directions(sides)), n_both, n_baskets)
         .where(reaches_share(n_both, F.col("n_antecedent"), min_confidence))
         .withColumns(
             {

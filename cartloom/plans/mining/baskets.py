@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartloom.concurrency import in_parallel
 from cartloom.functions.text import parse_array_literal
-from cartloom.operators.frames import local_table, union_all
+from cartloom.operators.frames import local_table
 from cartloom.operators.itemsets import frequent_itemsets
 from cartloom.operators.quantiles import QUARTILES
 from cartloom.operators.ranking import with_position
@@ -44,23 +44,23 @@ def size_summary(miner: Miner) -> DataFrame:
     """
     spark = miner.warehouse.spark
     frequent, category = in_parallel(
-        spark, lambda: miner.frequent_product_baskets, lambda: miner.category_baskets
+        spark, lambda: miner.frequent_product_baskets, miner.category_baskets
     )
     by_holiday = F.when(F.col("is_holiday"), "category_holiday").otherwise("category_non_holiday")
-    named = {"product": miner.product_baskets, "frequent_product": frequent, "category": category}
-    sizes = union_all(
-        [
-            *(baskets.sizes().withColumn("scope", F.lit(name)) for name, baskets in named.items()),
-            miner.category_baskets_by(by_holiday).sizes(),
-        ]
+    sizes = (
+        miner.product_baskets.sizes()
+        .selectExpr("'product' AS population", "size", "1L AS count")
+        .union(frequent.sizes().selectExpr("'frequent_product'", "size", "1"))
+        .union(category.selectExpr("'category'", "size(items)", "count"))
+        .union(miner.category_baskets(by_holiday).selectExpr("scope", "size(items)", "count"))
     )
     size, count = F.col("size"), F.col("count")
     n, total, squares = F.sum(count), F.sum(size * count), F.sum(size**2 * count)
     quartiles = F.percentile(size, list(QUARTILES.values()), count)
     singles = F.sum(F.when(size == 1, count).otherwise(0))
     summary = (
-        sizes.groupBy(F.col("scope").alias("population"), size)
-        .count()
+        sizes.groupBy("population", size)
+        .agg(n.alias("count"))
         .groupBy("population")
         .agg(
             n.alias("n_baskets"),

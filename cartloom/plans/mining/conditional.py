@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartloom.concurrency import shared_property
-from cartloom.operators.baskets import Baskets
 from cartloom.operators.hypothesis import SIGNIFICANCE_LEVEL, chi_square_independence
-from cartloom.operators.ranking import with_position
 from cartloom.operators.rules import CORE_MEASURES, RULE, strongest_first
+from cartloom.operators.vocabulary import CountMatrix
 from cartloom.plans.mining.miner import Miner
 from cartloom.sources.scratch import materialize
 
@@ -25,13 +24,13 @@ class HolidayStudy:
         self._by_holiday = F.when(F.col("is_holiday"), HOLIDAY).otherwise(NON_HOLIDAY)
 
     @shared_property
-    def _baskets(self) -> Baskets:
-        return self._miner.category_baskets_by(self._by_holiday)
+    def _counts(self) -> CountMatrix:
+        return CountMatrix.of_arrays(self._miner.category_baskets(self._by_holiday))
 
     def mix(self) -> DataFrame:
         """Per side and category group, its baskets and its share of the side's group counts."""
         share = F.col("n") / F.sum("n").over(Window.partitionBy("scope"))
-        return self._baskets.items.select(
+        return self._counts.items().select(
             (F.col("scope") == HOLIDAY).alias("is_holiday"),
             F.col("item").alias("category_group"),
             F.col("n").alias("n_baskets"),
@@ -40,7 +39,7 @@ class HolidayStudy:
 
     @shared_property
     def _side_sizes(self) -> dict[str, int]:
-        return {HOLIDAY: 0, NON_HOLIDAY: 0} | dict(self._baskets.census.totals.collect())
+        return {HOLIDAY: 0, NON_HOLIDAY: 0} | dict(self._counts.totals().collect())
 
     @property
     def _has_enough_holidays(self) -> bool:
@@ -49,7 +48,7 @@ class HolidayStudy:
     @shared_property
     def gate(self) -> DataFrame:
         """One row: the size of both sides, the test of their mix, and the ``decision``."""
-        test = chi_square_independence(self._baskets.items, "scope", "item", "n")
+        test = chi_square_independence(self._counts.items(), "scope", "item", "n")
         convincing = F.lit(self._has_enough_holidays) & (F.col("p_value") < SIGNIFICANCE_LEVEL)
         return materialize(
             test.select(
@@ -63,7 +62,7 @@ class HolidayStudy:
     def conditional_rules(self) -> DataFrame:
         """Category rules for holidays and other days if the gate allows, else for each season."""
         by_holiday = self._has_enough_holidays and self.gate.first().decision == HOLIDAY
-        return self._miner.category_rules_by(self._by_holiday if by_holiday else F.col("season"))
+        return self._miner.category_rules(self._by_holiday if by_holiday else F.col("season"))
 
 
 def holiday_category_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -85,14 +84,14 @@ def conditional_category_rules(spark: SparkSession, source: str) -> DataFrame:
 def rules_across_conditions(spark: SparkSession, source: str, top: int = TOP_RULES) -> DataFrame:
     """The top category rules of the fourth quarter and of the rest of the year, side by side."""
     side = F.when(F.col("quarter") == 4, "q4").otherwise("rest")
-    rules = Miner.at(spark, source).category_rules_by(side)
-    ranked = with_position(rules, strongest_first(), ["scope"])
-    figures = {"rank": F.col("position").cast("int"), "lift": F.col("lift")}
+    rules = Miner.at(spark, source).category_rules(side)
+    by_strength = Window.partitionBy("scope").orderBy(*strongest_first())
+    ranked = rules.withColumn("rank", F.row_number().over(by_strength))
     compared = ranked.groupBy(*RULE).agg(
         *(
-            F.max(F.when(F.col("scope") == scope, figure)).alias(f"{scope}_{name}")
+            F.max(F.when(F.col("scope") == scope, F.col(name))).alias(f"{scope}_{name}")
             for scope in ("q4", "rest")
-            for name, figure in figures.items()
+            for name in ("rank", "lift")
         )
     )
     return compared.where(F.least("q4_rank", "rest_rank") <= top)

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from cartloom.concurrency import shared_property
 from cartloom.functions.numbers import reaches_share, tie_key
 from cartloom.operators import rules
-from cartloom.operators.baskets import WHOLE_POPULATION, Baskets, as_members
-from cartloom.operators.itemsets import apriori_pairs
+from cartloom.operators.baskets import WHOLE_POPULATION, Baskets
+from cartloom.operators.itemsets import apriori_pairs, singles_and_pairs
+from cartloom.operators.vocabulary import CountMatrix
 from cartloom.plans.warehouse.model import Warehouse, open_warehouse
 from cartloom.sources.scratch import materialize
 
+# The calendar attributes that category rules can be conditioned on.
+DAY_TRAITS = ("is_holiday", "season", "quarter", "is_weekend", "payday_window")
+
 
 @dataclass(frozen=True)
 class MiningSettings:
@@ -65,51 +69,49 @@ class Miner:
         return self.product_baskets.with_frequent_items(self.settings.min_product_baskets)
 
     @shared_property
-    def _order_groups(self) -> DataFrame:
-        members = self.warehouse.category_lines("orderdate").select(
-            F.lit(WHOLE_POPULATION).alias("scope"),
-            F.col("order_id").alias("basket"),
-            F.col("group_name").alias("item"),
-            "orderdate",
+    def _category_patterns(self) -> DataFrame:
+        """Orders counted per set of groups and kind of day; all category mining starts here."""
+        groups = F.sort_array(F.collect_set("group_name")).alias("items")
+        lines = self.warehouse.category_lines("orderdate")
+        baskets = self.warehouse.with_calendar(
+            lines.groupBy("order_id", "orderdate").agg(groups), keep_outside=True
         )
-        return materialize(members.distinct())
-
-    @shared_property
-    def category_baskets(self) -> Baskets:
-        """Each order's category groups."""
-        return Baskets(self._order_groups.drop("orderdate"))
-
-    def category_baskets_by(self, condition: Column) -> Baskets:
-        """The category baskets inside the calendar, scoped by an expression over its columns."""
-        dated = self.warehouse.with_calendar(self._order_groups)
-        return Baskets(as_members(dated, "basket", "item", condition))
-
-    def category_rules(self) -> DataFrame:
-        """Rules between category groups."""
-        pairs = apriori_pairs(self.category_baskets, self.settings.category_support)
-        return rules.pair_rules(pairs, self.settings.min_confidence)
-
-    def category_rules_by(self, condition: Column) -> DataFrame:
-        """Category rules per value of ``condition``, for the values with enough baskets."""
-        pairs = apriori_pairs(self.category_baskets_by(condition), self.settings.category_support)
-        populous = pairs.where(F.col("n_baskets") >= self.settings.min_condition_baskets)
-        return rules.pair_rules(populous, self.settings.min_confidence)
+        return materialize(baskets.groupBy("items", *DAY_TRAITS).count())
+
+    def category_baskets(self, condition: Column | None = None) -> DataFrame:
+        """``scope``, ascending group names as ``items``, and the ``count`` of such orders.
+
+        ``condition`` names each order's scope from :data:`DAY_TRAITS`, and leaves out the orders
+        that aren't in the calendar.
+        """
+        patterns = self._category_patterns
+        if condition is None:
+            return patterns.select(F.lit(WHOLE_POPULATION).alias("scope"), "items", "count")
+        return patterns.dropna(subset=DAY_TRAITS).select(condition.alias("scope"), "items", "count")
+
+    def category_rules(self, condition: Column | None = None) -> DataFrame:
+        """Rules between category groups, overall or per ``condition`` with enough baskets."""
+        pairs = CountMatrix.of_arrays(self.category_baskets(condition)).pairs()
+        if condition is not None:
+            pairs = pairs.where(F.col("n_baskets") >= self.settings.min_condition_baskets)
+        frequent = rules.with_support(pairs, self.settings.category_support)
+        return rules.pair_rules(frequent, self.settings.min_confidence)
 
     def category_sweep(self) -> DataFrame:
         """The number and mean lift of category rules over a grid of thresholds."""
         supports, confidences = self.settings.sweep_supports, self.settings.sweep_confidences
-        pairs = apriori_pairs(self.category_baskets, min(supports))
+        pairs = CountMatrix.of_arrays(self.category_baskets()).pairs()
         loosest = rules.pair_rules(pairs, min(confidences))
         return rules.threshold_sweep(loosest, supports, confidences)
 
     @shared_property
-    def _trial_pairs(self) -> DataFrame:
+    def _trial_itemsets(self) -> DataFrame:
         loosest = min(self.settings.trial_supports)
-        return materialize(apriori_pairs(self.frequent_product_baskets, loosest))
+        return materialize(singles_and_pairs(self.frequent_product_baskets, loosest))
 
     def _trial_rule_counts(self) -> DataFrame:
         supports, confidences = self.settings.trial_supports, self.settings.trial_confidences
-        loosest = rules.pair_rules(self._trial_pairs, min(confidences))
+        loosest = rules.pair_rules(self._trial_itemsets, min(confidences))
         return rules.threshold_sweep(loosest, supports, confidences)
 
     @shared_property
@@ -126,12 +128,10 @@ class Miner:
 
     def product_trials(self) -> DataFrame:
         """Itemsets, rules and mean lift per trial setting, with the ``selected`` one marked."""
-        baskets, chosen = self.frequent_product_baskets, self.product_thresholds
-        singles = baskets.items.join(baskets.census.totals, "scope").select("n", "n_baskets")
+        chosen, supports = self.product_thresholds, self.settings.trial_supports
         itemsets = (
-            singles.union(self._trial_pairs.select("n_both", "n_baskets"))
-            .withColumn("min_support", rules.each_threshold(self.settings.trial_supports))
-            .where(reaches_share(F.col("n"), F.col("n_baskets"), F.col("min_support")))
+            self._trial_itemsets.withColumn("min_support", rules.each_threshold(supports))
+            .where(reaches_share(F.col("n_both"), F.col("n_baskets"), F.col("min_support")))
             .groupBy("min_support")
             .count()
         )
@@ -151,8 +151,8 @@ class Miner:
     def product_rules(self) -> DataFrame:
         """Rules between products, at the automatically chosen thresholds."""
         chosen = self.product_thresholds
-        supported = reaches_share(F.col("n_both"), F.col("n_baskets"), chosen.min_support)
-        return rules.pair_rules(self._trial_pairs.where(supported), chosen.min_confidence)
+        frequent = rules.with_support(self._trial_itemsets, chosen.min_support)
+        return rules.pair_rules(frequent, chosen.min_confidence)
 
     def lifetime_rules(self) -> DataFrame:
         """Rules between products on baskets of everything that one person has ever bought."""

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.concurrency import shared_property
-from cartloom.functions.numbers import reaches_share
 from cartloom.operators.baskets import Baskets
 from cartloom.operators.frames import union_all
-from cartloom.operators.itemsets import apriori_pairs
-from cartloom.operators.rules import CORE_MEASURES, all_measures, pair_rules, rank_consequents
+from cartloom.operators.rules import (
+    CORE_MEASURES,
+    all_measures,
+    pair_rules,
+    rank_consequents,
+    with_support,
+)
+from cartloom.operators.vocabulary import CountMatrix
 from cartloom.plans.mining.miner import Miner
 from cartloom.plans.segmentation.assignments import segments_or_regions
 from cartloom.sources.scratch import materialize
@@ -31,18 +35,18 @@ class SegmentMiner:
         self._segments = segments_or_regions(miner.warehouse, segments)
         lines = miner.warehouse.product_lines("customer_id").join(self._segments, "customer_id")
         self._all_baskets = Baskets.of(lines, "order_id", "product_id", "segment")
-        self._baskets = self._all_baskets.with_frequent_items(
+        kept = self._all_baskets.with_frequent_items(
             self._settings.min_repeats, most=self._settings.products_per_segment
         )
+        self._itemsets = materialize(CountMatrix.of_members(kept.members).itemsets())
 
-    @shared_property
-    def _pairs(self) -> DataFrame:
+    def _frequent_itemsets(self) -> DataFrame:
         support, repeats = self._settings.product_support, self._settings.min_repeats
-        return materialize(apriori_pairs(self._baskets, support, repeats))
+        return with_support(self._itemsets, support, repeats)
 
     def rules(self) -> DataFrame:
         """The rules of all segments; a rule's ``scope`` is its segment."""
-        return pair_rules(self._pairs, self._settings.min_confidence)
+        return pair_rules(self._frequent_itemsets(), self._settings.min_confidence)
 
     def ranked_rules(self) -> DataFrame:
         """The rules in the form that the recommenders read."""
@@ -56,15 +60,13 @@ class SegmentMiner:
 
     def summary(self) -> DataFrame:
         """Per segment, with or without rules: baskets, products, support, itemsets and rules."""
-        totals, items, one = self._baskets.census.totals, self._baskets.items, F.lit(1)
-        supported = reaches_share(F.col("n"), F.col("n_baskets"), self._settings.product_support)
+        products, one = self._itemsets.where("item_a = item_b"), F.lit(1)
         contributions = [
             ("baskets_before", self._segments.withColumnRenamed("segment", "scope"), F.lit(0)),
             ("baskets_before", self._all_baskets.sizes(), one),
-            ("baskets_after", totals, F.col("n_baskets")),
-            ("products_kept", items, one),
-            ("frequent_itemsets", items.join(totals, "scope").where(supported), one),
-            ("frequent_itemsets", self._pairs, one),
+            ("baskets_after", products.select("scope", "n_baskets").distinct(), F.col("n_baskets")),
+            ("products_kept", products, one),
+            ("frequent_itemsets", self._frequent_itemsets(), one),
             ("n_rules", self.rules(), one),
         ]
         counts = union_all(

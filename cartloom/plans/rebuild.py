@@ -17,8 +17,8 @@ from cartloom.operators.sampling import DEFAULT_SEED
 from cartloom.plans.mining.handoff import run_rule_mining
 from cartloom.plans.mining.miner import Miner
 from cartloom.plans.mining.segments import SEGMENT_SUMMARY, run_segment_mining
-from cartloom.plans.recommendation.components import Handoff
 from cartloom.plans.recommendation.evaluation import Evaluation, run_evaluation
+from cartloom.plans.recommendation.handoff import StoredHandoff
 from cartloom.plans.segmentation.assignments import stored_segments
 from cartloom.plans.segmentation.clustering import run_segmentation
 from cartloom.plans.segmentation.features import CustomerFeatures
@@ -131,7 +131,7 @@ class Rebuild:
         return self.rules.read(SEGMENT_SUMMARY).agg(F.sum("baskets_before")).first()[0] or 0
 
     def _evaluate(self) -> int:
-        handoff = Handoff.stored(self.rules, stored_segments(self.segments))
+        handoff = StoredHandoff(self.rules, stored_segments(self.segments))
         return run_evaluation(Evaluation(self._cleaned(), handoff), self.evaluation).count()
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.numbers import add_up, cosine_of_counts, fraction_key
 from cartloom.operators.baskets import ITEM, Baskets
 from cartloom.operators.cooccurrence import Overlap, cosine_neighbors, count_pairs
-from cartloom.operators.frames import union_all
 from cartloom.operators.ranking import top_per_group, with_position
 from cartloom.operators.sampling import DEFAULT_SEED, uniform
 from cartloom.plans.recommendation.history import USER, History
@@ -58,29 +57,26 @@ def content_neighbors(items: DataFrame, n: int = N_NEIGHBORS) -> tuple[DataFrame
     ever compared. Returned are each ``item``'s ``source``, and each source's neighbours as
     ``item``, ``similarity`` and ``rank``. An item that is on its own list of n gets one of n + 1.
     """
-    # Wrapped in structs, two missing traits match in a join.
-    items = materialize(items.select("item", *(F.struct(name).alias(name) for name in TRAITS)))
-    leaders = materialize(top_per_group(items, TRAITS, ["item"], n + 1).drop("rank"))
-    kinds = leaders.select(*TRAITS).distinct()
-    half_alike = (
-        top_per_group(leaders, [shared], ["item"], n + 1).select(shared, "item").join(kinds, shared)
-        for shared in TRAITS
+    items = materialize(items.select("item", *TRAITS))
+    leaders = top_per_group(items, TRAITS, ["item"], n + 1).groupBy(*TRAITS)
+    kinds = leaders.agg(F.sort_array(F.collect_list("item")).alias("alike"))
+    sharing = (F.flatten(F.collect_list("alike").over(Window.partitionBy(name))) for name in TRAITS)
+    best_first = F.array_union("alike", F.sort_array(F.concat(*sharing)))
+    kind = F.array(*TRAITS).cast("string").alias("kind")
+    lists = materialize(
+        kinds.withColumn("list", F.slice(best_first, 1, n + 1))
+        .select(kind, F.size("alike").alias("n_alike"), F.posexplode("list").alias("place", "item"))
+        .selectExpr("*", "if(place < n_alike, 1D, 0.5D) AS similarity", "place + 1 AS rank")
     )
-    offers = (
-        union_all(half_alike)
-        .withColumn("similarity", F.lit(0.5))
-        .unionByName(leaders.withColumn("similarity", F.lit(1.0)))
-        .groupBy(*TRAITS, "item")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    lists = materialize(top_per_group(offers, TRAITS, [F.desc("similarity"), "item"], n + 1))
 
-    traits = (F.col(name)[name] for name in TRAITS)
-    source = F.array(*traits, "length").cast("string").alias("source")
+    source = F.concat_ws("/", "kind", "length").alias("source")
     own_length = F.when(F.col("rank") <= n, n + 1).otherwise(n)
-    sources = items.join(lists, [*TRAITS, "item"], "left").withColumn("length", own_length)
+    placed = items.select("item", kind).join(lists, ["kind", "item"], "left")
     both_lengths = lists.withColumn("length", F.explode(F.lit([n, n + 1]))).where("rank <= length")
-    return sources.select("item", source), both_lengths.select(source, "item", "similarity", "rank")
+    return (
+        placed.withColumn("length", own_length).select("item", source),
+        both_lengths.select(source, "item", "similarity", "rank"),
+    )
 
 
 def similar_pairs(

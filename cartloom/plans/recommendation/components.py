@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,46 +11,18 @@ from cartloom.concurrency import in_parallel, shared_property
 from cartloom.operators import recommend
 from cartloom.operators.baskets import WHOLE_POPULATION, Baskets, as_members
 from cartloom.operators.cooccurrence import cosine_neighbors
-from cartloom.plans.mining.handoff import PRODUCT, RANKED_RULES, ranked_handoff
+from cartloom.plans.mining.handoff import PRODUCT, ranked_handoff
 from cartloom.plans.mining.miner import Miner
-from cartloom.plans.mining.segments import RANKED_SEGMENT_RULES, SegmentMiner
 from cartloom.plans.recommendation.catalogue import N_NEIGHBORS, content_neighbors, price_bands
+from cartloom.plans.recommendation.handoff import Handoff, MinedHandoff
 from cartloom.plans.recommendation.history import History
-from cartloom.plans.warehouse.model import Warehouse
-from cartloom.sources.scratch import materialize
-from cartloom.sources.store import TableStore
+from cartloom.sources.scratch import materialize, scratch_location
 
 LIST_LENGTH = 10
 TRAIN_USERS = "n_train > 0"
 EVALUATED_USERS = "n_train > 0 AND n_test > 0"
 
 
-@dataclass(frozen=True)
-class Handoff:
-    """What mining and segmentation hand to the recommenders. Rules left out are mined on demand."""
-
-    general_rules: DataFrame | None = None
-    segment_rules: DataFrame | None = None
-    segments: DataFrame | None = None
-    """``customer_id`` and ``segment``, matching the segment rules; by default macro-regions."""
-
-    @classmethod
-    def stored(cls, rules: TableStore, segments: DataFrame | None = None) -> Handoff:
-        """The ranked general and segment rules published in ``rules``."""
-        snapshot = rules.snapshot()
-        return cls(snapshot.read(RANKED_RULES), snapshot.read(RANKED_SEGMENT_RULES), segments)
-
-
-def mine_general_rules(warehouse: Warehouse) -> DataFrame:
-    """The ranked product rules over all orders of ``warehouse``."""
-    return ranked_handoff(Miner(warehouse).product_rules(), PRODUCT)
-
-
-def mine_segment_rules(warehouse: Warehouse, segments: DataFrame | None = None) -> DataFrame:
-    """The ranked product rules of each segment of ``warehouse``."""
-    return SegmentMiner(Miner(warehouse), segments).ranked_rules()
-
-
 class Components:
     """One table of lists per source of evidence, each built once, when it is first needed.
 
@@ -70,9 +41,10 @@ class Components:
     ) -> None:
         self.history = history
         self.k = k
-        self._handoff = handoff or Handoff()
+        self._spark = history.warehouse.spark
         self._audience = audience
         self._known = history.before_cutoff() if frozen else history.warehouse
+        self._handoff = handoff or MinedHandoff(self._known, scratch_location(self._spark, "rules"))
         self._account = "last_train_account" if frozen else "last_account"
 
     @property
@@ -86,9 +58,8 @@ class Components:
 
     def lineup(self, *names: str) -> DataFrame:
         """The audience with a list column for ``popular`` and each named component."""
-        spark = self.history.warehouse.spark
         *tables, lineup = in_parallel(
-            spark, *(partial(getattr, self, name) for name in (*names, "popular"))
+            self._spark, *(partial(getattr, self, name) for name in (*names, "popular"))
         )
         lineup = lineup.withColumnRenamed("entries", "popular")
         for name, table in zip(names, tables, strict=True):
@@ -100,8 +71,7 @@ class Components:
     @shared_property
     def popular(self) -> DataFrame:
         """The best sellers, scored by units sold, beside all columns of :attr:`users`."""
-        spark = self.history.warehouse.spark
-        users, sales = in_parallel(spark, lambda: self.users, lambda: self.history.sales)
+        users, sales = in_parallel(self._spark, lambda: self.users, lambda: self.history.sales)
         return recommend.best_unowned(users, self._owned, sales, self.k)
 
     @shared_property
@@ -116,12 +86,11 @@ class Components:
     @shared_property
     def item_cf(self) -> DataFrame:
         """Products with the same buyers as the user's own, scored by summed cosine."""
-        buyers = Baskets(as_members(self.history.items_of_users(train=True), "user", "item"))
-        neighbors = cosine_neighbors(buyers, N_NEIGHBORS).selectExpr(
+        neighbors = cosine_neighbors(self._buyers, N_NEIGHBORS).selectExpr(
             "item AS source", "neighbor AS item", "similarity", "rank"
         )
         holdings = self._owned.withColumn("source", F.col("item"))
-        return materialize(recommend.by_similarity(holdings, materialize(neighbors), self.k))
+        return self._by_similarity(holdings, materialize(neighbors))
 
     @shared_property
     def content(self) -> DataFrame:
@@ -129,29 +98,26 @@ class Components:
         bands = price_bands(self._known).selectExpr("product_id AS item", "price_bucket")
         items = self.history.sales.join(self._item_groups(), "item").join(bands, "item", "left")
         sources, neighbors = content_neighbors(items)
-        holdings = materialize(self._owned.join(sources, "item"))
-        return materialize(recommend.by_similarity(holdings, neighbors, self.k))
+        return self._by_similarity(self._owned.join(sources, "item"), neighbors)
 
     @shared_property
     def general_rules(self) -> DataFrame:
         """What the product rules recommend after the user's last product, scored by lift."""
-        rules = self._handoff.general_rules
-        rules = mine_general_rules(self._known) if rules is None else rules
         general = (F.col("basket_type") == PRODUCT) & (F.col("condition") == WHOLE_POPULATION)
-        return self._following(self.users, rules.where(general))
+        rules = self._handoff.general_rules().where(general)
+        return self._following(self.users, rules)
 
     @shared_property
     def segment_rules(self) -> DataFrame:
         """The same from the rules of the user's segment."""
-        rules = self._handoff.segment_rules
-        rules = mine_segment_rules(self._known, self._handoff.segments) if rules is None else rules
+        rules = self._handoff.segment_rules()
         return self._following(self.segmented_users(), rules, "segment")
 
     @shared_property
     def lifetime_rules(self) -> DataFrame:
         """The same from lifetime baskets, always cut off: a whole lifetime holds the test half."""
         rules = Miner(self.history.before_cutoff()).lifetime_rules()
-        return self._following(self.users, ranked_handoff(rules, PRODUCT))
+        return self._following(self.users, materialize(ranked_handoff(rules, PRODUCT)))
 
     @shared_property
     def _owned(self) -> DataFrame:
@@ -160,6 +126,14 @@ class Components:
             return owned
         return materialize(owned.join(self.users, "user", "left_semi"))
 
+    @shared_property
+    def _buyers(self) -> Baskets:
+        return Baskets(as_members(self.history.items_of_users(train=True), "user", "item"))
+
+    def _by_similarity(self, holdings: DataFrame, neighbors: DataFrame) -> DataFrame:
+        census = self._buyers.census
+        return materialize(recommend.by_similarity(holdings, neighbors, census, self.k))
+
     def _item_groups(self) -> DataFrame:
         return self.history.warehouse.product_groups().withColumnRenamed("product_id", "item")
 
@@ -167,6 +141,6 @@ class Components:
         offers = rules.select(*keys, "query_item", "recommended_item", "lift", "rank").toDF(
             *keys, "last_item", "item", "score", "place"
         )
-        matched = users.join(materialize(offers), [*keys, "last_item"])
+        matched = users.join(offers, [*keys, "last_item"])
         unowned = matched.join(self._owned, ["user", "item"], "left_anti")
         return materialize(recommend.top_lists(unowned, ["place"], self.k))

@@ -10,7 +10,8 @@ from cartloom.functions.numbers import ratio_or_zero
 from cartloom.operators.frames import local_table, union_all
 from cartloom.plans.mining.miner import Miner
 from cartloom.plans.mining.segments import SegmentMiner
-from cartloom.plans.recommendation.evaluation import Evaluation, model_warehouse, publish_rules
+from cartloom.plans.recommendation.evaluation import Evaluation, model_warehouse
+from cartloom.plans.recommendation.handoff import MinedHandoff
 from cartloom.plans.recommendation.history import MODEL_COLUMNS, History
 from cartloom.plans.warehouse.model import Warehouse
 from cartloom.plans.warehouse.subset import multi_product_orders
@@ -23,7 +24,7 @@ FULL, MULTI_ITEM = "Full Dataset", "Multi-Item Orders Only"
 def run_multi_item_experiment(warehouse: Warehouse, output: TableStore) -> DataFrame:
     """Mine and evaluate anew on multi-product orders, and publish that beside the full evaluation.
 
-    The subset's rules, order counts and comparison go to the side store ``multi_item``.
+    The subset's rules, order counts and comparison are stored under ``multi_item``.
     """
     side = TableStore(output.spark, f"{output.location}/multi_item")
 
@@ -31,7 +32,7 @@ def run_multi_item_experiment(warehouse: Warehouse, output: TableStore) -> DataF
         facts = warehouse.facts(*MODEL_COLUMNS)
         kept, n_kept = materialize_counted(multi_product_orders(facts))
         subset = warehouse.with_facts(materialize(facts.join(kept, "order_id", "left_semi")))
-        comparison = Evaluation(subset, publish_rules(subset, side)).comparison()
+        comparison = Evaluation(subset, MinedHandoff(subset, side.location)).comparison()
         orders = facts.agg(
             F.lit(n_kept).cast("bigint").alias("orders_kept"),
             (F.count_distinct("order_id") - n_kept).alias("orders_dropped"),

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from cartloom.concurrency import shared_property
 from cartloom.functions.numbers import TIE_DECIMALS, cosine_of_counts, ratio_or_zero
 from cartloom.kernels.linkage import Merge, ward_merges
-from cartloom.operators.baskets import Baskets
-from cartloom.operators.cooccurrence import array_pairs, both_directions, count_pairs
+from cartloom.operators.baskets import as_members
+from cartloom.operators.cooccurrence import array_pairs, both_directions
 from cartloom.operators.frames import collect_bounded, local_table
-from cartloom.operators.ranking import with_position
+from cartloom.operators.vocabulary import CountMatrix
 from cartloom.plans.warehouse.tables import is_delivered
 from cartloom.sources.extracts import Extracts
 from cartloom.sources.scratch import materialize
@@ -44,13 +44,11 @@ class CoPurchases:
         lines = order_categories(
             extracts["raw_orders"], extracts["raw_order_items"], extracts["raw_products"]
         )
-        self._baskets = Baskets.of(lines, "order_id", "category").with_frequent_items(1)
-
-    @shared_property
-    def pairs(self) -> DataFrame:
+        counts = CountMatrix.of_members(as_members(lines, "order_id", "category")).itemsets()
+        counts = materialize(counts.withColumnsRenamed({"item_a": PAIR[0], "item_b": PAIR[1]}))
+        self._singles = counts.where("category_a = category_b")
+        self.pairs = counts.where("category_a < category_b").drop("scope")
         """The category pairs that share an order: ``n_a``, ``n_b``, ``n_both``, ``n_baskets``."""
-        counted = count_pairs(self._baskets).drop("scope")
-        return materialize(counted.withColumnsRenamed({"item_a": PAIR[0], "item_b": PAIR[1]}))
 
     def similarities(self) -> DataFrame:
         """Counts, cosine and Jaccard for every two categories, bought together or not."""
@@ -93,8 +91,8 @@ class CoPurchases:
     @shared_property
     def categories(self) -> list[str]:
         """The names of all categories that were bought, ascending."""
-        rows = collect_bounded(self._baskets.items, MAX_CATEGORIES, "leaf categories")
-        return sorted(row.item for row in rows)
+        rows = collect_bounded(self._singles, MAX_CATEGORIES, "leaf categories")
+        return sorted(row.category_a for row in rows)
 
     @shared_property
     def hierarchies(self) -> dict[str, list[Merge]]:
@@ -113,15 +111,10 @@ class CoPurchases:
 
     def _every_pair(self) -> DataFrame:
         """The rows of a similarity matrix. Its size follows the taxonomy, not the sales."""
-        numbered = with_position(self._baskets.items, ["item"])
-        later = F.explode(F.sequence(F.col("position") + 1, "total"))
-        firsts = numbered.where("position < total").select("item", "n", later)
-        seconds = numbered.select("item", "n", "position")
-        return (
-            firsts.toDF(PAIR[0], "n_a", "position")
-            .join(seconds.toDF(PAIR[1], "n_b", "position"), "position")
-            .select(*PAIR, "n_a", "n_b")
-        )
+        entries = F.sort_array(F.collect_list(F.struct("category_a", "n_a"))).alias("taxonomy")
+        pairs = array_pairs(self._singles.agg(entries), "taxonomy")
+        sides = pairs.select("a.category_a", "b.category_a", "a.n_a", "b.n_a")
+        return sides.toDF(*PAIR, "n_a", "n_b")
 
 
 def _measures() -> dict[str, Column]:

@@ -134,8 +134,8 @@ def _integrity(snapshot: Snapshot) -> DataFrame:
         results.append(checks.tally(table, {("rows", subject): F.count("*"), **nulls}))
         results.append(checks.duplicate_keys(table, key, "duplicate_keys", subject))
     for column, (name, parent, key) in OPTIONAL_LINKS.items():
-        parent_keys = snapshot.read(parent).select(key)
-        results.append(checks.orphans(snapshot.read(name), column, parent_keys, "orphans"))
+        parent_keys = {column: snapshot.read(parent).select(key)}
+        results.append(checks.orphans(snapshot.read(name), parent_keys, "orphans"))
     for subject, frame, column in (
         ("orderdate", snapshot.read(tables.FACTS), "orderdate"),
         ("grouped_categories", _group_members(snapshot), "product_category_name"),

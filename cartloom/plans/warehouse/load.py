@@ -90,11 +90,12 @@ def fact_orphans(snapshot: Snapshot, check: str) -> DataFrame:
     Until a calendar is loaded, dates are held against its default range.
     """
     facts = snapshot.read(tables.FACTS)
-    counts = [
-        checks.orphans(facts, column, snapshot.read(dimension).select(key), check)
+    parents = {
+        column: snapshot.read(dimension).select(key)
         for column, (dimension, key) in tables.FACT_LINKS.items()
         if dimension in snapshot.tables
-    ]
+    }
+    counts = [checks.orphans(facts, parents, check)]
     if "dim_date" not in snapshot.tables:
         outside = ~F.col("orderdate").between(tables.CALENDAR_START, tables.CALENDAR_END)
         counts.append(checks.tally(facts, {(check, "orderdate"): F.count_if(outside)}))

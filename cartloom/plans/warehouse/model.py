@@ -104,9 +104,10 @@ class Warehouse(ABC):
         """``v_baskets_category`` in long form: the grouped facts with their ``group_name``."""
         return self.product_lines(*columns).join(self.product_group_names(), "product_id")
 
-    def with_calendar(self, dated: DataFrame) -> DataFrame:
-        """The rows whose ``orderdate`` is in the calendar, with that day's attributes."""
-        return dated.join(self.dimension("dim_date"), F.col("orderdate") == F.col("date"))
+    def with_calendar(self, dated: DataFrame, keep_outside: bool = False) -> DataFrame:
+        """The rows whose ``orderdate`` is in the calendar, or all, with that day's attributes."""
+        how = "left" if keep_outside else "inner"
+        return dated.join(self.dimension("dim_date"), F.col("orderdate") == F.col("date"), how)
 
     def product_baskets(self) -> DataFrame:
         """Each order's distinct products, ascending."""

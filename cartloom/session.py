@@ -21,6 +21,13 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine tasks are small: they need less memory each, and more of them to fill the cores.
+LOCAL_DEFAULTS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
+}
+
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> None:
     """Set each of ``defaults`` unless the owner of the session has chosen a value."""
@@ -29,6 +36,11 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DE
             spark.conf.set(name, value)
 
 
+def is_single_machine(master: str) -> bool:
+    """Whether all tasks of a session with this master URL run in one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def build_session(
     app_name: str = "cartloom",
     master: str | None = None,
@@ -38,6 +50,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**STARTUP_DEFAULTS, **(settings or {})}).getOrCreate()
+    local = LOCAL_DEFAULTS if master and is_single_machine(master) else {}
+    spark = builder.config(map={**STARTUP_DEFAULTS, **local, **(settings or {})}).getOrCreate()
     apply_defaults(spark)
     return spark

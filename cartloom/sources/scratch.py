@@ -7,7 +7,6 @@ knows its true size when it decides whether a join side may be broadcast.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 import uuid
@@ -16,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.session import is_single_machine
 from cartloom.sources.folders import Folder
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return tempfile.gettempdir()
 
