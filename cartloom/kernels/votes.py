@@ -8,35 +8,50 @@ import pyarrow.compute as pc
 
 from cartloom.kernels.arrays import as_lists
 
+# Votes are added up for this many users at a time, to stay in the processor's cache.
+_USERS_PER_STEP = 256
+
 
 def best_per_user(holdings: pa.Table, neighbors: pa.Table, k: int, tie_decimals: int) -> pa.Table:
-    """``user`` and the ``entries`` with the highest summed similarity; ties to the smaller item.
+    """``user`` and the ``k`` ``entries`` with the highest summed score; ties to the smaller item.
 
     ``holdings`` has a row of ``user``, ``item`` and ``source`` per owned item. ``neighbors`` has
-    ``source``, ``item``, ``similarity`` and ``rank``.
+    each ``source``'s ``entries`` of ``item`` and positive ``score``.
     """
-    neighbors = neighbors.sort_by([("source", "ascending"), ("rank", "ascending")])
-    sources, items = pc.unique(neighbors["source"]), pc.unique(neighbors["item"]).sort()
-    users = pc.unique(holdings["user"])
-    user, source = _codes(holdings["user"], users), _codes(holdings["source"], sources)
-    width = len(items) + 1
-
-    # Lay the lists of all holdings end to end. A lone holding needs only the top of its list.
-    list_sizes = np.bincount(_codes(neighbors["source"], sources), minlength=len(sources) + 1)
+    names, similarities = pc.list_flatten(neighbors["entries"]).flatten()
+    list_sizes = np.append(pc.list_value_length(neighbors["entries"]).to_numpy(), 0)
+    items, users = pc.unique(names).sort(), pc.unique(holdings["user"])
+    user, owned = _codes(holdings["user"], users), _codes(holdings["item"], items)
+    listed, similarities, width = _codes(names, items), similarities.to_numpy(), len(items) + 1
+    in_list = np.repeat(np.arange(len(list_sizes)), list_sizes)
+    best_first = np.lexsort((listed, -similarities.round(tie_decimals), in_list))
+    listed, similarities = listed[best_first], similarities[best_first]
+
+    # The stretch of the listed items that each holding votes for. A lone one needs only the top.
+    source = _codes(holdings["source"], neighbors["source"].combine_chunks())
+    starts = _starts(list_sizes)[source]
     sizes = np.minimum(list_sizes[source], np.where(np.bincount(user)[user] == 1, k + 1, width))
-    rows = np.repeat(_starts(list_sizes)[source], sizes) + _places(sizes)
-    voted = np.repeat(user, sizes) * width + _codes(neighbors["item"], items)[rows]
-    owned = user * width + _codes(holdings["item"], items)
-    votes = np.concatenate([neighbors["similarity"].to_numpy()[rows], np.full(len(owned), -np.inf)])
-    cells, cell_of_vote = np.unique(np.concatenate([voted, owned]), return_inverse=True)
-    totals = np.bincount(cell_of_vote, votes).astype(float)
-
-    (voter, item), scores = np.divmod(cells[totals > 0], width), totals[totals > 0]
-    n_candidates = np.bincount(voter, minlength=len(users))
-    best = np.lexsort((-scores.round(tie_decimals), voter))[_places(n_candidates) < k]
-    entries = pa.StructArray.from_arrays([items.take(item[best]), scores[best]], ["item", "score"])
-    lists = pa.table({"user": users, "entries": as_lists(entries, n_candidates.clip(0, k))})
-    return lists.filter(n_candidates > 0)
+
+    def best_cells(held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A cell is user * width + item. Owning an item is a vote of minus infinity."""
+        rows = np.repeat(starts[held], sizes[held]) + _places(sizes[held])
+        voted = np.repeat(user[held] * width, sizes[held]) + listed[rows]
+        cells, cell_of_vote = np.unique(
+            np.append(voted, user[held] * width + owned[held]), return_inverse=True
+        )
+        totals = np.bincount(cell_of_vote, np.append(similarities[rows], [-np.inf] * len(held)))
+        cells, totals = cells[totals > 0], totals[totals > 0].astype(float)
+        voters, points = cells // width, np.rint(totals * 10.0**tie_decimals).astype(np.int64)
+        order = np.argsort(voters * (points.max(initial=0) + 1) - points, kind="stable")
+        best = order[_places(np.unique(voters, return_counts=True)[1]) < k]
+        return cells[best], totals[best]
+
+    by_user = np.argsort(user)
+    cuts = np.searchsorted(user[by_user], np.arange(0, len(users), _USERS_PER_STEP)[1:])
+    cells, scores = map(np.concatenate, zip(*map(best_cells, np.split(by_user, cuts)), strict=True))
+    lengths = np.bincount(cells // width, minlength=len(users))
+    entries = pa.StructArray.from_arrays([items.take(cells % width), scores], ["item", "score"])
+    return pa.table({"user": users, "entries": as_lists(entries, lengths)}).filter(lengths > 0)
 
 
 def _codes(values: pa.ChunkedArray, known: pa.Array) -> np.ndarray:

@@ -41,6 +41,7 @@ class Census:
     wide: DataFrame
     """``scope``, ``basket`` and ``size`` of the wide baskets."""
     n_baskets: int
+    n_members: int
     n_wide: int
 
 
@@ -95,8 +96,9 @@ class Baskets:
         if_wide = F.when(F.col("size") > self.wide, F.col("basket")).alias("basket")
         groups = self.sizes().groupBy("scope", if_wide)
         counts, measured = materialize_measured(
-            groups.agg(F.count("*").alias("n_baskets"), F.max("size").alias("size")),
+            groups.agg(F.count("*").alias("n_baskets"), F.sum("size").alias("size")),
             n_baskets=F.coalesce(F.sum("n_baskets"), F.lit(0)),
+            n_members=F.coalesce(F.sum("size"), F.lit(0)),
             n_wide=F.count("basket"),
         )
         totals = counts.select("scope", "n_baskets")

@@ -23,13 +23,18 @@ from cartloom.sources.scratch import materialize, materialize_measured
 
 # Users are served from this many best items beyond the list length, unless they own too many.
 HEAD_MARGIN = 250
-USERS_PER_BLOCK = 20_000
+HOLDINGS_PER_BLOCK = 40_000
+
+
+def ranked_entries() -> Column:
+    """Aggregate a bounded group of ``item``, ``score`` and ``rank`` rows into a list."""
+    return ordered_list(entry(F.col("item"), F.col("score")), "rank")
 
 
 def top_lists(candidates: DataFrame, order: Ordering, k: int) -> DataFrame:
     """Each user's first ``k`` of ``candidates`` (``user``, ``item``, ``score``) by ``order``."""
     best = top_per_group(candidates, ["user"], order, k)
-    return best.groupBy("user").agg(_ranked_entries().alias("entries"))
+    return best.groupBy("user").agg(ranked_entries().alias("entries"))
 
 
 def best_unowned(
@@ -53,7 +58,7 @@ def best_unowned(
         head = materialize(top_per_group(offers, shelf, order, k + margin))
     else:
         head = materialize(top_overall(offers, order, k + margin))
-    heads = head.groupBy(*shelf).agg(_ranked_entries().alias("head"))
+    heads = head.groupBy(*shelf).agg(ranked_entries().alias("head"))
     in_head = owned.join(head, "item", "left_semi").groupBy("user")
     taken, most = materialize_measured(
         in_head.agg(F.collect_list("item").alias("taken")), taken=F.max(F.size("taken"))
@@ -79,8 +84,8 @@ def by_similarity(holdings: DataFrame, neighbors: DataFrame, census: Census, k:
     """The items with the highest similarity, summed over all that the user owns.
 
     ``holdings`` has a row of ``user``, ``item`` and ``source`` per owned item, and ``neighbors``
-    lists each ``source``'s ``item``, ``similarity`` and ``rank``. ``census`` describes the
-    users as baskets of what they own.
+    has each ``source``'s list of ``entries``, scored by similarity. ``census`` describes the users
+    as baskets of what they own.
 
     This is a sparse matrix product, done in blocks of users. A list is shuffled once per block that
     needs it, not once per owner. Users with a wide basket stay out of the blocks; their votes are
@@ -88,13 +93,12 @@ def by_similarity(holdings: DataFrame, neighbors: DataFrame, census: Census, k:
     """
     heavy = census.wide.select(F.col("basket").alias("user"))
     n_blocks = max(
-        math.ceil(census.n_baskets / USERS_PER_BLOCK),
+        math.ceil(census.n_members / HOLDINGS_PER_BLOCK),
         holdings.sparkSession.sparkContext.defaultParallelism,
     )
     light = holdings.join(heavy, "user", "left_anti") if census.n_wide else holdings
     blocks = light.withColumn("block", F.pmod(F.hash("user"), F.lit(n_blocks)))
-    requests = spread(blocks.select("block", "source"), "block", "source").distinct()
-    needed = requests.join(neighbors, "source")
+    needed = blocks.select("block", "source").distinct().join(neighbors.hint("merge"), "source")
 
     def score_block(held: pa.Table, listed: pa.Table) -> pa.Table:
         return votes.best_per_user(held, listed, k, TIE_DECIMALS)
@@ -110,16 +114,12 @@ def by_similarity(holdings: DataFrame, neighbors: DataFrame, census: Census, k:
 
 def _sum_across_cluster(holdings: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:
     weights = spread(holdings.groupBy("user", "source").count(), "source")
-    cast = weights.join(neighbors.hint("merge"), "source")
-    totals = cast.groupBy("user", "item").agg(F.expr("sum(count * similarity) AS score"))
+    cast = weights.join(neighbors.hint("merge"), "source").select("*", F.inline("entries"))
+    totals = cast.groupBy("user", "item").agg(F.expr("sum(count * score) AS score"))
     unowned = totals.join(holdings, ["user", "item"], "left_anti")
     return top_lists(unowned, [tie_key(F.col("score")).desc(), "item"], k)
 
 
-def _ranked_entries() -> Column:
-    return ordered_list(entry(F.col("item"), F.col("score")), "rank")
-
-
 def _free_positions(users: DataFrame, owned: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
     """Positions in ``ranking`` that a user doesn't own, among them the first ``k``.
 

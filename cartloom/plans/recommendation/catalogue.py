@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartloom.functions.lists import entry
 from cartloom.functions.numbers import add_up, cosine_of_counts, fraction_key
 from cartloom.operators.baskets import ITEM, Baskets
 from cartloom.operators.cooccurrence import Overlap, cosine_neighbors, count_pairs
@@ -54,8 +55,8 @@ def content_neighbors(items: DataFrame, n: int = N_NEIGHBORS) -> tuple[DataFrame
     """The ``n`` most similar others of ``items``, which score 1/2 per shared one of :data:`TRAITS`.
 
     Items with equal traits have the same neighbours, apart from themselves, so no two items are
-    ever compared. Returned are each ``item``'s ``source``, and each source's neighbours as
-    ``item``, ``similarity`` and ``rank``. An item that is on its own list of n gets one of n + 1.
+    ever compared. Returned are each ``item``'s ``source``, and each source's list of ``entries``.
+    An item that would be on its own list of n gets a source with a list of n + 1.
     """
     items = materialize(items.select("item", *TRAITS))
     leaders = top_per_group(items, TRAITS, ["item"], n + 1).groupBy(*TRAITS)
@@ -63,20 +64,19 @@ def content_neighbors(items: DataFrame, n: int = N_NEIGHBORS) -> tuple[DataFrame
     sharing = (F.flatten(F.collect_list("alike").over(Window.partitionBy(name))) for name in TRAITS)
     best_first = F.array_union("alike", F.sort_array(F.concat(*sharing)))
     kind = F.array(*TRAITS).cast("string").alias("kind")
-    lists = materialize(
-        kinds.withColumn("list", F.slice(best_first, 1, n + 1))
-        .select(kind, F.size("alike").alias("n_alike"), F.posexplode("list").alias("place", "item"))
-        .selectExpr("*", "if(place < n_alike, 1D, 0.5D) AS similarity", "place + 1 AS rank")
+    entries = F.transform(
+        F.slice("best_first", 1, n + 1),
+        lambda item, place: entry(item, F.when(place < F.size("alike"), 1.0).otherwise(0.5)),
     )
+    ordered = kinds.withColumn("best_first", best_first)
+    lists = materialize(ordered.select(kind, entries.alias("all")))
 
     source = F.concat_ws("/", "kind", "length").alias("source")
-    own_length = F.when(F.col("rank") <= n, n + 1).otherwise(n)
-    placed = items.select("item", kind).join(lists, ["kind", "item"], "left")
-    both_lengths = lists.withColumn("length", F.explode(F.lit([n, n + 1]))).where("rank <= length")
-    return (
-        placed.withColumn("length", own_length).select("item", source),
-        both_lengths.select(source, "item", "similarity", "rank"),
-    )
+    listed = lists.select("kind", F.inline(F.slice("all", 1, n)), F.lit(n + 1).alias("length"))
+    placed = items.select("item", kind).join(listed, ["kind", "item"], "left").fillna({"length": n})
+    both_lengths = lists.withColumn("length", F.explode(F.lit([n, n + 1])))
+    neighbors = both_lengths.select(source, F.slice("all", 1, F.col("length")).alias("entries"))
+    return placed.select("item", source), neighbors
 
 
 def similar_pairs(

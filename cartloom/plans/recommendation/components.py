@@ -86,8 +86,11 @@ class Components:
     @shared_property
     def item_cf(self) -> DataFrame:
         """Products with the same buyers as the user's own, scored by summed cosine."""
-        neighbors = cosine_neighbors(self._buyers, N_NEIGHBORS).selectExpr(
-            "item AS source", "neighbor AS item", "similarity", "rank"
+        neighbors = (
+            cosine_neighbors(self._buyers, N_NEIGHBORS)
+            .selectExpr("item AS source", "neighbor AS item", "similarity AS score", "rank")
+            .groupBy("source")
+            .agg(recommend.ranked_entries().alias("entries"))
         )
         holdings = self._owned.withColumn("source", F.col("item"))
         return self._by_similarity(holdings, materialize(neighbors))

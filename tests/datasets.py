@@ -80,7 +80,8 @@ def write_awkward(source: Path, folder: Path) -> str:
         name: pq.read_table(source / f"{name}.parquet").to_pylist() for name in EXTRACT_COLUMNS
     }
     _add_skew(tables)
-    _add_oddities(tables)
+    _add_odd_dimensions(tables)
+    _add_odd_sales(tables)
     return write_extracts(folder, **tables)
 
 
@@ -106,9 +107,8 @@ def _add_skew(tables: dict[str, list[Record]]) -> None:
         tables["raw_order_items"] += [line(name, *item) for item in enumerate(products, start=1)]
 
 
-def _add_oddities(tables: dict[str, list[Record]]) -> None:
+def _add_odd_dimensions(tables: dict[str, list[Record]]) -> None:
     state = tables["state_regions"][1]["state"]
-    first, second = (row["product_id"] for row in tables["raw_products"][:2])
     tables["raw_customers"] += [
         {"customer_id": "anonymous", "customer_state": state, "customer_city": " \x00 são\x9f "},
         {"customer_id": "padded", "customer_unique_id": "mover", "customer_state": f" {state}"},
@@ -128,6 +128,10 @@ def _add_oddities(tables: dict[str, list[Record]]) -> None:
             "product_width_cm": "١٢",
         }
     )
+
+
+def _add_odd_sales(tables: dict[str, list[Record]]) -> None:
+    first, second = (row["product_id"] for row in tables["raw_products"][:2])
     over_daylight_saving = {
         "order_estimated_delivery_date": at("2017-10-14"),
         "order_delivered_customer_date": at("2017-10-15 00:30:00.25"),

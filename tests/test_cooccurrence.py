@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import chain, combinations
 
 import pytest
 from pyspark.ml.fpm import FPGrowth
@@ -21,17 +21,19 @@ def random_baskets(seed: int) -> list[list[str]]:
     """Many small baskets with a hot item, and a few wide ones that overlap."""
     rng = random.Random(seed)
     items = [f"i{number:02}" for number in range(60)]
-    small = [[*rng.sample(items[:40], rng.randint(1, 3)), *items[: number % 2]] for number in range(80)]
+    small = [rng.sample(items[:40], rng.randint(1, 3)) + items[: n % 2] for n in range(80)]
     return small + [rng.sample(items, size) for size in (55, 40, 30, 20, 12)]
 
 
 def as_baskets(spark, contents, wide=512):
     rows = [(number, item) for number, basket in enumerate(contents) for item in [*basket, None]]
-    return Baskets.of(local_table(spark, rows, "basket int, item string"), "basket", "item", wide=wide)
+    members = local_table(spark, rows, "basket int, item string")
+    return Baskets.of(members, "basket", "item", wide=wide)
 
 
 def count_subsets(contents, size):
-    return Counter(subset for basket in contents for subset in combinations(sorted(set(basket)), size))
+    subsets = (combinations(sorted(set(basket)), size) for basket in contents)
+    return Counter(chain.from_iterable(subsets))
 
 
 @pytest.fixture(params=["ordinary", "giants", "giants and tiles"])
@@ -44,7 +46,8 @@ def wide(request, monkeypatch):
 
 def test_pairs_over_a_threshold(spark, wide):
     contents = random_baskets(1)
-    found = cooccurrence.count_pairs(as_baskets(spark, contents, wide), lambda pair: pair.n_both >= 2)
+    baskets = as_baskets(spark, contents, wide)
+    found = cooccurrence.count_pairs(baskets, lambda pair: pair.n_both >= 2)
     singles = count_subsets(contents, 1)
     expected = [
         (a, b, singles[a,], singles[b,], n, len(contents))
@@ -82,12 +85,13 @@ def test_heaviest_pairs_beyond_the_seeds(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence, "SEED_ITEMS", 4)
     contents = [*random_baskets(3), ["x"] * 2 + ["y"] * 3, ["z"] * 40]
     weights = Counter(
-        pair for basket in contents for pair in combinations(sorted(basket), 2) if len(set(pair)) == 2
+        (a, b) for basket in contents for a, b in combinations(sorted(basket), 2) if a != b
     )
     best = sorted(weights, key=lambda pair: (-weights[pair], pair))[:12]
     rows = [(number, item) for number, basket in enumerate(contents) for item in basket]
     found = cooccurrence.heaviest_pairs(local_table(spark, rows, "b int, i string"), "b", "i", 12)
-    assert_same_rows(rows_of(found), [(rank, *pair, weights[pair]) for rank, pair in enumerate(best, 1)])
+    expected = [(rank, *pair, weights[pair]) for rank, pair in enumerate(best, start=1)]
+    assert_same_rows(rows_of(found), expected)
 
 
 @pytest.mark.parametrize("miner", itemsets.PAIR_MINERS)
@@ -99,20 +103,25 @@ def test_each_miner_finds_the_frequent_pairs(spark, monkeypatch, miner):
     assert_same_rows(rows_of(found.select("item_a", "item_b", "n_both")), expected)
 
 
-def test_itemsets_of_any_length_agree_with_spark_ml(spark):
+@pytest.mark.parametrize("vocabulary", ["open", "known to be small"])
+def test_itemsets_of_any_length_agree_with_spark_ml(spark, vocabulary):
     rng = random.Random(6)
-    contents = [rng.sample("abcdefghij", rng.randint(1, 5)) for _ in range(45)] + [list("abcde")] * 5
-    found = itemsets.frequent_itemsets(as_baskets(spark, contents), 0.1)
+    contents = [rng.sample("abcdefghij", rng.randint(1, 5)) for _ in range(45)]
+    contents += [list("abcde")] * 5
+    baskets = as_baskets(spark, contents)
+    if vocabulary != "open":
+        baskets = baskets.with_frequent_items(1)
+    found = itemsets.frequent_itemsets(baskets, 0.1).select("items", "n")
     arrays = local_table(spark, [(basket,) for basket in contents], "items array<string>")
     expected = FPGrowth(minSupport=0.099).fit(arrays).freqItemsets
-    assert rows_of(found.select("items", "n")) == rows_of(expected.select(F.sort_array("items"), "freq"))
+    assert rows_of(found) == rows_of(expected.select(F.sort_array("items"), "freq"))
 
 
 def test_measures_of_a_certain_rule(spark):
     pairs = local_table(
         spark,
         [("all", "rare", "everywhere", 2, 10, 2, 10)],
-        "scope string, item_a string, item_b string, n_a long, n_b long, n_both long, n_baskets long",
+        "scope string, item_a string, item_b string, n_a int, n_b int, n_both int, n_baskets int",
     )
     (rule,) = rules.pair_rules(pairs, 0.5).select(*rules.all_measures()).collect()
     assert rule[:7] == ("rare", "everywhere", 0.2, 1.0, 0.2, 1.0, 1.0)

@@ -56,7 +56,8 @@ def test_bootstrap_of_billions_of_rows_is_repeatable_and_near_normal(spark):
     first, again = (hypothesis.bootstrap_intervals(frequencies, ["name"], 7).first() for _ in "12")
     error = 0.5 / math.sqrt(n)
     assert first == again
-    assert first[1:] == pytest.approx((0.5 - 1.96 * error, 0.5 + 1.96 * error), abs=error / 2, rel=0)
+    normal = 0.5 - 1.96 * error, 0.5 + 1.96 * error
+    assert first[1:] == pytest.approx(normal, abs=error / 2, rel=0)
 
 
 def test_rand_index_beyond_64_bit_pair_counts(spark):
@@ -66,9 +67,12 @@ def test_rand_index_beyond_64_bit_pair_counts(spark):
     first, last = math.comb(a + c, 2) + math.comb(b, 2), math.comb(a, 2) + math.comb(b + c, 2)
     chance = Fraction(first * last, math.comb(a + b + c, 2))
     expected = (both - chance) / (Fraction(first + last, 2) - chance)
-    assert hypothesis.adjusted_rand_index(cells).first() == (a + b + c, c, pytest.approx(float(expected)))
+    found = hypothesis.adjusted_rand_index(cells).first()
+    assert found == (a + b + c, c, pytest.approx(float(expected)))
 
 
-@pytest.mark.parametrize(("cells", "expected"), [([("p", "q", 9)], (9, 9, 1.0)), ([], (0, 0, None))])
+@pytest.mark.parametrize(
+    ("cells", "expected"), [([("p", "q", 9)], (9, 9, 1.0)), ([], (0, 0, None))]
+)
 def test_rand_index_without_variation(spark, cells, expected):
     assert hypothesis.adjusted_rand_index(local_table(spark, cells, CELLS)).first() == expected

@@ -23,7 +23,8 @@ def test_nearest_equals_a_full_sort(seed, n_targets, k, radius):
     rng = np.random.default_rng(seed)
     targets, queries = (rng.standard_t(2, (n, 3)).round() for n in (n_targets, 50))
     gaps, rows = boxes.nearest(targets, queries, np.full(50, radius), k, 9)
-    for found, found_rows, row in zip(gaps, rows, brute_force.distances(queries, targets), strict=True):
+    all_gaps = brute_force.distances(queries, targets)
+    for found, found_rows, row in zip(gaps, rows, all_gaps, strict=True):
         expected = [i for i in row.round(9).argsort(kind="stable")[:k] if row[i] <= radius]
         assert found_rows[np.isfinite(found)].tolist() == expected
 
@@ -47,7 +48,8 @@ def test_smallest_connected_node(edges):
     for a, b in edges:
         low, high = sorted((expected[a], expected[b]))
         expected = [low if root == high else root for root in expected]
-    assert graphs.smallest_connected(30, *np.array(edges, int).reshape(-1, 2).T).tolist() == expected
+    first, second = np.array(edges, int).reshape(-1, 2).T
+    assert graphs.smallest_connected(30, first, second).tolist() == expected
 
 
 @generated
@@ -67,27 +69,27 @@ def test_ward_heights_add_up_to_the_total_sum_of_squares(seed, n_points):
     st.dictionaries(st.sampled_from("abcde"), st.permutations("bcdefg")),
 )
 def test_votes_equal_a_plain_sum(owned, lists):
-    held = [{"user": user, "item": item, "source": item} for user, item in sorted(owned)]
-    listed = [
-        {"source": source, "item": item, "similarity": 1 / (1 + rank // 2), "rank": rank}
+    scored = {
+        source: [{"item": item, "score": 1 / (1 + place // 2)} for place, item in enumerate(items)]
         for source, items in lists.items()
-        for rank, item in enumerate(items, start=1)
-    ]
-    text = pa.string()
-    found = votes.best_per_user(
-        pa.Table.from_pylist(held, pa.schema({"user": text, "item": text, "source": text})),
-        pa.Table.from_pylist(
-            listed, pa.schema({"source": text, "item": text, "similarity": "f8", "rank": "i4"})
-        ),
-        2,
-        9,
-    )
+    }
     expected = {}
     for user in "uvw":
         totals = Counter()
-        for vote in listed:
-            if (user, vote["source"]) in owned and (user, vote["item"]) not in owned:
-                totals[vote["item"]] += vote["similarity"]
-        if totals:
-            expected[user] = [item for _, item in sorted((-round(s, 9), i) for i, s in totals.items())][:2]
-    assert {row["user"]: [e["item"] for e in row["entries"]] for row in found.to_pylist()} == expected
+        for source, entries in scored.items():
+            for vote in entries:
+                if (user, source) in owned and (user, vote["item"]) not in owned:
+                    totals[vote["item"]] += vote["score"]
+        ranked = sorted((-round(total, 9), item) for item, total in totals.items())
+        if ranked:
+            expected[user] = [item for _, item in ranked[:2]]
+
+    text = pa.string()
+    entries = pa.list_(pa.struct({"item": text, "score": pa.float64()}))
+    users, items = (pa.array([pair[side] for pair in sorted(owned)], text) for side in (0, 1))
+    holdings = pa.table({"user": users, "item": items, "source": items})
+    neighbors = pa.table(
+        {"source": pa.array(list(scored), text), "entries": pa.array(scored.values(), entries)}
+    )
+    found = votes.best_per_user(holdings, neighbors, k=2, tie_decimals=9).to_pylist()
+    assert {row["user"]: [one["item"] for one in row["entries"]] for row in found} == expected

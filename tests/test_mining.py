@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from itertools import product
 
 import pytest
 
@@ -19,14 +20,20 @@ from tests.datasets import line, order, write_extracts
 def festive(spark, tmp_path_factory):
     """Toys sell with sweets at Christmas, and with tools on other days."""
     days = {"2017-12-25": "sweets", "2017-07-03": "tools"}
-    orders = [(f"{day}/{number}", day, other) for day, other in days.items() for number in range(20)]
+    orders, items = [], []
+    for (day, companion), number in product(days.items(), range(20)):
+        key = f"{day}/{number}"
+        orders.append(order(key, None, day))
+        items += [line(key, 1, "toys"), line(key, 2, companion)]
     names = list(enumerate(["toys", "sweets", "tools"]))
     folder = write_extracts(
         tmp_path_factory.mktemp("festive"),
-        raw_orders=[order(key, None, day) for key, day, _ in orders],
-        raw_order_items=[line(key, *item) for key, _, other in orders for item in enumerate(["toys", other])],
+        raw_orders=orders,
+        raw_order_items=items,
         raw_products=[{"product_id": name, "product_category_name": name} for _, name in names],
-        category_mapping=[{"product_category_name": name, "category_group_id": n} for n, name in names],
+        category_mapping=[
+            {"product_category_name": name, "category_group_id": n} for n, name in names
+        ],
         category_groups=[{"group_id": n, "group_name": name} for n, name in names],
         public_holidays=[{"holiday_date": datetime.date(2017, 12, 25), "holiday_name": "Natal"}],
     )
@@ -37,7 +44,8 @@ def test_a_strong_holiday_signal_gives_holiday_rules_and_a_full_inventory(spark,
     settings = MiningSettings(min_holiday_baskets=20, min_condition_baskets=20)
     store = TableStore(spark, str(tmp_path))
     ranked = handoff.run_rule_mining(Miner(festive, settings), store)
-    assert rows_of(ranked.where("query_item = 'toys'").select("condition", "rank", "recommended_item")) == [
+    after_toys = ranked.where("query_item = 'toys'")
+    assert rows_of(after_toys.select("condition", "rank", "recommended_item")) == [
         ("all", 1, "sweets"),
         ("all", 2, "tools"),
         ("holiday", 1, "sweets"),
@@ -68,9 +76,12 @@ def test_too_few_holiday_baskets_give_seasonal_rules(festive):
 
 
 def test_a_threshold_with_too_many_rules_is_passed_over(festive):
-    settings = MiningSettings(min_product_baskets=1, trial_confidences=(0.1, 0.9), max_useful_rules=3)
+    settings = MiningSettings(
+        min_product_baskets=1, trial_confidences=(0.1, 0.9), max_useful_rules=3
+    )
     chosen = Miner(festive, settings).product_thresholds
-    assert (str(chosen.min_support), str(chosen.min_confidence), chosen.n_rules) == ("0.0010", "0.9", 2)
+    assert (str(chosen.min_support), str(chosen.min_confidence)) == ("0.0010", "0.9")
+    assert chosen.n_rules == 2
 
 
 def test_merging_rule_tables_prefers_the_first_algorithm(spark):

@@ -24,7 +24,8 @@ def many_slices(spark):
 
 def test_positions_and_running_totals_span_slices(spark):
     rng = np.random.default_rng(1)
-    rows = [([None, "hot", "hot", "rare"][key % 4], key, int(rng.integers(5))) for key in range(300)]
+    kinds = [None, "hot", "hot", "rare"]
+    rows = [(kinds[key % 4], key, int(rng.integers(5))) for key in range(300)]
     frame = local_table(spark, rows, "kind string, key int, weight int").repartition(5)
     sizes, weights, expected = Counter(), Counter(), []
     for kind, key, weight in sorted(rows, key=lambda row: (-row[2], row[1])):

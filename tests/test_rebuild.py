@@ -12,7 +12,8 @@ from cartloom.sources.store import TableStore
 from tests.comparing import run_sql
 
 SEGMENTED_BASKETS = """
-SELECT order_id FROM ({baskets}) JOIN raw_orders USING (order_id) JOIN ({customers}) USING (customer_id)
+SELECT order_id
+FROM ({baskets}) JOIN raw_orders USING (order_id) JOIN ({customers}) USING (customer_id)
 """
 
 
@@ -53,7 +54,8 @@ def test_a_resumed_build_reuses_finished_stages(resumed, awkward):
 @pytest.mark.usefixtures("resumed")
 def test_later_stages_use_the_derived_groups_and_clusters(spark, awkward, output):
     build = rebuild.Rebuild(spark, awkward, output)
-    loaded, derived = build.warehouse.read("dim_category_group"), build.taxonomy.read("category_groups")
+    loaded = build.warehouse.read("dim_category_group")
+    derived = build.taxonomy.read("category_groups")
     assert sorted(loaded.collect()) == sorted(derived.collect())
     clusters = {str(row.cluster_id) for row in build.segments.read("cluster_profiles").collect()}
     assert {row.segment for row in build.rules.read("segment_rule_summary").collect()} == clusters
@@ -73,7 +75,7 @@ def test_cards_are_built_and_looked_up(spark, awkward, output, tmp_path, capsys)
     cli.main(["show-card", f"--cards={tmp_path}", "--user=reseller"])
     assert capsys.readouterr().out.count("|reseller") == 10
 
-    ranking = sorted(run_sql(awkward, definition_sql("product_popularity"))[1], key=lambda row: row[2])
+    _, ranking = run_sql(awkward, definition_sql("product_popularity") + "ORDER BY rank")
     card = look_up_card(TableStore(spark, str(tmp_path)), "never seen").collect()
     assert [row.product_id for row in card] == [product for product, *_ in ranking[:10]]
     assert {(row.customer_unique_id, row.cold_start) for row in card} == {("never seen", True)}

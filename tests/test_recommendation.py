@@ -21,12 +21,19 @@ from tests.datasets import line, order, write_extracts
 
 @pytest.mark.parametrize("shelf", [[], ["shelf"]])
 def test_users_who_own_the_best_sellers_still_get_full_lists(spark, shelf):
-    owned = {"new": set(), "casual": {0}, "collector": set(range(30)) - {8}, "completist": set(range(40))}
-    offers = [(item % 2, item, float(20 - item // 3)) for item in range(40)]
+    owned = {
+        "new": set(),
+        "casual": {0},
+        "collector": set(range(30)) - {8},
+        "completist": set(range(40)),
+    }
+    purchases = [(user, item) for user, items in owned.items() for item in items]
+    scores = [(item % 2, item, float(20 - item // 3)) for item in range(40)]
+    offers = local_table(spark, scores, "shelf int, item int, score double")
     found = recommend.best_unowned(
         local_table(spark, [(user, 0) for user in owned], "user string, shelf int"),
-        local_table(spark, [(u, item) for u in owned for item in owned[u]], "user string, item int"),
-        local_table(spark, offers, "shelf int, item int, score double").select(*shelf, "item", "score"),
+        local_table(spark, purchases, "user string, item int"),
+        offers.select(*shelf, "item", "score"),
         k=3,
         shelf=shelf,
         margin=2,
@@ -66,7 +73,8 @@ def test_approximate_price_bands_rise_with_price_and_are_even(spark, data_root):
 
 def test_hybrid_significance_agrees_with_the_per_user_scores(spark, awkward):
     hybrid, precision = "Hybrid (RRF)", defaultdict(list)
-    for _, system, *_, score, _, _ in sorted(run_sql(awkward, definition_sql("per_user_metrics"))[1]):
+    scores = f"SELECT system, precision_at_10 FROM ({definition_sql('per_user_metrics')})"
+    for system, score in run_sql(awkward, f"{scores} ORDER BY customer_unique_id")[1]:
         precision[system].append(score)
     tests = run_sql(awkward, definition_sql("significance_all_pairs"))[1]
     p_values = {frozenset(test[:2]): test[-1] for test in tests}
@@ -76,7 +84,8 @@ def test_hybrid_significance_agrees_with_the_per_user_scores(spark, awkward):
     for row in found:
         rival = row.comparison.removeprefix(f"{hybrid} vs ")
         gains = np.subtract(precision[hybrid], precision[rival])
-        expected = len(gains), gains.mean(), np.sign(gains).mean(), p_values[frozenset({hybrid, rival})]
+        p_value = p_values[frozenset({hybrid, rival})]
+        expected = len(gains), gains.mean(), np.sign(gains).mean(), p_value
         assert row[1:5] == pytest.approx(expected, abs=1e-9)
         means = np.random.default_rng(0).choice(gains, (20_000, len(gains))).mean(axis=1)
         allowed = means.std() / 2 + 0.1 / len(gains)

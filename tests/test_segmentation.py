@@ -53,6 +53,12 @@ def segmented(spark, features, tmp_path_factory):
     return store
 
 
+def assert_scores(row, matrix, labels):
+    silhouette = brute_force.silhouettes(matrix, labels).mean()
+    assert row.silhouette == pytest.approx(silhouette, abs=0.01)
+    assert row.davies_bouldin == pytest.approx(brute_force.davies_bouldin(matrix, labels))
+
+
 def test_sweep_scores_agree_with_its_centres(segmented, matrix, yardsticks):
     sweep = sorted(segmented.read("kmeans_sweep").collect())
     assert [fit.k for fit in sweep] == list(clustering.CLUSTER_COUNTS)
@@ -62,8 +68,7 @@ def test_sweep_scores_agree_with_its_centres(segmented, matrix, yardsticks):
         assert len(set(labels)) == fit.k
         assert fit.inertia == pytest.approx(np.square(matrix - np.array(fit.centers)[labels]).sum())
         assert fit.inertia <= 1.1 * brute_force.sum_of_squares(matrix, yardsticks[fit.k])
-        assert fit.silhouette == pytest.approx(brute_force.silhouettes(matrix, labels).mean(), abs=0.01)
-        assert fit.davies_bouldin == pytest.approx(brute_force.davies_bouldin(matrix, labels))
+        assert_scores(fit, matrix, labels)
 
 
 def test_segments_are_settled_well_separated_and_named(segmented, features, matrix, yardsticks):
@@ -79,7 +84,8 @@ def test_segments_are_settled_well_separated_and_named(segmented, features, matr
         region = min(members["region"].mode(), default=None)
         name = clustering.SEGMENT_NAMES.get(region, clustering.OTHER_SEGMENT_NAME)
         assert set(members["cluster_label"]) == {name}
-        assert set(members["label_unique"]) == {(named["cluster_label"] == name).sum() == len(members)}
+        namesakes = named.loc[named["cluster_label"] == name, "cluster_id"].nunique()
+        assert set(members["label_unique"]) == {namesakes == 1}
 
 
 def test_stored_segments_replace_regions(segmented, features, output):
@@ -89,7 +95,8 @@ def test_stored_segments_replace_regions(segmented, features, output):
 
 
 def test_ward_is_nearly_as_tight_as_kmeans(features, output, matrix, yardsticks):
-    labels, sizes = by_customer(clustering.run_ward(features, output), "cluster_id", "cluster_size").T
+    segments = clustering.run_ward(features, output)
+    labels, sizes = by_customer(segments, "cluster_id", "cluster_size").T
     assert set(labels) == set(range(5))
     assert (sizes == np.bincount(labels)[labels]).all()
     tightest = brute_force.sum_of_squares(matrix, yardsticks[5])
@@ -115,11 +122,13 @@ def test_density_radius_and_clusters(features, output):
     curve = np.sort(k_distances)[::-1]
     knee = curve[np.diff(curve).argmin() + 1]
     eps = float(np.clip(knee, 0.3, 2.0))
-    spacing = by_customer(density.DensityModel(features).spacing(), "k_distance", "knee_distance", "eps")
+    model = density.DensityModel(features)
+    spacing = by_customer(model.spacing(), "k_distance", "knee_distance", "eps")
     assert spacing == pytest.approx(np.array([(gap, knee, eps) for gap in k_distances]))
 
     expected = brute_force.dbscan(projected, eps, 5)
-    assert [row[1:] for row in sorted(density.run_density_segments(features, output).collect())] == expected
+    found = sorted(density.run_density_segments(features, output).collect())
+    assert [row[1:] for row in found] == expected
     assert output.read("density_report").first().n_clusters == len({label for label, _ in expected})
 
 
@@ -130,8 +139,7 @@ def test_comparison_scores_the_exported_labels(features, output, matrix):
         if row.n_clusters == 1:
             assert row.silhouette is row.davies_bouldin is None
         else:
-            assert row.silhouette == pytest.approx(brute_force.silhouettes(matrix, labels).mean(), abs=0.01)
-            assert row.davies_bouldin == pytest.approx(brute_force.davies_bouldin(matrix, labels))
+            assert_scores(row, matrix, labels)
 
 
 def test_stability_compares_all_pairs_of_fits(features, output, matrix):
@@ -163,8 +171,9 @@ def test_subsamples_hold_four_fifths(spark, awkward, features):
 
 
 def labelled_points(spark, matrix, labels):
-    rows = [(row, point, [label]) for row, (point, label) in enumerate(zip(matrix.tolist(), labels, strict=True))]
-    return Points(local_table(spark, rows, "id int, point array<double>, labels array<int>"), matrix.shape[1])
+    rows = [(row, point, [labels[row]]) for row, point in enumerate(matrix.tolist())]
+    frame = local_table(spark, rows, "id int, point array<double>, labels array<int>")
+    return Points(frame, matrix.shape[1])
 
 
 def test_small_panels_estimate_heavy_tailed_clusters_closely(spark):

@@ -81,15 +81,18 @@ def test_an_empty_export_keeps_its_header(spark, tables):
 def test_csv_loses_no_value(spark, tmp_path):
     # Made-up text with everything that a CSV reader might swallow.
     texts = [" a ", "0012", 'x,"y"', '"', "\\", '\\"', "a\r\nb", "\r", "\n", "\x00\x1f", "#ã😀", " "]
-    reviews = [{"review_id": text, "review_comment_message": text} for text in [*texts, "x" * 50_000]]
-    items = [line("o", 2**40, None, "-0.10", None, shipping_limit_date=at("2017-10-15 00:30:00.000001"))]
-    source = Extracts(spark, write_extracts(tmp_path, raw_reviews=reviews * 2, raw_order_items=items))
+    texts += ["x" * 50_000]
+    reviews = 2 * [{"review_id": text, "review_comment_message": text} for text in texts]
+    in_skipped_hour = at("2017-10-15 00:30:00.000001")
+    items = [line("o", 2**40, None, "-0.10", None, shipping_limit_date=in_skipped_hour)]
+    source = Extracts(spark, write_extracts(tmp_path, raw_reviews=reviews, raw_order_items=items))
     names = ["raw_reviews", "raw_order_items", "raw_sellers"]
     for name in names:
         write_csv(source[name], f"{tmp_path}/csv/{name}.csv")
     run_ingest(Extracts(spark, f"{tmp_path}/csv"), TableStore(spark, f"{tmp_path}/landed"), names)
+    landed = Extracts(spark, f"{tmp_path}/landed")
     for name in names:
-        assert_same_rows(rows_of(Extracts(spark, f"{tmp_path}/landed")[name]), rows_of(source[name]))
+        assert_same_rows(rows_of(landed[name]), rows_of(source[name]))
 
 
 def test_csv_columns_are_found_by_name_in_a_windows_file(spark, tmp_path):

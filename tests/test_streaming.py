@@ -50,7 +50,10 @@ def shop(spark, tmp_path):
             order("lost", "c", "2018-06-01", order_status="canceled"),
         ],
         raw_customers=[{"customer_id": "c", "customer_unique_id": "u"}],
-        raw_products=[{"product_id": name, "product_category_name": name[0]} for name in ("a1", "a2", "b1", "c1")],
+        raw_products=[
+            {"product_id": name, "product_category_name": name[0]}
+            for name in ("a1", "a2", "b1", "c1")
+        ],
     )
     return Extracts(spark, folder)
 
@@ -64,7 +67,8 @@ def test_facts_wait_for_either_side_and_survive_a_crash(spark, tmp_path):
         items.after_delivering(first, line("awaited", 1, "p"), line("orphan", 1, "p")),
         output,
     ).awaitTermination()
-    assert [fact.order_item_key for fact in facts.read_streamed_facts(spark, output).collect()] == ["known-1"]
+    loaded = facts.read_streamed_facts(spark, output)
+    assert [fact.order_item_key for fact in loaded.collect()] == ["known-1"]
 
     forget_last_commit(tmp_path / "output/_streams/facts")
     facts.start_fact_load(
@@ -72,7 +76,8 @@ def test_facts_wait_for_either_side_and_survive_a_crash(spark, tmp_path):
         items.after_delivering(first, line("known", 2, "p"), line("known", 3, "p", freight="-1")),
         output,
     ).awaitTermination()
-    assert rows_of(facts.read_streamed_facts(spark, output).select("order_item_key", "complete_at")) == [
+    loaded = facts.read_streamed_facts(spark, output)
+    assert rows_of(loaded.select("order_item_key", "complete_at")) == [
         ("awaited-1", years_later),
         ("known-1", first["received_at"]),
         ("known-2", first["received_at"]),
@@ -86,9 +91,11 @@ def test_a_category_pair_counts_once_per_order(spark, shop, tmp_path):
         [line("old", 1, "a1"), line("old", 3, "a2"), line("old", 4, "c1"), line("new", 2, "a2")],
     ]
     for delivery in deliveries:
-        category_pairs.start_category_pairs(items.after_delivering(*delivery), shop, store).awaitTermination()
+        stream = items.after_delivering(*delivery)
+        category_pairs.start_category_pairs(stream, shop, store).awaitTermination()
         forget_last_commit(tmp_path / "store/_streams/category_pairs")
-    assert rows_of(store.read(category_pairs.PAIR_COUNTS)) == [("a", "b", 2), ("a", "c", 1), ("b", "c", 1)]
+    counts = rows_of(store.read(category_pairs.PAIR_COUNTS))
+    assert counts == [("a", "b", 2), ("a", "c", 1), ("b", "c", 1)]
 
 
 def test_a_late_line_does_not_displace_a_newer_purchase(spark, shop, tmp_path):
@@ -98,7 +105,8 @@ def test_a_late_line_does_not_displace_a_newer_purchase(spark, shop, tmp_path):
         [line("new", 1, "c1"), line("old", 1, "a1"), line("old", 2, "c1"), line("lost", 1, "a2")],
     ]
     for delivery in deliveries:
-        user_state.start_user_state(items.after_delivering(*delivery), shop, store).awaitTermination()
+        stream = items.after_delivering(*delivery)
+        user_state.start_user_state(stream, shop, store).awaitTermination()
     expected = ("u", 4, ["a1", "b1", "c1"], datetime.date(2018, 1, 1), "b1")
     assert rows_of(store.read(user_state.USER_STATE)) == [expected]
 

@@ -63,7 +63,7 @@ def lift_ratio(pairs, grouping):
     return fmean(lifts[True]) / fmean(lifts[False])
 
 
-def test_rollup_publishes_the_named_groups_of_the_better_measure(spark, awkward, tmp_path, pairs, trees):
+def test_rollup_names_the_groups_of_the_better_measure(spark, awkward, tmp_path, pairs, trees):
     ratios = {measure: lift_ratio(pairs, ten_groups(merges)) for measure, merges in trees.items()}
     winner = max(ratios, key=lambda measure: round(ratios[measure], 9))
     sold, expected = dict(run_sql(awkward, LINES_PER_CATEGORY)[1]), []
@@ -91,18 +91,21 @@ def test_no_groups_are_published_without_a_stored_winner(spark, awkward, tmp_pat
     [({1: "x", 9: "y"}, ["x", "b"]), ({1: "b", 2: "a"}, ["b", "a"]), ({1: "b"}, ["a", "b"])],
 )
 def test_renames_apply_all_or_none_and_can_be_repeated(spark, tmp_path, names, expected):
-    store, schema = TableStore(spark, str(tmp_path)), "group_id long, group_name string, description string"
+    store = TableStore(spark, str(tmp_path))
+    schema = "group_id long, group_name string, description string"
     store.publish(groups.GROUPS, local_table(spark, [(1, "a", None), (2, "b", "kept")], schema))
     for _ in range(2):
         groups.run_rename(store, names)
-        assert rows_of(store.read(groups.GROUPS)) == [(1, expected[0], None), (2, expected[1], "kept")]
+        stored = rows_of(store.read(groups.GROUPS))
+        assert stored == [(1, expected[0], None), (2, expected[1], "kept")]
 
 
 def test_the_group_report_quotes_every_field(spark, awkward, tmp_path):
     store = TableStore(spark, str(tmp_path))
     report = groups.run_group_report(open_warehouse(spark, awkward), store)
     (export,) = Path(tmp_path).glob("group_report_csv/*/*.csv")
-    quoted = [",".join(f'"{value}"' for value in row) for row in [report.columns, *report.collect()]]
+    rows = [report.columns, *report.collect()]
+    quoted = [",".join(f'"{value}"' for value in row) for row in rows]
     assert sorted(export.read_text().splitlines()) == sorted(quoted)
     totals = dict(store.read("group_report_totals").select("subject", "n").collect())
     assert totals["facts"] == len(run_sql(awkward, definition_sql("facts"))[1])

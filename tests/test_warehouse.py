@@ -15,7 +15,8 @@ from tests.datasets import line, order, write_extracts
 
 @pytest.fixture(scope="module")
 def cleaned(spark, awkward, tmp_path_factory):
-    store, extracts = TableStore(spark, str(tmp_path_factory.mktemp("warehouse"))), Extracts(spark, awkward)
+    store = TableStore(spark, str(tmp_path_factory.mktemp("warehouse")))
+    extracts = Extracts(spark, awkward)
     load.run_calendar_load(extracts, store)
     load.run_load(extracts, store)
     cleaning.run_cleaning(store)
