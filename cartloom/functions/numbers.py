@@ -47,6 +47,16 @@ def fraction_key(numerator: Column, denominator: Column, denominator_digits: int
     return F.array(*limbs)
 
 
+def to_cents(amount: Column) -> Column:
+    """An amount with two decimals as a whole number, which sums much faster than a wide decimal."""
+    return (amount * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """The inverse of :func:`to_cents`, wide enough for any sum."""
+    return (cents * exact(0.01)).cast("decimal(21,2)")
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """The quotient, or 0 where it is undefined."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

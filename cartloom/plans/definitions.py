@@ -13,9 +13,9 @@ from string import Template
 
 # Statements that are another statement with one of its inputs exchanged.
 VARIANTS = {
-    "evaluation_without_leakage": ("recommender_evaluation", {"known_facts": "train_facts"}),
+    "frozen_evaluation": ("recommender_evaluation", {"known_facts": "train_facts"}),
     "train_lifetime_rules": ("lifetime_basket_rules", {"known_facts": "train_facts"}),
-    "rec_lifetime_rules": ("rec_rules", {"last_product_rules": "train_lifetime_rules"}),
+    "lists_by_lifetime_rules": ("rec_rules", {"last_product_rules": "train_lifetime_rules"}),
     "multi_item_evaluation": ("recommender_evaluation", {"facts": "multi_item_facts"}),
 }
 

@@ -12,6 +12,7 @@ from cartloom.operators.frames import union_all
 from cartloom.operators.itemsets import PAIR_MINERS
 from cartloom.operators.rules import CORE_MEASURES, RULE, all_measures, pair_rules, rank_consequents
 from cartloom.plans.mining.miner import Miner
+from cartloom.sources.scratch import materialize
 from cartloom.sources.store import TableStore
 
 
@@ -49,8 +50,9 @@ def run_miner_agreement(miner: Miner, output: TableStore) -> DataFrame:
 
         def mine(algorithm: str) -> DataFrame:
             pairs = PAIR_MINERS[algorithm](baskets, settings.product_support)
-            found = pair_rules(pairs, settings.min_confidence).select(*all_measures())
-            return draft.export(f"rules_{algorithm.lower().replace('-', '_')}", found)
+            found = materialize(pair_rules(pairs, settings.min_confidence).select(*all_measures()))
+            draft.export(f"rules_{algorithm.lower().replace('-', '_')}", found)
+            return found
 
         found = in_parallel(output.spark, *(partial(mine, name) for name in PAIR_MINERS))
         merged = merge_rule_tables(dict(zip(PAIR_MINERS, found, strict=True)))

@@ -39,18 +39,14 @@ HANDOFF_COLUMNS = [
 
 
 def ranked_handoff(rules: DataFrame, basket_type: str) -> DataFrame:
-    """Rank one rule set per condition and query item, then drop rules with an empty item."""
-    return (
-        rank_consequents(rules)
-        .where("antecedent != '' AND consequent != ''")
-        .select(
-            F.lit(basket_type).alias("basket_type"),
-            F.col("scope").alias("condition"),
-            F.col("antecedent").alias("query_item"),
-            F.col("consequent").alias("recommended_item"),
-            "rank",
-            *CORE_MEASURES,
-        )
+    """Rank one rule set per condition and query item."""
+    return rank_consequents(rules).select(
+        F.lit(basket_type).alias("basket_type"),
+        F.col("scope").alias("condition"),
+        F.col("antecedent").alias("query_item"),
+        F.col("consequent").alias("recommended_item"),
+        "rank",
+        *CORE_MEASURES,
     )
 
 
@@ -104,7 +100,8 @@ def _mine_rule_sets(miner: Miner, study: HolidayStudy) -> dict[str, DataFrame]:
 
 
 def _ranked(rule_sets: dict[str, DataFrame]) -> DataFrame:
-    return union_all(ranked_handoff(rules, BASKET_TYPES[name]) for name, rules in rule_sets.items())
+    ranked = (ranked_handoff(rules, BASKET_TYPES[name]) for name, rules in rule_sets.items())
+    return union_all(ranked).where("query_item != '' AND recommended_item != ''")
 
 
 def run_handoff(warehouse: Warehouse, rules: TableStore, output: TableStore) -> DataFrame:

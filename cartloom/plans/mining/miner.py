@@ -17,7 +17,7 @@ from cartloom.plans.warehouse.model import Warehouse, open_warehouse
 from cartloom.sources.scratch import materialize
 
 # The calendar attributes that category rules can be conditioned on.
-DAY_TRAITS = ("is_holiday", "season", "quarter", "is_weekend", "payday_window")
+DAY_TRAITS = ("is_holiday", "season", "quarter", "monthnumber", "is_weekend", "payday_window")
 
 
 @dataclass(frozen=True)

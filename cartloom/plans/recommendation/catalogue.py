@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.lists import entry
-from cartloom.functions.numbers import add_up, cosine_of_counts, fraction_key
+from cartloom.functions.numbers import add_up, cosine_of_counts, fraction_key, to_cents
 from cartloom.operators.baskets import ITEM, Baskets
 from cartloom.operators.cooccurrence import Overlap, cosine_neighbors, count_pairs
 from cartloom.operators.ranking import top_per_group, with_position
@@ -34,7 +34,7 @@ TRAITS = ["category_group_id", "price_bucket"]
 def mean_prices(warehouse: Warehouse) -> DataFrame:
     """Per priced product, ``avg_price`` and the ``cents`` and ``units`` that it is the ratio of."""
     priced = warehouse.facts("product_id", "price").dropna()
-    cents = F.sum((F.col("price") * 100).cast("bigint"))
+    cents = F.sum(to_cents(F.col("price")))
     totals = priced.groupBy("product_id").agg(cents.alias("cents"), F.count("*").alias("units"))
     return totals.withColumn("avg_price", F.col("cents") / (F.col("units") * 100))
 

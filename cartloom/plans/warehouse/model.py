@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.functions.numbers import from_cents, to_cents
 from cartloom.plans.warehouse import tables
 from cartloom.sources.extracts import Extracts
 from cartloom.sources.scratch import materialize
@@ -50,6 +51,10 @@ class Warehouse(ABC):
     def dimension(self, name: str) -> DataFrame:
         """The dimension table ``name``."""
 
+    @abstractmethod
+    def countable_tables(self) -> dict[str, DataFrame]:
+        """Every table by name, in whatever columns make its rows cheapest to count."""
+
     @abstractmethod
     def _all_facts(self, columns: tuple[str, ...]) -> DataFrame:
         """``columns`` of the whole fact table."""
@@ -122,16 +127,26 @@ class Warehouse(ABC):
     def customer_features(self) -> DataFrame:
         """Orders, spend, units per order, category breadth and region of each known customer."""
         facts = self.facts("order_id", "customer_id", "product_id", "total_item_value")
-        return (
+        orders = (
             facts.join(self.product_groups(), "product_id")
+            .groupBy("order_id", "customer_id")
+            .agg(
+                F.count("*").alias("units"),
+                F.sum(to_cents(F.col("total_item_value"))).alias("cents"),
+                F.collect_set("category_group_id").alias("groups"),
+            )
+        )
+        # An order now has a row for each of its groups, and counts with the first of them.
+        first = F.zeroifnull("place") == 0
+        return (
+            orders.select("*", F.posexplode_outer("groups").alias("place", "group"))
             .groupBy("customer_id")
             .agg(
-                F.count_distinct("order_id").alias("frequency"),
-                F.sum("total_item_value").alias("monetary"),
-                F.count("*").alias("n_units"),
-                F.count_distinct("category_group_id").alias("n_categories"),
+                F.count_if(first).alias("frequency"),
+                from_cents(F.sum(F.when(first, F.col("cents")))).alias("monetary"),
+                F.avg(F.when(first, F.col("units"))).alias("avg_basket_size"),
+                F.size(F.collect_set("group")).cast("bigint").alias("n_categories"),
             )
-            .withColumn("avg_basket_size", F.col("n_units") / F.col("frequency"))
             .join(self.customer_regions(), "customer_id")
             .select(*VIEW_COLUMNS["v_customer_features"])
         )
@@ -166,6 +181,9 @@ class StoredWarehouse(Warehouse):
     def dimension(self, name: str) -> DataFrame:
         return self.snapshot.read(name)
 
+    def countable_tables(self) -> dict[str, DataFrame]:
+        return {name: self.snapshot.read(name) for name in self.snapshot.tables}
+
     def _all_facts(self, columns: tuple[str, ...]) -> DataFrame:
         return self.snapshot.read(tables.FACTS).select(*columns)
 
@@ -184,6 +202,11 @@ class DerivedWarehouse(Warehouse):
     def dimension(self, name: str) -> DataFrame:
         return tables.clean_dimension(name, tables.build_dimension(name, self.extracts))
 
+    def countable_tables(self) -> dict[str, DataFrame]:
+        dimensions = tables.DIMENSION_SOURCES
+        uncleaned = {name: tables.build_dimension(name, self.extracts) for name in dimensions}
+        return {**uncleaned, tables.FACTS: self.facts("order_id")}
+
     def _all_facts(self, columns: tuple[str, ...]) -> DataFrame:
         items = self.extracts["raw_order_items"].where(tables.has_valid_freight())
         lines = tables.delivered_lines(self.extracts["raw_orders"], items)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.operators.frames import union_all
-from cartloom.plans.warehouse import tables
 from cartloom.plans.warehouse.model import VIEW_COLUMNS, Warehouse, open_warehouse
 from cartloom.sources.store import TableStore
 
@@ -62,19 +61,11 @@ def _readiness(warehouse: Warehouse) -> DataFrame:
 
 
 def _inventory(warehouse: Warehouse) -> DataFrame:
-    rows_of = {
-        "dim_region": warehouse.dimension("dim_region"),
-        "dim_category_group": warehouse.dimension("dim_category_group"),
-        "dim_customers": warehouse.customer_users(),
-        "dim_sellers": warehouse.dimension("dim_sellers"),
-        "dim_products": warehouse.product_groups(),
-        "dim_date": warehouse.dimension("dim_date"),
-        tables.FACTS: warehouse.facts("order_id"),
-    }
+    tables = warehouse.countable_tables()
     totals = _results(
-        warehouse.spark.range(0), tables=F.lit(len(rows_of)), views=F.lit(len(VIEW_COLUMNS))
+        warehouse.spark.range(0), tables=F.lit(len(tables)), views=F.lit(len(VIEW_COLUMNS))
     )
-    sizes = (_results(frame, **{name: F.count("*")}) for name, frame in rows_of.items())
+    sizes = (_results(frame, **{name: F.count("*")}) for name, frame in tables.items())
     return union_all([totals, *sizes])
 
 

@@ -39,6 +39,8 @@ def run_multi_item_subset(extracts: Extracts, output: TableStore) -> DataFrame:
             for name, key in keys.items()
         }
 
+    if output.location == extracts.location:
+        raise ValueError("the subset would hide the full extracts; choose another output")
     qualifying = multi_product_orders(extracts["raw_order_items"])
     with output.transaction() as draft:
         draft.write_all(following(qualifying, {"raw_orders": "order_id"}))

@@ -26,6 +26,7 @@ class Extracts:
     ) -> None:
         self.spark = spark
         self._folder = Folder(spark, location)
+        self.location = self._folder.location
         self._landed = TableStore(spark, location).snapshot()
         self._overrides = dict(overrides or {})
         self._opened: dict[str, DataFrame] = {}
@@ -44,7 +45,7 @@ class Extracts:
             return self._overrides[name]
         if name in self._landed.tables:
             return self._landed.read(name)
-        stem = f"{self._folder.location}/{name}"
+        stem = f"{self.location}/{name}"
         if self._folder.has(f"{name}.parquet"):
             path = f"{stem}.parquet"
             if verify:

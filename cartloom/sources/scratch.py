@@ -43,11 +43,11 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` now and return a DataFrame that reads the written result."""
     spark = frame.sparkSession
     location = scratch_location(spark, "step")
-    frame.write.parquet(location)
+    frame.write.parquet(location, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(location)
 
 

@@ -19,6 +19,8 @@ FACTS, ORDERS, WAITING_LINES, TOTALS = "facts", "orders", "waiting_lines", "cust
 FINISHED_BATCHES = "finished_batches"
 # Every quarter of the years 1 to 9999.
 MAX_QUARTERS = 40_000
+# Extracts without rows are merged as this one batch, which creates the empty tables.
+EMPTY_BATCH = datetime.date(1970, 1, 1)
 
 _LINE_COLUMNS = [*tables.LINE_KEY, "seller_id", "product_id", "price", "freight_value"]
 
@@ -61,19 +63,23 @@ def merge_batch(
 
 
 def run_quarterly_merge(extracts: Extracts, store: TableStore) -> DataFrame:
-    """Merge closed extracts quarter by quarter of ``received_at``; return the customer totals."""
+    """Merge closed extracts quarter by quarter of ``received_at``; return the customer totals.
+
+    The extracts are filed by quarter in one pass, so that each batch reads only its own rows.
+    """
     quarter = F.trunc(F.col("received_at").cast("date"), "quarter")
-    orders, items = (
-        extracts[name].withColumn("quarter", quarter) for name in ("raw_orders", "raw_order_items")
+
+    def filed(name: str) -> DataFrame:
+        return materialize(extracts[name].withColumn("quarter", quarter), partition_by="quarter")
+
+    orders, items = in_parallel(
+        store.spark, lambda: filed("raw_orders"), lambda: filed("raw_order_items")
     )
     quarters = orders.select("quarter").union(items.select("quarter")).distinct()
-    for (batch,) in sorted(collect_bounded(quarters, MAX_QUARTERS, "quarters")):
-        # A plain range on the arrival time lets the scan skip the row groups of other quarters.
-        start, end = (F.add_months(F.lit(batch), n).cast("timestamp_ntz") for n in (0, 3))
-        arrived = (F.col("received_at") >= start) & (F.col("received_at") < end)
+    batches = sorted(row.quarter for row in collect_bounded(quarters, MAX_QUARTERS, "quarters"))
+    for batch in batches or [EMPTY_BATCH]:
+        arrived = F.col("quarter") == batch
         merge_batch(store, batch, orders.where(arrived), items.where(arrived))
-    if TOTALS not in store.snapshot().tables:
-        merge_batch(store, datetime.date(1970, 1, 1), orders, items)
     return store.read(TOTALS)
 
 
