@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.concurrency import shared_property
-from cartloom.operators.ranking import top_per_group
+from cartloom.operators.ranking import top_of_large_groups
 from cartloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
 WHOLE_POPULATION = "all"
@@ -82,7 +82,7 @@ class Baskets:
         """
         items = self.items.where(F.col("n") >= min_baskets)
         if most is not None:
-            items = top_per_group(items, ["scope"], [F.desc("n"), "item"], most).drop("rank")
+            items = top_of_large_groups(items, ["scope"], [F.desc("n"), "item"], most).drop("rank")
         items, n_items = materialize_counted(items)
         return Baskets(self.members.join(items, ITEM, "left_semi"), items, self.wide, n_items)
 
@@ -90,6 +90,10 @@ class Baskets:
         """``scope``, ``basket`` and its ``size``."""
         return self.members.groupBy(*BASKET).agg(F.count("*").alias("size"))
 
+    def wide_baskets(self) -> DataFrame | None:
+        """The wide baskets of the :attr:`census`, or None if there are none."""
+        return None if self.has_few_items or not self.census.n_wide else self.census.wide
+
     @shared_property
     def census(self) -> Census:
         """Count the baskets and pick out the wide ones, in one pass."""

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from cartloom.functions.numbers import TIE_TOLERANCE, cosine_of_counts, tie_key
 from cartloom.operators.baskets import BASKET, ITEM, Baskets, as_members
 from cartloom.operators.frames import spread
-from cartloom.operators.ranking import top_overall, top_per_group
+from cartloom.operators.ranking import top_of_large_groups, top_overall, top_per_group
 from cartloom.operators.skew import fan_out
-from cartloom.sources.scratch import materialize, materialize_counted
+from cartloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # The bits of a positive 64-bit mask, less one to keep its negation in range.
 MAX_GIANTS = 62
@@ -46,13 +46,12 @@ PairTest = Callable[[Overlap], Column]
 """A symmetric test that stays true when ``n_both`` rises or an item's own count falls."""
 
 
-def count_pairs(baskets: Baskets, keep: PairTest | None = None) -> DataFrame:
+def count_pairs(baskets: Baskets, keep: PairTest) -> DataFrame:
     """The pairs that share a basket and pass ``keep``.
 
     Returns ``scope``, ``item_a`` < ``item_b``, ``n_a``, ``n_b``, ``n_both`` and ``n_baskets``.
     Items that would fail even with a perfect partner are dropped before any pair is formed.
     """
-    keep = keep or (lambda overlap: F.lit(True))
     totals, n = baskets.census.totals, F.col("n")
     viable = baskets.items.join(totals, "scope").where(keep(Overlap(n, n, n, F.col("n_baskets"))))
     counter = _PairCounter(baskets, viable)
@@ -88,19 +87,22 @@ def heaviest_pairs(lines: DataFrame, basket: str, item: str, k: int) -> DataFram
     units = materialize(as_members(lines, basket, item).groupBy(*BASKET, "item").count())
     ceilings = materialize(_pair_weight_ceilings(units))
 
-    def top_among(items: DataFrame) -> DataFrame:
-        chosen = Baskets(units.join(items, "item", "left_semi"))
+    def top_among(items: DataFrame, n_items: int) -> DataFrame:
+        chosen = Baskets(units.join(items, "item", "left_semi"), n_items=n_items)
         entries = chosen.members.select(*BASKET, F.struct("item", "count").alias("entry"))
         weights = (
-            _expand(entries, chosen.census.wide if chosen.census.n_wide else None, chosen.wide)
+            _expand(entries, chosen.wide_baskets(), chosen.wide)
             .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
             .agg(F.sum(F.col("a.count") * F.col("b.count")).alias("weight"))
         )
         return top_overall(weights, [-F.col("weight"), "item_a", "item_b"], k)
 
-    seeds = top_among(ceilings.orderBy(F.desc("ceiling"), "item").limit(SEED_ITEMS)).collect()
-    bar = min(pair.weight for pair in seeds) if len(seeds) == k else 1
-    return top_among(ceilings.where(F.col("ceiling") >= bar))
+    seeds = ceilings.orderBy(F.desc("ceiling"), "item").limit(SEED_ITEMS)
+    kth_weight = F.max(F.when(F.col("rank") == k, F.col("weight")))
+    among_seeds, found = materialize_measured(top_among(seeds, SEED_ITEMS), bar=kth_weight)
+    contenders = ceilings.where(F.col("ceiling") >= (found["bar"] or 1))
+    n_contenders = contenders.count()
+    return among_seeds if n_contenders <= SEED_ITEMS else top_among(contenders, n_contenders)
 
 
 def array_pairs(frame: DataFrame, column: str) -> DataFrame:
@@ -164,9 +166,8 @@ class _PairCounter:
         by_giant = Baskets.of(
             bits.where("getbit(mask, bit) = 1"), "bit", "mask", "scope", self.baskets.wide
         )
-        census = by_giant.census
         entries = by_giant.members.withColumnRenamed("item", "entry")
-        different = _expand(entries, census.wide if census.n_wide else None, by_giant.wide)
+        different = _expand(entries, by_giant.wide_baskets(), by_giant.wide)
         directed = different.distinct().select(
             "scope", F.inline(both_directions({"mask_a": "a", "mask_b": "b"}))
         )
@@ -211,7 +212,7 @@ def _giant_pairs_nearest(counter: _PairCounter, k: int) -> DataFrame:
     behind = 1 / F.sqrt(F.nth_value("n", k + 1).over(by_rarity)) - 1 / F.sqrt("n")
     tie_reach = TIE_TOLERANCE * math.sqrt(counter.baskets.census.n_baskets)
     leaders = (
-        top_per_group(items, ["scope", "mask", "n"], ["item"], k + 1)
+        top_of_large_groups(items, ["scope", "mask", "n"], ["item"], k + 1)
         .withColumn("behind", F.coalesce(behind, F.lit(0.0)))
         .where(F.col("behind") <= tie_reach)
         .select(*items.columns)

@@ -61,7 +61,7 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
 
     Adaptive execution sizes partitions by their bytes, and would leave such a step a few tasks.
     """
-    return frame.repartition(_cluster_width(frame.sparkSession), *keys)
+    return frame.repartition(cluster_width(frame.sparkSession), *keys)
 
 
 def by_block(frame: DataFrame, block: str, n_blocks: int) -> GroupedData:
@@ -70,12 +70,13 @@ def by_block(frame: DataFrame, block: str, n_blocks: int) -> GroupedData:
     Hashing a few large groups would give some tasks several of them and others none. The columns
     get new identities, so that a frame can be cogrouped with one derived from it.
     """
-    n_tasks = min(n_blocks, _cluster_width(frame.sparkSession))
+    n_tasks = min(n_blocks, cluster_width(frame.sparkSession))
     numbered = frame.withColumn(block, F.col(block).cast("int")).toDF(*frame.columns)
     return numbered.repartitionById(n_tasks, block).groupBy(block)
 
 
-def _cluster_width(spark: SparkSession) -> int:
+def cluster_width(spark: SparkSession) -> int:
+    """The number of shuffle partitions that the session asks for, and at least one per core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(configured, spark.sparkContext.defaultParallelism)
 

@@ -26,6 +26,7 @@ SKETCH_ACCURACY = 2000
 BRACKET_MARGIN = 3 / SKETCH_ACCURACY
 # Brackets that may hold more distinct values than this are ranked across the cluster.
 MAX_VALUES_PER_TASK = 1_000_000
+SINGLE_PASS_ROWS = 150_000
 
 
 def describe(
@@ -63,8 +64,15 @@ def describe(
     )
 
 
-def medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The exact median of each of ``columns``; None for a column without values."""
+def medians(
+    frame: DataFrame, columns: Sequence[str], n_rows: int | None = None
+) -> dict[str, float | None]:
+    """The exact median of each of ``columns``; None for a column without values.
+
+    If ``n_rows`` shows the frame to be small, Spark's own single-pass median is used.
+    """
+    if n_rows is not None and n_rows <= SINGLE_PASS_ROWS:
+        return dict(zip(columns, frame.agg(*map(F.median, columns)).first(), strict=True))
     summary = describe(long_form(frame, columns), ["feature"], MEDIAN)
     return dict.fromkeys(columns) | dict(summary.select("feature", "median").collect())
 

@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartloom.operators.frames import group_key
+from cartloom.operators.frames import cluster_width, group_key
 from cartloom.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
 
+# One task merges the top lists of at most about this many partitions.
+MAX_FAN_IN = 500
+
 _SLICE = ["_group", "_slice"]
 
 
@@ -25,6 +28,18 @@ def top_per_group(frame: DataFrame, by: Sequence[str], order: Ordering, n: int)
     return frame.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
+def top_of_large_groups(frame: DataFrame, by: Sequence[str], order: Ordering, n: int) -> DataFrame:
+    """:func:`top_per_group` for a few groups that each reach into all partitions.
+
+    On a wide cluster the partitions' lists are merged in two levels. ``order`` must not tie.
+    """
+    n_lanes = cluster_width(frame.sparkSession) // MAX_FAN_IN
+    if n_lanes > 1:
+        lanes = frame.withColumn("_lane", F.spark_partition_id() % n_lanes)
+        frame = top_per_group(lanes, [*by, "_lane"], order, n).select(*frame.columns)
+    return top_per_group(frame, by, order, n)
+
+
 def top_overall(frame: DataFrame, order: Ordering, n: int) -> DataFrame:
     """The first ``n`` rows with their ``rank`` from 1; ``order`` holds ascending expressions."""
     entries = F.collect_list(F.struct(F.struct(*order), F.struct(*frame.columns).alias("row")))

@@ -18,7 +18,13 @@ from cartloom.functions.numbers import TIE_DECIMALS, tie_key
 from cartloom.kernels import votes
 from cartloom.operators.baskets import Census
 from cartloom.operators.frames import by_block, ordered_list, spread
-from cartloom.operators.ranking import Ordering, top_overall, top_per_group, with_position
+from cartloom.operators.ranking import (
+    Ordering,
+    top_of_large_groups,
+    top_overall,
+    top_per_group,
+    with_position,
+)
 from cartloom.sources.scratch import materialize, materialize_measured
 
 # Users are served from this many best items beyond the list length, unless they own too many.
@@ -55,7 +61,7 @@ def best_unowned(
     """
     shelf, order = list(shelf), [-F.col("score"), "item"]
     if shelf:
-        head = materialize(top_per_group(offers, shelf, order, k + margin))
+        head = materialize(top_of_large_groups(offers, shelf, order, k + margin))
     else:
         head = materialize(top_overall(offers, order, k + margin))
     heads = head.groupBy(*shelf).agg(ranked_entries().alias("head"))

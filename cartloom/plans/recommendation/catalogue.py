@@ -9,7 +9,7 @@ from cartloom.functions.lists import entry
 from cartloom.functions.numbers import add_up, cosine_of_counts, fraction_key, to_cents
 from cartloom.operators.baskets import ITEM, Baskets
 from cartloom.operators.cooccurrence import Overlap, cosine_neighbors, count_pairs
-from cartloom.operators.ranking import top_per_group, with_position
+from cartloom.operators.ranking import top_of_large_groups, with_position
 from cartloom.operators.sampling import DEFAULT_SEED, uniform
 from cartloom.plans.recommendation.history import USER, History
 from cartloom.plans.warehouse.model import Warehouse, open_warehouse
@@ -59,7 +59,7 @@ def content_neighbors(items: DataFrame, n: int = N_NEIGHBORS) -> tuple[DataFrame
     An item that would be on its own list of n gets a source with a list of n + 1.
     """
     items = materialize(items.select("item", *TRAITS))
-    leaders = top_per_group(items, TRAITS, ["item"], n + 1).groupBy(*TRAITS)
+    leaders = top_of_large_groups(items, TRAITS, ["item"], n + 1).groupBy(*TRAITS)
     kinds = leaders.agg(F.sort_array(F.collect_list("item")).alias("alike"))
     sharing = (F.flatten(F.collect_list("alike").over(Window.partitionBy(name))) for name in TRAITS)
     best_first = F.array_union("alike", F.sort_array(F.concat(*sharing)))

@@ -113,8 +113,8 @@ class Components:
     @shared_property
     def segment_rules(self) -> DataFrame:
         """The same from the rules of the user's segment."""
-        rules = self._handoff.segment_rules()
-        return self._following(self.segmented_users(), rules, "segment")
+        rules, users = in_parallel(self._spark, self._handoff.segment_rules, self.segmented_users)
+        return self._following(users, rules, "segment")
 
     @shared_property
     def lifetime_rules(self) -> DataFrame:

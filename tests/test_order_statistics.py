@@ -40,6 +40,13 @@ def test_positions_and_running_totals_span_slices(spark):
     assert_same_rows(rows_of(both.select("key", "position", "before")), expected)
 
 
+def test_top_lists_merged_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_FAN_IN", 2)
+    frame = spark.range(0, 1000, numPartitions=10).selectExpr("id % 2 AS kind", "id")
+    best = ranking.top_of_large_groups(frame, ["kind"], [F.col("id") % 100, "id"], 2)
+    assert rows_of(best) == [(0, 0, 1), (0, 100, 2), (1, 1, 1), (1, 101, 2)]
+
+
 @pytest.mark.parametrize(
     ("values", "expected"),
     [([0, 1, 4, 5, 8, 9], 5), ([*range(50), *range(60, 99)], 49), ([2, 2], 2), ([], None)],
