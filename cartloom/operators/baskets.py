@@ -46,22 +46,26 @@ class Census:
 
 
 class Baskets:
-    """Distinct ``members`` (``scope``, ``basket``, ``item``) with their counts."""
+    """The baskets in distinct ``rows`` of ``scope``, ``basket`` and ``item``.
+
+    Given ``items`` (``scope``, ``item``, ``n``), the baskets are limited to these; ``n_items`` is
+    their number, where it is known.
+    """
 
     def __init__(
         self,
-        members: DataFrame,
+        rows: DataFrame,
         items: DataFrame | None = None,
         wide: int = WIDE_BASKET,
         n_items: int | None = None,
     ) -> None:
-        self.members = members
+        self._rows = rows
         self.wide = wide
+        self.members = rows if items is None else rows.join(items, ITEM, "left_semi")
+        self.items = rows.groupBy(*ITEM).agg(F.count("*").alias("n")) if items is None else items
+        """``scope``, ``item`` and the number ``n`` of baskets that hold it."""
         self.has_few_items = n_items is not None and n_items <= wide
         """Whether the items are known to be so few that no basket can be wide."""
-        counted = members.groupBy(*ITEM).agg(F.count("*").alias("n"))
-        self.items = counted if items is None else items
-        """``scope``, ``item`` and the number ``n`` of baskets that hold it."""
 
     @classmethod
     def of(
@@ -84,7 +88,11 @@ class Baskets:
         if most is not None:
             items = top_of_large_groups(items, ["scope"], [F.desc("n"), "item"], most).drop("rank")
         items, n_items = materialize_counted(items)
-        return Baskets(self.members.join(items, ITEM, "left_semi"), items, self.wide, n_items)
+        return Baskets(self._rows, items, self.wide, n_items)
+
+    def members_of(self, some_items: DataFrame) -> DataFrame:
+        """The members among ``some_items``, a part of :attr:`items`, with that table's columns."""
+        return self._rows.join(some_items, ITEM)
 
     def sizes(self) -> DataFrame:
         """``scope``, ``basket`` and its ``size``."""

@@ -54,9 +54,14 @@ def count_pairs(baskets: Baskets, keep: PairTest) -> DataFrame:
     """
     totals, n = baskets.census.totals, F.col("n")
     viable = baskets.items.join(totals, "scope").where(keep(Overlap(n, n, n, F.col("n_baskets"))))
-    counter = _PairCounter(baskets, viable)
-    candidates = _giant_pairs_passing(counter, keep) if counter.has_giants else None
-    return counter.count(candidates).join(totals, "scope").where(keep(_overlap_columns()))
+    counter = _PairCounter(baskets, materialize(viable))
+    pairs = counter.count().join(totals, "scope").where(keep(_overlap_columns()))
+    in_giants = _giant_pairs_passing(counter, keep) if counter.has_giants else None
+    if in_giants is None:
+        return pairs
+    pairs = materialize(pairs)
+    only_in_giants = in_giants.join(pairs, ["scope", "item_a", "item_b"], "left_anti")
+    return pairs.union(only_in_giants.select(*pairs.columns))
 
 
 def cosine_neighbors(baskets: Baskets, k: int) -> DataFrame:
@@ -66,14 +71,20 @@ def cosine_neighbors(baskets: Baskets, k: int) -> DataFrame:
     the smaller neighbour. A giant basket of w items costs about w * k rows, not w * w.
     """
     counter = _PairCounter(baskets, baskets.items)
-    pairs = counter.count(_giant_pairs_nearest(counter, k) if counter.has_giants else None)
-    directed = pairs.select(
-        "scope",
-        F.inline(both_directions({"item": "item_a", "neighbor": "item_b"})),
-        "n_both",
-        _similarity().alias("similarity"),
-    )
-    return top_per_group(directed, ITEM, [tie_key(F.col("similarity")).desc(), "neighbor"], k)
+    similarity = _similarity().alias("similarity")
+    sides = F.inline(both_directions({"item": "item_a", "neighbor": "item_b"}))
+    offers = counter.count().select("scope", sides, "n_both", similarity)
+    order = [tie_key(F.col("similarity")).desc(), "neighbor"]
+    if counter.has_giants:
+        # A neighbour that shares other baskets too comes twice; the higher count is right.
+        by_giants = _giant_pairs_nearest(counter, k).where("item_a != item_b")
+        offers = offers.union(by_giants.select("scope", "item_a", "item_b", "n_both", similarity))
+        offers = (
+            top_per_group(offers, ITEM, order, 2 * k)
+            .groupBy(*ITEM, "neighbor")
+            .agg(F.max("n_both").alias("n_both"), F.max("similarity").alias("similarity"))
+        )
+    return top_per_group(offers, ITEM, order, k)
 
 
 def heaviest_pairs(lines: DataFrame, basket: str, item: str, k: int) -> DataFrame:
@@ -100,8 +111,8 @@ def heaviest_pairs(lines: DataFrame, basket: str, item: str, k: int) -> DataFram
     seeds = ceilings.orderBy(F.desc("ceiling"), "item").limit(SEED_ITEMS)
     kth_weight = F.max(F.when(F.col("rank") == k, F.col("weight")))
     among_seeds, found = materialize_measured(top_among(seeds, SEED_ITEMS), bar=kth_weight)
-    contenders = ceilings.where(F.col("ceiling") >= (found["bar"] or 1))
-    n_contenders = contenders.count()
+    over_the_bar = F.col("ceiling") >= (found["bar"] or 1)
+    contenders, n_contenders = materialize_counted(ceilings.where(over_the_bar))
     return among_seeds if n_contenders <= SEED_ITEMS else top_among(contenders, n_contenders)
 
 
@@ -130,33 +141,26 @@ class _PairCounter:
         self.baskets = baskets
         self.has_giants = census.n_wide > 0
         self._tiled = census.wide if census.n_wide > MAX_GIANTS else None
-        self._members = baskets.members
         self.items = items.withColumn("mask", F.lit(0).cast("bigint"))
+        self._members = baskets.members_of(self.items)
         if self.has_giants:
             widest = top_overall(census.wide, [-F.col("size"), *BASKET], MAX_GIANTS)
             giants = materialize(widest.selectExpr(*BASKET, "shiftleft(1L, rank - 1) AS bit"))
             held = baskets.members.join(giants, BASKET)
             masks = held.groupBy(*ITEM).agg(F.bit_or("bit").alias("mask"))
             self.items = materialize(items.join(masks, ITEM, "left").fillna({"mask": 0}))
-            self._members = baskets.members.join(giants, BASKET, "left_anti")
-
-    def count(self, candidates: DataFrame | None) -> DataFrame:
-        """Whole counts of all pairs that meet outside the giants, and of ``candidates``."""
-        entries = self._members.join(self.items, ITEM).select(*BASKET, _entry().alias("entry"))
-        meetings = _expand(entries, self._tiled, self.baskets.wide).withColumn("met", F.lit(1))
-        if candidates is not None:
-            a, b = _entry("_a"), _entry("_b")
-            meetings = meetings.union(
-                candidates.where("item_a != item_b").select(
-                    "scope", F.least(a, b), F.greatest(a, b), F.lit(0)
-                )
-            )
+            self._members = baskets.members_of(self.items).join(giants, BASKET, "left_anti")
+
+    def count(self) -> DataFrame:
+        """The whole count, giants included, of every pair that meets outside the giants."""
+        entries = self._members.select(*BASKET, F.struct("item", "n", "mask").alias("entry"))
+        meetings = _expand(entries, self._tiled, self.baskets.wide)
         in_giants = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
         sides = [
             F.col(side)[part].alias(f"{part}_{side}") for part in ("item", "n") for side in "ab"
         ]
         return meetings.groupBy("scope", *sides).agg(
-            (F.sum("met") + F.max(in_giants)).alias("n_both")
+            (F.count("*") + F.max(in_giants)).alias("n_both")
         )
 
     def overlapping_masks(self, items: DataFrame) -> DataFrame:
@@ -275,10 +279,6 @@ def _pair_weight_ceilings(units: DataFrame) -> DataFrame:
     )
 
 
-def _entry(suffix: str = "") -> Column:
-    return F.struct(*(F.col(part + suffix).alias(part) for part in ("item", "n", "mask")))
-
-
 def _as_side(frame: DataFrame, side: str) -> DataFrame:
     return frame.toDF(*(name if name == "scope" else f"{name}_{side}" for name in frame.columns))
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.numbers import reaches_share
 from cartloom.kernels import bitmaps
-from cartloom.operators.baskets import BASKET, ITEM, Baskets
+from cartloom.operators.baskets import BASKET, Baskets
 from cartloom.operators.cooccurrence import count_pairs
 from cartloom.operators.frames import spread, union_all
 from cartloom.operators.rules import with_support
@@ -99,20 +100,20 @@ def frequent_itemsets(
     short = singles_and_pairs(baskets, min_support, min_baskets).selectExpr(
         "scope", "array_distinct(array(item_a, item_b)) AS items", "n_both", "n_baskets"
     )
-    levels = [short.where(F.size("items") <= max_length)]
-    if max_length > 2:
-        levels = [materialize(short)]
-        level, tails = levels[0].where(F.size("items") == 2), None
-        while len(levels) + 1 < max_length:
-            tails = _first_tails(baskets, level) if tails is None else tails
-            tails = materialize(_longer_prefixes(tails, level))
-            level, n_found = materialize_counted(
-                with_support(_count_extensions(tails), min_support, min_baskets)
-            )
-            levels.append(level)
-            # A set one item longer has that many subsets of this length, all of them frequent.
-            if n_found < len(levels) + 2:
-                break
+    if max_length <= 2:
+        return short.where(F.size("items") <= max_length).withColumnRenamed("n_both", "n")
+
+    levels = [materialize(short)]
+    level = levels[0].where(F.size("items") == 2)
+    tails = _first_tails(baskets, level)
+    for length in count(3):
+        tails = materialize(_longer_prefixes(tails, level))
+        frequent = with_support(_count_extensions(tails), min_support, min_baskets)
+        level, n_found = materialize_counted(frequent)
+        levels.append(level)
+        # A frequent set of one more item would have length + 1 frequent subsets on this level.
+        if length >= max_length or n_found <= length:
+            break
     return union_all(levels).withColumnRenamed("n_both", "n")
 
 
@@ -127,9 +128,9 @@ def _count_extensions(tails: DataFrame) -> DataFrame:
 
 def _first_tails(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     """Equal baskets merged, limited to items of frequent pairs, under prefixes of one item."""
-    paired = pairs.select("scope", F.explode("items").alias("item"))
+    paired = pairs.select("scope", F.explode("items").alias("item")).distinct()
     merged = (
-        baskets.members.join(paired, ITEM, "left_semi")
+        baskets.members_of(paired)
         .groupBy(*BASKET)
         .agg(F.sort_array(F.collect_list("item")).alias("tail"))
         .where(F.size("tail") > 2)
@@ -165,7 +166,7 @@ def _shift_into_prefix(tails: DataFrame) -> DataFrame:
 def _frequent_members(baskets: Baskets, min_support: float) -> DataFrame:
     items = baskets.items.join(baskets.census.totals, "scope")
     frequent = items.where(reaches_share(F.col("n"), F.col("n_baskets"), min_support))
-    return baskets.members.join(frequent, ITEM)
+    return baskets.members_of(materialize(frequent))
 
 
 def _frequent_pairs(baskets: Baskets, partial_counts: DataFrame, min_support: float) -> DataFrame:

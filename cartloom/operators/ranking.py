@@ -58,7 +58,7 @@ def with_position(frame: DataFrame, order: Ordering, by: Sequence[str] = ()) ->
     rows = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
     slices = rows.groupBy(*_SLICE).agg(F.count("*").alias("_size"), F.min("_row").alias("_first"))
     position = F.col("_offset") + F.col("_row") - F.col("_first") + 1
-    return rows.join(_with_offsets(slices), _SLICE).select(
+    return rows.join(materialize(_with_offsets(slices)), _SLICE).select(
         *frame.columns, position.alias("position"), "total"
     )
 

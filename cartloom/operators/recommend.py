@@ -17,7 +17,7 @@ from cartloom.functions.lists import entry
 from cartloom.functions.numbers import TIE_DECIMALS, tie_key
 from cartloom.kernels import votes
 from cartloom.operators.baskets import Census
-from cartloom.operators.frames import by_block, ordered_list, spread
+from cartloom.operators.frames import by_block, ordered_list
 from cartloom.operators.ranking import (
     Ordering,
     top_of_large_groups,
@@ -25,6 +25,7 @@ from cartloom.operators.ranking import (
     top_per_group,
     with_position,
 )
+from cartloom.operators.skew import fan_out
 from cartloom.sources.scratch import materialize, materialize_measured
 
 # Users are served from this many best items beyond the list length, unless they own too many.
@@ -104,12 +105,13 @@ def by_similarity(holdings: DataFrame, neighbors: DataFrame, census: Census, k:
     )
     light = holdings.join(heavy, "user", "left_anti") if census.n_wide else holdings
     blocks = light.withColumn("block", F.pmod(F.hash("user"), F.lit(n_blocks)))
-    needed = blocks.select("block", "source").distinct().join(neighbors.hint("merge"), "source")
+    requests = blocks.select("block", "source").distinct()
+    needed = fan_out(requests, neighbors, ["source"], most_per_key=n_blocks)
 
     def score_block(held: pa.Table, listed: pa.Table) -> pa.Table:
         return votes.best_per_user(held, listed, k, TIE_DECIMALS)
 
-    of_heavy = _sum_across_cluster(holdings.join(heavy, "user"), neighbors, k)
+    of_heavy = _sum_across_cluster(holdings.join(heavy, "user"), neighbors, census.n_wide, k)
     of_light = (
         by_block(blocks, "block", n_blocks)
         .cogroup(by_block(needed, "block", n_blocks))
@@ -118,9 +120,11 @@ def by_similarity(holdings: DataFrame, neighbors: DataFrame, census: Census, k:
     return of_light.union(of_heavy) if census.n_wide else of_light
 
 
-def _sum_across_cluster(holdings: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:
-    weights = spread(holdings.groupBy("user", "source").count(), "source")
-    cast = weights.join(neighbors.hint("merge"), "source").select("*", F.inline("entries"))
+def _sum_across_cluster(
+    holdings: DataFrame, neighbors: DataFrame, n_users: int, k: int
+) -> DataFrame:
+    weights = holdings.groupBy("user", "source").count()
+    cast = fan_out(weights, neighbors, ["source"], n_users).select("*", F.inline("entries"))
     totals = cast.groupBy("user", "item").agg(F.expr("sum(count * score) AS score"))
     unowned = totals.join(holdings, ["user", "item"], "left_anti")
     return top_lists(unowned, [tie_key(F.col("score")).desc(), "item"], k)

@@ -31,8 +31,15 @@ def salt(
     return dealt.drop("copies"), copied.drop("copies")
 
 
-def fan_out(many: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inner join of both sides on ``keys``, with its output spread evenly over the tasks."""
-    salted = [*keys, "copy"]
-    dealt, copied = (spread(side, *salted) for side in salt(many, matches, keys, ROWS_PER_COPY))
-    return dealt.join(copied.hint("merge"), salted).drop("copy")
+def fan_out(
+    many: DataFrame, matches: DataFrame, keys: Sequence[str], most_per_key: int | None = None
+) -> DataFrame:
+    """The inner join of both sides on ``keys``, with its output spread evenly over the tasks.
+
+    The salting is left out if ``most_per_key`` bounds the rows of ``many`` to those of one copy.
+    """
+    keys = list(keys)
+    if most_per_key is None or most_per_key > ROWS_PER_COPY:
+        many, matches = salt(many, matches, keys, ROWS_PER_COPY)
+        keys.append("copy")
+    return spread(many, *keys).join(spread(matches, *keys).hint("merge"), keys).drop("copy")

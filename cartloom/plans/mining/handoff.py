@@ -16,6 +16,7 @@ from cartloom.plans.mining.conditional import HolidayStudy
 from cartloom.plans.mining.miner import Miner
 from cartloom.plans.mining.segments import RANKED_SEGMENT_RULES, SegmentMiner
 from cartloom.plans.warehouse.model import Warehouse
+from cartloom.plans.warehouse.tables import CATEGORY_NAMES
 from cartloom.sources.scratch import materialize
 from cartloom.sources.store import TableStore
 
@@ -112,11 +113,9 @@ def run_handoff(warehouse: Warehouse, rules: TableStore, output: TableStore) ->
         {"basket_type": F.lit(PRODUCT), "condition": F.lit("segment")}
     )
     combined = general_rules.unionByName(segment_rules).select(*HANDOFF_COLUMNS).distinct()
-    products = warehouse.product_categories().join(
-        warehouse.product_group_names(), "product_id", "left"
-    )
     with output.transaction() as draft:
         readable = draft.write("combined_rules", combined)
+        products = materialize(_described_products(warehouse, readable))
         for side in ("query", "recommended"):
             names = [f"{side}_category", f"{side}_category_english", f"{side}_category_group"]
             described = readable.join(products.toDF(f"{side}_item", *names), f"{side}_item", "left")
@@ -124,6 +123,18 @@ def run_handoff(warehouse: Warehouse, rules: TableStore, output: TableStore) ->
         return draft.write("readable_rules", readable)
 
 
+def _described_products(warehouse: Warehouse, rules: DataFrame) -> DataFrame:
+    """Id, both category names and group name of the few products that ``rules`` mention."""
+    mentioned = rules.selectExpr("explode(array(query_item, recommended_item)) AS product_id")
+    groups = warehouse.dimension("dim_category_group")
+    return (
+        warehouse.product_categories()
+        .join(mentioned, "product_id", "left_semi")
+        .join(groups, F.col("category_group_id") == F.col("group_id"), "left")
+        .select("product_id", *CATEGORY_NAMES, "group_name")
+    )
+
+
 def association_rule_mining(spark: SparkSession, source: str) -> DataFrame:
     """Run the whole mining job and return the ranked category, product and calendar rules."""
     return run_rule_mining(Miner.at(spark, source), TableStore.scratch(spark, "rules"))

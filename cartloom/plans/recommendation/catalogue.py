@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.lists import entry
 from cartloom.functions.numbers import add_up, cosine_of_counts, fraction_key, to_cents
-from cartloom.operators.baskets import ITEM, Baskets
+from cartloom.operators.baskets import Baskets
 from cartloom.operators.cooccurrence import Overlap, cosine_neighbors, count_pairs
 from cartloom.operators.ranking import top_of_large_groups, with_position
 from cartloom.operators.sampling import DEFAULT_SEED, uniform
@@ -94,7 +94,7 @@ def similar_pairs(
     """
     items = materialize(buyers.items)
     kept = uniform(seed, "basket") < sampled_buyers / F.col("n")
-    sample = buyers.members.join(items, ITEM).where(kept).select(*buyers.members.columns)
+    sample = buyers.members_of(items).where(kept).select(*buyers.members.columns)
 
     def estimate(n_both: Column, n_a: Column, n_b: Column) -> Column:
         inflated = n_both * F.greatest(n_a, n_b, F.lit(sampled_buyers)) / sampled_buyers
@@ -105,7 +105,7 @@ def similar_pairs(
         bar = F.when(is_sampled, threshold - ESTIMATE_ALLOWANCE).otherwise(threshold)
         return estimate(pair.n_both, pair.n_a, pair.n_b) >= bar
 
-    pairs = count_pairs(Baskets(sample, items, buyers.wide), strong)
+    pairs = count_pairs(Baskets(materialize(sample), items, buyers.wide), strong)
     similarity = estimate(F.col("n_both"), F.col("n_a"), F.col("n_b"))
     return pairs.select("item_a", "item_b", similarity.alias("similarity"))
 

@@ -54,7 +54,6 @@ def run_group_report(warehouse: Warehouse, output: TableStore) -> DataFrame:
     category, products = "product_category_name", F.col("count")
     sizes = (
         warehouse.product_categories()
-        .join(warehouse.product_groups(), "product_id")
         .groupBy(F.col("category_group_id").alias("group_id"), category)
         .count()
     )

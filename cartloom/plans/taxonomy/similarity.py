@@ -1,4 +1,4 @@
-"""How alike leaf categories are, judged by the orders that they share."""
+"""How alike leaf categories are, going by the orders that they share."""
 
 from __future__ import annotations
 

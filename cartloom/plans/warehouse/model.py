@@ -91,8 +91,8 @@ class Warehouse(ABC):
         return self.dimension("dim_products").select("product_id", "category_group_id")
 
     def product_categories(self) -> DataFrame:
-        """Every ``product_id`` with both names of its category."""
-        return self.dimension("dim_products").select("product_id", *tables.CATEGORY_NAMES)
+        """Every ``product_id`` with both names of its category, and its ``category_group_id``."""
+        return self.dimension("dim_products").drop(*tables.PRODUCT_MEASURES)
 
     def product_group_names(self) -> DataFrame:
         """``product_id`` and ``group_name`` of the products in an existing group."""
@@ -225,15 +225,13 @@ class DerivedWarehouse(Warehouse):
         return linked.select("customer_id", F.col("macro_region").alias("region"))
 
     def product_groups(self) -> DataFrame:
-        return self._products_with("category_mapping").select("product_id", "category_group_id")
+        products, mapping = self.extracts["raw_products"], self.extracts["category_mapping"]
+        grouped = products.join(mapping, "product_category_name", "left")
+        return grouped.select("product_id", "category_group_id")
 
     def product_categories(self) -> DataFrame:
-        named = self._products_with("category_translation").withColumns(tables.named_categories())
-        return named.select("product_id", *tables.CATEGORY_NAMES)
-
-    def _products_with(self, lookup: str) -> DataFrame:
-        products = self.extracts["raw_products"]
-        return products.join(self.extracts[lookup], "product_category_name", "left")
+        products = tables.build_dimension("dim_products", self.extracts)
+        return products.withColumns(tables.named_categories()).drop(*tables.PRODUCT_MEASURES)
 
 
 def open_warehouse(spark: SparkSession, source: str) -> Warehouse:

@@ -57,5 +57,8 @@ def stored_or_empty(draft: Transaction, name: str, like: DataFrame) -> DataFrame
 
 
 def touched_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``stored`` whose ``key`` occurs in ``batch``."""
+    """The rows of ``stored`` whose ``key`` occurs in ``batch``.
+
+    If the batch is small enough to broadcast, the large table is filtered without a shuffle.
+    """
     return stored.join(batch.select(key).distinct(), key, "left_semi")

@@ -26,10 +26,11 @@ def start_category_pairs(
     orders, products = extracts["raw_orders"], extracts["raw_products"]
 
     def merge(draft: Transaction, batch: DataFrame) -> None:
-        arrived = order_categories(orders, batch, products).distinct()
-        known = stored_or_empty(draft, ORDER_CATEGORIES, arrived)
-        fresh = draft.append(ORDER_CATEGORIES, arrived.join(known, arrived.columns, "left_anti"))
-        earlier = touched_by(known, fresh, "order_id")
+        arrived = order_categories(
+            touched_by(orders, batch, "order_id"), batch, touched_by(products, batch, "product_id")
+        ).distinct()
+        earlier = touched_by(stored_or_empty(draft, ORDER_CATEGORIES, arrived), batch, "order_id")
+        fresh = draft.append(ORDER_CATEGORIES, arrived.join(earlier, arrived.columns, "left_anti"))
 
         members = fresh.selectExpr("*", "true AS fresh").union(earlier.selectExpr("*", "false"))
         baskets = members.groupBy("order_id").agg(

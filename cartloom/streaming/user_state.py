@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from cartloom.plans.recommendation.history import USER
 from cartloom.plans.warehouse import tables
 from cartloom.sources.extracts import Extracts
+from cartloom.sources.scratch import materialize
 from cartloom.sources.store import TableStore, Transaction
 from cartloom.streaming.arrivals import merge_into, stored_or_empty, touched_by
 
-USER_STATE, USER_PURCHASES = "user_state", "user_purchases"
+USER_STATE, COUNTED_LINES = "user_state", "counted_lines"
 
 
 def start_user_state(
@@ -23,23 +24,26 @@ def start_user_state(
     A new line is turned into a state of its own and merged with its user's stored state. That
     merge doesn't depend on order, so a late line can't displace a newer purchase.
     """
-    orders, users = extracts["raw_orders"], extracts["raw_customers"].select("customer_id", USER)
+    orders = extracts["raw_orders"]
+    users = extracts["raw_customers"].select("customer_id", USER).dropna()
 
     def merge(draft: Transaction, batch: DataFrame) -> None:
         lines = tables.delivered_lines(orders, batch.where(tables.has_valid_freight()))
-        columns = [*tables.LINE_KEY, USER, "product_id", "orderdate"]
-        arrived = tables.without_resent(lines.join(users, "customer_id"), columns).dropna()
-        known = stored_or_empty(draft, USER_PURCHASES, arrived)
-        fresh = draft.append(USER_PURCHASES, arrived.join(known, tables.LINE_KEY, "left_anti"))
-
-        additions = fresh.select(
+        columns = [*tables.LINE_KEY, "customer_id", "product_id", "orderdate"]
+        arrived = tables.without_resent(lines, columns).dropna()
+        earlier = touched_by(stored_or_empty(draft, COUNTED_LINES, arrived), batch, "order_id")
+        fresh = draft.append(COUNTED_LINES, arrived.join(earlier, tables.LINE_KEY, "left_anti"))
+
+        bought = fresh.join(users, "customer_id").select(USER, "product_id", "orderdate")
+        purchases = materialize(bought)
+        additions = purchases.select(
             USER,
             F.lit(1).cast("bigint").alias("n_units"),
             F.array("product_id").alias("products"),
             F.col("orderdate").alias("last_date"),
             F.col("product_id").alias("last_product"),
         )
-        touched = touched_by(stored_or_empty(draft, USER_STATE, additions), fresh, USER)
+        touched = touched_by(stored_or_empty(draft, USER_STATE, additions), purchases, USER)
         draft.upsert(USER_STATE, _merged(touched.union(additions)), [USER])
 
     return merge_into(store, "user_state", items, merge, every)

@@ -47,7 +47,8 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     """``frame`` has the column names, types and rows that ``sql`` gives."""
     columns, rows = run_sql(folder, sql)
     assert frame.dtypes == columns
-    assert_same_rows(rows_of(frame), rows)
+    values = (column.to_pylist() for column in frame.toArrow().columns)
+    assert_same_rows(list(zip(*values, strict=True)), rows)
 
 
 def _same(found: object, wanted: object) -> bool:

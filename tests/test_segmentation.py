@@ -116,14 +116,14 @@ def test_principal_components(features, output, matrix):
     assert reported == pytest.approx(shares[:10])
 
 
-def test_density_radius_and_clusters(features, output):
+def test_density_radius_and_clusters(spark, awkward, features, output):
     projected = by_customer(features.projected(), *COMPONENTS)
     k_distances = np.sort(brute_force.distances(projected, projected))[:, 4]
     curve = np.sort(k_distances)[::-1]
     knee = curve[np.diff(curve).argmin() + 1]
     eps = float(np.clip(knee, 0.3, 2.0))
-    model = density.DensityModel(features)
-    spacing = by_customer(model.spacing(), "k_distance", "knee_distance", "eps")
+    radius = density.density_radius(spark, awkward)
+    spacing = by_customer(radius, "k_distance", "knee_distance", "eps")
     assert spacing == pytest.approx(np.array([(gap, knee, eps) for gap in k_distances]))
 
     expected = brute_force.dbscan(projected, eps, 5)
