@@ -32,7 +32,7 @@ from cartloom.plans.taxonomy.groups import CURATED_NAMES, run_group_report, run_
 from cartloom.plans.taxonomy.rollup import derived_lookups, run_rollup
 from cartloom.plans.warehouse.audit import run_audit
 from cartloom.plans.warehouse.cleaning import run_cleaning, run_fidelity_check
-from cartloom.plans.warehouse.load import run_calendar_load, run_ingest, run_load
+from cartloom.plans.warehouse.load import run_calendar_load, run_ingest, run_load, run_lookup_seed
 from cartloom.plans.warehouse.model import open_warehouse
 from cartloom.plans.warehouse.readiness import run_readiness
 from cartloom.plans.warehouse.subset import run_multi_item_subset
@@ -88,6 +88,10 @@ class Commands:
         """Land CSV extracts as typed tables."""
         return run_ingest(self._extracts(extracts), self._store(output), tables)
 
+    def seed_lookups(self, output: str) -> None:
+        """Land the built-in lists of Brazilian regions and holidays beside ingested extracts."""
+        run_lookup_seed(self._store(output))
+
     def roll_up(self, extracts: str, output: str) -> DataFrame:
         """Derive category groups from co-purchases."""
         return run_rollup(self._extracts(extracts), self._store(output))

@@ -19,6 +19,7 @@ from cartloom.plans.recommendation.history import History
 from cartloom.sources.scratch import materialize, scratch_location
 
 LIST_LENGTH = 10
+ALL_USERS = "true"
 TRAIN_USERS = "n_train > 0"
 EVALUATED_USERS = "n_train > 0 AND n_test > 0"
 

@@ -45,8 +45,9 @@ def hybrid_rankings() -> list[Column]:
     return [by_rule, *(F.when(F.size(own) > 0, own).otherwise(popular) for own in by_similarity)]
 
 
-def _lifetime_rankings() -> list[Column]:
-    return [F.col(name)["item"] for name in LIFETIME_HYBRID_PARTS]
+def _lifetime_rankings(k: int) -> list[Column]:
+    by_lifetime, *others = (F.col(name)["item"] for name in LIFETIME_HYBRID_PARTS)
+    return [F.slice(F.array_union(by_lifetime, F.col("popular")["item"]), 1, k), *others]
 
 
 def _topped_up(name: str, component: str) -> System:
@@ -62,7 +63,7 @@ def _hybrid(k: int) -> Column:
 
 
 def _lifetime_hybrid(k: int) -> Column:
-    return lists.top_up(lists.reciprocal_rank_fusion(_lifetime_rankings(), k), F.col("popular"), k)
+    return lists.reciprocal_rank_fusion(_lifetime_rankings(k), k)
 
 
 def blend(weights: Sequence[float] = EQUAL_WEIGHTS) -> System:
@@ -178,13 +179,14 @@ def rec_hybrid(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rec_hybrid_lifetime(spark: SparkSession, source: str) -> DataFrame:
-    """The second hybrid: lifetime-basket rules lead the three components of the first.
+    """The second hybrid: the lifetime-rule list fused with the three components of the first.
 
-    Best sellers only fill it up. They don't stand in for an empty component, where they would
-    outvote the evidence of the others.
+    Best sellers vote once, as the filler of the lifetime list. They don't also stand in for empty
+    components, where they would outvote the evidence of the others.
     """
-    n_lists = _n_lists(_lifetime_rankings())
-    return recommendations(_components(spark, source), LIFETIME_HYBRID, "score", n_lists)
+    components = _components(spark, source)
+    n_lists = _n_lists(_lifetime_rankings(components.k))
+    return recommendations(components, LIFETIME_HYBRID, "score", n_lists)
 
 
 def rec_weighted_blend(

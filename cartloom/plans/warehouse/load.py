@@ -14,8 +14,9 @@ from cartloom.operators import checks
 from cartloom.operators.frames import local_table, union_all
 from cartloom.plans.warehouse import tables
 from cartloom.plans.warehouse.model import CLEANED_FROM
+from cartloom.sources import brazil
 from cartloom.sources.extracts import Extracts
-from cartloom.sources.schemas import EXTRACT_COLUMNS
+from cartloom.sources.schemas import EXTRACT_COLUMNS, extract_schema
 from cartloom.sources.store import Snapshot, TableStore
 
 LOADED_DIMENSIONS = [name for name in tables.DIMENSION_SOURCES if name != "dim_date"]
@@ -39,6 +40,18 @@ def run_ingest(
     return landing.reports.publish("ingest_profile", profile)
 
 
+def run_lookup_seed(landing: TableStore) -> None:
+    """Land Brazil's regions and the calendar's holidays, for deliveries that lack these lists."""
+    years = range(tables.CALENDAR_START.year, tables.CALENDAR_END.year + 1)
+    lookups = {
+        "state_regions": brazil.state_regions(),
+        "public_holidays": brazil.public_holidays(years),
+    }
+    with landing.transaction() as draft:
+        for name, rows in lookups.items():
+            draft.write(name, local_table(landing.spark, rows, extract_schema(name)))
+
+
 def run_calendar_load(
     extracts: Extracts,
     store: TableStore,

@@ -62,6 +62,15 @@ def test_calendar_report(cleaned):
     assert dict(report.collect()) == {"all": 1096, "holiday": 27, "payday_window": 304}
 
 
+def test_seeded_lookups_stand_in_for_extracts(spark, tmp_path):
+    load.run_lookup_seed(TableStore(spark, str(tmp_path)))
+    extracts = Extracts(spark, str(tmp_path))
+    regions = extracts["state_regions"].groupBy("macro_region").count()
+    assert [n_states for _, n_states in rows_of(regions)] == [4, 9, 7, 4, 3]
+    holidays = {str(day): name for day, name in extracts["public_holidays"].collect()}
+    assert (len(holidays), holidays["2017-04-14"]) == (27, "Sexta-feira Santa")
+
+
 def test_load_and_cleaning_report_their_work_and_can_be_repeated(spark, small, tmp_path):
     report = {row[:2]: row.n for row in small.reports.read("load_report").collect()}
     assert (report["rows", tables.FACTS], report["orphans", "product_id"]) == (2, 1)
