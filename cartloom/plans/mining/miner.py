@@ -156,7 +156,7 @@ class Miner:
 
     def lifetime_rules(self) -> DataFrame:
         """Rules between products on baskets of everything that one person has ever bought."""
-        purchases = self.warehouse.facts("customer_id", "product_id").join(
+        purchases = self.warehouse.facts("customer_id", "product_id", may_repeat=True).join(
             self.warehouse.customer_users(), "customer_id"
         )
         baskets = Baskets.of(purchases, "customer_unique_id", "product_id").with_frequent_items(

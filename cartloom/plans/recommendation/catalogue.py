@@ -122,8 +122,9 @@ def run_approximate_bands(warehouse: Warehouse, output: TableStore) -> DataFrame
 
 
 def _train_buyers(spark: SparkSession, source: str) -> Baskets:
-    history = History(open_warehouse(spark, source))
-    return Baskets.of(history.interactions().where(history.in_train), USER, "product_id")
+    warehouse = open_warehouse(spark, source)
+    lines = warehouse.product_lines("customer_id", "orderdate").where(History(warehouse).in_train)
+    return Baskets.of(lines.join(warehouse.customer_users(), "customer_id"), USER, "product_id")
 
 
 def product_popularity(spark: SparkSession, source: str) -> DataFrame:

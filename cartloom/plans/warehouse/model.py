@@ -56,13 +56,16 @@ class Warehouse(ABC):
         """Every table by name, in whatever columns make its rows cheapest to count."""
 
     @abstractmethod
-    def _all_facts(self, columns: tuple[str, ...]) -> DataFrame:
+    def _all_facts(self, columns: tuple[str, ...], may_repeat: bool) -> DataFrame:
         """``columns`` of the whole fact table."""
 
-    def facts(self, *columns: str) -> DataFrame:
-        """``columns`` of the facts, one row per unit sold in a delivered order."""
+    def facts(self, *columns: str, may_repeat: bool = False) -> DataFrame:
+        """``columns`` of the facts, one row per unit sold in a delivered order.
+
+        A reader that only builds sets can say that facts ``may_repeat``, which can save a shuffle.
+        """
         if self._chosen_facts is None:
-            return self._all_facts(columns)
+            return self._all_facts(columns, may_repeat)
         return self._chosen_facts.select(*columns)
 
     def with_facts(self, facts: DataFrame) -> Warehouse:
@@ -102,11 +105,12 @@ class Warehouse(ABC):
         return named.select("product_id", "group_name")
 
     def product_lines(self, *columns: str) -> DataFrame:
-        """``v_baskets_product`` in long form: the facts that name a product."""
-        return self.facts("order_id", "product_id", *columns).dropna(subset="product_id")
+        """``v_baskets_product`` in long form, with repeats: ``order_id`` and ``product_id``."""
+        facts = self.facts("order_id", "product_id", *columns, may_repeat=True)
+        return facts.dropna(subset="product_id")
 
     def category_lines(self, *columns: str) -> DataFrame:
-        """``v_baskets_category`` in long form: the grouped facts with their ``group_name``."""
+        """``v_baskets_category`` in long form, with repeats: ``order_id`` and ``group_name``."""
         return self.product_lines(*columns).join(self.product_group_names(), "product_id")
 
     def with_calendar(self, dated: DataFrame, keep_outside: bool = False) -> DataFrame:
@@ -184,7 +188,7 @@ class StoredWarehouse(Warehouse):
     def countable_tables(self) -> dict[str, DataFrame]:
         return {name: self.snapshot.read(name) for name in self.snapshot.tables}
 
-    def _all_facts(self, columns: tuple[str, ...]) -> DataFrame:
+    def _all_facts(self, columns: tuple[str, ...], may_repeat: bool) -> DataFrame:
         return self.snapshot.read(tables.FACTS).select(*columns)
 
 
@@ -207,10 +211,10 @@ class DerivedWarehouse(Warehouse):
         uncleaned = {name: tables.build_dimension(name, self.extracts) for name in dimensions}
         return {**uncleaned, tables.FACTS: self.facts("order_id")}
 
-    def _all_facts(self, columns: tuple[str, ...]) -> DataFrame:
+    def _all_facts(self, columns: tuple[str, ...], may_repeat: bool) -> DataFrame:
         items = self.extracts["raw_order_items"].where(tables.has_valid_freight())
         lines = tables.delivered_lines(self.extracts["raw_orders"], items)
-        return tables.without_resent(lines, columns)
+        return lines.select(*columns) if may_repeat else tables.without_resent(lines, columns)
 
     def pinned(self, *columns: str) -> Warehouse:
         if self._chosen_facts is not None:

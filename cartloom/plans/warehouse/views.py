@@ -99,7 +99,7 @@ def buyer_multiplicity(spark: SparkSession, source: str) -> DataFrame:
 
 def top_product_pairs(spark: SparkSession, source: str, n: int = TOP_PAIRS) -> DataFrame:
     """The product pairs whose lines most often share an order; further units multiply."""
-    lines = open_warehouse(spark, source).product_lines()
+    lines = open_warehouse(spark, source).facts("order_id", "product_id")
     pairs = heaviest_pairs(lines, "order_id", "product_id", n)
     return pairs.toDF("rank", "product_a", "product_b", "cooccurs")
 
@@ -110,7 +110,9 @@ def top_group_pairs(spark: SparkSession, source: str, n: int = TOP_PAIRS) -> Dat
     Line pairs are never formed. Two groups with u and v lines in an order give u * v of them, and
     one group gives half of u^2 less the squared units of each of its products.
     """
-    lines = open_warehouse(spark, source).category_lines()
+    warehouse = open_warehouse(spark, source)
+    facts = warehouse.facts("order_id", "product_id")
+    lines = facts.join(warehouse.product_group_names(), "product_id")
     units = lines.groupBy("order_id", "group_name", "product_id").count()
     groups = materialize(
         units.groupBy("order_id", "group_name").agg(

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime
-from itertools import product
+from collections import Counter
+from itertools import chain, permutations, product
 
 import pytest
 
 from cartloom.operators.frames import local_table
+from cartloom.plans.definitions import definition_sql
 from cartloom.plans.mining import baskets, conditional, general, handoff
 from cartloom.plans.mining.miner import Miner, MiningSettings
 from cartloom.plans.warehouse.model import open_warehouse
 from cartloom.sources.store import TableStore
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.datasets import line, order, write_extracts
 
 
@@ -84,6 +86,26 @@ def test_a_threshold_with_too_many_rules_is_passed_over(festive):
     assert chosen.n_rules == 2
 
 
+def test_product_mining_over_hundreds_of_frequent_products(spark, awkward):
+    """With every product kept, the two huge orders are wide baskets of an open vocabulary."""
+    settings = MiningSettings(
+        min_product_baskets=1, trial_supports=(0.003,), trial_confidences=(0.05,)
+    )
+    miner = Miner(open_warehouse(spark, awkward), settings)
+    assert miner.frequent_product_baskets.census.n_wide == 2
+
+    contents = [products for _, products in run_sql(awkward, definition_sql("product_baskets"))[1]]
+    singles = Counter(chain.from_iterable(contents))
+    pairs = Counter(chain.from_iterable(permutations(basket, 2) for basket in contents))
+    expected = [
+        (a, b, n)
+        for (a, b), n in pairs.items()
+        if 1000 * n >= 3 * len(contents) and 20 * n >= singles[a]
+    ]
+    found = miner.product_rules().select("antecedent", "consequent", "n_both")
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_merging_rule_tables_prefers_the_first_algorithm(spark):
     schema = "antecedent string, consequent string, support double, confidence double, lift double"
     first = local_table(spark, [("a", "b", 0.1, 0.5, 2)], schema)
