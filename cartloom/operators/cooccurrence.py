@@ -70,7 +70,7 @@ def cosine_neighbors(baskets: Baskets, k: int) -> DataFrame:
     Returns ``scope``, ``item``, ``neighbor``, ``n_both``, ``similarity`` and ``rank``; ties go to
     the smaller neighbour. A giant basket of w items costs about w * k rows, not w * w.
     """
-    counter = _PairCounter(baskets, baskets.items)
+    counter = _PairCounter(baskets, materialize(baskets.items))
     similarity = _similarity().alias("similarity")
     sides = F.inline(both_directions({"item": "item_a", "neighbor": "item_b"}))
     offers = counter.count().select("scope", sides, "n_both", similarity)
@@ -273,7 +273,7 @@ def _pair_weight_ceilings(units: DataFrame) -> DataFrame:
     )
     partner = F.when(F.col("count") == F.col("most"), F.col("second")).otherwise(F.col("most"))
     return (
-        units.join(peaks.dropna(subset="second"), "basket")
+        units.join(materialize(peaks.dropna(subset="second")), "basket")
         .groupBy("item")
         .agg(F.sum(F.col("count") * partner).alias("ceiling"))
     )

@@ -79,7 +79,7 @@ def best_unowned(
     entries = F.slice(F.when(F.isnull("taken"), F.col("head")).otherwise(free), 1, k)
 
     if (most["taken"] or 0) > margin:
-        collectors = facing.where(F.size("taken") > margin).select("user", *shelf)
+        collectors = materialize(facing.where(F.size("taken") > margin).select("user", *shelf))
         ranking = with_position(offers, order, shelf)
         deep = _free_positions(collectors, owned, ranking, k).join(ranking, [*shelf, "position"])
         facing = facing.join(materialize(top_lists(deep, ["position"], k)), "user", "left")

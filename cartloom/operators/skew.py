@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.frames import spread
+from cartloom.sources.scratch import materialize
 
 ROWS_PER_COPY = 256
 
@@ -25,9 +26,12 @@ def salt(
     """
     keys = list(keys)
     demand = many.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_copy).alias("copies"))
-    dealt = many.join(demand, keys).withColumn("copy", F.pmod(F.xxhash64(*many.columns), "copies"))
-    every_copy = F.expr("explode(sequence(0, copies - 1))")
-    copied = matches.join(demand, keys).withColumn("copy", every_copy)
+    hot = materialize(demand.where("copies > 1"))
+    copies = F.coalesce("copies", F.lit(1))
+    own_copy = F.pmod(F.xxhash64(*many.columns), copies)
+    every_copy = F.explode(F.sequence(F.lit(0), copies - 1))
+    dealt = many.join(hot, keys, "left").withColumn("copy", own_copy)
+    copied = matches.join(hot, keys, "left").withColumn("copy", every_copy)
     return dealt.drop("copies"), copied.drop("copies")
 
 

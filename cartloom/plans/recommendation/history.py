@@ -120,7 +120,7 @@ def interaction_split(spark: SparkSession, source: str) -> DataFrame:
     rows = materialize(history.interactions(*LINE_KEY))
     halves = rows.dropna(subset=USER).groupBy(USER)
     in_both = halves.agg((F.max(history.in_train) & ~F.min(history.in_train)).alias("evaluated"))
-    return rows.join(in_both.where("evaluated"), USER, "left").select(
+    return rows.join(materialize(in_both.where("evaluated")), USER, "left").select(
         *LINE_KEY,
         "customer_id",
         USER,

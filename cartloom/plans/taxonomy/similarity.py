@@ -32,7 +32,7 @@ def product_categories(products: DataFrame) -> DataFrame:
 
 def order_categories(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """``order_id`` and ``category`` of every delivered line, whatever its freight."""
-    delivered = items.join(orders.where(is_delivered()), "order_id", "left_semi")
+    delivered = items.join(orders.where(is_delivered()).select("order_id"), "order_id")
     return delivered.join(product_categories(products), "product_id").select("order_id", "category")
 
 

@@ -9,14 +9,13 @@ from cartloom.operators.frames import union_all
 from cartloom.sources.extracts import Extracts
 from cartloom.sources.store import TableStore
 
-# The extracts that keep the rows whose key occurs among the kept orders, or the kept items.
-_FOLLOWING_ORDERS = {
-    "raw_order_items": "order_id",
-    "raw_reviews": "order_id",
-    "raw_payments": "order_id",
-    "raw_customers": "customer_id",
+_ORDER_DETAILS = ("raw_order_items", "raw_reviews", "raw_payments")
+# These keep the rows that another cut extract refers to, by the given key.
+_REFERRED_TO = {
+    "raw_customers": ("raw_orders", "customer_id"),
+    "raw_products": ("raw_order_items", "product_id"),
+    "raw_sellers": ("raw_order_items", "seller_id"),
 }
-_FOLLOWING_ITEMS = {"raw_products": "product_id", "raw_sellers": "seller_id"}
 
 
 def multi_product_orders(lines: DataFrame) -> DataFrame:
@@ -31,28 +30,28 @@ def run_multi_item_subset(extracts: Extracts, output: TableStore) -> DataFrame:
     Kept rows are unchanged and repeats stay, so the subset can stand in for the extracts.
     """
 
-    def following(parent: DataFrame, keys: dict[str, str]) -> dict[str, DataFrame]:
-        return {
-            name: extracts[name]
-            .join(parent.select(key).distinct(), key, "left_semi")
-            .select(*extracts[name].columns)
-            for name, key in keys.items()
-        }
+    def cut(name: str, keys: DataFrame) -> DataFrame:
+        return extracts[name].join(keys, keys.columns, "left_semi").select(*extracts[name].columns)
 
     if output.location == extracts.location:
         raise ValueError("the subset would hide the full extracts; choose another output")
     qualifying = multi_product_orders(extracts["raw_order_items"])
     with output.transaction() as draft:
-        draft.write_all(following(qualifying, {"raw_orders": "order_id"}))
-        draft.write_all(following(draft.read("raw_orders"), _FOLLOWING_ORDERS))
-        draft.write_all(following(draft.read("raw_order_items"), _FOLLOWING_ITEMS))
+        orders = draft.write("raw_orders", cut("raw_orders", qualifying))
+        draft.write_all({name: cut(name, orders.select("order_id")) for name in _ORDER_DETAILS})
+        draft.write_all(
+            {
+                name: cut(name, draft.read(referrer).select(key).distinct())
+                for name, (referrer, key) in _REFERRED_TO.items()
+            }
+        )
         summary = union_all(
             extracts[name].agg(
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("rows_in"),
                 F.lit(draft.tables[name].rows).cast("bigint").alias("rows_kept"),
             )
-            for name in ("raw_orders", *_FOLLOWING_ORDERS, *_FOLLOWING_ITEMS)
+            for name in ("raw_orders", *_ORDER_DETAILS, *_REFERRED_TO)
         )
         return draft.write("filter_summary", summary)
 

@@ -3,6 +3,9 @@
 A result that several later steps read is written out as Parquet rather than cached. It then
 survives the loss of executors, its lineage is cut, readers prune its columns, and the optimiser
 knows its true size when it decides whether a join side may be broadcast.
+
+An aggregate that is joined back to its own rows is written too. Spark splits a hot join key only
+if both sides come straight from a shuffle, which an aggregate on that key doesn't.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartloom.sources.schemas import extract_schema
+from cartloom.sources.scratch import materialize
 from cartloom.sources.store import TableStore, Transaction
 
 
@@ -62,3 +63,8 @@ def touched_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     If the batch is small enough to broadcast, the large table is filtered without a shuffle.
     """
     return stored.join(batch.select(key).distinct(), key, "left_semi")
+
+
+def order_ids(lines: DataFrame) -> DataFrame:
+    """The distinct ``order_id`` values, written out so that a join can split a hot order."""
+    return materialize(lines.select("order_id").distinct())

@@ -10,7 +10,7 @@ from cartloom.operators.cooccurrence import array_pairs
 from cartloom.plans.taxonomy.similarity import PAIR, order_categories
 from cartloom.sources.extracts import Extracts
 from cartloom.sources.store import TableStore, Transaction
-from cartloom.streaming.arrivals import merge_into, stored_or_empty, touched_by
+from cartloom.streaming.arrivals import merge_into, order_ids, stored_or_empty
 
 PAIR_COUNTS, ORDER_CATEGORIES = "category_pair_counts", "order_categories"
 
@@ -26,10 +26,9 @@ def start_category_pairs(
     orders, products = extracts["raw_orders"], extracts["raw_products"]
 
     def merge(draft: Transaction, batch: DataFrame) -> None:
-        arrived = order_categories(
-            touched_by(orders, batch, "order_id"), batch, touched_by(products, batch, "product_id")
-        ).distinct()
-        earlier = touched_by(stored_or_empty(draft, ORDER_CATEGORIES, arrived), batch, "order_id")
+        arrived = order_categories(orders, batch, products).distinct()
+        known = stored_or_empty(draft, ORDER_CATEGORIES, arrived)
+        earlier = known.join(order_ids(batch), "order_id")
         fresh = draft.append(ORDER_CATEGORIES, arrived.join(earlier, arrived.columns, "left_anti"))
 
         members = fresh.selectExpr("*", "true AS fresh").union(earlier.selectExpr("*", "false"))

@@ -88,18 +88,17 @@ def _lines_of_touched_orders(
 ) -> DataFrame:
     """Each line, once, of the orders with new or waiting lines, beside its order if that is known.
 
-    ``merged`` tells whether the line is a fact already. History is narrowed to these orders before
-    any of it is shuffled.
+    ``merged`` tells whether the line is a fact already.
     """
     open_lines = arrived.union(stored_or_empty(draft, WAITING_LINES, arrived))
-    facts = touched_by(stored_or_empty(draft, FACTS, arrived), open_lines, "order_id")
-    return (
+    known = touched_by(orders, open_lines, "order_id").distinct()
+    touched = materialize(open_lines.select("order_id").distinct().join(known, "order_id", "left"))
+    lines = (
         open_lines.selectExpr(*_LINE_COLUMNS, "false AS merged")
-        .union(facts.selectExpr(*_LINE_COLUMNS, "true"))
-        .groupBy(*_LINE_COLUMNS)
-        .agg(F.max("merged").alias("merged"))
-        .join(touched_by(orders, open_lines, "order_id").distinct(), "order_id", "left")
+        .union(stored_or_empty(draft, FACTS, arrived).selectExpr(*_LINE_COLUMNS, "true"))
+        .join(touched, "order_id")
     )
+    return lines.groupBy(*lines.drop("merged").columns).agg(F.max("merged").alias("merged"))
 
 
 def _new_totals(draft: Transaction, facts: DataFrame, batch: datetime.date) -> DataFrame:

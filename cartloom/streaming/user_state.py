@@ -11,7 +11,7 @@ from cartloom.plans.warehouse import tables
 from cartloom.sources.extracts import Extracts
 from cartloom.sources.scratch import materialize
 from cartloom.sources.store import TableStore, Transaction
-from cartloom.streaming.arrivals import merge_into, stored_or_empty, touched_by
+from cartloom.streaming.arrivals import merge_into, order_ids, stored_or_empty, touched_by
 
 USER_STATE, COUNTED_LINES = "user_state", "counted_lines"
 
@@ -31,7 +31,7 @@ def start_user_state(
         lines = tables.delivered_lines(orders, batch.where(tables.has_valid_freight()))
         columns = [*tables.LINE_KEY, "customer_id", "product_id", "orderdate"]
         arrived = tables.without_resent(lines, columns).dropna()
-        earlier = touched_by(stored_or_empty(draft, COUNTED_LINES, arrived), batch, "order_id")
+        earlier = stored_or_empty(draft, COUNTED_LINES, arrived).join(order_ids(batch), "order_id")
         fresh = draft.append(COUNTED_LINES, arrived.join(earlier, tables.LINE_KEY, "left_anti"))
 
         bought = fresh.join(users, "customer_id").select(USER, "product_id", "orderdate")
