@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cached_property
 from typing import Any
 
@@ -22,7 +23,10 @@ def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     if len(tasks) < 2:
         return [task() for task in tasks]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
+        ]
     return [future.result() for future in futures]
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,18 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DE
             spark.conf.set(name, value)
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """:func:`apply_defaults` for the length of a block; the session is then as it was."""
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    apply_defaults(spark, unset)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def is_single_machine(master: str) -> bool:
     """Whether all tasks of a session with this master URL run in one process."""
     return master == "local" or master.startswith("local[")

@@ -15,14 +15,6 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, parent: str) -> Folder:
-        """Make a new, uniquely named folder in ``parent`` that goes away with the application."""
-        folder = cls(spark, f"{parent.rstrip('/')}/cartloom-{uuid.uuid4().hex}")
-        folder._file_system.mkdirs(folder._path())
-        folder._file_system.deleteOnExit(folder._path())
-        return folder
-
     def has(self, name: str) -> bool:
         """Whether a file or folder ``name`` exists here."""
         return self._file_system.exists(self._path(name))
@@ -53,3 +45,25 @@ class Folder:
 
     def _path(self, name: str = ""):
         return self._path_class(f"{self.location}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder in ``parent`` that goes away with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/cartloom-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._path())
+        self._file_system.deleteOnExit(self._path())
+        self._issued: dict[str, str] = {}
+
+    def new_location(self, label: str) -> str:
+        """An unused path in this folder."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        location = f"{self.location}/{name}"
+        self._issued[location] = name
+        return location
+
+    def free(self, location: str) -> None:
+        """Remove what lies at ``location``, provided that :meth:`new_location` issued it."""
+        if name := self._issued.pop(location, None):
+            self._file_system.delete(self._path(name), True)

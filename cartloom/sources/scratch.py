@@ -6,23 +6,75 @@ knows its true size when it decides whether a join side may be broadcast.
 
 An aggregate that is joined back to its own rows is written too. Spark splits a hot join key only
 if both sides come straight from a shuffle, which an aggregate on that key doesn't.
+
+A table lasts until the application ends, or until the :func:`workspace` it was written in does.
 """
 
 from __future__ import annotations
 
 import tempfile
 import threading
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.session import is_single_machine
-from cartloom.sources.folders import Folder
+from cartloom.session import RUNTIME_DEFAULTS, is_single_machine, temporary_defaults
+from cartloom.sources.folders import TemporaryFolder
+
+# Once a step is written, nothing reads its shuffle files again.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _lock = threading.Lock()
+_current_workspace: ContextVar[Workspace | None] = ContextVar("workspace", default=None)
+
+
+class Workspace:
+    """The tables written during one block of work."""
+
+    def __init__(self, outer: Workspace | None) -> None:
+        self._outer = outer
+        self._removers: dict[DataFrame, Callable[[], None]] = {}
+
+    def own(self, table: DataFrame, remove: Callable[[], None]) -> None:
+        """Take on the duty to call ``remove`` when ``table`` is no longer needed."""
+        self._removers[table] = remove
+
+    def result(self, frame: DataFrame) -> DataFrame:
+        """``frame`` as a table that outlives this block."""
+        table = frame if frame in self._removers else materialize(frame)
+        remove = self._removers.pop(table)
+        if self._outer:
+            self._outer.own(table, remove)
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this block ahead of its end; other frames are left alone."""
+        for table in tables:
+            if remove := self._removers.pop(table, None):
+                remove()
+
+    def close(self) -> None:
+        """Remove all tables that are left."""
+        self.release(*self._removers)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """Free the block's tables when it ends, and each step's shuffle files when it is written."""
+    work = Workspace(_current_workspace.get())
+    token = _current_workspace.set(work)
+    try:
+        with temporary_defaults(spark, {**RUNTIME_DEFAULTS, **_PROMPT_CLEANUP}):
+            yield work
+    finally:
+        _current_workspace.reset(token)
+        work.close()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,20 +90,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession, label: str) -> str:
     """An unused path in a folder that this application made and removes when it ends."""
-    parent = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, parent)
-    with _lock:
-        if key not in _application_folders:
-            _application_folders[key] = Folder.temporary(spark, parent).location
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex}"
+    return _application_folder(spark).new_location(label)
 
 
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` now and return a DataFrame that reads the written result."""
     spark = frame.sparkSession
-    location = scratch_location(spark, "step")
+    folder = _application_folder(spark)
+    location = folder.new_location("step")
     frame.write.parquet(location, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(location)
+    table = spark.read.schema(frame.schema).parquet(location)
+    if work := _current_workspace.get():
+        work.own(table, partial(folder.free, location))
+    return table
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -65,3 +116,12 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, also returning the number of rows."""
     written, measured = materialize_measured(frame, rows=F.count("*"))
     return written, measured["rows"]
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    with _lock:
+        if key not in _application_folders:
+            _application_folders[key] = TemporaryFolder(spark, parent)
+        return _application_folders[key]
