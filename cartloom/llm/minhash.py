@@ -63,7 +63,24 @@ class MinHash:
 
     def sketch(self, text: Column) -> Column:
         """The set's size ``n_shingles``, its 128-bit ``digest`` and its ``signature``."""
-        return map_texts(text, self._sketch, "n_shingles bigint, digest binary, signature binary")
+        fields = "n_shingles bigint, digest binary, signature binary"
+        return map_texts(text, self.sketch_block, fields)
+
+    def sketch_block(self, texts: list[bytes]) -> pa.StructArray:
+        """:meth:`sketch` for texts in memory."""
+        shingles, sizes = _shingle_sets(Words(texts, LOWER_CASE), self.shingle_words)
+        filled = sizes > 0
+        starts = bounds_of(sizes[filled])[:-1]
+        digests = np.zeros((len(texts), 2), np.uint64)
+        for half, values in enumerate([shingles, combine(shingles >> 32, shingles)]):
+            digests[filled, half] = np.add.reduceat(values, starts)
+        signatures = np.zeros((len(texts), self.n_hashes), self.sample_type)
+        signatures[filled] = self._minima(shingles.astype(np.uint32), starts).T
+        return as_struct(
+            n_shingles=sizes,
+            digest=pc.if_else(filled, rows_as_binary(digests), None),
+            signature=rows_as_binary(signatures),
+        )
 
     def prepare(self, text: bytes) -> set[tuple[bytes, ...]]:
         """The full set of shingles, unhashed."""
@@ -80,21 +97,6 @@ class MinHash:
     def _ratio(self) -> Fraction:
         return Fraction(str(self.threshold))
 
-    def _sketch(self, texts: list[bytes]) -> pa.Array:
-        shingles, sizes = _shingle_sets(Words(texts, LOWER_CASE), self.shingle_words)
-        filled = sizes > 0
-        starts = bounds_of(sizes[filled])[:-1]
-        digests = np.zeros((len(texts), 2), np.uint64)
-        for half, values in enumerate([shingles, combine(shingles >> 32, shingles)]):
-            digests[filled, half] = np.add.reduceat(values, starts)
-        signatures = np.zeros((len(texts), self.n_hashes), self.sample_type)
-        signatures[filled] = self._minima(shingles.astype(np.uint32), starts).T
-        return as_struct(
-            n_shingles=sizes,
-            digest=pc.if_else(filled, rows_as_binary(digests), None),
-            signature=rows_as_binary(signatures),
-        )
-
     def _minima(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Each set's least value under every function of the universal family ``a * x + b``."""
         functions = np.random.default_rng(self.seed).integers(

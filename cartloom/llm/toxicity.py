@@ -24,8 +24,8 @@ DEFAULT_THRESHOLD = 0.5
 # A language gets its own threshold once it has this many calibration labels of each class.
 MIN_CALIBRATION_LABELS = 10
 
-# A word is embedded as a whole and by two stems, so that unseen inflections are recognised.
-_STEM_BYTES = (None, 4, 6)
+# A word is embedded as a whole and by three stems, so that unseen inflections are recognised.
+_STEM_BYTES = (None, 4, 6, 8)
 _SLOT_BITS = 17
 _FEATURE_BITS = 44
 _DIMENSIONS = 8
