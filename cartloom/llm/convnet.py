@@ -12,6 +12,8 @@ from cartloom.llm.arrays import bounds_of, sigmoid, unroll
 
 _BATCH_SIZE = 32
 _ADAM_DECAYS = (0.9, 0.999)
+# Products over this few positions don't start BLAS threads, which stall on a busy machine.
+_STRIP = 128
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,8 @@ class ConvNet:
     def logits(self, sequences: Sequences) -> np.ndarray:
         """The log-odds of label 1 for each of one or more sequences, which may be empty."""
         _, vectors, bounds = self._embed(sequences)
-        peaks = np.maximum.reduceat(self._responses(vectors), bounds[:-1], axis=1)
-        active = np.maximum(peaks.T + self.biases, 0).astype(np.float64)
+        peaks = np.maximum.reduceat(self._responses(vectors), bounds)[:-1]
+        active = np.maximum(peaks + self.biases, 0).astype(np.float64)
         return (active * self.head).sum(axis=1) + self.intercept
 
     def train(
@@ -93,8 +95,8 @@ class ConvNet:
         """
         tokens, vectors, bounds = self._embed(sequences)
         responses = self._responses(vectors)
-        winners = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(bounds)])
-        active = np.maximum(responses[np.arange(len(responses)), winners] + self.biases, 0)
+        winners = np.array([a + responses[a:b].argmax(axis=0) for a, b in pairwise(bounds)])
+        active = np.maximum(np.take_along_axis(responses, winners, axis=0) + self.biases, 0)
         errors = (sigmoid(active @ self.head + self.intercept) - labels) / len(labels)
         blame = (errors[:, None] * self.head * (active > 0)).astype(np.float32)
 
@@ -110,18 +112,20 @@ class ConvNet:
     def _embed(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens, vectors and bounds, with enough blanks that no window sees two sequences."""
         gap = max(len(self.taps) - 1, 1)
-        tokens = np.insert(sequences.tokens, np.repeat(sequences.bounds, gap), 0, axis=0)
+        blanks = np.append(np.repeat(sequences.bounds, gap), np.full(_STRIP, sequences.bounds[-1]))
+        tokens = np.insert(sequences.tokens, blanks, 0, axis=0)
         vectors = self.embeddings.take(tokens[:, 0], axis=0)
         for column in tokens.T[1:]:
             vectors += self.embeddings.take(column, axis=0)
         return tokens, vectors, sequences.bounds + gap * np.arange(len(sequences.bounds))
 
     def _responses(self, vectors: np.ndarray) -> np.ndarray:
-        """One row per filter, one column per window."""
-        n_windows = len(vectors) - len(self.taps) + 1
-        responses = self.taps[0] @ vectors[:n_windows].T
-        for offset, tap in enumerate(self.taps[1:], start=1):
-            responses[: len(tap)] += tap @ vectors[offset : offset + n_windows].T
+        """One row per window, one column per filter."""
+        n_windows = (len(vectors) - len(self.taps) + 1) // _STRIP * _STRIP
+        responses = np.zeros((n_windows, len(self.biases)), vectors.dtype)
+        for offset, tap in enumerate(self.taps):
+            strips = vectors[offset : offset + n_windows].reshape(-1, _STRIP, vectors.shape[1])
+            responses[:, : len(tap)] += (strips @ tap.T).reshape(n_windows, -1)
         return responses
 
 

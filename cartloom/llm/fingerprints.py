@@ -119,7 +119,7 @@ class EditEmbedding:
         for bit in reversed(range(int(lengths.max()).bit_length())):
             further = np.minimum(passed + (1 << bit), lengths)
             passed = np.where(departures[further - 1, walk, text] <= tick, further, passed)
-        return combine(tick, characters[text, passed]).T.astype(self.sample_type)
+        return combine(number + tick, characters[text, passed]).T.astype(self.sample_type)
 
     def _walk(self, characters: np.ndarray) -> np.ndarray:
         """The tick at which each position is left behind, by position, walk and text."""
