@@ -32,7 +32,9 @@ from cartloom.operators.sampling import ticket
 from cartloom.sources.scratch import materialize, materialize_measured, workspace
 
 # A tile holds two blocks of about this many bytes of texts and signatures.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+# Around a pivot, a further block costs only one more copy of that pivot.
+_PIVOT_BLOCK_SHARE = 1 / 4
 # Another pivot round costs about as much as this many signature comparisons for each member.
 _PIVOT_ROUND_COST = 1000
 _ANY_BAND = -1
@@ -70,11 +72,12 @@ def similar_groups(
         nodes = materialize(_collapse_copies(rows))
         members = materialize(_shared_buckets(nodes, similarity))
         texts = materialize(_fetch_texts(docs, nodes, members))
-        verify = partial(_verified_links, texts, similarity, block_bytes)
+        verify = partial(_verified_links, texts, similarity)
 
         forest, comparisons = members.select("node", F.col("node").alias("root")).limit(0), math.inf
         for seed in count():
-            forest = star_forest(forest.union(verify(_around_pivots(members, seed))))
+            links = verify(_around_pivots(members, seed), _PIVOT_BLOCK_SHARE * block_bytes)
+            forest = star_forest(forest.union(links))
             members, left = materialize_measured(
                 _split_buckets(members, forest),
                 rows=F.count("*"),
@@ -83,7 +86,7 @@ def similar_groups(
             if not left["rows"]:
                 break
             if not _PIVOT_ROUND_COST * left["rows"] < left["comparisons"] < 0.75 * comparisons:
-                forest = star_forest(forest.union(verify(members)))
+                forest = star_forest(forest.union(verify(members, block_bytes)))
                 break
             comparisons = left["comparisons"]
 
@@ -120,7 +123,7 @@ def _fetch_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataF
     wanted = nodes.join(members.select("node").distinct(), "node", "semi")
     texts = docs.select(document_key().alias("key"), "text")
     found = texts.join(wanted.select("key", "node", "signature"), "key")
-    return found.drop("key").dropDuplicates(["node"])
+    return found.dropDuplicates(["key"]).drop("key")
 
 
 def _around_pivots(members: DataFrame, seed: int) -> DataFrame:
@@ -162,7 +165,7 @@ def _split_buckets(members: DataFrame, forest: DataFrame) -> DataFrame:
 
 
 def _verified_links(
-    texts: DataFrame, similarity: Similarity, block_bytes: int, members: DataFrame
+    texts: DataFrame, similarity: Similarity, members: DataFrame, block_bytes: float
 ) -> DataFrame:
     """Links that join each probe to all the members of its bucket that it is similar to.
 
@@ -170,12 +173,11 @@ def _verified_links(
     A tile is a pair of blocks of which the first holds probes.
     """
     probe = F.col("probe")
-    plan = totals(
-        members,
-        "bucket",
-        probe_blocks=F.ceil(F.sum(F.when(probe, F.col("bytes"))) / block_bytes),
-        other_blocks=F.ceil(F.sum(F.when(~probe, F.col("bytes"))) / block_bytes),
-    )
+
+    def blocks_for(side: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(side, F.col("bytes"))) / block_bytes), F.count_if(side))
+
+    plan = totals(members, "bucket", probe_blocks=blocks_for(probe), other_blocks=blocks_for(~probe))
     probe_blocks, other_blocks = F.col("probe_blocks"), F.col("other_blocks")
     lot = F.xxhash64("node")
     block = F.when(probe, F.pmod(lot, probe_blocks)).otherwise(
