@@ -177,7 +177,9 @@ def _verified_links(
     def blocks_for(side: Column) -> Column:
         return F.least(F.ceil(F.sum(F.when(side, F.col("bytes"))) / block_bytes), F.count_if(side))
 
-    plan = totals(members, "bucket", probe_blocks=blocks_for(probe), other_blocks=blocks_for(~probe))
+    plan = totals(
+        members, "bucket", probe_blocks=blocks_for(probe), other_blocks=blocks_for(~probe)
+    )
     probe_blocks, other_blocks = F.col("probe_blocks"), F.col("other_blocks")
     lot = F.xxhash64("node")
     block = F.when(probe, F.pmod(lot, probe_blocks)).otherwise(

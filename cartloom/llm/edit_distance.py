@@ -18,7 +18,8 @@ def within_edits(first: str, second: str, limit: int) -> bool:
         before, reach = reach.get, {}
         for diagonal in range(lowest, highest + 1):
             end = min(len(first), len(second) - diagonal)
-            at = max(before(diagonal, -2) + 1, before(diagonal + 1, -2) + 1, before(diagonal - 1, -2))
+            replaced, deleted = before(diagonal, -2) + 1, before(diagonal + 1, -2) + 1
+            at = max(replaced, deleted, before(diagonal - 1, -2))
             if at < end and first[at] == second[at + diagonal]:
                 at += _common_length(first, at, second, at + diagonal, end - at)
             reach[diagonal] = min(at, end)

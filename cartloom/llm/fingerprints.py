@@ -49,7 +49,9 @@ class EditEmbedding:
 
     def __post_init__(self) -> None:
         if min(self.walks, self.bands, self.band_size) < 1 or self.bands % self.walks:
-            raise ValueError("sizes must be positive, and every walk needs the same number of bands")
+            raise ValueError(
+                "sizes must be positive, and every walk needs the same number of bands"
+            )
 
     def fingerprint(self, text: Column | str) -> Column:
         """The binary fingerprint of a whole text. Null and empty texts have one of zeros."""
@@ -136,7 +138,7 @@ class EditEmbedding:
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """The share of equal samples in two fingerprints: 1 for equal texts, under 0.2 for unrelated."""
+    """The share of equal samples in two fingerprints; unrelated texts have about a tenth."""
 
     def share_equal(left: pa.Array, right: pa.Array) -> pa.Array:
         equal = binary_as_rows(left, np.uint8) == binary_as_rows(right, np.uint8)

@@ -75,7 +75,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, min_score: float = 0.5)
 
 
 def document_statistics(texts: list[bytes]) -> dict[str, np.ndarray]:
-    """Measures of length, make-up and repetition that need no word list. Shares of nothing are 0."""
+    """Length, make-up and repetition, measured without word lists. Shares of nothing are 0."""
     words, lines = Words(texts, LOWER_CASE), Words(texts, _LINES)
     sizes = np.array([len(text) for text in texts], np.int64)
     n_bytes, n_words, n_lines = (np.maximum(n, 1) for n in (sizes, words.counts, lines.counts))

@@ -49,7 +49,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in sixteen shards of near-equal bytes that keep equal texts together."""
+    """Each document's place in sixteen shards of even bytes that keep equal texts together."""
     docs = materialize(
         read_table(spark, folder, "documents").select(
             "doc_id",
@@ -102,7 +102,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words that lie in 35-word repeats, and a digest of the others."""
     cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), 35)
     kept_words = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,7 +122,9 @@ def _piece_texts(keyed: DataFrame, pieces: DataFrame, min_words: int) -> DataFra
                 owner, wanted = _flatten(batch["wanted"][rows])
                 words = [text.split() for text in texts]
                 ranges = (wanted.field(name).to_pylist() for name in ("first", "end"))
-                cut = [b" ".join(words[text][first:end]) for text, first, end in zip(owner, *ranges)]
+                cut = [
+                    b" ".join(words[text][first:end]) for text, first, end in zip(owner, *ranges)
+                ]
                 yield pa.record_batch(
                     [wanted.field("piece"), wanted.field("repeated"), pa.array(cut, pa.binary())],
                     ["piece", "repeated", "text"],

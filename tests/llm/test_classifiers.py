@@ -38,7 +38,9 @@ def test_the_networks_gradients_match_finite_differences():
     by_embedding = np.zeros_like(network.embeddings)
     np.add.at(by_embedding, tokens, vector_slopes[:, None])
 
-    weights = [*network.taps, network.biases, network.head, network.intercept, network.embeddings[1:]]
+    weights = [
+        *network.taps, network.biases, network.head, network.intercept, network.embeddings[1:]
+    ]
     for weight, slope in zip(weights, [*slopes, by_embedding[1:]], strict=True):
         for index in np.ndindex(weight.shape):
             losses = []
@@ -72,11 +74,15 @@ def test_a_training_sample_keeps_both_of_its_bounds(spark):
 def test_junk_is_dropped_and_odd_texts_get_a_score(spark):
     # Every third text is corrupted for the test, in one of three ways.
     def corrupted(n: int) -> str:
-        spoil = [lambda word: f"{word} |", lambda word: f"{word.upper()}!!", lambda word: f"{word} " * 5]
+        spoil = [
+            lambda word: f"{word} |", lambda word: f"{word.upper()}!!", lambda word: f"{word} " * 5
+        ]
         return " ".join(map(spoil[n // 3 % 3], words(20 + n, n)))
 
     texts = [prose(20 + n, n) if n % 3 else corrupted(n) for n in range(300)]
-    labels = local_table(spark, [(n, int(n % 3 > 0)) for n in range(0, 300, 2)] + ODD_LABELS, LABELS)
+    labels = local_table(
+        spark, [(n, int(n % 3 > 0)) for n in range(0, 300, 2)] + ODD_LABELS, LABELS
+    )
     docs = documents(spark, [*enumerate(texts), (1, texts[1]), (301, prose(200_000, 0))])
     kept = drop_low_quality(docs, labels).collect()
     assert sorted(row.doc_id for row in kept) == [1, *(n for n in range(302) if n % 3)]

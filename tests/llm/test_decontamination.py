@@ -69,7 +69,9 @@ def test_hits_and_offsets_with_one_automaton_or_several(spark, automaton_text_by
 
 
 def test_questions_and_answers_are_separate_fields(spark):
-    benchmark = local_table(spark, [("q1", "two plus two", "four")], "item_id string, q string, a string")
+    benchmark = local_table(
+        spark, [("q1", "two plus two", "four")], "item_id string, q string, a string"
+    )
     docs = documents(spark, enumerate(["Four!", "two plus", "two plus two"]))
     found = find_contamination(docs, benchmark, fields=["q", "a"]).orderBy("doc_id").collect()
     assert [row.item_ids for row in found] == [["q1"], [], ["q1"]]

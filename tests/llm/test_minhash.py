@@ -22,7 +22,9 @@ def test_stars_join_a_long_chain_a_hub_and_random_links(spark):
     links += [(chance.randrange(1000, 1200), chance.randrange(1000, 1200)) for _ in range(120)]
     table = local_table(spark, [*links, *links[:5], (7000, 7000), (None, 3)], "x bigint, y bigint")
     expected = brute_force.components({end for link in links for end in link}, links)
-    assert dict(star_forest(table).collect()) == {n: root for n, root in expected.items() if n != root}
+    assert dict(star_forest(table).collect()) == {
+        n: root for n, root in expected.items() if n != root
+    }
     assert star_forest(table.limit(0)).collect() == []
 
 
@@ -64,7 +66,9 @@ def test_groups_equal_those_of_all_pairs(spark, width, block_bytes):
 
 def test_one_row_of_each_group_stays_even_if_rows_repeat_or_lack_ids(spark):
     text, other = prose(200, seed=1), prose(200, seed=2)
-    rows = [(5, text), (5, text), (6, f"{text} end"), (None, text), (None, other), (7, None), (8, "")]
+    rows = [
+        (5, text), (5, text), (6, f"{text} end"), (None, text), (None, other), (7, None), (8, "")
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

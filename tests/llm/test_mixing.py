@@ -17,7 +17,9 @@ WEIGHTS = "source string, weight double"
 
 
 def test_duels_keep_every_chance_and_each_groups_size():
-    chances, sizes = np.array([0.1, 0.5, 0.9, 0.3, 0, 0.7, 0.25]), np.array([5, 1, 2, 9, 4, 3, 1e-9])
+    chances, sizes = np.array(
+        [0.1, 0.5, 0.9, 0.3, 0, 0.7, 0.25]
+    ), np.array([5, 1, 2, 9, 4, 3, 1e-9])
     n_groups = 20_000
     rounded = pivotal_duels(
         np.tile(chances, n_groups),
@@ -36,7 +38,9 @@ def test_targets_are_capped_reshared_and_met_within_half_a_document(spark):
     rows = [(doc_id, source, chance.randint(0, 60)) for doc_id, source in enumerate(sources)]
     rows += [(None, "mid", 50)] * 200 + [(1, "hot", None)]
     docs = local_table(spark, rows, "doc_id int, source string, tokens int")
-    weights = local_table(spark, [("hot", 1), ("mid", 2), (None, 1), ("tiny", 5), ("gone", 9)], WEIGHTS)
+    weights = local_table(
+        spark, [("hot", 1), ("mid", 2), (None, 1), ("tiny", 5), ("gone", 9)], WEIGHTS
+    )
     mixed = mix_sources(docs, weights, F.col("tokens"), fan_in=12).collect()
 
     by_source = defaultdict(list)
@@ -44,7 +48,9 @@ def test_targets_are_capped_reshared_and_met_within_half_a_document(spark):
         by_source[row.source].append(row)
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
     level = (sum(sizes.values()) - 3 * sizes["tiny"]) / 4
-    targets = {"hot": level, "mid": 2 * level, None: level, "tiny": 3 * sizes["tiny"], "unweighted": 0}
+    targets = {
+        "hot": level, "mid": 2 * level, None: level, "tiny": 3 * sizes["tiny"], "unweighted": 0
+    }
     assert len(mixed) == len(rows)
     for source, own in by_source.items():
         assert {row.source_size for row in own} == {sizes[source]}

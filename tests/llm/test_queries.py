@@ -66,7 +66,9 @@ def test_shards_are_even_and_hold_equal_texts_together(spark, folder):
 def test_secret_digests_list_the_rules_matches(spark, folder):
     found = table(folder, "documents").merge(queries.secret_findings(spark, folder).toPandas())
     for row in found.itertuples():
-        spans = [f"{kind}:{start}:{end}" for kind, start, end in brute_force.ruled_secrets(row.text)]
+        spans = [
+            f"{kind}:{start}:{end}" for kind, start, end in brute_force.ruled_secrets(row.text)
+        ]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert set(spans) <= set(row.spans.split(","))
@@ -102,7 +104,9 @@ def test_the_pipeline_runs_on_odd_and_empty_tables(spark, folder, tmp_path, n_ro
         docs.loc[offset::9, column] = None
     docs = pd.concat([docs, docs.head(20)]).assign(key="mine", row="mine", copies="mine")
     docs.to_parquet(tmp_path / "all.parquet", index=False)
-    read_table(spark, str(tmp_path), "all").limit(n_rows).write.parquet(f"{tmp_path}/documents.parquet")
+    read_table(spark, str(tmp_path), "all").limit(n_rows).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     for name in ("labels", "benchmark"):
         read_table(spark, folder, name).limit(n_rows).write.parquet(f"{tmp_path}/{name}.parquet")
 

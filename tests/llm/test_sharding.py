@@ -60,7 +60,9 @@ def test_full_shards_exchange_but_take_no_more():
 
 
 def test_odd_rows_get_a_slot_each_and_are_written_in_order(spark, tmp_path):
-    rows = [*enumerate(ODD_TEXTS), (3, "x"), (None, "a"), (None, "a"), (None, None), (9, "é" * 10**6)]
+    rows = [
+        *enumerate(ODD_TEXTS), (3, "x"), (None, "a"), (None, "a"), (None, None), (9, "é" * 10**6)
+    ]
     docs = documents(spark, rows)
     sharded = assign_shards(docs, group_links(docs, F.col("text")), 3)
     found = sharded.collect()

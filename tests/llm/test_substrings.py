@@ -30,7 +30,9 @@ def corpus(width: int) -> list[tuple[int | None, str | None]]:
         *(" ".join(chance.choices("01", k=60)) for _ in range(30)),
         f"{prose(50_000, 4)} {exact}",
     ]
-    return [*enumerate(texts), (900, prose(width, 5)), (900, prose(width, 5)), (None, exact), (0, "")]
+    return [
+        *enumerate(texts), (900, prose(width, 5)), (900, prose(width, 5)), (None, exact), (0, "")
+    ]
 
 
 @pytest.mark.parametrize("width, subtree_suffixes", [(35, 500_000), (35, 40), (12, 40), (1, 10**4)])

@@ -24,7 +24,9 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
         expected = [word for text in texts for word in split(text)]
         assert words.counts.tolist() == [len(split(text)) for text in texts]
         hashes = words.hashes().tolist()
-        assert len(set(zip(expected, hashes, strict=True))) == len(set(expected)) == len(set(hashes))
+        assert len(
+            set(zip(expected, hashes, strict=True))
+        ) == len(set(expected)) == len(set(hashes))
 
 
 def test_long_words_differ_by_the_order_of_their_parts():
