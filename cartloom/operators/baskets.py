@@ -17,7 +17,7 @@ from cartloom.operators.ranking import top_of_large_groups
 from cartloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
 WHOLE_POPULATION = "all"
-# A basket with more items than this is wide, and is never gathered into one row.
+# A basket with more items than this is wide; counting its pairs is spread over many tasks.
 WIDE_BASKET = 512
 
 BASKET = ["scope", "basket"]

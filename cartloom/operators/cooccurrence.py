@@ -6,7 +6,8 @@ Work is split by basket width, and no basket is ever skipped or shortened:
   only partial counts are shuffled.
 * The widest baskets, the *giants*, are not expanded. Each is one bit of a mask that its items
   carry, and a pair's count gains the bits that its two masks share. Pairs that meet only in giants
-  are worked out per class of alike items, and only those that reach the result are spelled out.
+  are worked out per class of alike items, inside the tasks. Where giants overlap, nearly every item
+  is a class of its own and that work is quadratic, but only the pairs of the result are shuffled.
 * Wide baskets beyond the width of the mask are cut into tiles that are spread over the cluster.
 """
 
@@ -16,18 +17,30 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from cartloom.functions.numbers import TIE_TOLERANCE, cosine_of_counts, tie_key
+from cartloom.functions.numbers import (
+    TIE_DECIMALS,
+    TIE_TOLERANCE,
+    add_up,
+    cosine_of_counts,
+    tie_key,
+)
+from cartloom.kernels.arrays import as_matrix
+from cartloom.kernels.masks import most_similar
 from cartloom.operators.baskets import BASKET, ITEM, Baskets, as_members
-from cartloom.operators.frames import spread
+from cartloom.operators.frames import by_block, spread
 from cartloom.operators.ranking import top_of_large_groups, top_overall, top_per_group
 from cartloom.operators.skew import fan_out
 from cartloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# The bits of a positive 64-bit mask, less one to keep its negation in range.
-MAX_GIANTS = 62
+# A mask is an array with one 64-bit word for every 64 giants.
+MAX_GIANTS = 1024
+# One task compares about this many classes of items with about this many candidates.
+CLASSES_PER_BLOCK, CANDIDATES_PER_BLOCK = 4000, 1_000_000
 # The heaviest pairs are first looked for among this many items, to get a bar that prunes the rest.
 SEED_ITEMS = 64
 
@@ -68,7 +81,7 @@ def cosine_neighbors(baskets: Baskets, k: int) -> DataFrame:
     """Each item's ``k`` most similar items by the cosine of their sets of baskets.
 
     Returns ``scope``, ``item``, ``neighbor``, ``n_both``, ``similarity`` and ``rank``; ties go to
-    the smaller neighbour. A giant basket of w items costs about w * k rows, not w * w.
+    the smaller neighbour. Giants with w items in all shuffle about w * k rows, not w * w.
     """
     counter = _PairCounter(baskets, materialize(baskets.items))
     similarity = _similarity().alias("similarity")
@@ -116,6 +129,16 @@ def heaviest_pairs(lines: DataFrame, basket: str, item: str, k: int) -> DataFram
     return among_seeds if n_contenders <= SEED_ITEMS else top_among(contenders, n_contenders)
 
 
+def meetings(members: DataFrame) -> DataFrame:
+    """``scope`` and ``a`` < ``b`` for every two distinct ``members`` of a basket, however wide.
+
+    Each side is a struct of the ``item`` and any further columns. Filter or aggregate at once.
+    """
+    baskets = Baskets(members)
+    entry = F.struct("item", *members.drop(*BASKET, "item").columns).alias("entry")
+    return _expand(members.select(*BASKET, entry), baskets.wide_baskets(), baskets.wide)
+
+
 def array_pairs(frame: DataFrame, column: str) -> DataFrame:
     """One row per two entries ``a`` before ``b`` of a short array, in place of the array."""
     others = [name for name in frame.columns if name != column]
@@ -141,58 +164,60 @@ class _PairCounter:
         self.baskets = baskets
         self.has_giants = census.n_wide > 0
         self._tiled = census.wide if census.n_wide > MAX_GIANTS else None
-        self.items = items.withColumn("mask", F.lit(0).cast("bigint"))
+        self.mask_words = math.ceil(min(census.n_wide, MAX_GIANTS) / 64)
+        self.items = items.withColumn("mask", F.lit(None))
         self._members = baskets.members_of(self.items)
         if self.has_giants:
             widest = top_overall(census.wide, [-F.col("size"), *BASKET], MAX_GIANTS)
-            giants = materialize(widest.selectExpr(*BASKET, "shiftleft(1L, rank - 1) AS bit"))
+            giants = materialize(widest.selectExpr(*BASKET, "rank - 1 AS bit"))
+            words = (
+                F.expr(f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0))")
+                for word in range(self.mask_words)
+            )
             held = baskets.members.join(giants, BASKET)
-            masks = held.groupBy(*ITEM).agg(F.bit_or("bit").alias("mask"))
-            self.items = materialize(items.join(masks, ITEM, "left").fillna({"mask": 0}))
+            masks = held.groupBy(*ITEM).agg(F.array(*words).alias("mask"))
+            self.items = materialize(items.join(masks, ITEM, "left"))
             self._members = baskets.members_of(self.items).join(giants, BASKET, "left_anti")
 
+    def shared_giants(self, first: str, second: str) -> Column:
+        """The number of bits that two mask columns share; a null mask has none."""
+        words = (
+            f"bit_count({first}[{word}] & {second}[{word}])" for word in range(self.mask_words)
+        )
+        return F.zeroifnull(add_up([F.lit(0), *map(F.expr, words)])).cast("bigint")
+
     def count(self) -> DataFrame:
         """The whole count, giants included, of every pair that meets outside the giants."""
         entries = self._members.select(*BASKET, F.struct("item", "n", "mask").alias("entry"))
-        meetings = _expand(entries, self._tiled, self.baskets.wide)
-        in_giants = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
+        met = _expand(entries, self._tiled, self.baskets.wide)
+        in_giants = self.shared_giants("a.mask", "b.mask")
         sides = [
             F.col(side)[part].alias(f"{part}_{side}") for part in ("item", "n") for side in "ab"
         ]
-        return meetings.groupBy("scope", *sides).agg(
+        return met.groupBy("scope", *sides).agg(
             (F.count("*") + F.max(in_giants)).alias("n_both")
         )
 
-    def overlapping_masks(self, items: DataFrame) -> DataFrame:
-        """``scope``, ``mask_a``, ``mask_b``, ``n_both`` for masks of ``items`` that share a bit."""
-        masks = items.select("scope", "mask").distinct()
-        bits = masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(MAX_GIANTS - 1))))
-        by_giant = Baskets.of(
-            bits.where("getbit(mask, bit) = 1"), "bit", "mask", "scope", self.baskets.wide
-        )
-        entries = by_giant.members.withColumnRenamed("item", "entry")
-        different = _expand(entries, by_giant.wide_baskets(), by_giant.wide)
-        directed = different.distinct().select(
-            "scope", F.inline(both_directions({"mask_a": "a", "mask_b": "b"}))
-        )
-        paired = directed.union(masks.select("scope", "mask", "mask"))
-        return paired.withColumn("n_both", F.expr("bit_count(mask_a & mask_b)"))
-
 
 def _giant_pairs_passing(counter: _PairCounter, keep: PairTest) -> DataFrame | None:
     """The pairs that pass ``keep`` on their shared giants alone; None if no item can."""
-    in_giants = F.bit_count("mask")
+    in_giants = counter.shared_giants("mask", "mask")
     best_case = Overlap(in_giants, F.col("n"), in_giants, F.col("n_baskets"))
     hopeful = F.when(in_giants > 0, keep(best_case))
     items, n_items = materialize_counted(counter.items.where(hopeful))
     if not n_items:
         return None
-    classes = items.select("scope", "mask", "n").distinct()
+    kind = F.struct("mask", "n").alias("item")
+    classes = materialize(items.select("scope", F.lit(0).alias("basket"), kind).distinct())
     members = items.select("scope", "mask", "n", "item")
+    different = meetings(classes).selectExpr("scope", "a.item AS item_a", "b.item AS item_b")
     passing = (
-        counter.overlapping_masks(items)
-        .join(_as_side(classes, "a"), ["scope", "mask_a"])
-        .join(_as_side(classes, "b"), ["scope", "mask_b"])
+        different.select("scope", F.inline(both_directions({"a": "item_a", "b": "item_b"})))
+        .union(classes.select("scope", "item", "item"))
+        .select("scope", "a.*", "b.*")
+        .toDF("scope", "mask_a", "n_a", "mask_b", "n_b")
+        .withColumn("n_both", counter.shared_giants("mask_a", "mask_b"))
+        .where("n_both > 0")
         .join(counter.baskets.census.totals, "scope")
         .where(keep(_overlap_columns()))
     )
@@ -207,8 +232,7 @@ def _giant_pairs_nearest(counter: _PairCounter, k: int) -> DataFrame:
     Any other item that it meets only in giants ranks behind all of these, because further shared
     baskets can only raise their similarity. Items with equal mask and count have the same list.
     """
-    items = counter.items.where("mask != 0")
-    classes = items.select("scope", "mask", "n").distinct()
+    items = counter.items.dropna(subset="mask")
 
     # Within a mask the rarest items are the most similar to anything. Slightly commoner ones stay
     # as well, if their similarity to a very common item could come close enough to tie.
@@ -221,11 +245,45 @@ def _giant_pairs_nearest(counter: _PairCounter, k: int) -> DataFrame:
         .where(F.col("behind") <= tie_reach)
         .select(*items.columns)
     )
-    reachable = counter.overlapping_masks(items).join(_as_side(classes, "a"), ["scope", "mask_a"])
-    class_key = ["scope", "mask_a", "n_a"]
-    offers = fan_out(materialize(reachable), _as_side(leaders, "b"), ["scope", "mask_b"])
-    lists = top_per_group(offers, class_key, [tie_key(_similarity()).desc(), "item_b"], k + 1)
-    return fan_out(_as_side(items, "a"), lists, class_key)
+    classes = _as_side(items.select("scope", "mask", "n").distinct(), "a")
+    lists = _best_candidates(classes, _as_side(leaders, "b"), counter.mask_words, k + 1)
+    lists = lists.withColumn("n_both", counter.shared_giants("mask_a", "mask_b")).drop("mask_b")
+    return fan_out(_as_side(items, "a"), lists, classes.columns)
+
+
+def _best_candidates(classes: DataFrame, candidates: DataFrame, words: int, k: int) -> DataFrame:
+    """Each class beside its ``k`` best of every block of candidates, chosen inside the tasks."""
+    classes, n_classes = materialize_counted(classes)
+    candidates, n_candidates = materialize_counted(candidates)
+    n_rows = math.ceil(n_classes / CLASSES_PER_BLOCK)
+    n_columns = math.ceil(n_candidates / CANDIDATES_PER_BLOCK)
+
+    def choose(queries: pa.Table, offers: pa.Table) -> pa.Table:
+        offers = offers.sort_by("item_b")
+        pairs = [np.zeros((2, 0), np.int64)]
+        for scope in set(queries["scope"].to_pylist()) & set(offers["scope"].unique().to_pylist()):
+            sides, rows = [], []
+            for table, side in ((queries, "a"), (offers, "b")):
+                rows.append(np.flatnonzero(table["scope"].to_numpy() == scope))
+                masks = as_matrix(table[f"mask_{side}"], words).view(np.uint64)
+                sides += [masks[rows[-1]], table[f"n_{side}"].to_numpy()[rows[-1]]]
+            query, offer = most_similar(*sides, k, TIE_DECIMALS)
+            pairs.append(np.stack([rows[0][query], rows[1][offer]]))
+        query, offer = np.hstack(pairs)
+        left = queries.drop_columns("tile").take(query)
+        right = offers.drop_columns(["tile", "scope"]).take(offer)
+        return pa.table(left.columns + right.columns, left.column_names + right.column_names)
+
+    def tiles(frame: DataFrame, n_own: int, n_other: int, tile: str) -> GroupedData:
+        placed = frame.withColumn("own", F.pmod(F.xxhash64("*"), n_own))
+        placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+        numbered = placed.selectExpr(*frame.columns, f"{tile} AS tile")
+        return by_block(numbered, "tile", n_rows * n_columns)
+
+    rows = tiles(classes, n_rows, n_columns, f"own * {n_columns} + other")
+    columns = tiles(candidates, n_columns, n_rows, f"other * {n_columns} + own")
+    schema = f"{classes.schema.toDDL()}, {candidates.drop('scope').schema.toDDL()}"
+    return rows.cogroup(columns).applyInArrow(choose, schema)
 
 
 def _expand(entries: DataFrame, wide: DataFrame | None, tile_size: int) -> DataFrame:

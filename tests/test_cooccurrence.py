@@ -57,20 +57,32 @@ def test_pairs_over_a_threshold(spark, wide):
     assert_same_rows(rows_of(found.drop("scope")), expected)
 
 
-def test_cosine_neighbors(spark, wide):
-    contents, k = random_baskets(2), 4
+def nearest_by_cosine(contents, k):
     singles, partners = count_subsets(contents, 1), defaultdict(list)
     for (a, b), n in count_subsets(contents, 2).items():
         similarity = n / math.sqrt(singles[a,] * singles[b,])
         partners[a].append((-round(similarity, 9), b, n, similarity))
         partners[b].append((-round(similarity, 9), a, n, similarity))
-    expected = [
+    return [
         (item, *partner[1:], rank)
         for item, candidates in partners.items()
         for rank, partner in enumerate(sorted(candidates)[:k], start=1)
     ]
-    found = cooccurrence.cosine_neighbors(as_baskets(spark, contents, wide), k)
-    assert_same_rows(rows_of(found.drop("scope")), expected)
+
+
+def test_cosine_neighbors(spark, wide):
+    contents = random_baskets(2)
+    found = cooccurrence.cosine_neighbors(as_baskets(spark, contents, wide), 4)
+    assert_same_rows(rows_of(found.drop("scope")), nearest_by_cosine(contents, 4))
+
+
+@pytest.mark.parametrize("n_giants", [16, 100])
+def test_neighbors_under_giants_that_each_hold_half_the_catalogue(spark, monkeypatch, n_giants):
+    monkeypatch.setattr(cooccurrence, "CANDIDATES_PER_BLOCK", 120)
+    rng, items = random.Random(n_giants), [f"i{number:02}" for number in range(200)]
+    contents = random_baskets(7) + [rng.sample(items, 100) for _ in range(n_giants)]
+    found = cooccurrence.cosine_neighbors(as_baskets(spark, contents, wide=60), 5)
+    assert_same_rows(rows_of(found.drop("scope")), nearest_by_cosine(contents, 5))
 
 
 def test_a_basket_of_the_whole_catalogue_is_never_expanded(spark):
