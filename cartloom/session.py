@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -29,24 +31,34 @@ LOCAL_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
 }
 
-
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> None:
-    """Set each of ``defaults`` unless the owner of the session has chosen a value."""
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = threading.Lock()
 
 
 @contextmanager
-def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """:func:`apply_defaults` for the length of a block; the session is then as it was."""
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    apply_defaults(spark, unset)
+def temporary_defaults(
+    spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS
+) -> Iterator[None]:
+    """Set each of ``defaults`` that the owner of the session hasn't chosen a value for.
+
+    The session is as it was once the last block that needs them, on any thread, has ended.
+    """
+    with _borrowing:
+        borrowed = [
+            name for name in defaults if _borrowers[spark, name] or not spark.conf.get(name, None)
+        ]
+        for name in borrowed:
+            _borrowers[spark, name] += 1
+            spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _borrowing:
+            for name in borrowed:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
 
 
 def is_single_machine(master: str) -> bool:
@@ -64,6 +76,5 @@ def build_session(
     if master:
         builder = builder.master(master)
     local = LOCAL_DEFAULTS if master and is_single_machine(master) else {}
-    spark = builder.config(map={**STARTUP_DEFAULTS, **local, **(settings or {})}).getOrCreate()
-    apply_defaults(spark)
-    return spark
+    chosen = {**STARTUP_DEFAULTS, **RUNTIME_DEFAULTS, **local, **(settings or {})}
+    return builder.config(map=chosen).getOrCreate()

@@ -93,12 +93,15 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return _application_folder(spark).new_location(label)
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``frame`` now and return a DataFrame that reads the written result."""
-    spark = frame.sparkSession
+def materialize(
+    frame: DataFrame, partition_by: str | None = None, reader: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``frame`` now and read the written result, in its own session or in ``reader``."""
+    spark = reader or frame.sparkSession
     folder = _application_folder(spark)
     location = folder.new_location("step")
-    frame.write.parquet(location, partitionBy=partition_by)
+    with temporary_defaults(spark):
+        frame.write.parquet(location, partitionBy=partition_by)
     table = spark.read.schema(frame.schema).parquet(location)
     if work := _current_workspace.get():
         work.own(table, partial(folder.free, location))

@@ -17,9 +17,9 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -28,15 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartloom.concurrency import in_parallel
-from cartloom.session import apply_defaults
+from cartloom.session import temporary_defaults
 from cartloom.sources import csv_files
 from cartloom.sources.folders import Folder
 from cartloom.sources.scratch import scratch_location
 
 COMMITS = "_commits"
-# A table that has been appended to this often is rewritten into one folder.
-MAX_PARTS = 64
-_VERSION = "_version"
+BUCKET = "bucket"
 
 
 class MissingTableError(LookupError):
@@ -45,18 +43,17 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """What a commit records of a table. Under a ``key``, ``rows`` includes superseded rows."""
+    """What a commit records of a table."""
 
     format: str
     schema: dict[str, Any]
     parts: list[str]
     rows: int
-    key: list[str] = field(default_factory=list)
 
     @property
     def columns(self) -> list[str]:
         """The column names, in order."""
-        return [column["name"] for column in self.schema["fields"] if column["name"] != _VERSION]
+        return [column["name"] for column in self.schema["fields"]]
 
 
 @dataclass
@@ -77,13 +74,13 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """The table ``name`` as of this commit."""
         self.require(name)
+        return self._scan(self.tables[name])
+
+    def read_buckets(self, name: str, buckets: Collection[int]) -> DataFrame:
+        """Some buckets of a table that :meth:`Transaction.replace_buckets` wrote."""
+        self.require(name)
         table = self.tables[name]
-        rows = self._scan(table)
-        if not table.key or len(table.parts) == 1:
-            return rows.drop(_VERSION)
-        values = [column for column in table.columns if column not in table.key]
-        latest = rows.groupBy(*table.key).agg(F.max_by(F.struct(*values), _VERSION).alias("row"))
-        return latest.select(*table.key, "row.*").select(*table.columns)
+        return self._scan(replace(table, parts=[p for p in table.parts if _bucket(p) in buckets]))
 
     def _scan(self, table: StoredTable) -> DataFrame:
         options = csv_files.READ_OPTIONS if table.format == "csv" else {}
@@ -113,45 +110,48 @@ class Transaction(Snapshot):
     def append(self, name: str, frame: DataFrame) -> DataFrame:
         """Add rows to the table ``name``, creating it if need be; return the rows as written."""
         added = self._stage(name, frame)
-        self._extend(name, added)
+        stored = self.tables.get(name, replace(added, parts=[], rows=0))
+        parts = stored.parts + (added.parts if added.rows else [])
+        self.tables[name] = replace(stored, parts=parts, rows=stored.rows + added.rows)
         return self._scan(added)
 
-    def upsert(self, name: str, frame: DataFrame, key: Sequence[str]) -> None:
-        """Add rows that supersede the stored rows with the same ``key``; others aren't touched."""
-        self._extend(name, replace(self._stage(name, self._stamped(frame)), key=list(key)))
-
-    def _stamped(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumn(_VERSION, F.lit(self.version).cast("bigint"))
-
-    def _extend(self, name: str, added: StoredTable) -> None:
-        stored = self.tables.get(name)
-        if stored is None:
-            self.tables[name] = added
-        elif added.rows:
-            parts = stored.parts + added.parts
-            self.tables[name] = replace(stored, parts=parts, rows=stored.rows + added.rows)
-            if len(parts) > MAX_PARTS:
-                whole = self._stamped(self.read(name)) if stored.key else self.read(name)
-                self.tables[name] = replace(self._stage(name, whole), key=stored.key)
+    def replace_buckets(
+        self, name: str, frame: DataFrame, buckets: Collection[int] | None = None
+    ) -> None:
+        """Replace the given ``buckets`` of a table, or all, by rows that carry their ``bucket``."""
+        staged = self._stage(name, frame, partition_by=BUCKET)
+        (folder,) = staged.parts
+        children = Folder(self.spark, self.location).children(folder)
+        parts, rows = [f"{folder}/{child}" for child in children if "=" in child], staged.rows
+        if buckets is not None and (stored := self.tables.get(name)):
+            parts += [part for part in stored.parts if _bucket(part) not in buckets]
+            rows += stored.rows - self.read_buckets(name, buckets).count()
+        self.tables[name] = replace(staged, parts=parts, rows=rows)
 
     def _stage(
-        self, name: str, frame: DataFrame, file_format: str = "parquet", quote_all: bool = False
+        self,
+        name: str,
+        frame: DataFrame,
+        file_format: str = "parquet",
+        quote_all: bool = False,
+        partition_by: str | None = None,
     ) -> StoredTable:
         part = f"{name}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
         observation = Observation()
         counted = frame.observe(observation, F.count("*").alias("rows"))
-        if file_format == "csv":
-            csv_files.write_csv(counted, f"{self.location}/{part}", quote_all)
-        else:
-            counted.write.parquet(f"{self.location}/{part}")
-        return StoredTable(file_format, frame.schema.jsonValue(), [part], observation.get["rows"])
+        with temporary_defaults(self.spark):
+            if file_format == "csv":
+                csv_files.write_csv(counted, f"{self.location}/{part}", quote_all)
+            else:
+                counted.write.parquet(f"{self.location}/{part}", partitionBy=partition_by)
+        schema = StructType([column for column in frame.schema if column.name != partition_by])
+        return StoredTable(file_format, schema.jsonValue(), [part], observation.get["rows"])
 
 
 class TableStore:
     """The tables published at ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        apply_defaults(spark)
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.location
@@ -203,13 +203,16 @@ class TableStore:
 
     def obsolete_folders(self) -> list[str]:
         """Table folders that the latest commit doesn't use: superseded or never published."""
-        tables = self.snapshot().tables
-        return [
-            f"{self.location}/{name}/{child}"
-            for name, table in tables.items()
-            for child in self._folder.children(name)
-            if f"{name}/{child}" not in table.parts
-        ]
+        obsolete = []
+        for name, table in self.snapshot().tables.items():
+            used, partly_used = set(table.parts), {part.rpartition("/")[0] for part in table.parts}
+            for write in (f"{name}/{child}" for child in self._folder.children(name)):
+                buckets = self._folder.children(write) if write in partly_used else []
+                folders = [f"{write}/{child}" for child in buckets if "=" in child] or [write]
+                obsolete += [
+                    f"{self.location}/{folder}" for folder in folders if folder not in used
+                ]
+        return obsolete
 
     def _has_commit(self, version: int) -> bool:
         return self._folder.has(_commit_file(version))
@@ -226,3 +229,7 @@ class TableStore:
 
 def _commit_file(version: int) -> str:
     return f"{COMMITS}/{version:010d}.json"
+
+
+def _bucket(part: str) -> int:
+    return int(part.rpartition("=")[2])

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cartloom.sources.schemas import extract_schema
-from cartloom.sources.scratch import materialize
+from cartloom.sources.scratch import materialize, workspace
 from cartloom.sources.store import TableStore, Transaction
 
 
@@ -22,12 +22,6 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a query that runs ``every`` interval, like "1 minute", or else until it catches up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
 def merge_into(
     store: TableStore,
     name: str,
@@ -39,32 +33,17 @@ def merge_into(
 
     The batch number is committed with the tables, so a batch that Spark replays after a stop is
     recognised and skipped. Being batch jobs, the merges get adaptive skew handling, which Spark's
-    stateful streaming operators lack.
+    stateful streaming operators lack. The query runs ``every`` interval, like "1 minute", or else
+    until it catches up.
     """
     note = f"{name}_last_batch"
 
     def apply(batch: DataFrame, number: int) -> None:
-        with store.transaction() as draft:
+        with workspace(store.spark), store.transaction() as draft:
             if number > draft.notes.get(note, -1):
-                merge(draft, batch)
+                merge(draft, materialize(batch, reader=store.spark))
                 draft.notes[note] = number
 
-    return start(stream.writeStream.foreachBatch(apply), f"{store.location}/_streams/{name}", every)
-
-
-def stored_or_empty(draft: Transaction, name: str, like: DataFrame) -> DataFrame:
-    """The table ``name``; before its first batch, no rows in the columns of ``like``."""
-    return draft.read(name) if name in draft.tables else like.limit(0)
-
-
-def touched_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``stored`` whose ``key`` occurs in ``batch``.
-
-    If the batch is small enough to broadcast, the large table is filtered without a shuffle.
-    """
-    return stored.join(batch.select(key).distinct(), key, "left_semi")
-
-
-def order_ids(lines: DataFrame) -> DataFrame:
-    """The distinct ``order_id`` values, written out so that a join can split a hot order."""
-    return materialize(lines.select("order_id").distinct())
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{store.location}/_streams/{name}").start()

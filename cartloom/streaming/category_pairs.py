@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartloom.operators.cooccurrence import array_pairs
-from cartloom.plans.taxonomy.similarity import PAIR, order_categories
+from cartloom.concurrency import in_parallel
+from cartloom.operators.baskets import WHOLE_POPULATION
+from cartloom.operators.cooccurrence import meetings
+from cartloom.plans.taxonomy.similarity import PAIR, product_categories
+from cartloom.plans.warehouse.tables import is_delivered
 from cartloom.sources.extracts import Extracts
+from cartloom.sources.scratch import materialize
 from cartloom.sources.store import TableStore, Transaction
-from cartloom.streaming.arrivals import merge_into, order_ids, stored_or_empty
+from cartloom.streaming.arrivals import merge_into
+from cartloom.streaming.state import KeyedLookup, TouchedState
 
 PAIR_COUNTS, ORDER_CATEGORIES = "category_pair_counts", "order_categories"
 
@@ -23,25 +28,33 @@ def start_category_pairs(
     The store remembers each order's categories. A pair is counted for an order in the batch that
     brings the later of its two categories, so late and resent lines never count twice.
     """
-    orders, products = extracts["raw_orders"], extracts["raw_products"]
+    delivered = extracts["raw_orders"].where(is_delivered()).select("order_id")
+    orders, products = in_parallel(
+        store.spark,
+        lambda: KeyedLookup(delivered, "order_id"),
+        lambda: KeyedLookup(product_categories(extracts["raw_products"]), "product_id"),
+    )
 
     def merge(draft: Transaction, batch: DataFrame) -> None:
-        arrived = order_categories(orders, batch, products).distinct()
-        known = stored_or_empty(draft, ORDER_CATEGORIES, arrived)
-        earlier = known.join(order_ids(batch), "order_id")
-        fresh = draft.append(ORDER_CATEGORIES, arrived.join(earlier, arrived.columns, "left_anti"))
-
-        members = fresh.selectExpr("*", "true AS fresh").union(earlier.selectExpr("*", "false"))
-        baskets = members.groupBy("order_id").agg(
-            F.sort_array(F.collect_list(F.struct("category", "fresh"))).alias("categories")
+        arrived = batch.join(orders.for_keys_of(batch), "order_id")
+        arrived = arrived.join(products.for_keys_of(batch), "product_id")
+        arrived = arrived.select("order_id", "category")
+        known = TouchedState(draft, ORDER_CATEGORIES, batch.select("order_id"), like=arrived)
+        earlier = known.rows.join(batch.select("order_id").distinct(), "order_id", "semi")
+        members = materialize(
+            arrived.selectExpr("*", "true AS fresh")
+            .union(earlier.selectExpr("*", "false"))
+            .groupBy(F.col("order_id").alias("basket"), F.col("category").alias("item"))
+            .agg(F.min("fresh").alias("fresh"), F.lit(WHOLE_POPULATION).alias("scope"))
         )
-        gains = (
-            array_pairs(baskets, "categories")
-            .where("a.fresh OR b.fresh")
-            .select("a.category", "b.category", F.lit(1).cast("bigint"))
-            .toDF(*PAIR, "n_both")
-        )
-        counts = stored_or_empty(draft, PAIR_COUNTS, gains).union(gains)
-        draft.write(PAIR_COUNTS, counts.groupBy(*PAIR).agg(F.sum("n_both").alias("n_both")))
+        fresh = members.where("fresh").select("basket", "item")
+        in_parallel(store.spark, lambda: known.add(fresh), lambda: _count_new_pairs(draft, members))
+
+    return merge_into(store, "category_pairs", items.select("order_id", "product_id"), merge, every)
+
 
-    return merge_into(store, "category_pairs", items, merge, every)
+def _count_new_pairs(draft: Transaction, members: DataFrame) -> None:
+    new_pairs = meetings(members).where("a.fresh OR b.fresh")
+    gains = materialize(new_pairs.groupBy("a.item", "b.item").count().toDF(*PAIR, "n_both"))
+    counts = TouchedState(draft, PAIR_COUNTS, gains.select(PAIR), like=gains)
+    counts.replace(counts.rows.union(gains).groupBy(PAIR).agg(F.sum("n_both").alias("n_both")))

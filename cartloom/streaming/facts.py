@@ -1,66 +1,103 @@
-"""Cleaned facts from the order and item streams, whichever of the two delivers first."""
+"""Cleaned facts from orders and their lines, whichever of the two arrives first.
+
+No row is ever too late, so Spark's stream-stream join would have to keep every line for good, and
+it can't split a hot order. Here a line is held only until its order arrives, and then just its key.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartloom.concurrency import in_parallel
 from cartloom.plans.warehouse import tables
-from cartloom.session import apply_defaults
-from cartloom.streaming.arrivals import start
-
-# The lines of one order are spread over this many join keys, and its header is copied to each.
-ORDER_LANES = 4
-
-# No row may be dropped for being late, so state grows with history and belongs on disk.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-_FACT_SCHEMA = (
-    "order_item_key string, order_id string, order_item_id bigint, customer_id string,"
-    " seller_id string, product_id string, orderdate date, price decimal(10,2),"
-    " freight_value decimal(10,2), total_item_value decimal(11,2), complete_at timestamp_ntz"
-)
-
-
-def complete_facts(orders: DataFrame, items: DataFrame, lanes: int = ORDER_LANES) -> DataFrame:
-    """Each valid line once, as soon as both it and its delivered order have arrived."""
-    headers = orders.where(tables.is_delivered()).select(
-        "order_id",
-        "customer_id",
-        tables.order_date().alias("orderdate"),
-        F.col("received_at").alias("order_received_at"),
-        F.explode(F.lit(list(range(lanes)))).alias("lane"),
-    )
-    lines = (
-        items.where(tables.has_valid_freight())
-        .drop("shipping_limit_date")
-        .dropDuplicates(tables.LINE_KEY)
-        .withColumn("lane", F.pmod("order_item_id", F.lit(lanes)).cast("int"))
-    )
-    facts = lines.join(headers, ["order_id", "lane"])
-    return facts.withColumn("total_item_value", tables.item_total()).select(
-        tables.order_item_key().alias("order_item_key"),
-        *tables.FACT_COLUMNS,
-        F.greatest("received_at", "order_received_at").alias("complete_at"),
-    )
+from cartloom.sources.scratch import materialize
+from cartloom.sources.store import TableStore, Transaction
+from cartloom.streaming.arrivals import merge_into
+from cartloom.streaming.state import TouchedState
+
+FACTS, ORDERS, WAITING_LINES, MERGED_LINES = "facts", "orders", "waiting_lines", "merged_lines"
+
+_LINE = [*tables.LINE_KEY, "seller_id", "product_id", "price", "freight_value", "received_at"]
+
+
+class FactBatch:
+    """One batch of raw ``orders`` and ``items`` against what a store has seen before."""
+
+    def __init__(self, draft: Transaction, orders: DataFrame, items: DataFrame) -> None:
+        self._draft = draft
+        new_headers = orders.select(
+            "order_id",
+            "customer_id",
+            tables.order_date().alias("orderdate"),
+            F.coalesce(tables.is_delivered(), F.lit(False)).alias("delivered"),
+            F.col("received_at").alias("order_received_at"),
+        )
+        arrived = items.where(tables.has_valid_freight()).select(_LINE)
+        keys = orders.select("order_id").union(arrived.select("order_id"))
+        likes = {
+            ORDERS: new_headers,
+            WAITING_LINES: arrived,
+            MERGED_LINES: arrived.select(tables.LINE_KEY),
+        }
+        self._orders, self._waiting, self._merged = in_parallel(
+            draft.spark, *(partial(TouchedState, draft, name, keys, likes[name]) for name in likes)
+        )
+        unmerged = arrived.join(self._merged.rows, tables.LINE_KEY, "anti")
+        open_lines = _first_arrivals(unmerged.union(self._waiting.rows), "received_at")
+        self._headers = materialize(
+            _first_arrivals(self._orders.rows.union(new_headers), "order_received_at")
+        )
+        self._lines = materialize(open_lines.join(self._headers, "order_id", "left"))
+
+    def new_facts(self) -> DataFrame:
+        """Each valid line, once, that now has both itself and its delivered order."""
+        facts = self._lines.where("delivered").withColumn("total_item_value", tables.item_total())
+        return facts.select(
+            tables.order_item_key().alias("order_item_key"),
+            *tables.FACT_COLUMNS,
+            F.greatest("received_at", "order_received_at").alias("complete_at"),
+        )
+
+    def earlier_facts(self) -> DataFrame:
+        """The keys of the facts that the batch's orders already had, among others."""
+        return self._merged.rows
+
+    def store(self) -> None:
+        """Append the new facts, and remember the orders and the lines that still wait."""
+        facts, waiting = self.new_facts(), self._lines.where("delivered IS NULL").select(_LINE)
+        in_parallel(
+            self._draft.spark,
+            lambda: self._draft.append(FACTS, facts),
+            lambda: self._merged.add(facts.select(tables.LINE_KEY)),
+            lambda: self._waiting.replace(waiting),
+            lambda: self._orders.replace(self._headers),
+        )
 
 
 def start_fact_load(
     orders: DataFrame, items: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append the facts of two streams to a table under ``output``, exactly once across restarts."""
-    apply_defaults(orders.sparkSession, STATE_DEFAULTS)
-    writer = complete_facts(orders, items).writeStream.format("parquet")
-    return start(writer.option("path", f"{output}/facts"), f"{output}/_streams/facts", every)
+    """Append the facts of two streams to the store ``output``, exactly once across restarts."""
+
+    def merge(draft: Transaction, batch: DataFrame) -> None:
+        sides = (batch.dropna(subset=side).select(f"{side}.*") for side in ("order", "item"))
+        FactBatch(draft, *sides).store()
+
+    both = orders.select(F.struct("*").alias("order")).unionByName(
+        items.select(F.struct("*").alias("item")), allowMissingColumns=True
+    )
+    return merge_into(TableStore(orders.sparkSession, output), FACTS, both, merge, every)
 
 
 def read_streamed_facts(spark: SparkSession, output: str) -> DataFrame:
     """The facts of all batches that :func:`start_fact_load` has committed under ``output``."""
-    return spark.read.schema(_FACT_SCHEMA).parquet(f"{output}/facts")
+    return TableStore(spark, output).read(FACTS)
+
+
+def _first_arrivals(rows: DataFrame, moment: str) -> DataFrame:
+    """Each row once, with the earliest ``moment`` at which it was sent."""
+    return rows.groupBy(rows.drop(moment).columns).agg(F.min(moment).alias(moment))

@@ -4,121 +4,91 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.concurrency import in_parallel
 from cartloom.operators.frames import collect_bounded
-from cartloom.plans.warehouse import tables
 from cartloom.sources.extracts import Extracts
-from cartloom.sources.scratch import materialize
+from cartloom.sources.scratch import materialize, workspace
 from cartloom.sources.store import TableStore, Transaction
-from cartloom.streaming.arrivals import stored_or_empty, touched_by
+from cartloom.streaming.facts import FactBatch
+from cartloom.streaming.state import TouchedState
 
-FACTS, ORDERS, WAITING_LINES, TOTALS = "facts", "orders", "waiting_lines", "customer_totals"
-FINISHED_BATCHES = "finished_batches"
+TOTALS, FINISHED_BATCHES = "customer_totals", "finished_batches"
 # Every quarter of the years 1 to 9999.
 MAX_QUARTERS = 40_000
 # Extracts without rows are merged as this one batch, which creates the empty tables.
 EMPTY_BATCH = datetime.date(1970, 1, 1)
 
-_LINE_COLUMNS = [*tables.LINE_KEY, "seller_id", "product_id", "price", "freight_value"]
-
 
 def merge_batch(
-    store: TableStore, batch: datetime.date, orders: DataFrame, items: DataFrame
+    store: TableStore,
+    batch: datetime.date,
+    orders: DataFrame,
+    items: DataFrame,
+    checksum: str | None = None,
 ) -> None:
     """Merge the raw rows that arrived in ``batch`` into the store, in one commit.
 
-    A line waits in ``waiting_lines`` until its order has arrived, and a resent line is merged only
-    once. Only the totals of customers with new facts are rewritten. A finished batch is skipped.
+    A line waits until its order has arrived, and rows that were merged before change nothing. A
+    batch is therefore merged again if it has grown, and skipped only if its ``checksum`` is the one
+    that it was finished with.
     """
-    with store.transaction() as draft:
-        finished = draft.notes.get(FINISHED_BATCHES, [])
-        if batch.isoformat() in finished:
-            return
-        headers = orders.select(
-            "order_id",
-            "customer_id",
-            tables.order_date().alias("orderdate"),
-            F.coalesce(tables.is_delivered(), F.lit(False)).alias("delivered"),
-        )
-        known = stored_or_empty(draft, ORDERS, headers)
-        arrived = items.where(tables.has_valid_freight()).select(*_LINE_COLUMNS)
-        lines, _ = in_parallel(
-            store.spark,
-            lambda: materialize(_lines_of_touched_orders(draft, arrived, known.union(headers))),
-            lambda: draft.append(ORDERS, headers),
-        )
-        facts = lines.where("delivered").withColumn("total_item_value", tables.item_total())
-        fresh = facts.where("NOT merged").select(*tables.FACT_COLUMNS, F.lit(batch).alias("batch"))
-        waiting = lines.where("delivered IS NULL").select(*_LINE_COLUMNS)
-        in_parallel(
-            store.spark,
-            lambda: draft.upsert(TOTALS, _new_totals(draft, facts, batch), ["customer_id"]),
-            lambda: draft.append(FACTS, fresh),
-            lambda: draft.write(WAITING_LINES, waiting),
-        )
-        draft.notes[FINISHED_BATCHES] = [*finished, batch.isoformat()]
+    with workspace(store.spark), store.transaction() as draft:
+        finished = draft.notes.get(FINISHED_BATCHES, {})
+        if checksum is None or finished.get(batch.isoformat()) != checksum:
+            facts = FactBatch(draft, orders, items)
+            in_parallel(store.spark, facts.store, lambda: _update_totals(draft, facts, batch))
+            draft.notes[FINISHED_BATCHES] = {**finished, batch.isoformat(): checksum}
 
 
 def run_quarterly_merge(extracts: Extracts, store: TableStore) -> DataFrame:
-    """Merge closed extracts quarter by quarter of ``received_at``; return the customer totals.
+    """Merge the extracts quarter by quarter of ``received_at``; return the customer totals.
 
     The extracts are filed by quarter in one pass, so that each batch reads only its own rows.
     """
     quarter = F.trunc(F.col("received_at").cast("date"), "quarter")
 
     def filed(name: str) -> DataFrame:
-        return materialize(extracts[name].withColumn("quarter", quarter), partition_by="quarter")
+        rows = extracts[name].withColumns({"quarter": quarter, "hash": F.xxhash64("*")})
+        return materialize(rows, partition_by="quarter")
 
-    orders, items = in_parallel(
-        store.spark, lambda: filed("raw_orders"), lambda: filed("raw_order_items")
-    )
-    quarters = orders.select("quarter").union(items.select("quarter")).distinct()
-    batches = sorted(row.quarter for row in collect_bounded(quarters, MAX_QUARTERS, "quarters"))
-    for batch in batches or [EMPTY_BATCH]:
-        arrived = F.col("quarter") == batch
-        merge_batch(store, batch, orders.where(arrived), items.where(arrived))
+    with workspace(store.spark):
+        orders, items = in_parallel(
+            store.spark, lambda: filed("raw_orders"), lambda: filed("raw_order_items")
+        )
+        hashes = orders.select("quarter", "hash").union(items.select("quarter", "hash"))
+        quarters = hashes.groupBy("quarter").agg(_checksum(F.col("hash")))
+        batches = sorted(collect_bounded(quarters, MAX_QUARTERS, "quarters"))
+        for batch, checksum in batches or [(EMPTY_BATCH, "")]:
+            arrived = F.col("quarter") == batch
+            merge_batch(store, batch, orders.where(arrived), items.where(arrived), checksum)
     return store.read(TOTALS)
 
 
-def _lines_of_touched_orders(
-    draft: Transaction, arrived: DataFrame, orders: DataFrame
-) -> DataFrame:
-    """Each line, once, of the orders with new or waiting lines, beside its order if that is known.
-
-    ``merged`` tells whether the line is a fact already.
-    """
-    open_lines = arrived.union(stored_or_empty(draft, WAITING_LINES, arrived))
-    known = touched_by(orders, open_lines, "order_id").distinct()
-    touched = materialize(open_lines.select("order_id").distinct().join(known, "order_id", "left"))
-    lines = (
-        open_lines.selectExpr(*_LINE_COLUMNS, "false AS merged")
-        .union(stored_or_empty(draft, FACTS, arrived).selectExpr(*_LINE_COLUMNS, "true"))
-        .join(touched, "order_id")
-    )
-    return lines.groupBy(*lines.drop("merged").columns).agg(F.max("merged").alias("merged"))
+def _checksum(row_hash: Column) -> Column:
+    return F.sum(row_hash.cast("decimal(38,0)")).cast("string")
 
 
-def _new_totals(draft: Transaction, facts: DataFrame, batch: datetime.date) -> DataFrame:
-    """The totals of the customers with new ``facts``. An order counts with its first fact."""
-    fresh = ~F.col("merged")
-    gains = (
-        facts.groupBy("customer_id", "order_id")
-        .agg(
-            F.min(fresh).cast("bigint").alias("n_orders"),
-            F.count_if(fresh).alias("n_facts"),
-            F.sum(F.when(fresh, F.col("total_item_value"))).alias("monetary"),
-            F.lit(batch).alias("first_batch"),
-            F.lit(batch).alias("last_batch"),
-        )
-        .where("customer_id IS NOT NULL AND n_facts > 0")
-        .drop("order_id")
+def _update_totals(draft: Transaction, facts: FactBatch, batch: datetime.date) -> None:
+    """Add the new facts to their customers' totals. An order counts with its first fact."""
+    fresh = facts.new_facts().dropna(subset="customer_id")
+    orders = fresh.groupBy("customer_id", "order_id").agg(
+        F.count("*").alias("n_facts"), F.sum("total_item_value").alias("monetary")
+    )
+    counted = facts.earlier_facts().select("order_id", F.lit(True).alias("counted")).distinct()
+    gains = orders.join(counted, "order_id", "left").select(
+        "customer_id",
+        F.isnull("counted").cast("bigint").alias("n_orders"),
+        "n_facts",
+        "monetary",
+        F.lit(batch).alias("first_batch"),
+        F.lit(batch).alias("last_batch"),
     )
-    touched = touched_by(stored_or_empty(draft, TOTALS, gains), facts.where(fresh), "customer_id")
-    return (
-        touched.union(gains)
+    totals = TouchedState(draft, TOTALS, fresh.select("customer_id"), like=gains)
+    totals.replace(
+        totals.rows.union(gains)
         .groupBy("customer_id")
         .agg(
             F.sum("n_orders").alias("n_orders"),

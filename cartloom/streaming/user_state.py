@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartloom.concurrency import in_parallel
 from cartloom.plans.recommendation.history import USER
 from cartloom.plans.warehouse import tables
 from cartloom.sources.extracts import Extracts
 from cartloom.sources.scratch import materialize
 from cartloom.sources.store import TableStore, Transaction
-from cartloom.streaming.arrivals import merge_into, order_ids, stored_or_empty, touched_by
+from cartloom.streaming.arrivals import merge_into
+from cartloom.streaming.state import KeyedLookup, TouchedState
 
 USER_STATE, COUNTED_LINES = "user_state", "counted_lines"
 
@@ -24,29 +26,36 @@ def start_user_state(
     A new line is turned into a state of its own and merged with its user's stored state. That
     merge doesn't depend on order, so a late line can't displace a newer purchase.
     """
-    orders = extracts["raw_orders"]
-    users = extracts["raw_customers"].select("customer_id", USER).dropna()
+    sales = extracts["raw_orders"].where(tables.is_delivered())
+    sales = sales.join(extracts["raw_customers"], "customer_id")
+    sales = sales.select("order_id", USER, tables.order_date().alias("orderdate"))
+    orders = KeyedLookup(sales.dropna(), "order_id")
 
     def merge(draft: Transaction, batch: DataFrame) -> None:
-        lines = tables.delivered_lines(orders, batch.where(tables.has_valid_freight()))
-        columns = [*tables.LINE_KEY, "customer_id", "product_id", "orderdate"]
-        arrived = tables.without_resent(lines, columns).dropna()
-        earlier = stored_or_empty(draft, COUNTED_LINES, arrived).join(order_ids(batch), "order_id")
-        fresh = draft.append(COUNTED_LINES, arrived.join(earlier, tables.LINE_KEY, "left_anti"))
-
-        bought = fresh.join(users, "customer_id").select(USER, "product_id", "orderdate")
-        purchases = materialize(bought)
-        additions = purchases.select(
-            USER,
-            F.lit(1).cast("bigint").alias("n_units"),
-            F.array("product_id").alias("products"),
-            F.col("orderdate").alias("last_date"),
-            F.col("product_id").alias("last_product"),
+        keys = batch.select(tables.LINE_KEY)
+        counted = TouchedState(draft, COUNTED_LINES, keys, like=keys)
+        unseen = batch.distinct().join(counted.rows, tables.LINE_KEY, "anti")
+        fresh = materialize(unseen.join(orders.for_keys_of(batch), "order_id"))
+        in_parallel(
+            store.spark,
+            lambda: counted.add(fresh.select(tables.LINE_KEY)),
+            lambda: _update_users(draft, fresh),
         )
-        touched = touched_by(stored_or_empty(draft, USER_STATE, additions), purchases, USER)
-        draft.upsert(USER_STATE, _merged(touched.union(additions)), [USER])
 
-    return merge_into(store, "user_state", items, merge, every)
+    lines = items.where(tables.has_valid_freight()).select(*tables.LINE_KEY, "product_id")
+    return merge_into(store, "user_state", lines.dropna(), merge, every)
+
+
+def _update_users(draft: Transaction, purchases: DataFrame) -> None:
+    additions = purchases.select(
+        USER,
+        F.lit(1).cast("bigint").alias("n_units"),
+        F.array("product_id").alias("products"),
+        F.col("orderdate").alias("last_date"),
+        F.col("product_id").alias("last_product"),
+    )
+    users = TouchedState(draft, USER_STATE, purchases.select(USER), like=additions)
+    users.replace(_merged(users.rows.union(additions)))
 
 
 def _merged(states: DataFrame) -> DataFrame:

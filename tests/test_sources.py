@@ -11,7 +11,7 @@ import pytest
 
 from cartloom.operators.frames import TooManyRowsError, collect_bounded, local_table
 from cartloom.plans.warehouse.load import run_ingest
-from cartloom.sources import scratch, store
+from cartloom.sources import scratch
 from cartloom.sources.csv_files import MissingColumnsError, read_csv, write_csv
 from cartloom.sources.extracts import Extracts
 from cartloom.sources.store import MissingTableError, TableStore
@@ -62,13 +62,30 @@ def test_the_slower_of_two_writers_fails(tables):
     assert tables.snapshot().notes == {"writer": "faster"}
 
 
-def test_upserts_supersede_rows_across_compaction(spark, tables, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PARTS", 2)
-    for batch in ([("a", 1), ("b", 1)], [("b", None)], [("c", 3)], [("a", 4)]):
+def test_replacing_buckets_leaves_the_others_and_lists_the_old_ones(spark, tables):
+    batches = [([("a", 1), ("b", 2), ("c", 3)], None), ([("d", 2)], {2, 3}), ([], {9})]
+    for rows, buckets in batches:
         with tables.transaction() as draft:
-            draft.upsert("table", pairs(spark, *batch), ["key"])
-    assert rows_of(tables.read("table")) == [("a", 4), ("b", None), ("c", 3)]
-    assert len(tables.snapshot().tables["table"].parts) == 2
+            draft.replace_buckets(
+                "table", pairs(spark, *rows).selectExpr("*", "value bucket"), buckets
+            )
+    assert rows_of(tables.read("table")) == [("a", 1), ("d", 2)]
+    assert rows_of(tables.snapshot().read_buckets("table", {2, 3})) == [("d", 2)]
+    assert tables.snapshot().tables["table"].rows == 2
+    assert sum("bucket=" in folder for folder in tables.obsolete_folders()) == 2
+
+
+def test_a_workspace_frees_all_but_its_result_and_restores_the_session(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    before = session.conf.getAll
+    with scratch.workspace(session) as work:
+        step = scratch.materialize(pairs(session, ("a", 1)))
+        (file,) = step.inputFiles()
+        result = work.result(step.select("value"))
+    assert not Path(urlparse(file).path).exists()
+    assert rows_of(result) == [(1,)]
+    assert session.conf.getAll == before
 
 
 def test_an_empty_export_keeps_its_header(spark, tables):

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from cartloom.sources.extracts import Extracts
 from cartloom.sources.schemas import extract_schema
-from cartloom.sources.store import TableStore, Transaction
-from cartloom.streaming import category_pairs, facts, incremental, user_state
+from cartloom.sources.scratch import shared_folder
+from cartloom.sources.store import Snapshot, TableStore, Transaction
+from cartloom.streaming import category_pairs, facts, incremental, state, user_state
 from cartloom.streaming.arrivals import read_arrivals
 from tests.comparing import rows_of
 from tests.datasets import as_table, at, line, order, write_extracts
@@ -126,14 +129,58 @@ def test_batches_merge_once_even_if_stopped_or_repeated(spark, tmp_path, monkeyp
         raise RuntimeError("stopped halfway")
 
     merge(first, [order("a", "c")], [line("a", 1, "p"), line("b", 1, "p", price=None)])
-    assert [row.order_id for row in store.read(incremental.WAITING_LINES).collect()] == ["b"]
+    assert [row.order_id for row in store.read(facts.WAITING_LINES).collect()] == ["b"]
 
     late = [order("b", "c")], [line("a", 1, "p"), line("a", 2, "p")]
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(Transaction, "upsert", crash)
+        patch.setattr(Transaction, "append", crash)
         merge(second, *late)
     for batch in (second, second, third):
         merge(batch, *late)
     assert rows_of(store.read(incremental.TOTALS)) == [("c", 2, 3, Decimal("24.00"), first, second)]
-    assert store.read(incremental.FACTS).count() == 3
-    assert store.read(incremental.WAITING_LINES).isEmpty()
+    assert store.read(facts.FACTS).count() == 3
+    assert store.read(facts.WAITING_LINES).isEmpty()
+
+
+def test_a_quarter_that_grows_between_runs_is_merged_again(spark, tmp_path):
+    store = TableStore(spark, f"{tmp_path}/store")
+    for names, version in (("a", 1), ("ab", 2), ("ba", 2)):
+        folder = write_extracts(
+            tmp_path / names,
+            raw_orders=[order(name, "c") for name in names],
+            raw_order_items=[line(name, 1, "p") for name in names],
+        )
+        (totals,) = incremental.run_quarterly_merge(Extracts(spark, folder), store).collect()
+        assert (totals.n_orders, totals.n_facts) == (len(names), len(names))
+        assert store.snapshot().version == version
+
+
+def test_a_small_batch_costs_no_more_after_ten_times_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "ROWS_PER_BUCKET", 100)
+    scratch, scan, opened = Path(urlparse(shared_folder(spark)).path), Snapshot._scan, set()
+
+    def recorded_scan(snapshot, table):
+        opened.update(Path(snapshot.location, part) for part in table.parts)
+        return scan(snapshot, table)
+
+    def merge(store, names, number):
+        orders, items = [order(n, n) for n in names], [line(n, number, "p") for n in names]
+        extracts = Extracts(
+            spark, write_extracts(tmp_path, raw_orders=orders, raw_order_items=items)
+        )
+        incremental.merge_batch(store, datetime.date(2017, 1, 1), extracts[ORDERS], extracts[ITEMS])
+
+    monkeypatch.setattr(Snapshot, "_scan", recorded_scan)
+    n_scratch_tables, bytes_read = len(list(scratch.glob("*/step-*"))), []
+    for n_orders in (150, 1500):
+        store = TableStore(spark, f"{tmp_path}/store{n_orders}")
+        merge(store, list(map(str, range(n_orders))), 1)
+        opened.clear()
+        merge(store, ["7"], 2)
+        bytes_read.append(
+            sum(file.stat().st_size for part in opened for file in part.glob("part*"))
+        )
+        totals = store.read(incremental.TOTALS)
+        assert dict(totals.groupBy("n_facts").count().collect()) == {1: n_orders - 1, 2: 1}
+    assert bytes_read[1] < 1.3 * bytes_read[0]
+    assert len(list(scratch.glob("*/step-*"))) == n_scratch_tables
