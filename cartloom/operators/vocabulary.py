@@ -1,7 +1,7 @@
 """Item and pair counts in a single pass, for baskets drawn from a small vocabulary.
 
-Category groups, leaf categories or a fixed number of top products don't grow with sales. However
-many lines a basket has, it is then a short array, and the count table of a scope is bounded too.
+Category groups or a fixed number of top products don't grow with sales. However many lines a
+basket has, it is then a short array, and the count table of a scope is bounded too.
 Baskets over an open vocabulary need :mod:`cartloom.operators.cooccurrence` instead.
 """
 

@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.plans.warehouse.model import Warehouse
 from cartloom.sources.store import TableStore
 
-ASSIGNMENTS = "customer_segments"
+ASSIGNMENTS, MEMBERS, PROFILES = "customer_segments", "segment_members", "cluster_profiles"
+
+# A segment is named after the macro-region that most of its customers live in.
+SEGMENT_NAMES = {
+    "Sudeste": "Urban Core Buyers",
+    "Sul": "Southern Mid-Spend Buyers",
+    "Centro-Oeste": "Central High-Value Buyers",
+    "Nordeste": "Credit-Reliant Northeast Buyers",
+    "Norte": "Remote Northern Premium Buyers",
+}
+OTHER_SEGMENT_NAME = "Other Buyers"
+
+
+def segment_name(region: Column) -> Column:
+    """The name of a segment whose commonest region is ``region``."""
+    names = F.create_map(*(F.lit(text) for entry in SEGMENT_NAMES.items() for text in entry))
+    return F.coalesce(F.try_element_at(names, region), F.lit(OTHER_SEGMENT_NAME))
 
 
 def stored_segments(store: TableStore) -> DataFrame:
@@ -19,6 +35,12 @@ def stored_segments(store: TableStore) -> DataFrame:
     return store.read(ASSIGNMENTS).select("customer_id", F.col("cluster_id").alias("segment"))
 
 
+def stored_segment_names(store: TableStore) -> DataFrame:
+    """The ``segment_label`` of each ``segment`` of a published segmentation."""
+    profiles = store.read(PROFILES)
+    return profiles.selectExpr("string(cluster_id) AS segment", "cluster_label AS segment_label")
+
+
 def segments_or_regions(warehouse: Warehouse, segments: DataFrame | None = None) -> DataFrame:
     """``customer_id`` and its ``segment`` as text: from ``segments``, or else its macro-region."""
     if segments is None:

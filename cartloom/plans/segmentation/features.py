@@ -15,7 +15,7 @@ from cartloom.plans.segmentation.assignments import segments_or_regions
 from cartloom.plans.warehouse import tables
 from cartloom.plans.warehouse.model import DerivedWarehouse, Warehouse
 from cartloom.sources.extracts import Extracts
-from cartloom.sources.scratch import materialize, materialize_counted
+from cartloom.sources.scratch import materialize
 from cartloom.sources.store import TableStore
 
 NUMERIC_FEATURES = (
@@ -62,8 +62,8 @@ class CustomerFeatures:
         A missing score or share becomes the median over these customers, missing instalments 1.
         """
         base, habits = self.warehouse.customer_features(), _order_habits(self.extracts)
-        joined, n_customers = materialize_counted(base.join(habits, "customer_id", "left"))
-        defaults = quantiles.medians(joined, ["avg_review_score", "freight_share"], n_customers)
+        joined = materialize(base.join(habits, "customer_id", "left"))
+        defaults = quantiles.medians(joined, ["avg_review_score", "freight_share"])
         defaults["payment_installments"] = 1.0
         return joined.withColumns(
             {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}

@@ -9,9 +9,10 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.concurrency import in_parallel
 from cartloom.operators import hypothesis, quantiles
 from cartloom.operators.cluster_quality import ClusterQuality
 from cartloom.operators.cooccurrence import array_pairs
@@ -19,7 +20,7 @@ from cartloom.operators.frames import local_table, long_form, spread, with_total
 from cartloom.operators.kmeans import KMeansFitter, nearest_centers
 from cartloom.operators.points import Points
 from cartloom.operators.sampling import DEFAULT_SEED, exact_samples
-from cartloom.plans.segmentation.assignments import segments_or_regions
+from cartloom.plans.segmentation.assignments import MEMBERS, PROFILES, segments_or_regions
 from cartloom.plans.segmentation.features import SCALED_FEATURES, CustomerFeatures, delivery_delays
 from cartloom.plans.warehouse.model import DerivedWarehouse, open_warehouse
 from cartloom.plans.warehouse.tables import is_delivered
@@ -84,12 +85,103 @@ def run_kruskal_wallis(
     features: CustomerFeatures, output: TableStore, segments: DataFrame | None = None
 ) -> DataFrame:
     """Test whether the segments differ in each of :data:`TESTED_FEATURES`; publish the results."""
-    customers = _tested_customers(features, segments)
+    return output.publish("kruskal_wallis", _kruskal_wallis(_tested_customers(features, segments)))
+
+
+def run_stability(
+    features: CustomerFeatures,
+    output: TableStore,
+    k: int = STABILITY_CLUSTERS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Fit k-means to each subsample, and publish how well every two fits agree where they meet."""
+    return output.publish("segment_stability", _stability(features.points, k, seed)[0])
+
+
+def run_cluster_validation(
+    segments: TableStore, output: TableStore, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Validate a stored segmentation on the features that it was fitted on; one row per cluster.
+
+    Published beside that summary are the full profile, the feature quartiles, silhouettes,
+    Davies-Bouldin ratios, Kruskal-Wallis tests and the stability at the stored number of clusters.
+    A single cluster has nothing to be compared with and gives no row.
+    """
+    stored = segments.snapshot()
+    members, k = stored.read(MEMBERS), stored.tables[PROFILES].rows
+    labelled = members.selectExpr("customer_id AS id", "point", "array(segment) AS labels")
+    points = Points(materialize(spread(labelled, "id")), len(SCALED_FEATURES))
+    tested = members.dropna(subset=HELD_OUT_FEATURE)
+    with output.transaction() as draft:
+
+        def separation() -> None:
+            quality = ClusterQuality(points, seed)
+            draft.write("silhouettes", _by_segment(quality.silhouettes()))
+            draft.write("davies_bouldin", _by_segment(quality.davies_bouldin()))
+
+        (pairs, refits), *_ = in_parallel(
+            output.spark,
+            lambda: _stability(points, max(k, 1), seed),
+            separation,
+            lambda: draft.write("segment_profile", _scaled_profile(members)),
+            lambda: draft.write("feature_quartiles", _quartiles(tested)),
+            lambda: draft.write("kruskal_wallis", _kruskal_wallis(tested)),
+        )
+        stability = draft.write("segment_stability", pairs).first()
+        held_out = F.col("feature") == HELD_OUT_FEATURE
+        test = draft.read("kruskal_wallis").where(held_out).first()
+        delays = draft.read("feature_quartiles").where(held_out)
+        clusters = (
+            stored.read(PROFILES)
+            .withColumn("segment", F.col("cluster_id"))
+            .join(draft.read("silhouettes").select("segment", "silhouette"), "segment")
+            .join(draft.read("davies_bouldin").select("segment", "davies_bouldin"), "segment")
+            .join(delays.selectExpr("segment", "median AS delay_median"), "segment", "left")
+        )
+        refit_centers = F.lit(stability and [centers.tolist() for centers in refits])
+        summary = clusters.select(
+            *("cluster_id", "center", "cluster_label", "n_customers", "monetary_mean"),
+            *("silhouette", "delay_median", "davies_bouldin"),
+            *(_constant(test, name, "double") for name in ("h_statistic", "p_value", "eta_squared")),
+            refit_centers.cast("array<array<array<double>>>").alias("refit_centers"),
+            _constant(stability, "mean_ari", "double"),
+            _constant(stability, "verdict", "string"),
+        )
+        return draft.write("cluster_validation", summary)
+
+
+def _constant(row: Row | None, name: str, kind: str) -> Column:
+    return F.lit(row and row[name]).cast(kind).alias(name)
+
+
+def _by_segment(scores: DataFrame) -> DataFrame:
+    return scores.drop("labeling").withColumnsRenamed({"label": "segment", "n": "n_customers"})
+
+
+def _quartiles(customers: DataFrame) -> DataFrame:
+    values = long_form(customers, TESTED_FEATURES, ["segment"])
+    return quantiles.box_plots(values, ["segment", "feature"])
+
+
+def _scaled_profile(customers: DataFrame) -> DataFrame:
+    profile = profile_segments(customers, {"top_state": "customer_state"})
+    compared = [short for short in PROFILE_NAMES.values() if short != "frequency"]
+    ranges = {short: F.array(F.min(f"{short}_mean"), F.max(f"{short}_mean")) for short in compared}
+    return with_totals(profile, **ranges).selectExpr(
+        *profile.columns,
+        *(
+            f"({short}_mean - {short}[0]) / ({short}[1] - {short}[0] + 1e-9) AS {short}_scaled"
+            for short in compared
+        ),
+    )
+
+
+def _kruskal_wallis(customers: DataFrame) -> DataFrame:
     large = customers.groupBy("segment").count().where(F.col("count") >= MIN_TESTED_CUSTOMERS)
     values = long_form(customers.join(materialize(large), "segment"), TESTED_FEATURES, ["segment"])
     eta_squared = F.col("eta_squared")
     effect = F.when(eta_squared > LARGE_EFFECT, "large").when(eta_squared > MEDIUM_EFFECT, "medium")
-    results = hypothesis.kruskal_wallis(values, ["feature"], "segment").select(
+    return hypothesis.kruskal_wallis(values, ["feature"], "segment").select(
         "feature",
         (F.col("feature") == HELD_OUT_FEATURE).alias("held_out"),
         F.col("n").alias("n_customers"),
@@ -100,22 +192,15 @@ def run_kruskal_wallis(
         eta_squared,
         effect.otherwise("small").alias("effect_size"),
     )
-    return output.publish("kruskal_wallis", results)
 
 
-def run_stability(
-    features: CustomerFeatures,
-    output: TableStore,
-    k: int = STABILITY_CLUSTERS,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Fit k-means to each subsample, and publish how well every two fits agree where they meet."""
-    points = features.points
+def _stability(points: Points, k: int, seed: int) -> tuple[DataFrame, list[np.ndarray]]:
+    """The agreement of every two fits, and the centres of all fits."""
     samples = exact_samples(points.rows, "id", N_SUBSAMPLES, SUBSAMPLE_SHARE, seed)
     fits = KMeansFitter(points, seed, samples).fit([k])
     centers = {sample + 1: fit.centers for (sample, _), fit in fits.items()}
     pairs = local_table(
-        output.spark,
+        points.rows.sparkSession,
         [(a, b, centers[a].tolist(), centers[b].tolist()) for a, b in combinations(centers, 2)],
         "sample_a int, sample_b int, centers_a array<array<double>>,"
         " centers_b array<array<double>>",
@@ -129,7 +214,7 @@ def run_stability(
     )
     results = with_totals(compared, mean_ari=F.avg("ari"), std_ari=F.stddev_pop("ari"))
     verdict = F.when(F.col("mean_ari") >= MIN_STABLE_ARI, "STABLE").otherwise("UNSTABLE")
-    return output.publish("segment_stability", results.withColumn("verdict", verdict))
+    return results.withColumn("verdict", verdict), list(centers.values())
 
 
 def _label_crossings(
@@ -168,26 +253,14 @@ def segment_profile(
     features = CustomerFeatures.at(spark, source)
     states = features.extracts["raw_customers"].select("customer_id", "customer_state")
     customers = features.in_segments(features.complete, segments).join(states, "customer_id")
-    profile = profile_segments(materialize(customers), {"top_state": "customer_state"})
-
-    compared = [short for short in PROFILE_NAMES.values() if short != "frequency"]
-    ranges = {short: F.array(F.min(f"{short}_mean"), F.max(f"{short}_mean")) for short in compared}
-    return with_totals(profile, **ranges).selectExpr(
-        *profile.columns,
-        *(
-            f"({short}_mean - {short}[0]) / ({short}[1] - {short}[0] + 1e-9) AS {short}_scaled"
-            for short in compared
-        ),
-    )
+    return _scaled_profile(materialize(customers))
 
 
 def segment_feature_quartiles(
     spark: SparkSession, source: str, segments: DataFrame | None = None
 ) -> DataFrame:
     """Box-plot figures per segment for delay, review score, freight share and instalments."""
-    customers = _tested_customers(CustomerFeatures.at(spark, source), segments)
-    values = long_form(customers, TESTED_FEATURES, ["segment"])
-    return quantiles.box_plots(values, ["segment", "feature"])
+    return _quartiles(_tested_customers(CustomerFeatures.at(spark, source), segments))
 
 
 def segment_kruskal_wallis(
@@ -202,8 +275,8 @@ def segment_silhouette(
     spark: SparkSession, source: str, segments: DataFrame | None = None
 ) -> DataFrame:
     """How well separated the segments are, by their estimated mean silhouette."""
-    scores = ClusterQuality(_segment_points(spark, source, segments), DEFAULT_SEED).silhouettes()
-    return scores.drop("labeling").withColumnsRenamed({"label": "segment", "n": "n_customers"})
+    quality = ClusterQuality(_segment_points(spark, source, segments), DEFAULT_SEED)
+    return _by_segment(quality.silhouettes())
 
 
 def segment_davies_bouldin(
@@ -211,8 +284,7 @@ def segment_davies_bouldin(
 ) -> DataFrame:
     """How compact and how far apart the segments are, by the exact Davies-Bouldin index."""
     quality = ClusterQuality(_segment_points(spark, source, segments), DEFAULT_SEED, panel_size=0)
-    scores = quality.davies_bouldin()
-    return scores.drop("labeling").withColumnsRenamed({"label": "segment", "n": "n_customers"})
+    return _by_segment(quality.davies_bouldin())
 
 
 def customer_subsamples(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.concurrency import in_parallel
 from cartloom.functions.numbers import tie_key
-from cartloom.kernels.linkage import cut
-from cartloom.operators.frames import local_table, ordered_list, union_all
+from cartloom.operators.frames import ordered_list, union_all
+from cartloom.operators.hierarchy import cut_hierarchy
 from cartloom.operators.ranking import top_overall, top_per_group
 from cartloom.plans.taxonomy.similarity import MEASURES, PAIR, CoPurchases, product_categories
 from cartloom.plans.warehouse.tables import without_resent
 from cartloom.sources.extracts import Extracts
+from cartloom.sources.scratch import materialize
 from cartloom.sources.store import TableStore
 
 N_GROUPS = 10
@@ -55,16 +58,14 @@ def run_rollup(extracts: Extracts, output: TableStore, n_groups: int = N_GROUPS)
 def compare_measures(extracts: Extracts, output: TableStore, n_groups: int = N_GROUPS) -> None:
     """Store the co-purchase counts, each measure's groups, and their lifts with the ``winner``."""
     purchases = CoPurchases(extracts)
-    names = purchases.categories
-    labels = local_table(
-        extracts.spark,
-        [
-            (measure, name, int(label) + 1)
-            for measure, merges in purchases.hierarchies.items()
-            for name, label in zip(names, cut(merges, len(names), n_groups), strict=True)
-        ],
-        "measure string, product_category_name string, category_group_id bigint",
-    )
+
+    def grouped_by(measure: str) -> DataFrame:
+        members = cut_hierarchy(purchases.categories, purchases.hierarchy(measure), n_groups)
+        numbered = top_overall(members.select("group").distinct(), ["group"], n_groups)
+        labels = members.join(numbered, "group").selectExpr(f"'{measure}'", "name", "bigint(rank)")
+        return materialize(labels.toDF("measure", *MAPPING_COLUMNS))
+
+    labels = union_all(in_parallel(extracts.spark, *(partial(grouped_by, m) for m in MEASURES)))
     validations = union_all(
         validate_grouping(purchases.pairs, labels.where(F.col("measure") == measure)).select(
             F.lit(measure).alias("measure"), "*"

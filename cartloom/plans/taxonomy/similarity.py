@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-import numpy as np
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.concurrency import shared_property
-from cartloom.functions.numbers import TIE_DECIMALS, cosine_of_counts, ratio_or_zero
-from cartloom.kernels.linkage import Merge, ward_merges
-from cartloom.operators.baskets import as_members
-from cartloom.operators.cooccurrence import array_pairs, both_directions
-from cartloom.operators.frames import collect_bounded, local_table
-from cartloom.operators.vocabulary import CountMatrix
+from cartloom.concurrency import in_parallel
+from cartloom.functions.numbers import cosine_of_counts, ratio_or_zero
+from cartloom.operators.baskets import WHOLE_POPULATION, Baskets
+from cartloom.operators.cooccurrence import both_directions, count_pairs, meetings
+from cartloom.operators.frames import union_all
+from cartloom.operators.hierarchy import ward_hierarchy
 from cartloom.plans.warehouse.tables import is_delivered
 from cartloom.sources.extracts import Extracts
 from cartloom.sources.scratch import materialize
 
 MEASURES = ("cosine", "jaccard")
-# Spark reduces the orders to a matrix over the taxonomy, which is then merged in one place.
-MAX_CATEGORIES = 2000
-
 PAIR = ["category_a", "category_b"]
 
 
@@ -44,10 +41,12 @@ class CoPurchases:
         lines = order_categories(
             extracts["raw_orders"], extracts["raw_order_items"], extracts["raw_products"]
         )
-        counts = CountMatrix.of_members(as_members(lines, "order_id", "category")).itemsets()
-        counts = materialize(counts.withColumnsRenamed({"item_a": PAIR[0], "item_b": PAIR[1]}))
-        self._singles = counts.where("category_a = category_b")
-        self.pairs = counts.where("category_a < category_b").drop("scope")
+        baskets = Baskets.of(lines, "order_id", "category").with_frequent_items(1)
+        self._singles = baskets.items
+        self.categories = baskets.items.select(F.col("item").alias("category"))
+        """The categories that were bought."""
+        counts = count_pairs(baskets, lambda pair: pair.n_both > 0).drop("scope")
+        self.pairs = materialize(counts.withColumnsRenamed({"item_a": PAIR[0], "item_b": PAIR[1]}))
         """The category pairs that share an order: ``n_a``, ``n_b``, ``n_both``, ``n_baskets``."""
 
     def similarities(self) -> DataFrame:
@@ -65,12 +64,10 @@ class CoPurchases:
         profiles = links.groupBy("category").agg(
             F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.count("*").alias("degree")
         )
-        around = links.groupBy("neighbor").agg(
-            F.sort_array(F.collect_list(F.struct("category", "weight"))).alias("linked")
-        )
+        around = links.toDF("item", "basket", "weight").withColumn("scope", F.lit(WHOLE_POPULATION))
         overlaps = (
-            array_pairs(around, "linked")
-            .groupBy(F.col("a.category").alias(PAIR[0]), F.col("b.category").alias(PAIR[1]))
+            meetings(around)
+            .groupBy(F.col("a.item").alias(PAIR[0]), F.col("b.item").alias(PAIR[1]))
             .agg(F.sum(F.expr("a.weight * b.weight")).alias("dot"), F.count("*").alias("shared"))
         )
         shared = F.coalesce("shared", F.lit(0))
@@ -88,33 +85,14 @@ class CoPurchases:
             )
         )
 
-    @shared_property
-    def categories(self) -> list[str]:
-        """The names of all categories that were bought, ascending."""
-        rows = collect_bounded(self._singles, MAX_CATEGORIES, "leaf categories")
-        return sorted(row.category_a for row in rows)
-
-    @shared_property
-    def hierarchies(self) -> dict[str, list[Merge]]:
-        """Per measure, the Ward merges of :attr:`categories` at distance 1 - similarity."""
-        size = len(self.categories)
-        places = {name: place for place, name in enumerate(self.categories)}
-        measured = self.pairs.withColumns(_measures()).select(*PAIR, *MEASURES)
-        rows = collect_bounded(measured, size * size, "category pairs")
-        first, second = ([places[row[side]] for row in rows] for side in PAIR)
-        hierarchies = {}
-        for measure in MEASURES:
-            distances = np.ones((size, size))
-            distances[first, second] = distances[second, first] = [1 - row[measure] for row in rows]
-            hierarchies[measure] = ward_merges(distances, np.ones(size), TIE_DECIMALS)
-        return hierarchies
+    def hierarchy(self, measure: str) -> DataFrame:
+        """The Ward merges of the categories at distance 1 - similarity."""
+        return ward_hierarchy(self.categories, self.pairs.select(*PAIR, _measures()[measure]))
 
     def _every_pair(self) -> DataFrame:
-        """The rows of a similarity matrix. Its size follows the taxonomy, not the sales."""
-        entries = F.sort_array(F.collect_list(F.struct("category_a", "n_a"))).alias("taxonomy")
-        pairs = array_pairs(self._singles.agg(entries), "taxonomy")
-        sides = pairs.select("a.category_a", "b.category_a", "a.n_a", "b.n_a")
-        return sides.toDF(*PAIR, "n_a", "n_b")
+        """The rows of a similarity matrix, made in tiles. Its size follows the taxonomy."""
+        pairs = meetings(self._singles.withColumn("basket", F.lit(0)))
+        return pairs.select("a.item", "b.item", "a.n", "b.n").toDF(*PAIR, "n_a", "n_b")
 
 
 def _measures() -> dict[str, Column]:
@@ -135,14 +113,15 @@ def category_profile_similarity(spark: SparkSession, source: str) -> DataFrame:
 def category_merge_tree(spark: SparkSession, source: str) -> DataFrame:
     """The Ward hierarchy of leaf categories under both measures: the data of a dendrogram."""
     purchases = CoPurchases(Extracts(spark, source))
-    names = purchases.categories
-    return local_table(
-        spark,
-        [
-            (measure, step, names[merge.left], names[merge.right], merge.height, merge.size)
-            for measure, merges in purchases.hierarchies.items()
-            for step, merge in enumerate(merges, start=1)
-        ],
-        "measure string, step int, left_cluster string, right_cluster string, height double,"
-        " n_categories int",
+    trees = in_parallel(spark, *(partial(purchases.hierarchy, measure) for measure in MEASURES))
+    return union_all(
+        tree.select(
+            F.lit(measure).alias("measure"),
+            F.col("step").cast("int"),
+            F.col("left").alias("left_cluster"),
+            F.col("right").alias("right_cluster"),
+            "height",
+            F.col("size").cast("int").alias("n_categories"),
+        )
+        for measure, tree in zip(MEASURES, trees, strict=True)
     )

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartloom.kernels import boxes, graphs, linkage, votes
+from cartloom.kernels import boxes, graphs, linkage, masks, votes
 from tests import brute_force
 
 generated = settings(deadline=None, database=None, derandomize=True, max_examples=40)
@@ -56,7 +56,7 @@ def test_smallest_connected_node(edges):
 @given(seeds, st.integers(2, 12))
 def test_ward_heights_add_up_to_the_total_sum_of_squares(seed, n_points):
     points = np.random.default_rng(seed).integers(0, 4, (n_points, 2)).astype(float)
-    merges = linkage.ward_merges(brute_force.distances(points, points), np.ones(n_points), 9)
+    merges = linkage.ward_merges(points, np.ones(n_points), 9)
     for n_clusters in range(1, n_points + 1):
         within = brute_force.sum_of_squares(points, linkage.cut(merges, n_points, n_clusters))
         spent = sum(merge.height**2 / 2 for merge in merges[: n_points - n_clusters])
@@ -93,3 +93,14 @@ def test_votes_equal_a_plain_sum(owned, lists):
     )
     found = votes.best_per_user(holdings, neighbors, k=2, tie_decimals=9).to_pylist()
     assert {row["user"]: [one["item"] for one in row["entries"]] for row in found} == expected
+
+
+def test_skipping_hopeless_chunks_loses_no_similar_mask():
+    rng = np.random.default_rng(0)
+    bits = rng.integers(1, 256, (7000, 2)).astype(np.uint64)
+    sizes = np.bitwise_count(bits).sum(axis=1).astype(int) + rng.integers(0, 60, len(bits))
+    found = masks.most_similar(bits[:300], sizes[:300], bits, sizes, 3, 9)
+    shared = np.bitwise_count(bits[:300, None] & bits).sum(axis=2)
+    scores = (shared / np.sqrt(np.outer(sizes[:300], sizes))).round(9)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
+    assert set(zip(*found, strict=True)) == {(row, one) for row in range(300) for one in best[row]}

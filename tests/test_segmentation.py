@@ -5,16 +5,23 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from cartloom.kernels.centers import moments
+from cartloom.operators import ward
 from cartloom.operators.cluster_quality import ClusterQuality
 from cartloom.operators.frames import local_table
-from cartloom.operators.kmeans import KMeansFitter
+from cartloom.operators.kmeans import Clusters, KMeansFitter
 from cartloom.operators.points import Points
 from cartloom.plans.segmentation import clustering, density, validation
-from cartloom.plans.segmentation.assignments import stored_segments
+from cartloom.plans.segmentation.assignments import (
+    OTHER_SEGMENT_NAME,
+    SEGMENT_NAMES,
+    stored_segments,
+)
 from cartloom.plans.segmentation.features import (
     COMPONENTS,
     SCALED_FEATURES,
     CustomerFeatures,
+    delivery_delay,
     run_projection,
 )
 from cartloom.sources.store import TableStore
@@ -82,7 +89,7 @@ def test_segments_are_settled_well_separated_and_named(segmented, features, matr
     named = assignments.join(features.scaled, "customer_id").toPandas()
     for _, members in named.groupby("cluster_id"):
         region = min(members["region"].mode(), default=None)
-        name = clustering.SEGMENT_NAMES.get(region, clustering.OTHER_SEGMENT_NAME)
+        name = SEGMENT_NAMES.get(region, OTHER_SEGMENT_NAME)
         assert set(members["cluster_label"]) == {name}
         namesakes = named.loc[named["cluster_label"] == name, "cluster_id"].nunique()
         assert set(members["label_unique"]) == {namesakes == 1}
@@ -94,6 +101,26 @@ def test_stored_segments_replace_regions(segmented, features, output):
     assert {row.n_segments for row in results} == {sum(size >= 5 for size in sizes)}
 
 
+def test_validation_agrees_with_the_stored_centres(
+    spark, awkward, segmented, features, output, matrix
+):
+    report = sorted(validation.run_cluster_validation(segmented, output).collect())
+    labels = brute_force.nearest_center(matrix, [row.center for row in report])
+    silhouettes = brute_force.silhouettes(matrix, labels)
+    customers = features.complete.join(delivery_delay(spark, awkward), "customer_id", "left")
+    spend, delays = by_customer(customers, "monetary", "delivery_delay_days").astype(float).T
+    for row in report:
+        own = labels == row.cluster_id
+        assert (row.n_customers, row.monetary_mean) == pytest.approx((own.sum(), spend[own].mean()))
+        assert row.silhouette == pytest.approx(silhouettes[own].mean(), abs=0.02)
+        known = delays[own & ~np.isnan(delays)]
+        assert row.delay_median == (pytest.approx(np.median(known)) if len(known) else None)
+        assert row.davies_bouldin == pytest.approx(brute_force.davies_bouldin(matrix, labels))
+        assert np.shape(row.refit_centers) == (5, len(report), 12)
+    test = output.read("kruskal_wallis").where("held_out").first()
+    assert {(row.h_statistic, row.verdict) for row in report} == {(test.h_statistic, "STABLE")}
+
+
 def test_ward_is_nearly_as_tight_as_kmeans(features, output, matrix, yardsticks):
     segments = clustering.run_ward(features, output)
     labels, sizes = by_customer(segments, "cluster_id", "cluster_size").T
@@ -197,3 +224,51 @@ def test_kmeans_on_few_distinct_points(spark):
     assert {k: sorted(fit.sizes) for (_, k), fit in fits.items()} == {2: [1, 502], 3: [1, 2, 500]}
     (revived,) = fitter.refine({(0, 2): np.array([[0.0], [99.0]])}, 1e-9).values()
     assert revived.sizes.all()
+
+
+def test_three_hundred_clusters_are_scored_exactly(spark):
+    labels = np.arange(1000) % 300
+    matrix = np.random.default_rng(1).normal(size=(1000, 3)) + labels[:, None] / 10
+    quality = ClusterQuality(labelled_points(spark, matrix, labels.tolist()), seed=1)
+    exact = brute_force.silhouettes(
+        matrix, labels
+    ).mean(), brute_force.davies_bouldin(matrix, labels)
+    assert quality.summary()[0][1:] == pytest.approx(exact)
+
+
+def test_panels_that_are_too_small_grow_until_the_error_is_tolerable(spark):
+    labels = np.arange(1500) % 3
+    matrix = np.random.default_rng(2).standard_t(2, (1500, 2)) + labels[:, None]
+    exact = brute_force.silhouettes(matrix, labels)
+    quality = ClusterQuality(labelled_points(spark, matrix, labels.tolist()), seed=1, panel_size=8)
+    for row in quality.silhouettes().collect():
+        assert row.silhouette == pytest.approx(exact[labels == row.label].mean(), abs=0.02)
+
+
+def test_a_slow_fit_takes_as_many_passes_as_it_needs(spark, monkeypatch):
+    matrix, passes = np.linspace(0, 1, 5000)[:, None], []
+    fitter = KMeansFitter(labelled_points(spark, matrix[:20], [0] * 20), seed=1)
+
+    def measure_in_memory(models):
+        passes.append(models)
+        return [Clusters.from_moments(at, moments(matrix, at)) for _, at in models]
+
+    monkeypatch.setattr(fitter, "_measure", measure_in_memory)
+    (fit,) = fitter.refine({(0, 12): matrix[:12]}, 1e-7).values()
+    assert len(passes) > 100 and fit.has_settled(1e-7)
+
+
+@pytest.mark.parametrize(("seed", "looseness"), [(0, 1.08), (1, 1.08), (2, 1.0)])
+def test_ward_stays_tight_without_obvious_clusters(spark, monkeypatch, seed, looseness):
+    monkeypatch.setattr(ward, "MAX_LOOSENESS", looseness)
+    matrix = np.random.default_rng(seed).normal(size=(2500, 3))
+    points = labelled_points(spark, matrix, [0] * len(matrix))
+    fitter = KMeansFitter(points, seed)
+    label, merges = ward.ward_labels(points, fitter.micro_clusters[0], fitter.fit([5])[0, 5], seed)
+    labels = np.array([row[1] for row in sorted(points.rows.select("id", label).collect())])
+
+    within = brute_force.sum_of_squares(matrix, labels)
+    assert within <= 1.1 * brute_force.sum_of_squares(matrix, brute_force.best_kmeans(matrix, 5, 5))
+    undone = sum(merge.height**2 / 2 for merge in merges[-4:])
+    assert within + undone == pytest.approx(np.square(matrix - matrix.mean(axis=0)).sum())
+    assert len(merges) >= 30

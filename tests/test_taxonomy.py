@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+from itertools import combinations
 from pathlib import Path
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartloom.operators import hierarchy
 from cartloom.operators.frames import local_table
 from cartloom.plans.definitions import definition_sql
 from cartloom.plans.taxonomy import groups, rollup, similarity
@@ -15,6 +19,7 @@ from cartloom.sources.extracts import Extracts
 from cartloom.sources.store import MissingTableError, TableStore
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.datasets import line, order, write_extracts
 
 LINES_PER_CATEGORY = """
 SELECT product_category_name, count(*)
@@ -46,6 +51,42 @@ def test_merge_tree(spark, awkward, trees):
     assert_same_rows(rows_of(similarity.category_merge_tree(spark, awkward)), expected)
 
 
+def test_rounds_of_mutual_neighbours_keep_the_tie_order(spark, monkeypatch):
+    monkeypatch.setattr(hierarchy, "SMALL_GRAPH", 22)
+    rng, names = random.Random(0), [f"c{number:02}" for number in range(30)]
+    similar = {
+        pair: rng.choice([0.25, 0.5]) for pair in rng.sample(list(combinations(names, 2)), 14)
+    }
+    merges = hierarchy.ward_hierarchy(
+        local_table(spark, [(name,) for name in names], "name string"),
+        local_table(
+            spark, [(*pair, s) for pair, s in similar.items()], "a string, b string, s double"
+        ),
+    )
+    expected = brute_force.ward(
+        {pair: 1 - similar.get(pair, 0.0) for pair in combinations(names, 2)}
+    )
+    assert_same_rows(rows_of(merges), [(step, *one) for step, one in enumerate(expected, start=1)])
+
+
+def test_three_thousand_categories_are_rolled_up_and_their_pairs_are_spread(spark, tmp_path):
+    names = [f"{number:04}" for number in range(3000)]
+    folder = write_extracts(
+        tmp_path,
+        raw_products=[{"product_id": name, "product_category_name": name} for name in names],
+        raw_orders=[order(name[:3], "c") for name in names[::10]],
+        raw_order_items=[line(name[:3], int(name), name) for name in names],
+    )
+    grouped = rollup.category_rollup(spark, folder).select(*rollup.MAPPING_COLUMNS).collect()
+    assert sorted(name for name, _ in grouped) == names
+    assert len({group for _, group in grouped}) == 10
+    assert len({(name[:3], group) for name, group in grouped}) == 300
+
+    pairs = similarity.CoPurchases(Extracts(spark, folder))._every_pair()
+    per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 * 2999 // 2 and max(per_task) < 0.4 * sum(per_task)
+
+
 def ten_groups(merges):
     members = {name: {name} for merge in merges for name in merge[:2]}
     for left, right, *_ in merges[:-9]:
