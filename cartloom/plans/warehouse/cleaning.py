@@ -19,6 +19,7 @@ from cartloom.sources.extracts import Extracts
 from cartloom.sources.store import Snapshot, TableStore, Transaction
 
 CLEANED_DIMENSIONS = ("dim_customers", "dim_sellers", "dim_products")
+REPORT, STEP_COUNTS = "cleaning_report", "cleaning_step_counts"
 KEY = "order_item_key"
 KEY_FORMAT = r"\A[0-9a-f]{32}-[0-9]+\z"
 
@@ -34,19 +35,18 @@ def run_cleaning(store: TableStore) -> DataFrame:
     """Clean the stored dimensions and facts in one commit, recreate the views, return the facts.
 
     A warehouse that is already clean is left alone: removing a control character can uncover a
-    space, which a second pass would then remove as well.
+    space, which a second pass would then remove as well. The rows that each step changed are
+    committed with the tables, so a run that stopped before its report writes it when run again.
     """
-    counts: list[list[StepCount]] = []
     with store.transaction() as draft:
         draft.require(*tables.TABLE_COLUMNS)
         if CLEANED_FROM not in draft.notes:
             dimensions = (partial(_clean_dimension, draft, name) for name in CLEANED_DIMENSIONS)
             counts = in_parallel(store.spark, partial(_clean_facts, draft), *dimensions)
             draft.notes[CLEANED_FROM] = draft.version - 1
-    if counts:
-        steps = [step for table in counts for step in table]
-        report = local_table(store.spark, steps, "table_name string, step string, n_rows bigint")
-        store.reports.publish("cleaning_report", report)
+            draft.notes[STEP_COUNTS] = [step for table in counts for step in table]
+    schema = "table_name string, step string, n_rows bigint"
+    store.reports.publish(REPORT, local_table(store.spark, draft.notes[STEP_COUNTS], schema))
     StoredWarehouse(draft).register_views()
     return draft.read(tables.FACTS)
 

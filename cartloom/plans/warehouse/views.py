@@ -33,6 +33,26 @@ def product_dimension(spark: SparkSession, source: str) -> DataFrame:
     return open_warehouse(spark, source).dimension("dim_products")
 
 
+def imputed_products(spark: SparkSession, source: str) -> DataFrame:
+    """Every product value that cleaning fills in, as text, beside what the extract held."""
+    extracts = Extracts(spark, source)
+    products, measures = extracts["raw_products"], tables.PRODUCT_MEASURES
+    numbers = {name: text.whole_number(F.col(name)) for name in measures}
+    filled = tables.named_categories() | tables.filled_measures(products.withColumns(numbers))
+    translated = products.join(extracts["category_translation"], "product_category_name", "left")
+    loaded = translated.withColumn("raw", F.struct(*filled)).withColumns(numbers)
+    values = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col("raw")[name].alias("raw_value"),
+            value.cast("string").alias("filled_value"),
+            text.is_blank(F.col(name)).alias("gap"),
+        )
+        for name, value in filled.items()
+    )
+    return loaded.select("product_id", F.inline(F.array(*values))).where("gap").drop("gap")
+
+
 def product_baskets(spark: SparkSession, source: str) -> DataFrame:
     """Each delivered order's set of products."""
     return open_warehouse(spark, source).product_baskets()

@@ -156,3 +156,16 @@ def test_filters_and_columns_reach_the_scan(spark, awkward, capsys):
     assert "EqualTo(order_status,delivered)" in plan
     assert "ReadSchema: struct<order_id:string,order_status:string>" in plan
     assert "struct<order_id:string,product_id:string,freight_value:decimal(10,2)>" in plan
+
+
+def test_cleaning_that_stopped_after_its_commit_reports_on_the_rerun(spark, small, tmp_path):
+    def crash(*_):
+        raise RuntimeError("stopped halfway")
+
+    load.run_calendar_load(Extracts(spark, str(tmp_path)), small)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="halfway"):
+        patch.setattr(TableStore, "publish", crash)
+        cleaning.run_cleaning(small)
+    cleaning.run_cleaning(small)
+    steps = rows_of(small.reports.read(cleaning.REPORT))
+    assert (tables.FACTS, "delete_negative_freight", 1) in steps
