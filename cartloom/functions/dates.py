@@ -26,6 +26,13 @@ def in_payday_window(date: Column) -> Column:
     return (F.day(date) >= PAYDAY_FROM) | (F.day(date) <= PAYDAY_UNTIL)
 
 
+def in_peak_shopping(date: Column) -> Column:
+    """Whether the date lies from Black Friday, after November's fourth Thursday, to Christmas."""
+    year = F.year(date)
+    fourth_thursday = F.next_day(F.make_date(year, F.lit(11), F.lit(21)), "Thursday")
+    return (date > fourth_thursday) & (date <= F.make_date(year, F.lit(12), F.lit(25)))
+
+
 def days_between(start: str, end: str) -> Column:
     """Days of 86400 seconds from one zone-less timestamp to another, with their fraction."""
     seconds = (F.col(end) - F.col(start)).cast("decimal(19,6)")

@@ -8,22 +8,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartloom.functions.numbers import exact, fraction_key, ratio_or_zero, reaches_share
+from cartloom.functions.numbers import (
+    TIE_DECIMALS,
+    exact,
+    fraction_key,
+    ratio_or_zero,
+    reaches_share,
+)
 from cartloom.operators.cooccurrence import both_directions
 
 RULE = ["antecedent", "consequent"]
 CORE_MEASURES = ["support", "confidence", "lift"]
 
 
-def with_support(pairs: DataFrame, min_support: float | Decimal, min_baskets: int = 1) -> DataFrame:
-    """The counted ``pairs`` that lie in enough baskets, by share and by number."""
+class Trial(NamedTuple):
+    """What mining at one setting of the thresholds yields."""
+
+    min_support: Decimal
+    min_confidence: Decimal
+    frequent_itemsets: int = 0
+    n_rules: int = 0
+    average_lift: float = 0.0
+
+
+def has_support(min_support: float | Decimal, min_baskets: int = 1) -> Column:
+    """Whether a counted pair lies in enough baskets, by share and by number."""
     n_both = F.col("n_both")
-    common = reaches_share(n_both, F.col("n_baskets"), min_support)
-    return pairs.where(common & (n_both >= min_baskets))
+    return reaches_share(n_both, F.col("n_baskets"), min_support) & (n_both >= min_baskets)
+
+
+def with_support(pairs: DataFrame, min_support: float | Decimal, min_baskets: int = 1) -> DataFrame:
+    """The counted ``pairs`` that pass :func:`has_support`."""
+    return pairs.where(has_support(min_support, min_baskets))
 
 
 def pair_rules(pairs: DataFrame, min_confidence: float | Decimal) -> DataFrame:
@@ -124,8 +146,54 @@ def threshold_sweep(
     )
 
 
+def threshold_trials(
+    itemsets: DataFrame, supports: Sequence[float], confidences: Sequence[float]
+) -> list[Trial]:
+    """Every setting of a grid, from the single items and pairs that its loosest support admits."""
+    n_both = F.col("n_both")
+    confident = (reaches_share(n_both, F.col(n), F.col("min_confidence")) for n in ("n_a", "n_b"))
+    n_rules = F.when(F.expr("item_a != item_b"), sum(one.cast("int") for one in confident))
+    lift = n_both / F.col("n_a") * F.col("n_baskets") / F.col("n_b")
+    counted = (
+        itemsets.withColumn("min_support", each_threshold(supports))
+        .where(reaches_share(n_both, F.col("n_baskets"), F.col("min_support")))
+        .withColumn("min_confidence", each_threshold(confidences))
+        .groupBy("min_support", "min_confidence")
+        .agg(
+            F.count("*"),
+            F.zeroifnull(F.sum(n_rules)),
+            ratio_or_zero(F.sum(n_rules * lift), F.sum(n_rules)),
+        )
+    )
+    found = {row[:2]: row for row in counted.collect()}
+    grid = product(*([Decimal(str(value)) for value in axis] for axis in (supports, confidences)))
+    return [Trial(*found.get(setting, setting)) for setting in grid]
+
+
+def best_trial(trials: Sequence[Trial], max_useful_rules: int) -> Trial:
+    """The trial with most rules, preferring one whose rules are few enough to be useful.
+
+    Ties go to the higher mean lift, then the higher support, then the lower confidence.
+    """
+    return max(
+        trials,
+        key=lambda trial: (
+            1 <= trial.n_rules <= max_useful_rules,
+            trial.n_rules,
+            round(trial.average_lift, TIE_DECIMALS),
+            trial.min_support,
+            -trial.min_confidence,
+        ),
+    )
+
+
 def each_threshold(thresholds: Sequence[float]) -> Column:
-    """One row per threshold from 0 to 1, as a decimal with as many places as the finest needs."""
-    places = max(-Decimal(str(threshold)).as_tuple().exponent for threshold in thresholds)
-    kind = f"decimal({places + 1},{places})"
+    """One row per threshold, as a decimal of :func:`threshold_type`."""
+    kind = threshold_type(thresholds)
     return F.explode(F.array(*(exact(threshold).cast(kind) for threshold in thresholds)))
+
+
+def threshold_type(thresholds: Sequence[float]) -> str:
+    """The decimal type with as many places as the finest of some thresholds from 0 to 1 needs."""
+    places = max(-Decimal(str(threshold)).as_tuple().exponent for threshold in thresholds)
+    return f"decimal({places + 1},{places})"

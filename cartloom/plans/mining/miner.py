@@ -4,20 +4,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.concurrency import shared_property
-from cartloom.functions.numbers import reaches_share, tie_key
+from cartloom.functions.dates import in_peak_shopping
 from cartloom.operators import rules
 from cartloom.operators.baskets import WHOLE_POPULATION, Baskets
+from cartloom.operators.frames import local_table
 from cartloom.operators.itemsets import apriori_pairs, singles_and_pairs
 from cartloom.operators.vocabulary import CountMatrix
 from cartloom.plans.warehouse.model import Warehouse, open_warehouse
 from cartloom.sources.scratch import materialize
 
 # The calendar attributes that category rules can be conditioned on.
-DAY_TRAITS = ("is_holiday", "season", "quarter", "monthnumber", "is_weekend", "payday_window")
+DAY_TRAITS = (
+    "is_holiday",
+    "season",
+    "quarter",
+    "monthnumber",
+    "is_weekend",
+    "payday_window",
+    "peak_shopping",
+)
 
 
 @dataclass(frozen=True)
@@ -76,6 +85,7 @@ class Miner:
         baskets = self.warehouse.with_calendar(
             lines.groupBy("order_id", "orderdate").agg(groups), keep_outside=True
         )
+        baskets = baskets.withColumn("peak_shopping", in_peak_shopping(F.col("orderdate")))
         return materialize(baskets.groupBy("items", *DAY_TRAITS).count())
 
     def category_baskets(self, condition: Column | None = None) -> DataFrame:
@@ -109,43 +119,26 @@ class Miner:
         loosest = min(self.settings.trial_supports)
         return materialize(singles_and_pairs(self.frequent_product_baskets, loosest))
 
-    def _trial_rule_counts(self) -> DataFrame:
+    @shared_property
+    def _trials(self) -> list[rules.Trial]:
+        """The whole grid, counted in one pass over the itemsets of the loosest setting."""
         supports, confidences = self.settings.trial_supports, self.settings.trial_confidences
-        loosest = rules.pair_rules(self._trial_itemsets, min(confidences))
-        return rules.threshold_sweep(loosest, supports, confidences)
+        return rules.threshold_trials(self._trial_itemsets, supports, confidences)
 
-    @shared_property
-    def product_thresholds(self) -> Row:
-        """The trial with most rules, preferring one whose rules are few enough to be useful."""
-        preference = [
-            F.col("n_rules").between(1, self.settings.max_useful_rules).desc(),
-            F.desc("n_rules"),
-            tie_key(F.col("average_lift")).desc(),
-            F.desc("min_support"),
-            F.asc("min_confidence"),
-        ]
-        return self._trial_rule_counts().orderBy(*preference).first()
+    @property
+    def product_thresholds(self) -> rules.Trial:
+        """The trial that :func:`~cartloom.operators.rules.best_trial` chooses."""
+        return rules.best_trial(self._trials, self.settings.max_useful_rules)
 
     def product_trials(self) -> DataFrame:
         """Itemsets, rules and mean lift per trial setting, with the ``selected`` one marked."""
-        chosen, supports = self.product_thresholds, self.settings.trial_supports
-        itemsets = (
-            self._trial_itemsets.withColumn("min_support", rules.each_threshold(supports))
-            .where(reaches_share(F.col("n_both"), F.col("n_baskets"), F.col("min_support")))
-            .groupBy("min_support")
-            .count()
-        )
-        selected = (F.col("min_support") == chosen.min_support) & (
-            F.col("min_confidence") == chosen.min_confidence
-        )
-        trials = self._trial_rule_counts().join(itemsets, "min_support", "left")
-        return trials.select(
-            "min_support",
-            "min_confidence",
-            F.coalesce("count", F.lit(0)).alias("frequent_itemsets"),
-            "n_rules",
-            "average_lift",
-            selected.alias("selected"),
+        chosen, settings = self.product_thresholds, self.settings
+        return local_table(
+            self.warehouse.spark,
+            [(*trial, trial is chosen) for trial in self._trials],
+            f"min_support {rules.threshold_type(settings.trial_supports)},"
+            f" min_confidence {rules.threshold_type(settings.trial_confidences)},"
+            " frequent_itemsets bigint, n_rules bigint, average_lift double, selected boolean",
         )
 
     def product_rules(self) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.operators.baskets import Baskets
-from cartloom.operators.frames import union_all
+from cartloom.concurrency import in_parallel, shared_property
+from cartloom.functions.numbers import add_up, reaches_share
+from cartloom.operators.baskets import BASKET, Baskets
 from cartloom.operators.rules import (
     CORE_MEASURES,
     all_measures,
+    has_support,
     pair_rules,
     rank_consequents,
     with_support,
@@ -35,10 +37,19 @@ class SegmentMiner:
         self._segments = segments_or_regions(miner.warehouse, segments)
         lines = miner.warehouse.product_lines("customer_id").join(self._segments, "customer_id")
         self._all_baskets = Baskets.of(lines, "order_id", "product_id", "segment")
+
+    @shared_property
+    def _itemsets(self) -> DataFrame:
         kept = self._all_baskets.with_frequent_items(
             self._settings.min_repeats, most=self._settings.products_per_segment
         )
-        self._itemsets = materialize(CountMatrix.of_members(kept.members).itemsets())
+        return materialize(CountMatrix.of_members(kept.members).itemsets())
+
+    def _basket_counts(self) -> DataFrame:
+        """Every segment as ``scope``, with or without baskets, and their number ``n``."""
+        orders = self._all_baskets.members.select(*BASKET).distinct().select("scope", F.lit(1))
+        rows = orders.union(self._segments.select("segment", F.lit(0))).toDF("scope", "n")
+        return materialize(rows.groupBy("scope").agg(F.sum("n").alias("n")))
 
     def _frequent_itemsets(self) -> DataFrame:
         support, repeats = self._settings.product_support, self._settings.min_repeats
@@ -60,21 +71,25 @@ class SegmentMiner:
 
     def summary(self) -> DataFrame:
         """Per segment, with or without rules: baskets, products, support, itemsets and rules."""
-        products, one = self._itemsets.where("item_a = item_b"), F.lit(1)
-        contributions = [
-            ("baskets_before", self._segments.withColumnRenamed("segment", "scope"), F.lit(0)),
-            ("baskets_before", self._all_baskets.sizes(), one),
-            ("baskets_after", products.select("scope", "n_baskets").distinct(), F.col("n_baskets")),
-            ("products_kept", products, one),
-            ("frequent_itemsets", self._frequent_itemsets(), one),
-            ("n_rules", self.rules(), one),
-        ]
-        counts = union_all(
-            frame.select("scope", F.lit(figure), amount).toDF("segment", "figure", "amount")
-            for figure, frame, amount in contributions
+        itemsets, before = in_parallel(
+            self._segments.sparkSession, lambda: self._itemsets, self._basket_counts
+        )
+        n_both, settings, single = F.col("n_both"), self._settings, F.expr("item_a = item_b")
+        frequent = has_support(settings.product_support, settings.min_repeats)
+        confident = (
+            reaches_share(n_both, F.col(n), settings.min_confidence) for n in ("n_a", "n_b")
+        )
+        summary = (
+            itemsets.unionByName(before, allowMissingColumns=True)
+            .groupBy(F.col("scope").alias("segment"))
+            .agg(
+                F.sum("n").alias("baskets_before"),
+                F.zeroifnull(F.max("n_baskets")).alias("baskets_after"),
+                F.count_if(single).alias("products_kept"),
+                F.count_if(frequent).alias("frequent_itemsets"),
+                add_up(F.count_if(frequent & ~single & one) for one in confident).alias("n_rules"),
+            )
         )
-        figures = list(dict.fromkeys(figure for figure, _, _ in contributions))
-        summary = counts.groupBy("segment").pivot("figure", figures).sum("amount").fillna(0)
         adaptive = F.try_divide(F.lit(self._settings.min_repeats), "baskets_after")
         used = F.greatest(adaptive, F.lit(self._settings.product_support))
         return summary.withColumn("min_support", F.when(F.col("baskets_after") > 0, used))
@@ -85,13 +100,14 @@ def run_segment_mining(
 ) -> DataFrame:
     """Publish the segment rules with all measures, ranked, and summarised; return the ranked."""
     mined = SegmentMiner(miner, segments)
+    summary = mined.summary()
     measured = mined.rules().select(F.col("scope").alias("segment"), *all_measures())
     with output.transaction() as draft:
         draft.write_all(
             {
                 "segment_rules": measured,
                 RANKED_SEGMENT_RULES: mined.ranked_rules(),
-                SEGMENT_SUMMARY: mined.summary(),
+                SEGMENT_SUMMARY: summary,
             }
         )
     return draft.read(RANKED_SEGMENT_RULES)

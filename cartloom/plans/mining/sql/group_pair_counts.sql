@@ -4,7 +4,13 @@ WITH members AS (
     UNION ALL
     SELECT
         unnest([
-            season, if(is_holiday, 'holiday', 'non_holiday'), if(month(orderdate) > 9, 'q4', 'rest')
+            season, if(is_holiday, 'holiday', 'non_holiday'), if(month(orderdate) > 9, 'q4', 'rest'),
+            -- The peak begins once the latest Friday is November's 23rd or later.
+            if(
+                orderdate - ((isodow(orderdate) + 2) % 7)::INT >= make_date(year(orderdate), 11, 23)
+                AND orderdate <= make_date(year(orderdate), 12, 25),
+                'peak', 'off_peak'
+            )
         ]),
         order_id, group_name
     FROM $order_groups JOIN $orders_with_holiday USING (order_id)
