@@ -13,21 +13,24 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.operators.sampling import DEFAULT_SEED
+from cartloom.plans.mining.comparison import run_rule_comparison
+from cartloom.plans.mining.conditional import TOP_RULES
 from cartloom.plans.mining.handoff import run_handoff, run_rule_mining
 from cartloom.plans.mining.miner import Miner
 from cartloom.plans.mining.segments import run_segment_mining
 from cartloom.plans.rebuild import Rebuild
-from cartloom.plans.recommendation.cards import look_up_card, run_cards
+from cartloom.plans.recommendation.cards import look_up_card, look_up_lists, run_cards
 from cartloom.plans.recommendation.components import LIST_LENGTH
 from cartloom.plans.recommendation.diagnostics import run_multi_item_experiment
 from cartloom.plans.recommendation.evaluation import Evaluation, model_warehouse, run_evaluation
 from cartloom.plans.recommendation.handoff import StoredHandoff
 from cartloom.plans.recommendation.history import DEFAULT_CUTOFF, History
+from cartloom.plans.recommendation.related import related_products
 from cartloom.plans.recommendation.significance import run_significance
-from cartloom.plans.segmentation.assignments import stored_segments
+from cartloom.plans.segmentation.assignments import stored_segment_names, stored_segments
 from cartloom.plans.segmentation.clustering import run_comparison, run_segmentation
 from cartloom.plans.segmentation.features import CustomerFeatures
-from cartloom.plans.segmentation.validation import run_kruskal_wallis, run_stability
+from cartloom.plans.segmentation.validation import run_cluster_validation
 from cartloom.plans.taxonomy.groups import CURATED_NAMES, run_group_report, run_rename
 from cartloom.plans.taxonomy.rollup import derived_lookups, run_rollup
 from cartloom.plans.warehouse.audit import run_audit
@@ -54,6 +57,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "warehouse": {"required": True, "help": "location of the warehouse"},
     "output": {"required": True, "help": "location that the results are published in"},
     "rules": {"required": True, "help": "output of mine-rules and mine-segment-rules"},
+    "segmentation": {"required": True, "help": "output of segment"},
     "cards": {"required": True, "help": "output of build-cards"},
     "orders": {"required": True, "help": "folder in which order files arrive"},
     "items": {"required": True, "help": "folder in which order item files arrive"},
@@ -65,6 +69,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "names": {"type": json.loads, "default": CURATED_NAMES, "help": "names by group id, as JSON"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of all random draws"},
     "length": {"type": int, "default": LIST_LENGTH, "help": "products per recommendation list"},
+    "top": {"type": int, "default": TOP_RULES, "help": "rules to compare per condition"},
     "cutoff": {
         "type": datetime.date.fromisoformat,
         "default": DEFAULT_CUTOFF,
@@ -134,6 +139,13 @@ class Commands:
         miner = Miner.at(self._spark, warehouse)
         return run_segment_mining(miner, self._store(output), self._segments(segments))
 
+    def compare_rules(
+        self, warehouse: str, output: str, segments: str | None, top: int
+    ) -> DataFrame:
+        """Compare the top rules across holidays, seasons, peak shopping and segments."""
+        miner = Miner.at(self._spark, warehouse)
+        return run_rule_comparison(miner, self._store(output), self._segments(segments), top)
+
     def describe_rules(self, warehouse: str, rules: str, output: str) -> DataFrame:
         """Merge general and segment rules and describe their products."""
         mined = self._store(rules)
@@ -144,13 +156,10 @@ class Commands:
         run_segmentation(self._features(warehouse, extracts), self._store(output), seed)
         return self._store(output).read("cluster_profiles")
 
-    def validate_segments(
-        self, warehouse: str, extracts: str, output: str, segments: str | None, seed: int
-    ) -> DataFrame:
-        """Test whether k-means segments are stable, and whether the segments differ."""
-        features, store = self._features(warehouse, extracts), self._store(output)
-        run_stability(features, store, seed=seed)
-        return run_kruskal_wallis(features, store, self._segments(segments))
+    def validate_segments(self, segmentation: str, output: str, seed: int) -> DataFrame:
+        """Profile stored clusters, and test whether they are distinct and stable."""
+        report = run_cluster_validation(self._store(segmentation), self._store(output), seed)
+        return report.drop("center", "refit_centers")
 
     def compare_clusterings(
         self, warehouse: str, extracts: str, output: str, seed: int
@@ -182,12 +191,19 @@ class Commands:
         """Precompute every user's explained recommendations."""
         handoff = StoredHandoff(self._store(rules), self._segments(segments))
         history = History(model_warehouse(self._spark, warehouse), cutoff)
-        return run_cards(history, self._store(output), handoff)
+        names = stored_segment_names(self._store(segments)) if segments else None
+        return run_cards(history, self._store(output), handoff, names)
 
     def show_card(self, cards: str, user: str) -> DataFrame:
-        """Show one user's card; an unknown user gets the cold-start card."""
+        """Show one user's segment, lists and card; an unknown user gets the cold-start card."""
+        look_up_lists(self._store(cards), user).show(truncate=False, vertical=True)
         return look_up_card(self._store(cards), user)
 
+    def relate_products(self, warehouse: str, output: str) -> DataFrame:
+        """Precompute the related products of every product."""
+        related = related_products(self._spark, warehouse).orderBy("seed_id", "rank")
+        return self._store(output).publish("related_products", related)
+
     def cut_multi_item(self, extracts: str, output: str) -> DataFrame:
         """Copy the extracts, keeping only orders with several products."""
         return run_multi_item_subset(self._extracts(extracts), self._store(output))

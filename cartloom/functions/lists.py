@@ -12,10 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartloom.functions.binding import let
-from cartloom.functions.numbers import add_up, tie_key
+from cartloom.functions.numbers import add_up, fraction_key, tie_key
 
 # The damping constant of reciprocal rank fusion (Cormack, Clarke and Buettcher, 2009).
 RRF_OFFSET = 60
+# Short lists have a common denominator under this, so that their terms add as whole numbers.
 _FINEST_UNIT = 2**60
 
 
@@ -42,23 +43,40 @@ def top_up(entries: Column, filler: Column, k: int) -> Column:
 def reciprocal_rank_fusion(rankings: Sequence[Column], k: int, offset: int = RRF_OFFSET) -> Column:
     """Fuse arrays of up to ``k`` items into a list scored by the sum of 1 / (``offset`` + rank).
 
-    Ties go to the item met first. The terms are added as whole multiples of their common
-    denominator, so equal sums tie exactly; lists of over a dozen items make do with 60 bits.
+    Sums are compared as exact fractions, and ties go to the item met first.
     """
     divisors = range(offset + 1, offset + k + 1)
-    unit = min(math.lcm(*divisors), _FINEST_UNIT)
-    points = F.expr(f"array(0L, {', '.join(str(unit // divisor) for divisor in divisors)})")
+    unit = math.lcm(*divisors)
+
+    def in_common_units(ranks: list[Column]) -> Column:
+        points = F.expr(f"array(0L, {', '.join(str(unit // divisor) for divisor in divisors)})")
+        return -add_up(points[rank] for rank in ranks)
+
+    def as_fraction(ranks: list[Column]) -> Column:
+        def add(total: Column, rank: Column) -> Column:
+            divisor = offset + rank
+            longer = F.array(total[0] * divisor - total[1], total[1] * divisor)
+            return F.when(rank > 0, longer).otherwise(total)
+
+        def keyed(total: Column) -> Column:
+            return F.struct(fraction_key(total[0], total[1]), (total[0] / total[1]).alias("value"))
+
+        return F.aggregate(F.array(*ranks), F.expr("array(0L, 1L)"), add, keyed)
+
+    has_unit = unit <= _FINEST_UNIT
+    negated_sum = in_common_units if has_unit else as_fraction
 
     def ranked(arrays: Column) -> Column:
         def keyed(item: Column, met: Column) -> Column:
-            ranks = (F.array_position(arrays[number], item) for number in range(len(rankings)))
-            total = add_up(points[rank] for rank in ranks)
-            return F.struct((-total).alias("negated"), met, item.alias("item"))
+            ranks = [F.array_position(arrays[number], item) for number in range(len(rankings))]
+            return F.struct(negated_sum(ranks).alias("negated"), met, item.alias("item"))
 
         return F.sort_array(F.transform(F.array_distinct(F.flatten(arrays)), keyed))
 
-    best = F.slice(let(F.array(*rankings), ranked), 1, k)
-    return F.transform(best, lambda one: entry(one["item"], -one["negated"] / unit))
+    def scored(one: Column) -> Column:
+        return entry(one["item"], -(one["negated"] / unit if has_unit else one["negated"]["value"]))
+
+    return F.transform(F.slice(let(F.array(*rankings), ranked), 1, k), scored)
 
 
 def weighted_blend(lists: Sequence[Column], weights: Sequence[float], k: int) -> Column:

@@ -9,7 +9,7 @@ from cartloom.functions.lists import entry
 from cartloom.functions.numbers import add_up, cosine_of_counts, fraction_key, to_cents
 from cartloom.operators.baskets import Baskets
 from cartloom.operators.cooccurrence import Overlap, cosine_neighbors, count_pairs
-from cartloom.operators.ranking import top_of_large_groups, with_position
+from cartloom.operators.ranking import top_of_large_groups, top_overall, with_position
 from cartloom.operators.sampling import DEFAULT_SEED, uniform
 from cartloom.plans.recommendation.history import USER, History
 from cartloom.plans.warehouse.model import Warehouse, open_warehouse
@@ -17,6 +17,7 @@ from cartloom.sources.scratch import materialize
 from cartloom.sources.store import TableStore
 
 N_NEIGHBORS = 200
+N_BEST_SELLERS = 10
 N_PRICE_BANDS = 5
 # Approximate band boundaries are off by at most one in this many products.
 BOUNDARY_ACCURACY = 1000
@@ -145,6 +146,16 @@ def product_popularity(spark: SparkSession, source: str) -> DataFrame:
     return ranked.select(*overall.columns, in_group.alias("group_rank"))
 
 
+def best_sellers(spark: SparkSession, source: str, n: int = N_BEST_SELLERS) -> DataFrame:
+    """The ``n`` products with most units sold in the train half, with their English category."""
+    history = History(open_warehouse(spark, source))
+    sales = history.dated_lines().where(history.in_train).groupBy("product_id").count()
+    best = top_overall(sales, [-F.col("count"), "product_id"], n)
+    return best.join(history.warehouse.product_categories(), "product_id", "left").selectExpr(
+        "rank", "product_id", "count AS n_units", "product_category_name_english AS category_english"
+    )
+
+
 def product_price_buckets(spark: SparkSession, source: str) -> DataFrame:
     """Every sold product in one of five equally filled bands of mean selling price."""
     return price_bands(open_warehouse(spark, source))

@@ -16,7 +16,7 @@ from cartloom.plans.mining.miner import Miner
 from cartloom.plans.recommendation.catalogue import N_NEIGHBORS, content_neighbors, price_bands
 from cartloom.plans.recommendation.handoff import Handoff, MinedHandoff
 from cartloom.plans.recommendation.history import History
-from cartloom.sources.scratch import materialize, scratch_location
+from cartloom.sources.scratch import materialize
 
 LIST_LENGTH = 10
 ALL_USERS = "true"
@@ -45,7 +45,7 @@ class Components:
         self._spark = history.warehouse.spark
         self._audience = audience
         self._known = history.before_cutoff() if frozen else history.warehouse
-        self._handoff = handoff or MinedHandoff(self._known, scratch_location(self._spark, "rules"))
+        self._handoff = handoff or MinedHandoff(Miner(self._known))
         self._account = "last_train_account" if frozen else "last_account"
 
     @property
@@ -87,22 +87,29 @@ class Components:
     @shared_property
     def item_cf(self) -> DataFrame:
         """Products with the same buyers as the user's own, scored by summed cosine."""
-        neighbors = (
-            cosine_neighbors(self._buyers, N_NEIGHBORS)
-            .selectExpr("item AS source", "neighbor AS item", "similarity AS score", "rank")
-            .groupBy("source")
-            .agg(recommend.ranked_entries().alias("entries"))
-        )
         holdings = self._owned.withColumn("source", F.col("item"))
-        return self._by_similarity(holdings, materialize(neighbors))
+        return self._by_similarity(holdings, self.buyer_neighbors(N_NEIGHBORS))
 
     @shared_property
     def content(self) -> DataFrame:
         """Products in the same groups and price bands as the user's own."""
+        sources, neighbors = self.trait_neighbors(N_NEIGHBORS)
+        return self._by_similarity(self._owned.join(sources, "item"), neighbors)
+
+    def buyer_neighbors(self, n: int) -> DataFrame:
+        """Each ``source`` product's list of the ``n`` with the most similar buyers."""
+        return materialize(
+            cosine_neighbors(self._buyers, n)
+            .selectExpr("item AS source", "neighbor AS item", "similarity AS score", "rank")
+            .groupBy("source")
+            .agg(recommend.ranked_entries().alias("entries"))
+        )
+
+    def trait_neighbors(self, n: int) -> tuple[DataFrame, DataFrame]:
+        """The :func:`content_neighbors` of the train catalogue."""
         bands = price_bands(self._known).selectExpr("product_id AS item", "price_bucket")
         items = self.history.sales.join(self._item_groups(), "item").join(bands, "item", "left")
-        sources, neighbors = content_neighbors(items)
-        return self._by_similarity(self._owned.join(sources, "item"), neighbors)
+        return content_neighbors(items, n)
 
     @shared_property
     def general_rules(self) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from cartloom.plans.mining.handoff import PRODUCT, RANKED_RULES, ranked_handoff
 from cartloom.plans.mining.miner import Miner
 from cartloom.plans.mining.segments import RANKED_SEGMENT_RULES, SegmentMiner
-from cartloom.plans.warehouse.model import Warehouse
 from cartloom.sources.store import TableStore
 
 
@@ -43,19 +42,18 @@ class StoredHandoff:
 
 @dataclass(frozen=True)
 class MinedHandoff:
-    """Mines each set of product rules when asked, and stores it under ``location``."""
+    """Mines each set of product rules when asked, and stores it."""
 
-    warehouse: Warehouse
-    location: str
+    miner: Miner
     segments: DataFrame | None = None
 
     def general_rules(self) -> DataFrame:
-        rules = Miner(self.warehouse).product_rules()
+        rules = self.miner.product_rules()
         return self._publish(RANKED_RULES, ranked_handoff(rules, PRODUCT))
 
     def segment_rules(self) -> DataFrame:
-        miner = SegmentMiner(Miner(self.warehouse), self.segments)
+        miner = SegmentMiner(self.miner, self.segments)
         return self._publish(RANKED_SEGMENT_RULES, miner.ranked_rules())
 
     def _publish(self, name: str, rules: DataFrame) -> DataFrame:
-        return TableStore(self.warehouse.spark, f"{self.location}/{name}").publish(name, rules)
+        return TableStore.scratch(rules.sparkSession, name).publish(name, rules)

@@ -45,9 +45,8 @@ def hybrid_rankings() -> list[Column]:
     return [by_rule, *(F.when(F.size(own) > 0, own).otherwise(popular) for own in by_similarity)]
 
 
-def _lifetime_rankings(k: int) -> list[Column]:
-    by_lifetime, *others = (F.col(name)["item"] for name in LIFETIME_HYBRID_PARTS)
-    return [F.slice(F.array_union(by_lifetime, F.col("popular")["item"]), 1, k), *others]
+def _lifetime_rankings() -> list[Column]:
+    return [F.col(name)["item"] for name in LIFETIME_HYBRID_PARTS]
 
 
 def _topped_up(name: str, component: str) -> System:
@@ -63,7 +62,7 @@ def _hybrid(k: int) -> Column:
 
 
 def _lifetime_hybrid(k: int) -> Column:
-    return lists.reciprocal_rank_fusion(_lifetime_rankings(k), k)
+    return lists.top_up(lists.reciprocal_rank_fusion(_lifetime_rankings(), k), F.col("popular"), k)
 
 
 def blend(weights: Sequence[float] = EQUAL_WEIGHTS) -> System:
@@ -118,6 +117,12 @@ def listed_rows(lineup: DataFrame, entries: Column, *columns: Column | str) -> D
     return rows.select(USER, "rank", "product_id", *columns)
 
 
+def count_lists(rankings: Sequence[Column]) -> Column:
+    """``n_lists``, the number of item arrays that hold a row's ``product_id``."""
+    holding = (F.array_contains(ranking, F.col("product_id")) for ranking in rankings)
+    return add_up(holds.cast("int") for holds in holding).alias("n_lists")
+
+
 def _components(spark: SparkSession, source: str) -> Components:
     return Components(History(open_warehouse(spark, source)))
 
@@ -130,11 +135,6 @@ def _fallback() -> Column:
     return F.isnull("score").alias("fallback")
 
 
-def _n_lists(rankings: Sequence[Column]) -> Column:
-    holding = (F.array_contains(ranking, F.col("product_id")) for ranking in rankings)
-    return add_up(holds.cast("int") for holds in holding).alias("n_lists")
-
-
 def rec_most_popular(spark: SparkSession, source: str) -> DataFrame:
     """For every user, the ten best sellers that they haven't bought."""
     units = F.col("score").cast("bigint").alias("n_units")
@@ -175,18 +175,17 @@ def rec_segment_rules(spark: SparkSession, source: str) -> DataFrame:
 
 def rec_hybrid(spark: SparkSession, source: str) -> DataFrame:
     """Segment rules, collaborative filtering and content, fused by reciprocal rank."""
-    return recommendations(_components(spark, source), HYBRID, "score", _n_lists(hybrid_rankings()))
+    n_lists = count_lists(hybrid_rankings())
+    return recommendations(_components(spark, source), HYBRID, "score", n_lists)
 
 
 def rec_hybrid_lifetime(spark: SparkSession, source: str) -> DataFrame:
     """The second hybrid: the lifetime-rule list fused with the three components of the first.
 
-    Best sellers vote once, as the filler of the lifetime list. They don't also stand in for empty
-    components, where they would outvote the evidence of the others.
+    Best sellers don't vote. They only fill the places that the four lists leave, without a score.
     """
-    components = _components(spark, source)
-    n_lists = _n_lists(_lifetime_rankings(components.k))
-    return recommendations(components, LIFETIME_HYBRID, "score", n_lists)
+    n_lists = count_lists(_lifetime_rankings())
+    return recommendations(_components(spark, source), LIFETIME_HYBRID, "score", n_lists)
 
 
 def rec_weighted_blend(

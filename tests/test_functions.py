@@ -94,6 +94,23 @@ def test_fusion_breaks_ties_by_first_mention(spark):
     assert [tuple(entry) for entry in fused] == [("b", 2 / 62), ("z", 1 / 61), ("a", 1 / 61)]
 
 
+def test_fusion_of_long_lists_ties_exactly(spark):
+    """1/72 + 1/88 equals 1/66 + 1/99, and each item is met first in one of the two rows."""
+
+    def ranking(name, x, y):
+        return [{x: "x", y: "y"}.get(rank, f"{name}{rank}") for rank in range(1, 41)]
+
+    def fuse(*rankings):
+        return lists.reciprocal_rank_fusion(rankings, 40)
+
+    first, second = ranking("a", 12, 6), ranking("b", 28, 39)
+    rows = apply(
+        spark, fuse, [(first, second), (second, first)], "a array<string>, b array<string>"
+    )
+    assert [[entry.item for entry in fused[:2]] for fused in rows] == [["y", "x"], ["x", "y"]]
+    assert {entry.score for fused in rows for entry in fused[:2]} == {5 / 198}
+
+
 def test_blend_scales_each_list_by_its_best(spark):
     row = (ranked("ab", [8.0, 2.0]), ranked("bc", [0.5, 0.25]))
     (blended,) = apply(

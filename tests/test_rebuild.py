@@ -73,7 +73,11 @@ def test_cards_are_built_and_looked_up(spark, awkward, output, tmp_path, capsys)
     cli.main(["build-cards", *stored, f"--output={tmp_path}"])
     capsys.readouterr()
     cli.main(["show-card", f"--cards={tmp_path}", "--user=reseller"])
-    assert capsys.readouterr().out.count("|reseller") == 10
+    shown = capsys.readouterr().out
+    assert shown.count("|reseller") == 10
+    assert all(
+        part in shown for part in (" Buyers", "segment_rules", "item_cf", "content", "fused")
+    )
 
     _, ranking = run_sql(awkward, definition_sql("product_popularity") + "ORDER BY rank")
     card = look_up_card(TableStore(spark, str(tmp_path)), "never seen").collect()
@@ -89,3 +93,18 @@ def test_evaluation_takes_a_cutoff_and_a_list_length(spark, output, tmp_path):
     assert "precision_at_3" in results.tables["comparison"].columns
     assert (results.tables["sample_lists"].rows, results.tables["significance"].rows) == (120, 5)
     assert max(row.top_3.count("|") for row in results.read("sample_lists").collect()) == 2
+
+
+@pytest.mark.usefixtures("resumed")
+def test_the_fitted_clusters_are_validated_and_their_rules_compared(spark, output, tmp_path):
+    cli.main(["validate-segments", f"--segmentation={output}/segments", f"--output={tmp_path}"])
+    stored = [f"--{name}={output}/{name}" for name in ("warehouse", "segments")]
+    cli.main(["compare-rules", *stored, f"--output={tmp_path}", "--top=1"])
+
+    results, profiles = TableStore(spark, str(tmp_path)), TableStore(spark, f"{output}/segments")
+    sizes = dict(profiles.read("cluster_profiles").select("cluster_id", "n_customers").collect())
+    report = results.read("cluster_validation").collect()
+    assert {row.cluster_id: row.n_customers for row in report} == sizes
+    assert len(report[0].refit_centers[0]) == len(sizes)
+    compared = results.read("rule_comparison").where("family = 'segment'").collect()
+    assert compared and {row.condition for row in compared} <= set(map(str, sizes))
