@@ -59,11 +59,8 @@ def find_contamination(
             hits = work.result(_hits_by_parts(docs, items, window, n_parts))
             nothing = _scan(items.limit(0), window)
             scanned = pack(docs, key=document_key(), nothing=nothing).join(hits, "key", "left")
-            scanned = scanned.select(
-                "row",
-                "nothing.n_words",
-                *(F.coalesce(name, f"nothing.{name}").alias(name) for name in ("spans", "item_ids")),
-            )
+            found = {name: F.coalesce(name, f"nothing.{name}") for name in ("spans", "item_ids")}
+            scanned = scanned.withColumns({**found, "n_words": F.col("nothing.n_words")})
     n_hit = F.aggregate(
         "spans", F.lit(0).cast("bigint"), lambda n, span: n + span.end_word - span.first_word
     )

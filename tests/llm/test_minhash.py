@@ -59,8 +59,8 @@ def test_groups_equal_those_of_all_pairs(spark, width, block_bytes):
 
     expected = brute_force.near_duplicate_components(by_id, width)
     assert sorted(found.collect()) == [
-        (doc_id, len(brute_force.shingles(text, width)), expected[doc_id], expected[doc_id] == doc_id)
-        for doc_id, text in sorted(by_id.items())
+        (own, len(brute_force.shingles(text, width)), expected[own], expected[own] == own)
+        for own, text in sorted(by_id.items())
     ]
 
 

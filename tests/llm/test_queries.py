@@ -38,7 +38,10 @@ def test_a_query_matches_its_sql(spark, folder, query):
 
 @pytest.mark.parametrize(
     "query, label, fold, accuracy",
-    [(queries.quality_scores, "quality", (3, 1), 0.98), (queries.toxicity_scores, "toxic", (5, 0), 0.93)],
+    [
+        (queries.quality_scores, "quality", (3, 1), 0.98),
+        (queries.toxicity_scores, "toxic", (5, 0), 0.93),
+    ],
 )
 def test_held_out_accuracy_without_seeing_held_out_labels(
     spark, folder, tmp_path, query, label, fold, accuracy
