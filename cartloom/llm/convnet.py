@@ -14,6 +14,8 @@ _BATCH_SIZE = 32
 _ADAM_DECAYS = (0.9, 0.999)
 # Products over this few positions don't start BLAS threads, which stall on a busy machine.
 _STRIP = 128
+# However long a sequence is, its responses are pooled this many windows at a time.
+_WINDOWS_AT_ONCE = 64 * _STRIP
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class ConvNet:
         filters_per_width: int,
         random: np.random.Generator,
     ) -> None:
-        self.embeddings = embeddings.astype(np.float32)
+        self.embeddings = embeddings.astype(np.float32, copy=False)
         self.embeddings[0] = 0
         width = np.repeat(sorted(widths, reverse=True), filters_per_width)
         scale = (width[:, None] * embeddings.shape[1]) ** -0.5
@@ -59,8 +61,16 @@ class ConvNet:
 
     def logits(self, sequences: Sequences) -> np.ndarray:
         """The log-odds of label 1 for each of one or more sequences, which may be empty."""
-        _, vectors, bounds = self._embed(sequences)
-        peaks = np.maximum.reduceat(self._responses(vectors), bounds)[:-1]
+        tokens, bounds = self._padded(sequences)
+        peaks = np.full((len(bounds) - 1, len(self.biases)), -np.inf, self.embeddings.dtype)
+        for start in range(0, bounds[-1], _WINDOWS_AT_ONCE):
+            end = min(start + _WINDOWS_AT_ONCE, bounds[-1])
+            responses = self._responses(self._embed(tokens[start : end + _STRIP + len(self.taps)]))
+            met = slice(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end))
+            found = np.maximum.reduceat(
+                responses[: end - start], np.maximum(bounds[met] - start, 0)
+            )
+            peaks[met] = np.maximum(peaks[met], found)
         active = np.maximum(peaks + self.biases, 0).astype(np.float64)
         return (active * self.head).sum(axis=1) + self.intercept
 
@@ -93,7 +103,8 @@ class ConvNet:
 
         Only the windows that won the pooling have any; their positions come as rows of tokens.
         """
-        tokens, vectors, bounds = self._embed(sequences)
+        tokens, bounds = self._padded(sequences)
+        vectors = self._embed(tokens)
         responses = self._responses(vectors)
         winners = np.array([a + responses[a:b].argmax(axis=0) for a, b in pairwise(bounds)])
         active = np.maximum(np.take_along_axis(responses, winners, axis=0) + self.biases, 0)
@@ -109,15 +120,15 @@ class ConvNet:
         slopes = [*tap_slopes, blame.sum(axis=0), errors @ active, errors.sum(keepdims=True)]
         return slopes, np.concatenate(touched), np.concatenate(vector_slopes)
 
-    def _embed(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens, vectors and bounds, with enough blanks that no window sees two sequences."""
+    def _padded(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens and bounds, with enough blanks that no window sees two sequences."""
         gap = max(len(self.taps) - 1, 1)
         blanks = np.append(np.repeat(sequences.bounds, gap), np.full(_STRIP, sequences.bounds[-1]))
         tokens = np.insert(sequences.tokens, blanks, 0, axis=0)
-        vectors = self.embeddings.take(tokens[:, 0], axis=0)
-        for column in tokens.T[1:]:
-            vectors += self.embeddings.take(column, axis=0)
-        return tokens, vectors, sequences.bounds + gap * np.arange(len(sequences.bounds))
+        return tokens, sequences.bounds + gap * np.arange(len(sequences.bounds))
+
+    def _embed(self, tokens: np.ndarray) -> np.ndarray:
+        return sum(self.embeddings.take(column, axis=0) for column in tokens.T)
 
     def _responses(self, vectors: np.ndarray) -> np.ndarray:
         """One row per window, one column per filter."""

@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -116,10 +117,9 @@ def as_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 def text_blocks(column: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     """Cut a column into blocks of whole texts, each with the rows that it stands for."""
-    texts = as_bytes(column)
-    filled = np.cumsum([len(text) + 1 for text in texts]) // BLOCK_BYTES
-    for start, end in pairwise([*np.flatnonzero(run_starts(filled)), len(texts)]):
-        yield slice(start, end), texts[start:end]
+    filled = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy() + 1) // BLOCK_BYTES
+    for start, end in pairwise([*np.flatnonzero(run_starts(filled)), len(column)]):
+        yield slice(start, end), as_bytes(column[start:end])
 
 
 def map_texts(

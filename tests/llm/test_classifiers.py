@@ -48,8 +48,15 @@ def test_the_networks_gradients_match_finite_differences():
                 weight[index] += step
                 losses.append(np.logaddexp(0, (1 - 2 * labels) * network.logits(batch)).mean())
             assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(slope[index], abs=1e-4)
-    alone = [network.logits(batch.take(np.array([n])))[0] for n in range(4)]
-    assert network.logits(batch) == pytest.approx(alone)
+
+
+def test_a_sequence_scores_alike_wherever_it_lies_among_long_ones():
+    generator = np.random.default_rng(1)
+    network = ConvNet(generator.normal(size=(5000, 4)), (1, 2, 5), 3, generator)
+    lengths = np.array([8185, 0, 3, 20_000, 1, *generator.integers(0, 9, 3000)])
+    batch = Sequences(generator.integers(1, 5000, (lengths.sum(), 1)), bounds_of(lengths))
+    alone = [network.logits(batch.take(np.array([n])))[0] for n in range(len(lengths))]
+    assert network.logits(batch) == pytest.approx(alone, abs=1e-5)
 
 
 def test_statistics_of_a_small_text():
