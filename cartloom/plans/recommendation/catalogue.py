@@ -152,7 +152,7 @@ def best_sellers(spark: SparkSession, source: str, n: int = N_BEST_SELLERS) -> D
     sales = history.dated_lines().where(history.in_train).groupBy("product_id").count()
     best = top_overall(sales, [-F.col("count"), "product_id"], n)
     return best.join(history.warehouse.product_categories(), "product_id", "left").selectExpr(
-        "rank", "product_id", "count AS n_units", "product_category_name_english AS category_english"
+        "rank", "product_id", "count n_units", "product_category_name_english category_english"
     )
 
 

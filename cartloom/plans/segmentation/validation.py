@@ -142,7 +142,9 @@ def run_cluster_validation(
         summary = clusters.select(
             *("cluster_id", "center", "cluster_label", "n_customers", "monetary_mean"),
             *("silhouette", "delay_median", "davies_bouldin"),
-            *(_constant(test, name, "double") for name in ("h_statistic", "p_value", "eta_squared")),
+            _constant(test, "h_statistic", "double"),
+            _constant(test, "p_value", "double"),
+            _constant(test, "eta_squared", "double"),
             refit_centers.cast("array<array<array<double>>>").alias("refit_centers"),
             _constant(stability, "mean_ari", "double"),
             _constant(stability, "verdict", "string"),
