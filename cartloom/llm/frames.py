@@ -14,8 +14,11 @@ from cartloom.operators.frames import spread
 
 
 def document_key() -> Column:
-    """A join key that is equal only for repeats of one document, even if ids are null or reused."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    """A join key that is equal only for repeats of one document, even if ids are null or reused.
+
+    Its fields are nullable like those of a stored key; a cast between the two would cost a shuffle.
+    """
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"))
 
 
 def pack(docs: DataFrame, **working: Column) -> DataFrame:

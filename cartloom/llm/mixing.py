@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartloom.llm.arrays import combine, unroll
 from cartloom.llm.frames import map_groups, pack, unpack
 from cartloom.llm.words import word_count
-from cartloom.operators.frames import group_key, union_all
+from cartloom.operators.frames import union_all
 from cartloom.operators.ranking import with_position
 from cartloom.operators.sampling import DEFAULT_SEED, ticket
 from cartloom.sources.scratch import materialize, materialize_measured, workspace
@@ -58,7 +58,7 @@ def mix_sources(
     size = word_count("text") if size is None else size
     rows = pack(
         docs,
-        group=group_key(["source"]),
+        group=F.struct("source"),
         size=F.greatest(size.cast("bigint"), F.lit(0)),
         ticket=ticket(seed, "doc_id"),
     )
@@ -104,7 +104,7 @@ def _source_targets(
     sizes = units.groupBy("group").agg(
         F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("n_units")
     )
-    given = weights.where("weight > 0").groupBy(group_key(["source"]).alias("group"))
+    given = weights.where("weight > 0").groupBy(F.struct("source").alias("group"))
     given = given.agg(F.sum("weight").cast("double").alias("weight"))
     sources, measured = materialize_measured(
         sizes.join(given, "group", "left").fillna({"weight": 0.0}), size=F.sum("source_size")
