@@ -14,7 +14,7 @@ exact test of the texts confirms it. The components of those links are found in
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache, partial
 from itertools import count, pairwise
 from typing import Any, Protocol
@@ -59,9 +59,9 @@ class Similarity(Protocol):
 
 
 def similar_groups(
-    docs: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, similarity: Similarity, fields: Sequence[str], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Per row of ``docs``: its ``key``, its ``component_id`` and its sketch's further fields."""
+    """Per row of ``docs``: its ``key``, its ``component_id`` and some ``fields`` of its sketch."""
     with workspace(docs.sparkSession) as work:
         sketched = docs.select(
             document_key().alias("key"),
@@ -92,7 +92,7 @@ def similar_groups(
 
         labelled = rows.join(_component_ids(nodes, forest), "digest", "left")
         labelled = labelled.withColumn("component_id", F.coalesce("component_id", "key.doc_id"))
-        return work.result(labelled.drop("digest", "signature", "node", "bytes"))
+        return work.result(labelled.select("key", "component_id", *fields))
 
 
 def _collapse_copies(rows: DataFrame) -> DataFrame:
@@ -120,9 +120,8 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _fetch_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    wanted = nodes.join(members.select("node").distinct(), "node", "semi")
-    texts = docs.select(document_key().alias("key"), "text")
-    found = texts.join(wanted.select("key", "node", "signature"), "key")
+    wanted = nodes.select("key", "node", "signature").join(members, "node", "semi")
+    found = docs.select(document_key().alias("key"), "text").join(materialize(wanted), "key")
     return found.dropDuplicates(["key"]).drop("key")
 
 

@@ -73,8 +73,8 @@ class EditEmbedding:
 
     def sketch(self, text: Column) -> Column:
         """A ``digest`` of the exact text, and its fingerprint as the ``signature``."""
-        digest = F.unhex(F.md5(F.coalesce(text, F.lit(""))))
-        return F.struct(digest.alias("digest"), self.fingerprint(text).alias("signature"))
+        digest = text_digest(text).alias("digest")
+        return F.struct(digest, self.fingerprint(text).alias("signature"))
 
     def prepare(self, text: bytes) -> str:
         """The characters of a text."""
@@ -129,14 +129,20 @@ class EditEmbedding:
         entry = np.ascontiguousarray(entries[characters % _TAPE_LENGTH].T)
         strides = (2 * np.arange(self.walks, dtype=np.uint32) + 1)[:, None]
         departures = entry[:, None, :] * strides
-        ticks, last_place = np.zeros_like(departures[0]), np.uint32(_TAPE_LENGTH - 1)
-        for row in departures:
+        rows = departures.reshape(len(departures), -1)
+        ticks, last_place = np.zeros_like(rows[0]), np.full_like(rows[0], _TAPE_LENGTH - 1)
+        for row in rows:
             row += ticks
             row &= last_place
             ticks = np.add(ticks, waits.take(row), out=row)
         return departures
 
 
+def text_digest(text: Column | str) -> Column:
+    """128 bits that identify a text exactly; null is the empty text."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
 def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of equal samples in two fingerprints; unrelated texts have about a tenth."""
 
@@ -148,10 +154,12 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 
 def find_edited_copies(docs: DataFrame, embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
-    """Per row of ``docs``: ``doc_id`` and ``component_id``, the least id among its edited copies.
+    """Per row of ``docs``: ``doc_id``, ``component_id``, ``fingerprint`` and the text's ``digest``.
 
-    Texts whose fingerprints share a band are verified by their exact edit distance, so no link is
-    false. The chance of finding a link falls as the edits grow denser. Null and empty texts are
-    copies of each other, and repeated rows get the same result.
+    ``component_id`` is the least id among a document's edited copies. Texts whose fingerprints
+    share a band are verified by their exact edit distance, so no link is false. The chance of
+    finding a link falls as the edits grow denser. Null and empty texts are copies of each other,
+    and repeated rows get the same result.
     """
-    return similar_groups(docs, embedding).select("key.doc_id", "component_id")
+    groups = similar_groups(docs, embedding, ["signature", "digest"])
+    return groups.selectExpr("key.doc_id", "component_id", "signature AS fingerprint", "digest")

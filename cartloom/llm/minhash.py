@@ -123,14 +123,13 @@ def find_near_duplicates(
     A null text or one without words is linked with nothing. Repeated rows get the same result.
     A null id names a component only if no member has another.
     """
-    return _with_kept(similar_groups(docs, minhash, block_bytes)).select(
-        "key.doc_id", "n_shingles", "component_id", "kept"
-    )
+    groups = _with_kept(similar_groups(docs, minhash, ["n_shingles"], block_bytes))
+    return groups.select("key.doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The documents that :func:`find_near_duplicates` keeps, a repeated row only once."""
-    kept = _with_kept(similar_groups(docs, minhash)).where("kept")
+    kept = _with_kept(similar_groups(docs, minhash, [])).where("kept")
     once = top_per_group(pack(docs, key=document_key()), ["key"], ["key.text_hash"], 1)
     return unpack(once.join(kept.select("key").distinct(), "key", "semi"))
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from cartloom.llm.chat import format_conversations, parse_chatml, unescape
 from cartloom.llm.corpus import N_SHARDS, QUALITY, SOURCE_WEIGHTS, TOXICITY, Task, read_table
 from cartloom.llm.decontamination import find_contamination
-from cartloom.llm.fingerprints import EditEmbedding, find_edited_copies, likeness
+from cartloom.llm.fingerprints import EditEmbedding, find_edited_copies, likeness, text_digest
 from cartloom.llm.minhash import MinHash, find_near_duplicates
 from cartloom.llm.mixing import cycled_weights, mix_sources
 from cartloom.llm.quality import fit_quality_model
@@ -31,7 +31,7 @@ from cartloom.llm.sharding import assign_shards, group_links, stored_size
 from cartloom.llm.substrings import remove_repeats
 from cartloom.llm.toxicity import score_toxicity
 from cartloom.llm.words import word_count
-from cartloom.sources.scratch import materialize
+from cartloom.sources.scratch import materialize, workspace
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,30 +127,36 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def revision_likeness(docs: DataFrame, revisions: DataFrame) -> DataFrame:
+def revision_likeness(revisions: DataFrame, docs: DataFrame) -> DataFrame:
     """How like its ``edited_text`` and an unrelated ``next_text`` each revised ``text`` is.
 
-    ``component_id`` names the document's group of edited copies within ``docs``.
+    ``text`` and ``next_text`` are texts of ``docs``, within which ``component_id`` names the group
+    of edited copies.
     """
     embedding = EditEmbedding()
-    groups = find_edited_copies(docs, embedding).groupBy("doc_id")
-    groups = groups.agg(F.min("component_id").alias("component_id"))
-    printed = revisions.select(
-        "doc_id",
-        F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"),
-        F.unhex(F.sha2(F.coalesce("edited_text", F.lit("")), 256)).alias("digest"),
-        embedding.fingerprint("text").alias("own"),
-        embedding.fingerprint("edited_text").alias("edited"),
-        embedding.fingerprint("next_text").alias("next"),
-    )
-    return printed.join(groups, "doc_id", "left").select(
+    with workspace(docs.sparkSession) as work:
+        copies = find_edited_copies(docs, embedding)
+        known = work.result(copies.select("digest", "fingerprint", "component_id").distinct())
+        work.release(copies)
+        revised = revisions.select(
+            "doc_id",
+            F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"),
+            F.unhex(F.sha2(F.coalesce("edited_text", F.lit("")), 256)).alias("edited_digest"),
+            embedding.fingerprint("edited_text").alias("edited"),
+            text_digest("text").alias("digest"),
+            text_digest("next_text").alias("next_digest"),
+        )
+        revised = work.result(revised)
+    following = known.selectExpr("digest AS next_digest", "fingerprint AS next")
+    compared = revised.join(known, "digest", "left").join(following, "next_digest", "left")
+    return compared.select(
         "doc_id",
         "n_chars",
-        F.lower(F.hex("digest")).alias("edited_sha256"),
-        F.lower(F.hex("own")).alias("fingerprint"),
+        F.lower(F.hex("edited_digest")).alias("edited_sha256"),
+        F.lower(F.hex("fingerprint")).alias("fingerprint"),
         F.lower(F.hex("edited")).alias("edited_fingerprint"),
-        likeness("own", "edited").alias("near_edited"),
-        likeness("own", "next").alias("near_next"),
+        likeness("fingerprint", "edited").alias("near_edited"),
+        likeness("fingerprint", "next").alias("near_next"),
         "component_id",
     )
 

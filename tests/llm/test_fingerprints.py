@@ -65,5 +65,5 @@ def test_edited_copies_are_grouped_and_lookalikes_are_not(spark):
     found = find_edited_copies(documents(spark, rows)).collect()
     assert len(found) == len(rows)
     singles = {100: 100, None: 100, 101: 101, 102: 102, 103: 102}
-    assert dict(found) == dict.fromkeys(range(60), 0) | singles
+    assert dict(row[:2] for row in found) == dict.fromkeys(range(60), 0) | singles
     assert find_edited_copies(documents(spark, [])).collect() == []
