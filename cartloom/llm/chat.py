@@ -98,6 +98,7 @@ def format_conversations(
 
     Turns are ordered by ``turn``, null last, then by role and text. Repeated rows are all kept.
     Null roles and texts are empty, and the rows with a null ``conv_id`` are one conversation.
+    Texts are never cut, no turns give no rows, and other columns are ignored.
     """
     if piece_turns < _CONTEXT_TURNS:
         raise ValueError(f"a piece needs at least {_CONTEXT_TURNS} turns")

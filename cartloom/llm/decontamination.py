@@ -43,7 +43,8 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing, on either side. Repeated documents are
     each judged alike. Rows with one ``item_id`` are one item; an item with a null id hits words
-    but isn't listed.
+    but isn't listed. Long texts are scanned whole. No documents give no rows, and no items no hits.
+    Other columns pass through, unless they are named like an added one.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

@@ -159,7 +159,8 @@ def find_edited_copies(docs: DataFrame, embedding: EditEmbedding = EditEmbedding
     ``component_id`` is the least id among a document's edited copies. Texts whose fingerprints
     share a band are verified by their exact edit distance, so no link is false. The chance of
     finding a link falls as the edits grow denser. Null and empty texts are copies of each other,
-    and repeated rows get the same result.
+    and repeated rows get the same result. Long texts are walked to their end, no documents give no
+    rows, and other columns are ignored.
     """
     groups = similar_groups(docs, embedding, ["signature", "digest"])
     return groups.selectExpr("key.doc_id", "component_id", "signature AS fingerprint", "digest")

@@ -121,7 +121,8 @@ def find_near_duplicates(
     with that id is ``kept``.
 
     A null text or one without words is linked with nothing. Repeated rows get the same result.
-    A null id names a component only if no member has another.
+    A null id names a component only if no member has another. Long texts are compared whole, no
+    documents give no rows, and other columns are ignored.
     """
     groups = _with_kept(similar_groups(docs, minhash, ["n_shingles"], block_bytes))
     return groups.select("key.doc_id", "n_shingles", "component_id", "kept")

@@ -51,7 +51,8 @@ def mix_sources(
 
     The null source is a source like any other. One without a positive weight gets no copies, and
     repeated weights add up. Null and negative sizes are 0; such documents are copied at their
-    source's rate without counting. Repeated rows are separate documents.
+    source's rate without counting. Repeated rows are separate documents, and no documents give no
+    rows. Other columns pass through, unless they are named like an added one.
     """
     if budget_share < 0 or max_repeats < 0 or fan_in < 2:
         raise ValueError("the budget and the repeats can't be negative, nor the fan-in under 2")

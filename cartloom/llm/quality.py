@@ -70,7 +70,11 @@ def fit_quality_model(
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The rows that a model fitted on ``labels`` scores at ``min_score`` or more, unchanged."""
+    """The rows that a model fitted on ``labels`` scores at ``min_score`` or more, unchanged.
+
+    A null text is judged as empty and a long one whole. Repeated rows share their fate, no
+    documents give no rows, and all columns pass through.
+    """
     return docs.where(fit_quality_model(docs, labels).score("text") >= min_score)
 
 

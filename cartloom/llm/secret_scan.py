@@ -119,7 +119,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
     The model scores every candidate of the whole text. Matches of the fixed rules (``assign``,
     ``access``, ``hex``) are always reported; other candidates are, as kind ``model``, if they reach
-    the threshold. Null and empty texts have an empty list, and repeated rows the same one.
+    the threshold. Null and empty texts have an empty list, and repeated rows the same one. No
+    documents give no rows. Other columns pass through, except one named ``secrets``.
     """
     return docs.withColumn("secrets", _search_texts(model.secrets, _SECRETS))
 

@@ -45,7 +45,8 @@ def assign_shards(
 
     Rows that share an id are copies and stay together; rows with a null id have no links. Links
     that are repeated count once, and those with a null, unknown or equal end not at all. A null
-    size, or one under 1, is 1.
+    size, or one under 1, is 1, and a document larger than a shard overfills it. No documents give
+    no rows. Other columns pass through, unless they are named like an added one.
     """
     if n_shards < 1 or slack < 0:
         raise ValueError("there must be a shard, and the slack can't be negative")

@@ -53,7 +53,8 @@ def remove_repeats(
     All occurrences go. ``repeats`` are the maximal runs of removed words, with their offsets.
 
     A null text has no words and an empty ``kept_text``. A repeated row is another occurrence of
-    its text. Ids may be null or reused.
+    its text. Ids may be null or reused. Long texts are searched whole, and no documents give no
+    rows. Other columns pass through, unless they are named like an added one.
     """
     if min_words < 1:
         raise ValueError("a repeat needs at least one word")
@@ -132,7 +133,7 @@ def _piece_texts(keyed: DataFrame, pieces: DataFrame, min_words: int) -> DataFra
 
     end = (F.col("first") + F.col("windows") + min_words - 1).alias("end")
     wanted = F.collect_list(F.struct("piece", "repeated", "first", end))
-    sources = keyed.join(totals(pieces, "key", wanted=wanted), "key").drop("key")
+    sources = keyed.join(totals(pieces, "key", wanted=wanted), "key").dropDuplicates(["key"])
     return sources.mapInArrow(extract, "piece bigint, repeated boolean, text binary")
 
 

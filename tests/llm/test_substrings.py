@@ -64,5 +64,11 @@ def test_prefixes_grow_until_even_a_hot_passage_is_spread_out(spark):
     assert max(Counter(suffixes["group"].to_pylist()).values()) <= 50
 
 
+def test_a_column_named_like_an_added_one_is_replaced(spark):
+    docs = documents(spark, [(1, "two words")]).withColumnRenamed("rank", "N_WORDS")
+    (row,) = remove_repeats(docs).collect()
+    assert row.n_words == 2 and "N_WORDS" not in row
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

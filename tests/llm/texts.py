@@ -12,7 +12,7 @@ from cartloom.operators.frames import local_table
 
 ODD_TEXTS = [None, "", " \t\n", "x", "ÄÖÜ äöü 漢字 🙂 no-break line", "\x00\x01 \x7f", "a" * 5000]
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING_NAMES = ["row", "key", "node", "group", "ticket", "found", "count", "rank", "a.b c"]
+CLASHING_NAMES = [*"row key node group ticket found count rank digest label marks".split(), "a.b c"]
 
 _SYLLABLES = "ba de ki lo mu na pe ri so tu va zé ön ch".split()
 
