@@ -69,17 +69,22 @@ def similar_groups(
             similarity.sketch(F.col("text")).alias("sketch"),
         ).select(F.monotonically_increasing_id().alias("node"), "key", "bytes", "sketch.*")
         rows = materialize(sketched)
-        nodes = materialize(_collapse_copies(rows))
-        members = materialize(_shared_buckets(nodes, similarity))
-        texts = materialize(_fetch_texts(docs, nodes, members))
+        signed = materialize(_collapse_copies(rows))
+        members = materialize(_shared_buckets(signed, similarity))
+        wanted = materialize(
+            signed.select("key", "node", "signature").join(members, "node", "semi")
+        )
+        nodes = materialize(signed.select("digest", "least_id", "node"))
+        work.release(signed)
+        texts = materialize(_fetch_texts(docs, wanted))
         verify = partial(_verified_links, texts, similarity)
 
         forest, comparisons = members.select("node", F.col("node").alias("root")).limit(0), math.inf
         for seed in count():
-            links = verify(_around_pivots(members, seed), _PIVOT_BLOCK_SHARE * block_bytes)
+            links = verify(_around_pivots(members), _PIVOT_BLOCK_SHARE * block_bytes)
             forest = star_forest(forest.union(links))
             members, left = materialize_measured(
-                _split_buckets(members, forest),
+                _split_buckets(members, forest, seed),
                 rows=F.count("*"),
                 comparisons=F.sum(F.when(F.col("probe"), F.col("size").cast("double"))),
             )
@@ -104,7 +109,7 @@ def _collapse_copies(rows: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of all buckets that have more than one, each its own component so far."""
+    """The members of all buckets that have more than one, with the bucket's ``pivot``."""
     width = similarity.band_size * np.dtype(similarity.sample_type).itemsize
     buckets = [
         ticket(band, F.substring("signature", band * width + 1, width))
@@ -115,46 +120,52 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         (F.col("bytes") + F.length("signature")).alias("bytes"),
         F.posexplode(F.array(*buckets)).alias("band", "bucket"),
     )
-    shared = totals(members, "bucket", size=F.count("*")).where("size > 1")
-    return members.join(shared, "bucket", "semi").withColumn("component", F.col("node"))
+    shared = totals(members, "bucket", size=F.count("*"), first=F.min("node")).where("size > 1")
+    pivot = F.struct(F.col("first").alias("node"), F.col("first").alias("component"))
+    return members.join(shared, "bucket").select(
+        *members.columns, F.col("node").alias("component"), pivot.alias("pivot")
+    )
 
 
-def _fetch_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    wanted = nodes.select("key", "node", "signature").join(members, "node", "semi")
-    found = docs.select(document_key().alias("key"), "text").join(materialize(wanted), "key")
+def _fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    found = docs.select(document_key().alias("key"), "text").join(wanted, "key")
     return found.dropDuplicates(["key"]).drop("key")
 
 
-def _around_pivots(members: DataFrame, seed: int) -> DataFrame:
+def _around_pivots(members: DataFrame) -> DataFrame:
     """One bucket per pivot: itself as the probe, and the nodes of other components that it meets.
 
     All buckets rank the nodes alike, so a pair that shares many bands is tried once.
     """
-    lot = F.struct(ticket(seed, "node"), "node", "bytes", "component")
-    met = members.join(totals(members, "bucket", pivot=F.min(lot)), "bucket")
-    sides = [
-        F.struct(*(f"{side}{name}" for name in ("node", "bytes", "component")))
-        for side in ("", "pivot.")
-    ]
+    sides = F.array(
+        F.struct("node", "component", "bytes"), F.struct("pivot.*", F.lit(1).alias("bytes"))
+    )
     return (
-        met.where("component != pivot.component")
-        .select(F.col("pivot.node").alias("bucket"), F.inline(F.array(*sides)))
+        members.where("component != pivot.component")
+        .select(F.col("pivot.node").alias("bucket"), F.inline(sides))
         .distinct()
         .withColumns({"band": F.lit(_ANY_BAND), "probe": F.col("node") == F.col("bucket")})
     )
 
 
-def _split_buckets(members: DataFrame, forest: DataFrame) -> DataFrame:
-    """The buckets that may hide a link; a member outside the largest component is a ``probe``.
+def _split_buckets(members: DataFrame, forest: DataFrame, seed: int) -> DataFrame:
+    """The buckets that may hide a link, each with a new ``pivot``.
 
-    A bucket of two was settled by its pivot.
+    A member outside the largest component is a ``probe``. A bucket of two was settled by its pivot.
     """
     current = members.join(forest, "node", "left").select(
         "bucket", "band", "node", "bytes", F.coalesce("root", "node").alias("component")
     )
-    parts = current.groupBy("bucket", "component").count()
+    lot = ticket(seed, "node")
+    parts = current.groupBy("bucket", "component").agg(
+        F.count("*").alias("count"), F.min(lot).alias("lot"), F.min_by("node", lot).alias("node")
+    )
     buckets = totals(
-        parts, "bucket", size=F.sum("count"), largest=F.max(F.struct("count", "component"))
+        parts,
+        "bucket",
+        size=F.sum("count"),
+        largest=F.max(F.struct("count", "component")),
+        pivot=F.min_by(F.struct("node", "component"), "lot"),
     )
     return (
         current.join(buckets.where("size > 2 AND largest.count < size"), "bucket")

@@ -2,12 +2,47 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 
 def within_edits(first: str, second: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit`` (Ukkonen, 1985).
+    """Whether the Levenshtein distance is at most ``limit``.
+
+    Most texts that aren't close show it right after their common start. Dropping equally many
+    characters from both ends never raises the distance, so that short stretch is tried first.
+    """
+    if abs(len(second) - len(first)) > limit:
+        return False
+    shorter = min(len(first), len(second))
+    start = _common_length(first, 0, second, 0, shorter)
+    dropped = max(shorter - start - 3 * limit // 2 - 4, 0)
+    if _distance(
+        first[start : len(first) - dropped], second[start : len(second) - dropped]
+    ) > limit:
+        return False
+    return not dropped or _reaches_the_end(first, second, limit)
+
+
+def _distance(first: str, second: str) -> int:
+    """The edit distance, with each column of the table as bit masks of its steps (Myers, 1999)."""
+    places = defaultdict(int)
+    for place, character in enumerate(first):
+        places[character] |= 1 << place
+    column = (1 << len(first)) - 1
+    up, down = column, 0
+    for character in second:
+        free = places[character] | down
+        level = (((free & up) + up) ^ up) | free
+        rise, fall = (down | ~(level | up)) << 1 | 1, (level & up) << 1
+        up, down = (fall | ~(level | rise)) & column, level & rise & column
+    return len(second) + up.bit_count() - down.bit_count()
+
+
+def _reaches_the_end(first: str, second: str, limit: int) -> bool:
+    """Follow the diagonals of the table as far as each number of edits allows (Ukkonen, 1985).
 
-    For each number of edits, ``reach[d]`` is how much of ``first`` can be matched with a prefix of
-    ``second`` that is d characters longer.
+    ``reach[d]`` is how much of ``first`` can be matched with a prefix of ``second`` that is d
+    characters longer.
     """
     goal = len(second) - len(first)
     reach = {0: -1}

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.llm.frames import totals
-from cartloom.sources.scratch import materialize, materialize_measured, workspace
+from cartloom.sources.scratch import materialize_counted, materialize_measured, workspace
+
+# The session's partitions are sized for texts; a graph needs far fewer, and fewer as it shrinks.
+EDGES_PER_TASK = 250_000
 
 
 def star_forest(links: DataFrame) -> DataFrame:
@@ -18,14 +23,17 @@ def star_forest(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where("a != b")
     downward = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     with workspace(links.sparkSession) as work:
-        edges = materialize(downward.distinct())
+        stored, n_edges = materialize_counted(downward)
         while True:
+            n_tasks = math.ceil(n_edges / EDGES_PER_TASK) or 1
+            edges = stored.coalesce(n_tasks)
             lowest, measured = materialize_measured(
-                _lowest_neighbours(edges), unsettled=F.count_if(F.col("degree") > 1)
+                _lowest_neighbours(edges).coalesce(n_tasks), busy=F.count_if(F.col("degree") > 1)
             )
-            if not measured["unsettled"]:
-                return work.result(edges).toDF("node", "root")
-            previous, edges = edges, materialize(_small_star(_large_star(edges, lowest)))
+            if not measured["busy"]:
+                return work.result(stored).toDF("node", "root")
+            previous, stars = stored, _small_star(_large_star(edges, lowest.coalesce(n_tasks)))
+            stored, n_edges = materialize_counted(stars.coalesce(n_tasks))
             work.release(previous, lowest)
 
 

@@ -29,9 +29,12 @@ def mean_likeness(firsts: list[str], seconds: list[str]) -> float:
 
 
 @settings(max_examples=1000)
-@given(st.text("ab", max_size=12), st.text("ab", max_size=12), st.integers(0, 12))
-def test_the_edit_test_agrees_with_the_full_table(first, second, limit):
-    assert within_edits(first, second, limit) == (brute_force.edit_distance(first, second) <= limit)
+@given(st.lists(st.tuples(*[st.text("abc", max_size=size) for size in (15, 3, 3)]), max_size=5))
+def test_the_edit_test_agrees_with_the_full_table(stretches):
+    first, second = ("".join(parts[side] + parts[0] for parts in stretches) for side in (1, 2))
+    distance = brute_force.edit_distance(first, second)
+    for limit in range(distance + 2):
+        assert within_edits(first, second, limit) == (distance <= limit)
 
 
 def test_likeness_falls_with_edits_and_survives_a_shift():

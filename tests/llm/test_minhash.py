@@ -7,25 +7,26 @@ import random
 import numpy as np
 import pytest
 
+from cartloom.llm import stars
 from cartloom.llm.arrays import binary_as_rows
 from cartloom.llm.minhash import MinHash, drop_near_duplicates, find_near_duplicates
-from cartloom.llm.stars import star_forest
 from cartloom.operators.frames import local_table
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, assert_passed_through, documents, prose, with_changed_words
 
 
-def test_stars_join_a_long_chain_a_hub_and_random_links(spark):
+def test_stars_join_a_long_chain_a_hub_and_random_links(spark, monkeypatch):
+    monkeypatch.setattr(stars, "EDGES_PER_TASK", 200)
     chance = random.Random(0)
     chain = chance.sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(200, 400))]
     links += [(chance.randrange(1000, 1200), chance.randrange(1000, 1200)) for _ in range(120)]
     table = local_table(spark, [*links, *links[:5], (7000, 7000), (None, 3)], "x bigint, y bigint")
     expected = brute_force.components({end for link in links for end in link}, links)
-    assert dict(star_forest(table).collect()) == {
+    assert dict(stars.star_forest(table).collect()) == {
         n: root for n, root in expected.items() if n != root
     }
-    assert star_forest(table.limit(0)).collect() == []
+    assert stars.star_forest(table.limit(0)).collect() == []
 
 
 def test_signatures_agree_about_as_often_as_the_sets_overlap():
