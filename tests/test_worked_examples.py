@@ -1,4 +1,4 @@
-"""Results that were worked out by hand, independently of the library and of its SQL."""
+"""Results known without the library or its SQL: a shop worked out by hand, published figures."""
 
 from __future__ import annotations
 
