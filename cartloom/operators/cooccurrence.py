@@ -81,7 +81,8 @@ def cosine_neighbors(baskets: Baskets, k: int) -> DataFrame:
     """Each item's ``k`` most similar items by the cosine of their sets of baskets.
 
     Returns ``scope``, ``item``, ``neighbor``, ``n_both``, ``similarity`` and ``rank``; ties go to
-    the smaller neighbour. Giants with w items in all shuffle about w * k rows, not w * w.
+    the smaller neighbour. Giants with w items in all shuffle about w * k rows for every million
+    of those items, not w * w.
     """
     counter = _PairCounter(baskets, materialize(baskets.items))
     similarity = _similarity().alias("similarity")
