@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.llm.arrays import bounds_of, combine, sigmoid, sorted_distinct
+from cartloom.llm.arrays import bounds_of, combine, run_starts, sigmoid
 from cartloom.llm.convnet import ConvNet, Sequences
 from cartloom.llm.labels import binary_labels, collect_within, labelled_sample
 from cartloom.llm.words import ALPHANUMERIC, Words, map_texts, text_blocks
@@ -68,17 +68,9 @@ class ToxicityModel:
         network.intercept[:] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
 
         model = cls(tenants, network)
-        blocks = [model._encode(block) for _, block in text_blocks(texts)]
-        if blocks:
-            lengths = np.concatenate([np.diff(block.bounds) for block in blocks])
-            tokens = np.concatenate([block.tokens for block in blocks])
-            network.train(
-                Sequences(tokens, bounds_of(lengths)),
-                labels,
-                _TRAINING_STEPS,
-                random,
-                embedding_rate=0.05,
-            )
+        network.train(
+            model._encode_all(texts), labels, _TRAINING_STEPS, random, embedding_rate=0.05
+        )
         return model
 
     def score(self, text: Column | str) -> Column:
@@ -89,6 +81,15 @@ class ToxicityModel:
         """:meth:`score` for a block of texts in memory."""
         return sigmoid(self.network.logits(self._encode(texts))).round(6)
 
+    def _encode_all(self, texts: pa.Array) -> Sequences:
+        """A whole sample, encoded block by block into one array of the right size."""
+        counts = [n for _, block in text_blocks(texts) for n in Words(block, ALPHANUMERIC).counts]
+        bounds = bounds_of(np.array(counts, np.int64))
+        tokens = np.empty((bounds[-1], len(_STEM_BYTES)), np.int32)
+        for rows, block in text_blocks(texts):
+            tokens[bounds[rows.start] : bounds[rows.stop]] = self._encode(block).tokens
+        return Sequences(tokens, bounds)
+
     def _encode(self, texts: list[bytes]) -> Sequences:
         words = Words(texts, ALPHANUMERIC)
         tokens = np.empty((len(words), len(_STEM_BYTES)), np.int32)
@@ -114,7 +115,8 @@ def score_toxicity(
     documents calibrate the thresholds, see :func:`language_thresholds`.
 
     Null labels and unknown ids are ignored. Repeated rows are fitted once and scored alike. The
-    null language is a language. Without labels nothing is toxic.
+    null language is a language. Without labels nothing is toxic. A null text is scored as empty and
+    a long one whole. No documents give no rows, and other columns are ignored.
     """
     spark = docs.sparkSession
     with workspace(spark) as work:
@@ -180,12 +182,8 @@ def _assign_slots(
     Evidence is what a feature's likelihood-ratio statistic has beyond the best that chance would
     give among so many features.
     """
-    uses = sorted_distinct(np.concatenate([np.zeros(0, np.int64), *_uses(texts, labels, stem)]))
-    features, starts, counts = np.unique(
-        uses >> (63 - _FEATURE_BITS), return_index=True, return_counts=True
-    )
-    toxic = np.add.reduceat(uses & 1, starts)
-    usual = (toxic.sum() + 1) / (len(uses) + 2)
+    features, counts, toxic = _count_uses(texts, labels, stem)
+    usual = (toxic.sum() + 1) / (counts.sum() + 2)
     share = np.clip(toxic / counts, usual, 1 - 1e-12)
     surprise = toxic * np.log(share / usual) + (counts - toxic) * np.log((1 - share) / (1 - usual))
     excess = np.maximum(surprise - np.log(len(features) + 1), 0)
@@ -199,6 +197,17 @@ def _assign_slots(
     return tenants, evidence
 
 
+def _count_uses(texts: pa.Array, labels: np.ndarray, stem: int | None) -> list[np.ndarray]:
+    """The distinct features, their different uses, and how many of those are in toxic texts."""
+    uses = np.concatenate([np.zeros(0, np.int64), *_uses(texts, labels, stem)])
+    uses.sort()
+    uses = uses[run_starts(uses)]
+    toxic = uses.astype(np.int8) & 1
+    uses >>= 63 - _FEATURE_BITS
+    starts = np.flatnonzero(run_starts(uses))
+    return [uses[starts], np.diff(starts, append=len(uses)), np.add.reduceat(toxic, starts)]
+
+
 def _uses(texts: pa.Array, labels: np.ndarray, stem: int | None) -> Iterator[np.ndarray]:
     """Each word's feature, neighbours and label in one number, so that copied text counts once."""
     for rows, block in text_blocks(texts):
