@@ -6,11 +6,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.llm.arrays import run_starts
 from cartloom.operators.frames import spread
+from cartloom.sources.scratch import materialize
+
+# No more rows than this that share a document id are brought together in one task.
+REPEATS_PER_TASK = 256
 
 
 def document_key() -> Column:
@@ -49,6 +53,21 @@ def totals(frame: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     return grouped.select(F.col("wrapped")[key].alias(key), *aggregates)
 
 
+def number_repeats(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add each row's ``repeat``, gapless from 0 among the rows with its ``key``, however many.
+
+    The rows stay in their partitions; only the count of a key in each partition is shuffled. They
+    are stored with their serial numbers, so a task that is run again can't renumber them.
+    """
+    place = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    stored = materialize(frame.sortWithinPartitions(*key).withColumns(place))
+    runs = stored.groupBy(*key, "part").agg(F.count("*").alias("n"), F.min("serial").alias("first"))
+    earlier = F.sum("n").over(Window.partitionBy(*key).orderBy("part")) - F.col("n")
+    shifts = materialize(runs.select(*key, "part", (earlier - F.col("first")).alias("shift")))
+    repeat = (F.col("serial") + F.col("shift")).alias("repeat")
+    return stored.join(shifts, [*key, "part"]).select(*frame.columns, repeat)
+
+
 def map_groups(
     frame: DataFrame,
     keys: Sequence[str],

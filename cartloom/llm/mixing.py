@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.llm.arrays import combine, unroll
-from cartloom.llm.frames import map_groups, pack, unpack
+from cartloom.llm.frames import REPEATS_PER_TASK, map_groups, number_repeats, pack, unpack
 from cartloom.llm.words import word_count
 from cartloom.operators.frames import union_all
 from cartloom.operators.ranking import with_position
@@ -26,6 +26,8 @@ from cartloom.sources.scratch import materialize, materialize_measured, workspac
 # A node of the reduction tree settles about this many chances.
 FAN_IN = 256
 
+# Rows with the same source, size and id are one unit, and share the copies that it draws.
+_ALIKE = ["group", "size", "ticket"]
 _UNIT = ["source_number", "size", "ticket"]
 _CHANCES = (
     "source_number bigint, size bigint, ticket bigint, rows bigint, lane bigint, n_lanes bigint, "
@@ -51,8 +53,8 @@ def mix_sources(
 
     The null source is a source like any other. One without a positive weight gets no copies, and
     repeated weights add up. Null and negative sizes are 0; such documents are copied at their
-    source's rate without counting. Repeated rows are separate documents, and no documents give no
-    rows. Other columns pass through, unless they are named like an added one.
+    source's rate without counting. Repeated rows are separate documents, however many there are,
+    and no documents give no rows. Other columns pass through, unless named like an added one.
     """
     if budget_share < 0 or max_repeats < 0 or fan_in < 2:
         raise ValueError("the budget and the repeats can't be negative, nor the fan-in under 2")
@@ -64,7 +66,10 @@ def mix_sources(
         ticket=ticket(seed, "doc_id"),
     )
     with workspace(docs.sparkSession) as work:
-        units = materialize(rows.groupBy("group", "size", "ticket").agg(F.count("*").alias("rows")))
+        units, measured = materialize_measured(
+            rows.groupBy(_ALIKE).agg(F.count("*").alias("rows")),
+            crowded=F.count_if(F.col("rows") > REPEATS_PER_TASK),
+        )
         sources = materialize(_source_targets(units, weights, budget_share, max_repeats))
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         n_lanes = F.ceil(F.col("n_units") / fan_in)
@@ -78,10 +83,15 @@ def mix_sources(
         drawn = _round_up_the_tree(chances, fan_in).join(sources, "source_number")
         drawn = work.result(drawn.drop("source_number", "n_units"))
 
-    unit = ["group", "size", "ticket"]
-    earlier_repeats = F.row_number().over(Window.partitionBy(*unit).orderBy("row.doc_id")) - 1
-    copies = F.floor((F.col("drawn") + earlier_repeats) / F.col("rows")).cast("int")
-    return unpack(rows.join(drawn, unit), "size", "source_size", "target", copies=copies)
+    crowded = F.col("rows") > REPEATS_PER_TASK
+    repeat = F.row_number().over(Window.partitionBy(_ALIKE).orderBy("row.doc_id")) - 1
+    dealt = rows.join(drawn.where(~crowded), _ALIKE).withColumn("repeat", repeat)
+    if measured["crowded"]:
+        # A join ahead of a window has its hot keys split only while it is being written.
+        hot = number_repeats(rows.join(drawn.where(crowded), _ALIKE), _ALIKE)
+        dealt = materialize(dealt).unionByName(hot)
+    copies = F.floor((F.col("drawn") + F.col("repeat")) / F.col("rows")).cast("int")
+    return unpack(dealt, "size", "source_size", "target", copies=copies)
 
 
 def draw_mixture(docs: DataFrame, weights: DataFrame, **settings) -> DataFrame:

@@ -17,11 +17,11 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from cartloom.llm.frames import pack, totals, unpack
+from cartloom.llm.frames import REPEATS_PER_TASK, number_repeats, pack, totals, unpack
 from cartloom.operators.frames import local_table
 from cartloom.operators.ranking import running_total
 from cartloom.operators.sampling import DEFAULT_SEED, ticket
-from cartloom.sources.scratch import materialize, materialize_measured, workspace
+from cartloom.sources.scratch import Workspace, materialize, materialize_measured, workspace
 
 _CELLS_PER_SHARD = 16
 _WISH_CELLS_PER_SHARD = 128
@@ -43,10 +43,11 @@ def assign_shards(
     than ``1 + slack`` times the mean; a group that is larger than that is split. ``size`` is
     :func:`stored_size` by default. The slots shuffle each shard.
 
-    Rows that share an id are copies and stay together; rows with a null id have no links. Links
-    that are repeated count once, and those with a null, unknown or equal end not at all. A null
-    size, or one under 1, is 1, and a document larger than a shard overfills it. No documents give
-    no rows. Other columns pass through, unless they are named like an added one.
+    Rows that share an id are copies and stay together, unless they are hundreds or more than a
+    shard holds: then they are a linked group like any other. Rows with a null id have no links.
+    Links that are repeated count once, and those with a null, unknown or equal end not at all. A
+    null size, or one under 1, is 1, and a document larger than a shard overfills it. No documents
+    give no rows. Other columns pass through, unless they are named like an added one.
     """
     if n_shards < 1 or slack < 0:
         raise ValueError("there must be a shard, and the slack can't be negative")
@@ -57,14 +58,16 @@ def assign_shards(
         node=node.otherwise(ticket(seed, "doc_id")),
         size=F.greatest(size.cast("bigint"), F.lit(1)),
     )
+    id_type = docs.select("doc_id").dtypes[0][1]
+    ends = (ticket(seed, F.col(end).cast(id_type)).alias(end) for end in "ab")
+    pairs = links.toDF("a", "b").where("a != b").select(*ends)
     with workspace(docs.sparkSession) as work:
-        edges = materialize(_edges(links, docs.select("doc_id").dtypes[0][1], seed))
-        weighed = rows.groupBy("node").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-        ends = edges.select("node", F.lit(True).alias("linked")).distinct()
-        nodes, measured = materialize_measured(
-            weighed.join(ends, "node", "left"), size=F.sum("size")
-        )
-        capacity = (1 + slack) * (measured["size"] or 0) / n_shards
+        nodes, edges, measured = _graph(rows, pairs)
+        capacity = (1 + slack) * measured["size"] / n_shards
+        if measured["most_copies"] > REPEATS_PER_TASK or measured["largest_copies"] > capacity:
+            rows, among_copies = _part_copies(rows, nodes, capacity, work)
+            work.release(nodes, edges)
+            nodes, edges, _ = _graph(rows, pairs.union(among_copies))
         linked, loads = _level(nodes.where("linked").drop("linked"), [0] * n_shards)
         linked, loads = _propagate(linked, edges, loads, capacity)
         loose, _ = _level(nodes.where("linked IS NULL").drop("linked"), loads)
@@ -93,15 +96,42 @@ def write_shards(sharded: DataFrame, location: str) -> None:
     ordered.write.partitionBy("shard").parquet(location)
 
 
-def _edges(links: DataFrame, id_type: str, seed: int) -> DataFrame:
-    """Every link seen from both ends; it is ``outgoing`` from the end that was named first."""
-    ends = links.toDF("a", "b").where("a != b")
-    a, b = (ticket(seed, F.col(end).cast(id_type)) for end in "ab")
+def _graph(rows: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """The nodes with their ``size`` and ``rows``, the edges, and the totals that limit them."""
+    edges = materialize(_edges(pairs))
+    weighed = rows.groupBy("node").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    ends = edges.select("node", F.lit(True).alias("linked")).distinct()
+    nodes, measured = materialize_measured(
+        weighed.join(ends, "node", "left"),
+        size=F.coalesce(F.sum("size"), F.lit(0)),
+        most_copies=F.coalesce(F.max("rows"), F.lit(0)),
+        largest_copies=F.coalesce(F.max(F.when(F.col("rows") > 1, F.col("size"))), F.lit(0)),
+    )
+    return nodes, edges, measured
+
+
+def _part_copies(
+    rows: DataFrame, nodes: DataFrame, capacity: float, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with a node for each copy that can't be kept with the first, and links to that."""
+    too_many = F.col("rows") > REPEATS_PER_TASK
+    too_large = (F.col("rows") > 1) & (F.col("size") > capacity)
+    crowded = work.result(nodes.where(too_many | too_large).select("node"))
+    copies = work.result(number_repeats(rows.join(crowded, "node", "semi"), ["node"]))
+    own = F.when(F.col("repeat") > 0, F.xxhash64("node", "repeat")).otherwise(F.col("node"))
+    parted = copies.withColumn("node", own).drop("repeat")
+    links = copies.where("repeat > 0").select(own, "node")
+    return rows.join(crowded, "node", "anti").unionByName(parted), links
+
+
+def _edges(pairs: DataFrame) -> DataFrame:
+    """Every link of nodes ``a`` and ``b`` seen from both ends; it is ``outgoing`` from ``a``."""
+    a, b = F.col("a"), F.col("b")
     views = [
         F.struct(node.alias("node"), other.alias("neighbour"), F.lit(outgoing).alias("outgoing"))
         for node, other, outgoing in ((a, b, True), (b, a, False))
     ]
-    both = ends.select(F.inline(F.array(*views))).groupBy("node", "neighbour")
+    both = pairs.select(F.inline(F.array(*views))).groupBy("node", "neighbour")
     one_way = F.min("outgoing") == F.max("outgoing")
     outgoing = F.when(one_way, F.min("outgoing")).otherwise(F.col("node") < F.col("neighbour"))
     return both.agg(outgoing.alias("outgoing"))

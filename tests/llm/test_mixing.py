@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartloom.llm.frames import number_repeats
 from cartloom.llm.mixing import cycled_weights, draw_mixture, mix_sources, pivotal_duels
 from cartloom.operators.frames import local_table
 from tests.llm.texts import ODD_TEXTS, assert_passed_through, documents, prose
@@ -17,9 +18,8 @@ WEIGHTS = "source string, weight double"
 
 
 def test_duels_keep_every_chance_and_each_groups_size():
-    chances, sizes = np.array(
-        [0.1, 0.5, 0.9, 0.3, 0, 0.7, 0.25]
-    ), np.array([5, 1, 2, 9, 4, 3, 1e-9])
+    chances = np.array([0.1, 0.5, 0.9, 0.3, 0, 0.7, 0.25])
+    sizes = np.array([5, 1, 2, 9, 4, 3, 1e-9])
     n_groups = 20_000
     rounded = pivotal_duels(
         np.tile(chances, n_groups),
@@ -62,6 +62,26 @@ def test_targets_are_capped_reshared_and_met_within_half_a_document(spark):
     assert Counter(again) == Counter(mixed)
 
 
+def test_an_id_in_a_third_of_the_rows_is_mixed_like_separate_documents(spark):
+    number = F.col("id")
+    docs = spark.range(9000, numPartitions=6).select(
+        F.when(number % 3 > 0, number).otherwise(-1).alias("doc_id"),
+        F.when(number % 2 > 0, "odd").alias("source"),
+    )
+    weights = local_table(spark, [("odd", 7), (None, 3)], WEIGHTS)
+    mixed = mix_sources(docs, weights, F.lit(1)).collect()
+    copies = Counter((row.source, row.copies) for row in mixed)
+    assert copies == {("odd", 1): 2700, ("odd", 2): 1800, (None, 0): 1800, (None, 1): 2700}
+
+
+def test_repeats_are_numbered_without_meeting_in_one_task(spark):
+    rows = spark.range(6000, numPartitions=6).selectExpr("least(id % 9, 2) AS key")
+    numbered = number_repeats(rows, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    for key, n_rows in Counter(row.key for row in numbered).items():
+        assert sorted(row.repeat for row in numbered if row.key == key) == list(range(n_rows))
+    assert len({row.task for row in numbered if row.key == 2}) > 1
+
+
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
     names = ["B", "a10", "a2", "é", "🙂", None]
     docs = local_table(spark, [(name,) for name in reversed(names * 2)], "source string")

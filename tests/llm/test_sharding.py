@@ -39,6 +39,20 @@ def test_small_groups_stay_together_and_a_hot_one_is_split(spark):
     assert sum(len(own) > 1 for own in shards.values()) <= 2
 
 
+def test_ids_with_more_copies_than_a_shard_holds_are_split(spark):
+    rows = [(n, prose(5 + n % 30, n)) for n in range(1200)]
+    rows += [(-1, prose(20, 0))] * 600 + [(None, "")] * 300 + [(-2, prose(200, 1))] * 40
+    rows += rows[:50]
+    docs = documents(spark, rows).repartition(5)
+    sharded = assign_shards(docs, group_links(docs, F.col("text")), 8).collect()
+
+    loads = checked_loads(sharded)
+    assert max(loads.values()) <= 1.02 * loads.total() / 8
+    assert Counter(row[:2] for row in sharded) == Counter(rows)
+    assert len({(row.doc_id, row.shard) for row in sharded if row.doc_id in range(50)}) == 50
+    assert_passed_through(sharded)
+
+
 def test_communities_of_a_dense_graph_are_found_under_tight_quotas(spark):
     chance = random.Random(0)
     links = [(n, n - n % 25 + chance.randrange(25)) for n in range(1000) for _ in range(4)]
