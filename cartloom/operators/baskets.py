@@ -102,6 +102,14 @@ class Baskets:
         """The wide baskets of the :attr:`census`, or None if there are none."""
         return None if self.has_few_items or not self.census.n_wide else self.census.wide
 
+    def by_width(self, members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Some ``members`` split into those of ordinary baskets and, if any, those of wide ones."""
+        wide = self.wide_baskets()
+        if wide is None:
+            return members, None
+        of_wide = materialize(members.join(wide, BASKET, "semi").select(*BASKET, "item"))
+        return members.join(wide, BASKET, "anti"), of_wide
+
     @shared_property
     def census(self) -> Census:
         """Count the baskets and pick out the wide ones, in one pass."""

@@ -2,7 +2,7 @@
 
 Every pair miner returns the columns of :func:`cartloom.operators.cooccurrence.count_pairs`. A scope
 has at most (mean basket size / minimum support) frequent items however large the data grows, and
-that bounds every array and bitmap matrix built here.
+that bounds the bitmap matrices. Only ordinary baskets become arrays; wide ones stay in long form.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.numbers import reaches_share
 from cartloom.kernels import bitmaps
-from cartloom.operators.baskets import BASKET, Baskets
-from cartloom.operators.cooccurrence import count_pairs
+from cartloom.operators.baskets import BASKET, ITEM, Baskets
+from cartloom.operators.cooccurrence import count_pairs, meetings
 from cartloom.operators.frames import spread, union_all
 from cartloom.operators.rules import with_support
 from cartloom.operators.vocabulary import CountMatrix
@@ -30,7 +30,7 @@ BASKETS_PER_BLOCK = 16_384
 def singles_and_pairs(baskets: Baskets, min_support: float, min_baskets: int = 1) -> DataFrame:
     """The frequent pairs, and the frequent items as pairs with ``item_a`` = ``item_b``."""
     if baskets.has_few_items:
-        counts = CountMatrix.of_members(baskets.members).itemsets()
+        counts = CountMatrix.of_members(baskets.members).itemsets(min_baskets)
     else:
         singles = baskets.items.join(baskets.census.totals, "scope")
         pairs = count_pairs(
@@ -51,22 +51,22 @@ def fp_growth_pairs(baskets: Baskets, min_support: float) -> DataFrame:
     """By pattern growth: merge the baskets into a prefix tree and read each item's pattern base.
 
     The tree is a table of nodes, so it needn't fit into a task. Spark ML's ``FPGrowth`` can't stop
-    at pairs, and would list every subset of a large basket that was ordered a few times.
+    at pairs, and would list every subset of a large basket that was ordered a few times. The pairs
+    of wide baskets are counted in tiles beside the tree.
     """
+    ordinary, wide = baskets.by_width(_frequent_members(baskets, min_support))
     commonest_first = F.sort_array(F.collect_list(F.struct(-F.col("n"), "item")))["item"]
-    branches = (
-        _frequent_members(baskets, min_support)
-        .groupBy(*BASKET)
-        .agg(commonest_first.alias("path"))
-        .groupBy("scope", "path")
-        .count()
-    )
+    paths = ordinary.groupBy(*BASKET).agg(commonest_first.alias("path"))
+    branches = paths.groupBy("scope", "path").count()
     nodes = (
         branches.select("*", F.posexplode("path").alias("depth", "x"))
         .groupBy("scope", "x", F.slice("path", 1, F.col("depth")).alias("ancestors"))
         .agg(F.sum("count").alias("count"))
     )
-    return _frequent_pairs(baskets, nodes.withColumn("y", F.explode("ancestors")), min_support)
+    counts = nodes.select("scope", "x", F.explode("ancestors").alias("y"), "count")
+    if wide is not None:
+        counts = counts.union(meetings(wide).selectExpr("scope", "a.item", "b.item", "1"))
+    return _frequent_pairs(baskets, counts, min_support)
 
 
 def eclat_pairs(baskets: Baskets, min_support: float) -> DataFrame:
@@ -129,15 +129,29 @@ def _count_extensions(tails: DataFrame) -> DataFrame:
 def _first_tails(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     """Equal baskets merged, limited to items of frequent pairs, under prefixes of one item."""
     paired = pairs.select("scope", F.explode("items").alias("item")).distinct()
+    ordinary, wide = baskets.by_width(baskets.members_of(paired))
     merged = (
-        baskets.members_of(paired)
-        .groupBy(*BASKET)
+        ordinary.groupBy(*BASKET)
         .agg(F.sort_array(F.collect_list("item")).alias("tail"))
         .where(F.size("tail") > 2)
         .groupBy("scope", "tail")
         .count()
     )
-    return _shift_into_prefix(merged.withColumn("prefix", F.slice("tail", 1, 0)))
+    tails = _shift_into_prefix(merged.withColumn("prefix", F.slice("tail", 1, 0)))
+    return tails if wide is None else tails.unionByName(_wide_tails(wide, pairs))
+
+
+def _wide_tails(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Under each item of a wide basket, its later partners in frequent ``pairs`` that are there."""
+    partners = pairs.selectExpr("scope", "items[0] AS item", "items[1] AS partner")
+    present = members.withColumnRenamed("item", "partner")
+    return (
+        members.join(partners, ITEM)
+        .join(present, [*BASKET, "partner"], "semi")
+        .groupBy(*BASKET, F.array("item").alias("prefix"))
+        .agg(F.sort_array(F.collect_list("partner")).alias("tail"), F.lit(1).alias("count"))
+        .drop("basket")
+    )
 
 
 def _longer_prefixes(tails: DataFrame, level: DataFrame) -> DataFrame:

@@ -52,10 +52,11 @@ class CountMatrix:
         diagonal = self.cells.where("item_a = item_b")
         return diagonal.selectExpr("scope", "item_a AS item", "n_both AS n")
 
-    def itemsets(self) -> DataFrame:
-        """The columns of :meth:`pairs`, for single items (``item_a`` = ``item_b``) as well."""
+    def itemsets(self, min_baskets: int = 1) -> DataFrame:
+        """The :meth:`pairs` in ``min_baskets`` or more, and all items as pairs with themselves."""
         own_count = F.max(F.expr("if(item_a = item_b, n_both, NULL)"))
-        return self.cells.repartition("scope").select(
+        kept = self.cells.where(F.expr("item_a = item_b") | (F.col("n_both") >= min_baskets))
+        return kept.repartition("scope").select(
             "scope",
             "item_a",
             "item_b",

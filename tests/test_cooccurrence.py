@@ -106,21 +106,24 @@ def test_heaviest_pairs_beyond_the_seeds(spark, monkeypatch):
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize("widest", [512, 6])
 @pytest.mark.parametrize("miner", itemsets.PAIR_MINERS)
-def test_each_miner_finds_the_frequent_pairs(spark, monkeypatch, miner):
+def test_each_miner_finds_the_frequent_pairs(spark, monkeypatch, miner, widest):
     monkeypatch.setattr(itemsets, "BASKETS_PER_BLOCK", 70)
     contents = random_baskets(4) + random_baskets(5)[:15]
-    found = itemsets.PAIR_MINERS[miner](as_baskets(spark, contents), 0.04)
+    found = itemsets.PAIR_MINERS[miner](as_baskets(spark, contents, widest), 0.04)
     expected = [(*pair, n) for pair, n in count_subsets(contents, 2).items() if n >= 4]
     assert_same_rows(rows_of(found.select("item_a", "item_b", "n_both")), expected)
 
 
-@pytest.mark.parametrize("vocabulary", ["open", "known to be small"])
-def test_itemsets_of_any_length_agree_with_spark_ml(spark, vocabulary):
+@pytest.mark.parametrize(
+    ("vocabulary", "widest"), [("open", 512), ("open", 3), ("known to be small", 512)]
+)
+def test_itemsets_of_any_length_agree_with_spark_ml(spark, vocabulary, widest):
     rng = random.Random(6)
     contents = [rng.sample("abcdefghij", rng.randint(1, 5)) for _ in range(45)]
     contents += [list("abcde")] * 5
-    baskets = as_baskets(spark, contents)
+    baskets = as_baskets(spark, contents, widest)
     if vocabulary != "open":
         baskets = baskets.with_frequent_items(1)
     found = itemsets.frequent_itemsets(baskets, 0.1).select("items", "n")
