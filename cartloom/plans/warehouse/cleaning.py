@@ -89,11 +89,25 @@ def run_fidelity_check(store: TableStore, seed: int = DEFAULT_SEED) -> DataFrame
     if CLEANED_FROM not in cleaned.notes:
         raise ValueError(f"the warehouse at {store.location} has not been cleaned")
     loaded = store.snapshot(cleaned.notes[CLEANED_FROM])
+    sellers = cleaned.read("dim_sellers")
+    with store.reports.transaction() as reports:
+        reports.build_all(
+            {
+                "fidelity_checks": partial(_before_and_after, loaded, cleaned),
+                "fidelity_key_checks": partial(_key_checks, cleaned),
+                "fidelity_sellers": partial(sample_rows, sellers, "seller_id", 5, seed),
+            }
+        )
+    return reports.read("fidelity_checks")
+
+
+def _before_and_after(loaded: Snapshot, cleaned: Snapshot) -> DataFrame:
+    plans = (partial(_offences, snapshot) for snapshot in (loaded, cleaned))
     offences = union_all(
-        _offences(snapshot).withColumn("cleaned", F.lit(snapshot is cleaned))
-        for snapshot in (loaded, cleaned)
+        counts.withColumn("cleaned", F.lit(after))
+        for after, counts in zip((False, True), in_parallel(loaded.spark, *plans), strict=True)
     )
-    comparison = (
+    return (
         offences.groupBy("check_name", F.col("subject").alias("column_name"))
         .agg(
             F.sum(F.when(~F.col("cleaned"), F.col("n"))).alias("bad_before"),
@@ -101,15 +115,6 @@ def run_fidelity_check(store: TableStore, seed: int = DEFAULT_SEED) -> DataFrame
         )
         .withColumn("passed", F.col("bad_after") == 0)
     )
-    with store.reports.transaction() as reports:
-        reports.write_all(
-            {
-                "fidelity_checks": comparison,
-                "fidelity_key_checks": _key_checks(cleaned.read(tables.FACTS)),
-                "fidelity_sellers": sample_rows(cleaned.read("dim_sellers"), "seller_id", 5, seed),
-            }
-        )
-    return reports.read("fidelity_checks")
 
 
 def _offences(snapshot: Snapshot) -> DataFrame:
@@ -130,32 +135,40 @@ def _offences(snapshot: Snapshot) -> DataFrame:
         ("missing", name): text.is_blank(F.col(name))
         for name in (*tables.PRODUCT_MEASURES, *tables.CATEGORY_NAMES)
     }
-    fact_rules = {
-        ("negative", "freight_value"): ~tables.has_valid_freight(),
-        ("format", KEY): ~F.col(KEY).rlike(KEY_FORMAT),
-    }
-    facts = snapshot.read(tables.FACTS)
-    if KEY not in facts.columns:
-        facts = facts.withColumn(KEY, tables.order_item_key())
     return union_all(
         [
             count(snapshot.read("dim_customers"), customer_rules),
             count(snapshot.read("dim_sellers"), seller_rules),
             count(snapshot.read("dim_products"), product_rules),
-            count(facts, fact_rules),
-            checks.duplicate_keys(facts, [KEY], "duplicate", KEY),
+            _fact_offences(snapshot.read(tables.FACTS)),
             fact_orphans(snapshot, "orphan"),
         ]
     )
 
 
-def _key_checks(facts: DataFrame) -> DataFrame:
+def _fact_offences(facts: DataFrame) -> DataFrame:
+    """Negative freight, malformed keys and repeated keys, from one scan."""
+    key = F.col(KEY) if KEY in facts.columns else tables.order_item_key()
+    by_key = facts.groupBy(key.alias(KEY)).agg(
+        F.count("*").alias("rows"), F.count_if(~tables.has_valid_freight()).alias("negative")
+    )
+    malformed = F.when(~F.col(KEY).rlike(KEY_FORMAT), F.col("rows"))
+    counters = {
+        ("negative", "freight_value"): F.zeroifnull(F.sum("negative")),
+        ("format", KEY): F.zeroifnull(F.sum(malformed)),
+        ("duplicate", KEY): F.count_if(F.col("rows") > 1),
+    }
+    return checks.tally(by_key, counters)
+
+
+def _key_checks(cleaned: Snapshot) -> DataFrame:
     counters = {
         ("not_text", KEY): F.count_if(F.typeof(KEY) != "string"),
         ("missing", KEY): F.count_if(text.is_blank(F.col(KEY))),
         ("mismatch", KEY): F.count_if(F.col(KEY).cast("string") != tables.order_item_key()),
     }
-    return checks.tally(facts, counters).withColumn("passed", F.col("n") == 0)
+    counts = checks.tally(cleaned.read(tables.FACTS), counters)
+    return counts.withColumn("passed", F.col("n") == 0)
 
 
 def warehouse_cleaning(spark: SparkSession, source: str) -> DataFrame:

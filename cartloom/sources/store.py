@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -102,6 +102,14 @@ class Transaction(Snapshot):
         """Replace several tables, writing them side by side."""
         in_parallel(self.spark, *(partial(self.write, *entry) for entry in frames.items()))
 
+    def build_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
+        """Like :meth:`write_all` for tables that take jobs or long planning before their write."""
+
+        def build(name: str) -> None:
+            self.write(name, builders[name]())
+
+        in_parallel(self.spark, *(partial(build, name) for name in builders))
+
     def export(self, name: str, frame: DataFrame, quote_all: bool = False) -> DataFrame:
         """Replace the table ``name`` by CSV files with a header, and return it as written."""
         self.tables[name] = self._stage(name, frame, "csv", quote_all)
