@@ -56,11 +56,20 @@ class MiningSettings:
 
 
 class Miner:
-    """Product, category and lifetime baskets of a warehouse, and the general rules in them."""
+    """Product, category and lifetime baskets of a warehouse, and the general rules in them.
 
-    def __init__(self, warehouse: Warehouse, settings: MiningSettings | None = None) -> None:
+    ``stored_baskets`` are the product baskets, where another job has already built them.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        settings: MiningSettings | None = None,
+        stored_baskets: Baskets | None = None,
+    ) -> None:
         self.warehouse = warehouse
         self.settings = settings or MiningSettings()
+        self._stored_baskets = stored_baskets
 
     @classmethod
     def at(cls, spark: SparkSession, source: str) -> Miner:
@@ -70,6 +79,8 @@ class Miner:
     @shared_property
     def product_baskets(self) -> Baskets:
         """Each order's products."""
+        if self._stored_baskets is not None:
+            return self._stored_baskets
         return Baskets.of(self.warehouse.product_lines(), "order_id", "product_id")
 
     @shared_property

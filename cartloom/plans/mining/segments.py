@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartloom.concurrency import in_parallel, shared_property
 from cartloom.functions.numbers import add_up, reaches_share
-from cartloom.operators.baskets import BASKET, Baskets
+from cartloom.operators.baskets import BASKET, Baskets, as_members
 from cartloom.operators.rules import (
     CORE_MEASURES,
     all_measures,
@@ -33,17 +33,25 @@ class SegmentMiner:
     """
 
     def __init__(self, miner: Miner, segments: DataFrame | None = None) -> None:
-        self._settings = miner.settings
+        self._warehouse, self._settings = miner.warehouse, miner.settings
         self._segments = segments_or_regions(miner.warehouse, segments)
-        lines = miner.warehouse.product_lines("customer_id").join(self._segments, "customer_id")
-        self._all_baskets = Baskets.of(lines, "order_id", "product_id", "segment")
+        lines = miner.warehouse.product_lines("customer_id")
+        members = lines.join(self._segments, "customer_id", "left").selectExpr(
+            "segment AS scope", "order_id AS basket", "product_id AS item"
+        )
+        self._members = materialize(members.distinct())
+        self._all_baskets = Baskets(self._members.where("scope IS NOT NULL"))
+
+    def pooled(self) -> Miner:
+        """A miner of all orders, with or without a segment, that reads the same stored baskets."""
+        baskets = Baskets(as_members(self._members, "basket", "item"))
+        return Miner(self._warehouse, self._settings, baskets)
 
     @shared_property
     def _itemsets(self) -> DataFrame:
-        kept = self._all_baskets.with_frequent_items(
-            self._settings.min_repeats, most=self._settings.products_per_segment
-        )
-        return materialize(CountMatrix.of_members(kept.members).itemsets())
+        repeats, most = self._settings.min_repeats, self._settings.products_per_segment
+        kept = self._all_baskets.with_frequent_items(repeats, most)
+        return materialize(CountMatrix.of_members(kept.members).itemsets(repeats))
 
     def _basket_counts(self) -> DataFrame:
         """Every segment as ``scope``, with or without baskets, and their number ``n``."""
@@ -59,6 +67,11 @@ class SegmentMiner:
         """The rules of all segments; a rule's ``scope`` is its segment."""
         return pair_rules(self._frequent_itemsets(), self._settings.min_confidence)
 
+    def measured_rules(self) -> DataFrame:
+        """The rules of each ``segment`` with all interest measures."""
+        columns = [F.col("scope").alias("segment"), *all_measures()]
+        return self.rules().select(columns)
+
     def ranked_rules(self) -> DataFrame:
         """The rules in the form that the recommenders read."""
         return rank_consequents(self.rules()).selectExpr(
@@ -100,14 +113,12 @@ def run_segment_mining(
 ) -> DataFrame:
     """Publish the segment rules with all measures, ranked, and summarised; return the ranked."""
     mined = SegmentMiner(miner, segments)
-    summary = mined.summary()
-    measured = mined.rules().select(F.col("scope").alias("segment"), *all_measures())
     with output.transaction() as draft:
-        draft.write_all(
+        draft.build_all(
             {
-                "segment_rules": measured,
-                RANKED_SEGMENT_RULES: mined.ranked_rules(),
-                SEGMENT_SUMMARY: summary,
+                "segment_rules": mined.measured_rules,
+                RANKED_SEGMENT_RULES: mined.ranked_rules,
+                SEGMENT_SUMMARY: mined.summary,
             }
         )
     return draft.read(RANKED_SEGMENT_RULES)

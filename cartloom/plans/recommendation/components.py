@@ -45,7 +45,9 @@ class Components:
         self._spark = history.warehouse.spark
         self._audience = audience
         self._known = history.before_cutoff() if frozen else history.warehouse
-        self._handoff = handoff or MinedHandoff(self._known, scratch_location(self._spark, "rules"))
+        self._handoff = handoff or MinedHandoff(
+            self._known, scratch_location(self._spark, "rules"), both=audience == EVALUATED_USERS
+        )
         self._account = "last_train_account" if frozen else "last_account"
 
     @property

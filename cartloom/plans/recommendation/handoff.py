@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from cartloom.concurrency import shared_property
 from cartloom.plans.mining.handoff import PRODUCT, RANKED_RULES, ranked_handoff
 from cartloom.plans.mining.miner import Miner
 from cartloom.plans.mining.segments import RANKED_SEGMENT_RULES, SegmentMiner
@@ -43,19 +44,26 @@ class StoredHandoff:
 
 @dataclass(frozen=True)
 class MinedHandoff:
-    """Mines each set of product rules when asked, and stores it under ``location``."""
+    """Mines each set of product rules when asked, and stores it under ``location``.
+
+    If ``both`` sets will be asked for, they are mined from one table of baskets.
+    """
 
     warehouse: Warehouse
     location: str
     segments: DataFrame | None = None
+    both: bool = True
 
     def general_rules(self) -> DataFrame:
-        rules = Miner(self.warehouse).product_rules()
-        return self._publish(RANKED_RULES, ranked_handoff(rules, PRODUCT))
+        miner = self._by_segment.pooled() if self.both else Miner(self.warehouse)
+        return self._publish(RANKED_RULES, ranked_handoff(miner.product_rules(), PRODUCT))
 
     def segment_rules(self) -> DataFrame:
-        miner = SegmentMiner(Miner(self.warehouse), self.segments)
-        return self._publish(RANKED_SEGMENT_RULES, miner.ranked_rules())
+        return self._publish(RANKED_SEGMENT_RULES, self._by_segment.ranked_rules())
+
+    @shared_property
+    def _by_segment(self) -> SegmentMiner:
+        return SegmentMiner(Miner(self.warehouse), self.segments)
 
     def _publish(self, name: str, rules: DataFrame) -> DataFrame:
         return TableStore(self.warehouse.spark, f"{self.location}/{name}").publish(name, rules)

@@ -11,6 +11,7 @@ import pytest
 from cartloom.concurrency import in_parallel
 from cartloom.operators import hypothesis, rules
 from cartloom.operators.frames import local_table
+from cartloom.plans.mining import general, segments
 from cartloom.plans.recommendation import evaluation, related, systems
 from tests.comparing import assert_same_rows, rows_of
 from tests.datasets import line, order, write_extracts
@@ -55,6 +56,10 @@ LISTS = {
     },
     related.related_products: {"a": [("b", 3 / 61, 3), ("d", 2 / 62, 2), ("c", 1 / 62, 1)]},
 }
+COMPARISONS = [evaluation.recommender_evaluation, evaluation.evaluation_without_leakage]
+# Of ann's two later purchases, these systems list b among two products, and those both among four.
+FIND_B = ("Category-Popular", "CF-only")
+FIND_BOTH = ("Most-Popular", "Apriori-only", "FP-Growth-only", "Hybrid (RRF)")
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +88,13 @@ def results(spark, tmp_path_factory):
     def run(query):
         return query, rows_of(query(spark, folder))
 
-    queries = [*LISTS, evaluation.recommender_evaluation]
+    queries = [
+        *LISTS,
+        *COMPARISONS,
+        evaluation.per_user_metrics,
+        general.product_rules,
+        segments.segment_rule_summary,
+    ]
     return dict(in_parallel(spark, *(partial(run, query) for query in queries)))
 
 
@@ -94,13 +105,32 @@ def test_ranked_lists(results, query):
         assert_same_rows([row for row in results[query] if row[0] == owner], expected)
 
 
-def test_evaluation_of_the_one_returning_user(results):
-    finds_both, finds_b = (0.2, 1.0, 1.0, 4 / 5, 1), (0.1, 0.5, 1.0, 2 / 5, 1)
-    expected = [(name, *finds_b) for name in ("Category-Popular", "CF-only")] + [
-        (name, *finds_both)
-        for name in ("Most-Popular", "Apriori-only", "FP-Growth-only", "Hybrid (RRF)")
+@pytest.mark.parametrize("query", COMPARISONS)
+def test_evaluation_of_the_one_returning_user(results, query):
+    expected = [(name, 0.1, 0.5, 1.0, 2 / 5, 1) for name in FIND_B]
+    expected += [(name, 0.2, 1.0, 1.0, 4 / 5, 1) for name in FIND_BOTH]
+    assert_same_rows(results[query], expected)
+
+
+def test_scores_of_the_one_returning_user(results):
+    expected = [("ann", name, 2, 2, 1, 0.1, 0.5, 1) for name in FIND_B]
+    expected += [("ann", name, 4, 2, 2, 0.2, 1.0, 1) for name in FIND_BOTH]
+    assert_same_rows(results[evaluation.per_user_metrics], expected)
+
+
+def test_a_small_segment_needs_two_baskets_for_a_rule(results):
+    """The pairs ab, ad and ce give two rules each; b and e meet only once."""
+    assert_same_rows(results[segments.segment_rule_summary], [("Sul", 127, 127, 5, 8, 6, 2 / 127)])
+
+
+def test_general_rules_leave_out_the_baskets_of_rare_products(results):
+    """Without c and e, 122 baskets are left."""
+    sold = {"a": 81, "b": 61, "d": 60}
+    expected = [
+        (x, y, sold[x] / 122, sold[y] / 122, n / 122, n / sold[x], n * 122 / (sold[x] * sold[y]))
+        for (x, y), n in {"ab": 60, "ba": 60, "ad": 20, "da": 20}.items()
     ]
-    assert_same_rows(results[evaluation.recommender_evaluation], expected)
+    assert_same_rows([row[:7] for row in results[general.product_rules]], expected)
 
 
 def test_all_measures_of_a_known_rule(spark):
