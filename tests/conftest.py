@@ -23,10 +23,13 @@ _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UsePar
 
 
 def start_test_session(checkpoints: Path) -> SparkSession:
-    """A local session in a time zone with daylight saving, which no result may depend on."""
+    """A local session in a time zone with daylight saving, which no result may depend on.
+
+    As on a cluster, a failed task is tried again.
+    """
     spark = build_session(
         "cartloom-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
