@@ -69,7 +69,7 @@ def assign_shards(
             work.release(nodes, edges)
             nodes, edges, _ = _graph(rows, pairs.union(among_copies))
         linked, loads = _level(nodes.where("linked").drop("linked"), [0] * n_shards)
-        linked, loads = _propagate(linked, edges, loads, capacity)
+        linked, loads = _propagate(linked, edges, loads, capacity, work)
         loose, _ = _level(nodes.where("linked IS NULL").drop("linked"), loads)
         places = running_total(materialize(linked.unionByName(loose)), "rows", ["node"], ["shard"])
         places = work.result(places.select("node", "shard", "before"))
@@ -155,15 +155,17 @@ def _level(nodes: DataFrame, loads: list[int]) -> tuple[DataFrame, list[int]]:
 
 
 def _propagate(
-    placed: DataFrame, edges: DataFrame, loads: list[int], capacity: float
+    placed: DataFrame, edges: DataFrame, loads: list[int], capacity: float, work: Workspace
 ) -> tuple[DataFrame, list[int]]:
     """Move nodes towards their neighbours; return the best placement met and its loads.
 
     Rounds follow outgoing and incoming links in turn, so that two nodes don't just trade places.
+    Only the tables of the best round and the latest stay stored.
     """
     cell = ["shard", "target", "worth", "lane"]
     n_lanes = math.ceil(_WISH_CELLS_PER_SHARD / len(loads))
-    best, least_cut, idle_rounds, outgoing = (placed, loads), math.inf, 0, True
+    best, best_loads, least_cut = placed, loads, math.inf
+    rounds, idle_rounds, outgoing = [], 0, True
     while True:
         ballots, measured = materialize_measured(
             _ballots(placed, edges, outgoing), cut=F.sum("cut")
@@ -171,9 +173,11 @@ def _propagate(
         cut = measured["cut"] or 0
         idle_rounds = 0 if cut < _PROGRESS * least_cut else idle_rounds + 1
         if cut < least_cut:
-            best, least_cut = (ballots.select(placed.columns), loads), cut
+            best, best_loads, least_cut = ballots, loads, cut
+        work.release(*(earlier for earlier in rounds if earlier is not best))
+        rounds.append(ballots)
         if not cut or idle_rounds == 2:
-            return best
+            return best.select(placed.columns), best_loads
 
         ballots = ballots.withColumn("lane", F.pmod(F.xxhash64("node"), n_lanes))
         wishes = ballots.dropna(subset="worth").groupBy(cell).agg(F.sum("size").alias("size"))
