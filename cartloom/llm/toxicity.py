@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartloom.llm.arrays import bounds_of, combine, run_starts, sigmoid
 from cartloom.llm.convnet import ConvNet, Sequences
+from cartloom.llm.frames import pack, unpack
 from cartloom.llm.labels import binary_labels, collect_within, labelled_sample
 from cartloom.llm.words import ALPHANUMERIC, Words, map_texts, text_blocks
 from cartloom.operators.frames import group_key
@@ -118,27 +119,43 @@ def score_toxicity(
     null language is a language. Without labels nothing is toxic. A null text is scored as empty and
     a long one whole. No documents give no rows, and other columns are ignored.
     """
-    spark = docs.sparkSession
-    with workspace(spark) as work:
-        offered = labels.where(F.pmod(F.xxhash64("doc_id"), _RESERVE_ONE_IN) > 0)
-        text = F.coalesce("text", F.lit(""))
+    with workspace(docs.sparkSession) as work:
+        model, unseen = fit_toxicity_model(
+            docs, labels, max_training_rows, max_training_bytes, seed
+        )
+        scored = work.result(docs.select("doc_id", "lang", model.score("text").alias("score")))
+    return flag_toxic(scored, language_thresholds(scored.join(unseen, "doc_id")))
+
+
+def fit_toxicity_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    max_training_bytes: int = MAX_TRAINING_BYTES,
+    seed: int = DEFAULT_SEED,
+) -> tuple[ToxicityModel, DataFrame]:
+    """The model of :func:`score_toxicity`, for use on any corpus, and the labels it hasn't seen."""
+    offered = labels.where(F.pmod(F.xxhash64("doc_id"), _RESERVE_ONE_IN) > 0)
+    text = F.coalesce("text", F.lit(""))
+    with workspace(docs.sparkSession):
         sample = materialize(labelled_sample(docs, offered, text, max_training_rows, seed))
         table = collect_within(sample, F.octet_length("example"), max_training_bytes)
-        model = ToxicityModel.train(table["example"], table["label"].to_numpy(), seed)
-        scored = work.result(docs.select("doc_id", "lang", model.score("text").alias("score")))
+    model = ToxicityModel.train(table["example"], table["label"].to_numpy(), seed)
+    fitted = docs.sparkSession.createDataFrame(table.select(["doc_id"]))
+    return model, binary_labels(labels).join(F.broadcast(fitted), "doc_id", "anti")
+
 
-        fitted = spark.createDataFrame(table.select(["doc_id"]))
-        unseen = binary_labels(labels).join(F.broadcast(fitted), "doc_id", "anti")
-        thresholds = language_thresholds(scored.join(unseen, "doc_id"))
-        language = group_key(["lang"]).alias("language")
-        thresholds = work.result(thresholds.select(language, "threshold"))
+def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add the ``threshold`` of each row's ``lang``, and whether its ``score`` makes it ``toxic``.
+
+    A language that ``thresholds`` doesn't list gets 0.5. Other columns pass through, unless they
+    are named like an added one.
+    """
+    language = group_key(["lang"])
+    known = materialize(thresholds.select(language.alias("language"), "threshold"))
+    judged = pack(scored, language=language).join(known, "language", "left")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return (
-        scored.select("*", language)
-        .join(thresholds, "language", "left")
-        .select(*scored.columns, threshold.alias("threshold"))
-        .withColumn("toxic", F.col("score") >= F.col("threshold"))
-    )
+    return unpack(judged, threshold=threshold, toxic=F.col("row.score") >= threshold)
 
 
 def language_thresholds(scored: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from cartloom.llm.boosting import BoostedTrees
 from cartloom.llm.convnet import ConvNet, Sequences
 from cartloom.llm.labels import collect_within, labelled_sample
 from cartloom.llm.quality import document_statistics, drop_low_quality, fit_quality_model
-from cartloom.llm.toxicity import language_thresholds, score_toxicity
+from cartloom.llm.toxicity import flag_toxic, language_thresholds, score_toxicity
 from cartloom.operators.frames import local_table
 from tests.llm.texts import ODD_TEXTS, assert_passed_through, documents, prose, words
 
@@ -128,3 +128,11 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
     rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1)] * 10
     scored = local_table(spark, [*rows, ("rare", 0.1, 1)], "lang string, score double, label int")
     assert dict(language_thresholds(scored).collect()) == {"shy": 0.2, "loud": 0.71, None: 0.5}
+
+
+def test_thresholds_can_be_applied_to_another_corpus(spark):
+    thresholds = local_table(spark, [("shy", 0.2), (None, 0.7)], "lang string, threshold double")
+    rows = [(lang, score, "mine") for lang in ("shy", None, "new") for score in (0.3, 0.6)]
+    scored = local_table(spark, rows, "lang string, score double, language string")
+    flagged = {row[:3] for row in flag_toxic(scored, thresholds).collect() if row.toxic}
+    assert flagged == {("shy", 0.3, "mine"), ("shy", 0.6, "mine"), ("new", 0.6, "mine")}
