@@ -1,41 +1,75 @@
-"""Deciding whether two texts are a few edits apart, in time that hardly depends on their length."""
+"""Deciding exactly whether two texts are within a given number of edits of each other."""
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
+# A narrower band takes hardly less time for a column.
+_FIRST_BAND = 1024
+_LEAST_STRIDE = 32
+
 
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``.
 
-    Most texts that aren't close show it right after their common start. Dropping equally many
-    characters from both ends never raises the distance, so that short stretch is tried first.
+    A few edits are found along the diagonals, in time that hardly depends on the length. More are
+    counted in a band of the table that doubles until it holds them or is as wide as ``limit``.
     """
-    if abs(len(second) - len(first)) > limit:
-        return False
-    shorter = min(len(first), len(second))
-    start = _common_length(first, 0, second, 0, shorter)
-    dropped = max(shorter - start - 3 * limit // 2 - 4, 0)
-    if _distance(
-        first[start : len(first) - dropped], second[start : len(second) - dropped]
-    ) > limit:
+    shorter, longer = sorted((first, second), key=len)
+    gap = len(longer) - len(shorter)
+    if gap > limit:
         return False
-    return not dropped or _reaches_the_end(first, second, limit)
-
-
-def _distance(first: str, second: str) -> int:
-    """The edit distance, with each column of the table as bit masks of its steps (Myers, 1999)."""
-    places = defaultdict(int)
-    for place, character in enumerate(first):
-        places[character] |= 1 << place
-    column = (1 << len(first)) - 1
-    up, down = column, 0
-    for character in second:
-        free = places[character] | down
-        level = (((free & up) + up) ^ up) | free
-        rise, fall = (down | ~(level | up)) << 1 | 1, (level & up) << 1
-        up, down = (fall | ~(level | rise)) & column, level & rise & column
-    return len(second) + up.bit_count() - down.bit_count()
+    start = _common_length(longer, 0, shorter, 0, len(shorter))
+    longer, shorter = longer[start:], shorter[start:]
+    if len(longer) <= limit:
+        return True
+    tried = min(limit, math.isqrt(len(shorter)) // 2)
+    if gap <= tried and _reaches_the_end(longer, shorter, tried):
+        return True
+    while tried < limit:
+        tried = min(limit, max(2 * tried, 2 * gap, _FIRST_BAND))
+        if _within_band(longer, shorter, tried):
+            return True
+    return False
+
+
+def _within_band(longer: str, shorter: str, limit: int) -> bool:
+    """Fill the band that ``limit`` edits can't leave, a column as bit masks of steps (Myers, 1999).
+
+    The masks cover the rows from ``top`` to ``bottom``, and ``corner`` is the value above them.
+    Values never fall along the diagonal that ends the table, so distant texts are given up early.
+    """
+    gap = len(longer) - len(shorter)
+    slack, stride = (limit - gap) // 2, max(limit // 4, _LEAST_STRIDE)
+    places = {}
+    top = bottom = corner = up = down = 0
+    for start in range(0, len(shorter), stride):
+        end = min(start + stride, len(shorter))
+        passed = max(start - slack, 0) - top
+        corner += _climb(up, down, passed)
+        top, up, down = top + passed, up >> passed, down >> passed
+        places = defaultdict(int, {key: mask >> passed for key, mask in places.items() if mask})
+        for character in longer[bottom : end + gap + slack]:
+            row = 1 << (bottom - top)
+            places[character] |= row
+            up, bottom = up | row, bottom + 1
+        column = (1 << (bottom - top)) - 1
+        for character in shorter[start:end]:
+            free = places[character] | down
+            level = (((free & up) + up) ^ up) | free
+            rise, fall = (down | ~(level | up)) << 1 | 1, (level & up) << 1
+            up, down = (fall | ~(level | rise)) & column, level & rise & column
+        corner += end - start
+        if corner + _climb(up, down, end + gap - top) > limit:
+            return False
+    return True
+
+
+def _climb(up: int, down: int, n_rows: int) -> int:
+    """By how much a column's value grows over its first ``n_rows`` steps."""
+    rows = (1 << n_rows) - 1
+    return (up & rows).bit_count() - (down & rows).bit_count()
 
 
 def _reaches_the_end(first: str, second: str, limit: int) -> bool:

@@ -33,14 +33,13 @@ class EditEmbedding:
     """How texts are fingerprinted, and what counts as an edited copy.
 
     A fingerprint has one byte for each of ``bands * band_size`` samples, divided evenly among the
-    ``walks``. Two texts are copies if at most ``max_edits`` insertions, deletions and substitutions
-    of characters, and at most ``max_edit_share`` of the longer text, turn one into the other.
+    ``walks``. Two texts are copies if the insertions, deletions and substitutions of characters
+    that turn one into the other number at most ``max_edit_share`` of the longer text.
     """
 
     walks: int = 4
     bands: int = 16
     band_size: int = 8
-    max_edits: int = 128
     max_edit_share: float = 0.1
     min_agreement: float = 0.3
     seed: int = DEFAULT_SEED
@@ -82,7 +81,7 @@ class EditEmbedding:
 
     def confirm(self, first: str, second: str) -> bool:
         """Whether the exact edit distance makes the texts copies."""
-        allowed = min(self.max_edits, int(self.max_edit_share * max(len(first), len(second))))
+        allowed = int(self.max_edit_share * max(len(first), len(second)))
         return within_edits(first, second, allowed)
 
     @cached_property

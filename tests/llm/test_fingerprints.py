@@ -1,10 +1,11 @@
-"""Edit fingerprints and their exact verification."""
+"""Edit fingerprints and their exact verification. All texts and edits are made up for the tests."""
 
 from __future__ import annotations
 
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -37,6 +38,25 @@ def test_the_edit_test_agrees_with_the_full_table(stretches):
         assert within_edits(first, second, limit) == (distance <= limit)
 
 
+def test_the_edit_test_is_exact_where_its_band_moves():
+    for seed in range(40):
+        first = prose(40, seed)
+        second = edited(first[seed % 3 * 9 :], 2 * seed, seed) + prose(seed % 4, seed)
+        distance = brute_force.edit_distance(first, second)
+        for limit in range(distance + 3):
+            assert within_edits(first, second, limit) == (distance <= limit)
+
+
+@pytest.mark.parametrize("length", [1_000, 5_000, 40_000])
+def test_the_same_share_of_edits_is_allowed_at_every_length(length):
+    text = prose(length, 1)[:length]
+    for n_edits in (length // 40, length // 10, length // 10 + 1):
+        # Made-up damage: the text has no "#", so each one costs exactly one edit.
+        places = set(random.Random(1).sample(range(length), n_edits))
+        damaged = "".join("#" if place in places else old for place, old in enumerate(text))
+        assert EditEmbedding().confirm(text, damaged) == (n_edits <= length // 10)
+
+
 def test_likeness_falls_with_edits_and_survives_a_shift():
     texts = [prose(500, seed) for seed in range(40)]
     by_edits = [mean_likeness(texts, [edited(t, n, len(t)) for t in texts]) for n in (0, 2, 10, 60)]
@@ -65,8 +85,9 @@ def test_edited_copies_are_grouped_and_lookalikes_are_not(spark):
     base, other = prose(400, 1), prose(400, 2)
     rows = [(n, edited(base, n % 4, n)) for n in range(60)] + [(3, edited(base, 3, 3))]
     rows += [(100, other), (101, other + prose(30, 3)), (102, None), (103, ""), (None, other)]
+    rows += [(104, prose(60, 4) + other)]
     found = find_edited_copies(documents(spark, rows)).collect()
     assert len(found) == len(rows)
-    singles = {100: 100, None: 100, 101: 101, 102: 102, 103: 102}
+    singles = {100: 100, None: 100, 101: 100, 102: 102, 103: 102, 104: 104}
     assert dict(row[:2] for row in found) == dict.fromkeys(range(60), 0) | singles
     assert find_edited_copies(documents(spark, [])).collect() == []
