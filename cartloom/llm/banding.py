@@ -9,14 +9,19 @@ exact test of the texts confirms it. The components of those links are found in
    long as that pays.
 2. In buckets that still span several components, the nodes outside the largest component are tried
    against the rest, in tiles of bounded size. So no link that would join two components is missed.
+
+With many bands, the same pairs meet in many buckets and the signatures rival the texts in size.
+The *lean* plan finds the same components with less disk and fewer exact tests, but in more steps:
+it finds buckets and fetches texts in passes, first tries only one pivot for each node, and lets
+the buckets of a pivot share their tiles.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import cache, partial
-from itertools import count, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, partial, reduce
+from itertools import batched, count, pairwise
 from typing import Any, Protocol
 
 import numpy as np
@@ -37,7 +42,10 @@ BLOCK_BYTES = 1 << 18
 _PIVOT_BLOCK_SHARE = 1 / 4
 # Another pivot round costs about as much as this many signature comparisons for each member.
 _PIVOT_ROUND_COST = 1000
+_BANDS_PER_PASS = 22
+_TEXT_PASSES = 3
 _ANY_BAND = -1
+_LISTED_BANDS = -2
 
 
 class Similarity(Protocol):
@@ -59,7 +67,11 @@ class Similarity(Protocol):
 
 
 def similar_groups(
-    docs: DataFrame, similarity: Similarity, fields: Sequence[str], block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    similarity: Similarity,
+    fields: Sequence[str],
+    block_bytes: int = BLOCK_BYTES,
+    lean: bool = False,
 ) -> DataFrame:
     """Per row of ``docs``: its ``key``, its ``component_id`` and some ``fields`` of its sketch."""
     with workspace(docs.sparkSession) as work:
@@ -70,28 +82,36 @@ def similar_groups(
         ).select(F.monotonically_increasing_id().alias("node"), "key", "bytes", "sketch.*")
         rows = materialize(sketched)
         signed = materialize(_collapse_copies(rows))
-        members = materialize(_shared_buckets(signed, similarity))
+        if lean:
+            needed = dict.fromkeys(["key", "digest", *fields])
+            with_signatures, rows = rows, materialize(rows.select(*needed))
+            work.release(with_signatures)
+        passes = batched(range(similarity.bands), _BANDS_PER_PASS if lean else similarity.bands)
+        members = _in_passes(_shared_buckets(signed, similarity, bands) for bands in passes)
         wanted = materialize(
             signed.select("key", "node", "signature").join(members, "node", "semi")
         )
         nodes = materialize(signed.select("digest", "least_id", "node"))
         work.release(signed)
-        texts = materialize(_fetch_texts(docs, wanted))
+        texts = _in_passes(_fetch_texts(docs, wanted, _TEXT_PASSES if lean else 1))
         verify = partial(_verified_links, texts, similarity)
 
         forest, comparisons = members.select("node", F.col("node").alias("root")).limit(0), math.inf
         for seed in count():
-            links = verify(_around_pivots(members), _PIVOT_BLOCK_SHARE * block_bytes)
+            one_pivot = lean and not seed
+            tried = _least_pivots(members) if one_pivot else members
+            links = verify(_around_pivots(tried), _PIVOT_BLOCK_SHARE * block_bytes)
             forest = star_forest(forest.union(links))
             members, left = materialize_measured(
-                _split_buckets(members, forest, seed),
+                _split_buckets(members, forest, seed, settled_size=1 if one_pivot else 2),
                 rows=F.count("*"),
                 comparisons=F.sum(F.when(F.col("probe"), F.col("size").cast("double"))),
             )
             if not left["rows"]:
                 break
             if not _PIVOT_ROUND_COST * left["rows"] < left["comparisons"] < 0.75 * comparisons:
-                forest = star_forest(forest.union(verify(members, block_bytes)))
+                rest = materialize(_merged_by_pivot(members)) if lean else members
+                forest = star_forest(forest.union(verify(rest, block_bytes)))
                 break
             comparisons = left["comparisons"]
 
@@ -100,6 +120,11 @@ def similar_groups(
         return work.result(labelled.select("key", "component_id", *fields))
 
 
+def _in_passes(parts: Iterable[DataFrame]) -> DataFrame:
+    """The union of ``parts``, written one by one so that only one has shuffle files at a time."""
+    return reduce(DataFrame.union, map(materialize, parts))
+
+
 def _collapse_copies(rows: DataFrame) -> DataFrame:
     copies = rows.where(F.col("digest").isNotNull()).groupBy("digest")
     return copies.agg(
@@ -108,18 +133,20 @@ def _collapse_copies(rows: DataFrame) -> DataFrame:
     ).select("digest", "least_id", "first.*")
 
 
-def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of all buckets that have more than one, with the bucket's ``pivot``."""
+def _shared_buckets(nodes: DataFrame, similarity: Similarity, bands: Sequence[int]) -> DataFrame:
+    """For consecutive ``bands``, the members of buckets of more than one, with their ``pivot``."""
     width = similarity.band_size * np.dtype(similarity.sample_type).itemsize
     buckets = [
         ticket(band, F.substring("signature", band * width + 1, width))
-        for band in range(similarity.bands)
+        for band in bands
     ]
     members = nodes.select(
         "node",
         (F.col("bytes") + F.length("signature")).alias("bytes"),
         F.posexplode(F.array(*buckets)).alias("band", "bucket"),
     )
+    if bands[0]:
+        members = members.withColumn("band", F.col("band") + bands[0])
     shared = totals(members, "bucket", size=F.count("*"), first=F.min("node")).where("size > 1")
     pivot = F.struct(F.col("first").alias("node"), F.col("first").alias("component"))
     return members.join(shared, "bucket").select(
@@ -127,9 +154,23 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _fetch_texts(docs: DataFrame, wanted: DataFrame, n_parts: int) -> Iterator[DataFrame]:
     found = docs.select(document_key().alias("key"), "text").join(wanted, "key")
-    return found.dropDuplicates(["key"]).drop("key")
+    for part in range(n_parts):
+        own = found.where(F.pmod(F.xxhash64("key"), n_parts) == part) if n_parts > 1 else found
+        yield own.dropDuplicates(["key"]).drop("key")
+
+
+def _least_pivots(members: DataFrame) -> DataFrame:
+    """Each node with the least of its pivots, which most copies of a text agree on."""
+    return members.groupBy("node", "component", "bytes").agg(F.min("pivot").alias("pivot"))
+
+
+def _merged_by_pivot(members: DataFrame) -> DataFrame:
+    """One bucket per pivot, in which each node lists the ``bands`` that brought it there."""
+    merged = members.groupBy(F.col("pivot.node").alias("bucket"), "node", "component", "bytes")
+    listed = merged.agg(F.max("probe").alias("probe"), F.collect_list("band").alias("bands"))
+    return listed.withColumn("band", F.lit(_LISTED_BANDS))
 
 
 def _around_pivots(members: DataFrame) -> DataFrame:
@@ -148,10 +189,13 @@ def _around_pivots(members: DataFrame) -> DataFrame:
     )
 
 
-def _split_buckets(members: DataFrame, forest: DataFrame, seed: int) -> DataFrame:
+def _split_buckets(
+    members: DataFrame, forest: DataFrame, seed: int, settled_size: int
+) -> DataFrame:
     """The buckets that may hide a link, each with a new ``pivot``.
 
-    A member outside the largest component is a ``probe``. A bucket of two was settled by its pivot.
+    A member outside the largest component is a ``probe``. Buckets of up to ``settled_size`` members
+    hide none; that is two once every pivot has been tried.
     """
     current = members.join(forest, "node", "left").select(
         "bucket", "band", "node", "bytes", F.coalesce("root", "node").alias("component")
@@ -168,7 +212,7 @@ def _split_buckets(members: DataFrame, forest: DataFrame, seed: int) -> DataFram
         pivot=F.min_by(F.struct("node", "component"), "lot"),
     )
     return (
-        current.join(buckets.where("size > 2 AND largest.count < size"), "bucket")
+        current.join(buckets.where(f"size > {settled_size} AND largest.count < size"), "bucket")
         .withColumn("probe", F.col("component") != F.col("largest.component"))
         .drop("largest")
     )
@@ -196,13 +240,17 @@ def _verified_links(
         probe_blocks + F.pmod(lot, other_blocks)
     )
     n_partners = probe_blocks + F.when(probe, other_blocks).otherwise(0)
+    carried = ["bucket", "band", "node", "component", "probe"]
+    if "bands" in members.columns:
+        # A merged bucket may be a single block of probes, which is then paired with an empty one.
+        n_partners, carried = F.greatest(n_partners, F.when(probe, 2)), [*carried, "bands"]
     tiles = (
         members.join(plan, "bucket")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .where("partner != block")
         .select(
-            *("bucket", "band", "node", "component", "probe"),
+            *carried,
             F.least("block", "partner").alias("first_block"),
             F.greatest("block", "partner").alias("second_block"),
         )
@@ -239,7 +287,11 @@ def _link_tile(similarity: Similarity, tile: pa.Table) -> Iterator[tuple[int, in
         others, equal = others[plausible], equal[plausible]
         if band != _ANY_BAND:
             shared = equal.reshape(-1, similarity.bands, similarity.band_size).all(axis=2)
-            others = others[shared.argmax(axis=1) == band]
+            if band == _LISTED_BANDS:
+                listed = np.isin(shared.argmax(axis=1), tile["bands"][probe].values)
+                others = others[listed & shared.any(axis=1)]
+            else:
+                others = others[shared.argmax(axis=1) == band]
         for other in others:
             low, high = sorted((components[probe], components[other]))
             if low != high and similarity.confirm(prepared(probe), prepared(other)):

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 
-# A narrower band takes hardly less time for a column.
-_FIRST_BAND = 1024
+# So many equal characters count as the start of a common stretch.
+_ANCHOR = 10
+# Narrower bands save less time than their failed tries cost.
+_FIRST_BAND = 8192
 _LEAST_STRIDE = 32
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``.
 
-    A few edits are found along the diagonals, in time that hardly depends on the length. More are
-    counted in a band of the table that doubles until it holds them or is as wide as ``limit``.
+    A greedy alignment proves most close texts to be so. For all others the edits are counted in a
+    band of the table that doubles until it holds them or is as wide as ``limit``.
     """
     shorter, longer = sorted((first, second), key=len)
     gap = len(longer) - len(shorter)
@@ -22,11 +23,9 @@ def within_edits(first: str, second: str, limit: int) -> bool:
         return False
     start = _common_length(longer, 0, shorter, 0, len(shorter))
     longer, shorter = longer[start:], shorter[start:]
-    if len(longer) <= limit:
-        return True
-    tried = min(limit, math.isqrt(len(shorter)) // 2)
-    if gap <= tried and _reaches_the_end(longer, shorter, tried):
+    if len(longer) <= limit or _aligns_greedily(longer, shorter, limit):
         return True
+    tried = 0
     while tried < limit:
         tried = min(limit, max(2 * tried, 2 * gap, _FIRST_BAND))
         if _within_band(longer, shorter, tried):
@@ -58,8 +57,8 @@ def _within_band(longer: str, shorter: str, limit: int) -> bool:
         for character in shorter[start:end]:
             free = places[character] | down
             level = (((free & up) + up) ^ up) | free
-            rise, fall = (down | ~(level | up)) << 1 | 1, (level & up) << 1
-            up, down = (fall | ~(level | rise)) & column, level & rise & column
+            rise, fall = (down | (level | up) ^ column) << 1 | 1, (level & up) << 1
+            up, down = (fall | (level | rise) ^ column) & column, free & rise
         corner += end - start
         if corner + _climb(up, down, end + gap - top) > limit:
             return False
@@ -72,28 +71,22 @@ def _climb(up: int, down: int, n_rows: int) -> int:
     return (up & rows).bit_count() - (down & rows).bit_count()
 
 
-def _reaches_the_end(first: str, second: str, limit: int) -> bool:
-    """Follow the diagonals of the table as far as each number of edits allows (Ukkonen, 1985).
-
-    ``reach[d]`` is how much of ``first`` can be matched with a prefix of ``second`` that is d
-    characters longer.
-    """
-    goal = len(second) - len(first)
-    reach = {0: -1}
-    for edits in range(limit + 1):
-        spare = limit - edits
-        lowest = max(-edits, -len(first), goal - spare)
-        highest = min(edits, len(second), goal + spare)
-        before, reach = reach.get, {}
-        for diagonal in range(lowest, highest + 1):
-            end = min(len(first), len(second) - diagonal)
-            replaced, deleted = before(diagonal, -2) + 1, before(diagonal + 1, -2) + 1
-            at = max(replaced, deleted, before(diagonal - 1, -2))
-            if at < end and first[at] == second[at + diagonal]:
-                at += _common_length(first, at, second, at + diagonal, end - at)
-            reach[diagonal] = min(at, end)
-        if reach.get(goal) == len(first):
-            return True
+def _aligns_greedily(first: str, second: str, limit: int) -> bool:
+    """Whether ``limit`` edits suffice to rewrite all between one common stretch and the next."""
+    i = j = edits = 0
+    while edits <= limit:
+        same = _common_length(first, i, second, j, min(len(first) - i, len(second) - j))
+        i, j = i + same, j + same
+        for at in range(i, min(len(first) - _ANCHOR, i + limit - edits), _ANCHOR // 2):
+            found = second.find(first[at : at + _ANCHOR], j, j + 2 * (at - i) + 4 * _ANCHOR)
+            if found >= 0:
+                break
+        else:
+            return edits + max(len(first) - i, len(second) - j) <= limit
+        while at > i and found > j and first[at - 1] == second[found - 1]:
+            at, found = at - 1, found - 1
+        edits += max(at - i, found - j)
+        i, j = at, found
     return False
 
 

@@ -4,6 +4,8 @@ A walk reads a text and, at every tick, writes down the current character and to
 decide whether to move on. All texts share the coin for each tick and character. After an insertion
 or deletion two walks therefore drift only until they meet again, and then write the same. A
 fingerprint samples what several such walks wrote.
+
+Over many edits the walks drift apart for good, so copies are sought by local landmarks instead.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from cartloom.llm.arrays import binary_as_rows, combine, rows_as_binary
 from cartloom.llm.banding import similar_groups
 from cartloom.llm.edit_distance import within_edits
+from cartloom.llm.landmarks import Landmarks
 from cartloom.llm.words import as_bytes
 from cartloom.operators.sampling import DEFAULT_SEED
 
@@ -41,7 +44,6 @@ class EditEmbedding:
     bands: int = 16
     band_size: int = 8
     max_edit_share: float = 0.1
-    min_agreement: float = 0.3
     seed: int = DEFAULT_SEED
 
     sample_type = np.uint8
@@ -70,11 +72,6 @@ class EditEmbedding:
             samples[block] = self._embed_block([self.prepare(texts[row]) for row in block])
         return samples
 
-    def sketch(self, text: Column) -> Column:
-        """A ``digest`` of the exact text, and its fingerprint as the ``signature``."""
-        digest = text_digest(text).alias("digest")
-        return F.struct(digest, self.fingerprint(text).alias("signature"))
-
     def prepare(self, text: bytes) -> str:
         """The characters of a text."""
         return text.decode(errors="replace")
@@ -137,6 +134,29 @@ class EditEmbedding:
         return departures
 
 
+class _CopySearch:
+    """The similarity whose candidates share landmarks and whose links are edited copies."""
+
+    def __init__(self, embedding: EditEmbedding, landmarks: Landmarks) -> None:
+        self._embedding, self._landmarks = embedding, landmarks
+        self.bands, self.band_size = landmarks.bands, landmarks.band_size
+        self.sample_type, self.min_agreement = landmarks.sample_type, landmarks.min_agreement
+        self.prepare, self.confirm = embedding.prepare, embedding.confirm
+
+    def sketch(self, text: Column) -> Column:
+        """A text's exact ``digest``, its ``fingerprint``, and its landmarks as ``signature``."""
+
+        def signatures(column: pa.Array) -> pa.Array:
+            texts = map(self.prepare, as_bytes(column))
+            return pa.array([self._landmarks.signature(t).tobytes() for t in texts], pa.binary())
+
+        return F.struct(
+            text_digest(text).alias("digest"),
+            self._embedding.fingerprint(text).alias("fingerprint"),
+            F.arrow_udf(signatures, "binary")(text).alias("signature"),
+        )
+
+
 def text_digest(text: Column | str) -> Column:
     """128 bits that identify a text exactly; null is the empty text."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
@@ -152,14 +172,19 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.arrow_udf(share_equal, "double")(first, second)
 
 
-def find_edited_copies(docs: DataFrame, embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
+def find_edited_copies(
+    docs: DataFrame, embedding: EditEmbedding = EditEmbedding(), landmarks: Landmarks = Landmarks()
+) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``component_id``, ``fingerprint`` and the text's ``digest``.
 
-    ``component_id`` is the least id among a document's edited copies. Texts whose fingerprints
-    share a band are verified by their exact edit distance, so no link is false. The chance of
-    finding a link falls as the edits grow denser. Null and empty texts are copies of each other,
-    and repeated rows get the same result. Long texts are walked to their end, no documents give no
-    rows, and other columns are ignored.
+    ``component_id`` is the least id among a document's edited copies. Texts that share a band of
+    ``landmarks`` are verified by their exact edit distance, so no link is false. The default bands
+    find over nine in ten links even if a tenth of the characters are edited at random places. A
+    larger share needs more bands, and so do dense edits at even intervals.
+
+    Null and empty texts are copies of each other, and repeated rows get the same result. Long texts
+    are read to their end, no documents give no rows, and other columns are ignored.
     """
-    groups = similar_groups(docs, embedding, ["signature", "digest"])
-    return groups.selectExpr("key.doc_id", "component_id", "signature AS fingerprint", "digest")
+    search = _CopySearch(embedding, landmarks)
+    groups = similar_groups(docs, search, ["fingerprint", "digest"], lean=True)
+    return groups.select("key.doc_id", "component_id", "fingerprint", "digest")

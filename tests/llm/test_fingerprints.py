@@ -1,8 +1,9 @@
-"""Edit fingerprints and their exact verification. All texts and edits are made up for the tests."""
+"""Edit fingerprints and their exact verification. Texts and edits are made up for the tests."""
 
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from cartloom.llm.edit_distance import within_edits
 from cartloom.llm.fingerprints import EditEmbedding, find_edited_copies, likeness
 from tests.llm import brute_force
-from tests.llm.texts import ODD_TEXTS, documents, prose
+from tests.llm.texts import ODD_TEXTS, documents, prose, with_changed_words
 
 
 def edited(text: str, n_edits: int, seed: int) -> str:
@@ -91,3 +92,41 @@ def test_edited_copies_are_grouped_and_lookalikes_are_not(spark):
     singles = {100: 100, None: 100, 101: 100, 102: 102, 103: 102, 104: 104}
     assert dict(row[:2] for row in found) == dict.fromkeys(range(60), 0) | singles
     assert find_edited_copies(documents(spark, [])).collect() == []
+
+
+def test_copies_are_found_up_to_the_allowed_share_of_edits(spark):
+    kinds = [
+        (30, lambda text, seed: edited(text, len(text) // 10, seed)),
+        (500, lambda text, seed: edited(text, len(text) // 8, seed)),
+        (500, lambda text, seed: with_changed_words(text, 32, seed)),
+        (3000, lambda text, seed: with_changed_words(text, 170, seed)),
+        (1000, lambda text, seed: text[len(text) // 20 :] + "#" * (len(text) // 20)),
+    ]
+    pairs = {}
+    for number in range(20 * len(kinds)):
+        n_words, edit = kinds[number // 20]
+        text = prose(n_words, number)
+        pairs[number] = text, edit(text, number)
+    rows = [(2 * number + side, pair[side]) for number, pair in pairs.items() for side in (0, 1)]
+    found = dict(row[:2] for row in find_edited_copies(documents(spark, rows)).collect())
+    assert all(component // 2 == doc_id // 2 for doc_id, component in found.items())
+    copies = {number for number, pair in pairs.items() if EditEmbedding().confirm(*pair)}
+    linked = {number for number in pairs if found[2 * number + 1] == 2 * number}
+    assert linked <= copies
+    for kind in range(len(kinds)):
+        own = {number for number in copies if number // 20 == kind}
+        assert len(own) >= 15 and len(own & linked) >= 0.9 * len(own)
+
+
+def test_chains_of_copies_are_grouped_as_by_comparing_all_pairs(spark):
+    texts = [prose(150, 1), "ab" * 450, prose(150, 2)]
+    for seed in range(45):
+        texts.append(edited(texts[-3], 120 if seed % 10 == 9 else 60, seed))
+    random.Random(0).shuffle(texts)
+    expected = list(range(len(texts)))
+    for first, second in combinations(range(len(texts)), 2):
+        if EditEmbedding().confirm(texts[first], texts[second]):
+            low, high = sorted((expected[first], expected[second]))
+            expected = [low if component == high else component for component in expected]
+    found = find_edited_copies(documents(spark, enumerate(texts))).collect()
+    assert [row.component_id for row in sorted(found)] == expected
