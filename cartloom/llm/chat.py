@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Collection, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from cartloom.operators.frames import group_key
 from cartloom.operators.ranking import with_position
@@ -92,9 +93,11 @@ def format_conversations(
 
     The result has ``conv_id``, ``piece``, ``n_pieces``, the formatted ``text``, the ``spans`` of
     its turns, the ``loss_spans`` of the texts of ``loss_roles``, and ``rewrites_history``. A
-    conversation of more than ``piece_turns`` turns is spread over several tasks and comes in
-    pieces, numbered from 0. Joined, they are the whole conversation, provided that the template
-    looks back no further than two turns.
+    conversation of more than ``piece_turns`` turns comes in pieces, numbered from 0, unless the
+    template reorders its turns. Joined, they are what the template makes of the whole conversation.
+
+    :func:`chatml` formats each turn by itself, so its pieces are spread over several tasks. Any
+    other template may depend on all turns and gets them in one task, in time quadratic in them.
 
     Turns are ordered by ``turn``, null last, then by role and text. Repeated rows are all kept.
     Null roles and texts are empty, and the rows with a null ``conv_id`` are one conversation.
@@ -102,18 +105,8 @@ def format_conversations(
     """
     if piece_turns < _CONTEXT_TURNS:
         raise ValueError(f"a piece needs at least {_CONTEXT_TURNS} turns")
-    result_type = StructType.fromDDL(_RENDERING)
-    arrow_type = to_arrow_type(result_type)
-
-    def render_pieces(pieces: pa.Array, numbers: pa.Array) -> pa.Array:
-        renderings = []
-        for piece, number in zip(pieces, numbers.to_pylist(), strict=True):
-            escaped = [escape(Turn(turn["role"], turn["text"])) for turn in piece.as_py()]
-            renderings.append(render(template, escaped, _CONTEXT_TURNS if number else 0))
-        return pa.array(renderings, arrow_type)
-
-    rendering = F.arrow_udf(render_pieces, result_type)("turns", "piece")
-    rendered = _pieces(turns, piece_turns).withColumn("rendering", rendering)
+    render_all = _render_apart if template is chatml else _render_together
+    rendered = render_all(_entries(turns), template, escape, piece_turns)
     loss_spans = F.transform(
         F.filter("spans", lambda span: span.role.isin(*loss_roles)),
         lambda span: F.struct(span.text_start.alias("start"), span.text_end.alias("end")),
@@ -179,14 +172,71 @@ def _edges_in_whole(
     return edges
 
 
-def _pieces(turns: DataFrame, piece_turns: int) -> DataFrame:
-    """The ordered ``turns`` of each piece, those of its context first."""
+def _cut(whole: Rendering, piece_turns: int) -> list[Rendering]:
+    """Pieces with offsets of their own, or just one if some text lies outside its turn's span."""
+    if not all(span.start <= span.text_start <= span.text_end <= span.end for span in whole.spans):
+        return [whole]
+    pieces = []
+    for spans in batched(whole.spans, piece_turns):
+        origin = spans[0].start
+        moved = [TurnSpan(role, *(edge - origin for edge in edges)) for role, *edges in spans]
+        pieces.append(Rendering(whole.text[origin : spans[-1].end], moved, whole.rewrites_history))
+    return pieces
+
+
+def _render_together(
+    rows: DataFrame, template: Template, escape: Callable[[Turn], Turn], piece_turns: int
+) -> DataFrame:
+    """The ``rendering`` of each piece, cut from that of its whole conversation."""
+    result_type = ArrayType(StructType.fromDDL(_RENDERING))
+    arrow_type = to_arrow_type(result_type)
+
+    def render_conversations(conversations: pa.Array) -> pa.Array:
+        renderings = []
+        for turns in conversations:
+            escaped = [escape(Turn(turn["role"], turn["text"])) for turn in turns.as_py()]
+            renderings.append(_cut(render(template, escaped), piece_turns))
+        return pa.array(renderings, arrow_type)
+
+    whole = rows.groupBy("conversation").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+    cut = whole.withColumn("pieces", F.arrow_udf(render_conversations, result_type)("turns"))
+    return cut.select(
+        "conversation",
+        F.size("pieces").cast("bigint").alias("n_pieces"),
+        F.posexplode_outer("pieces").alias("piece", "rendering"),
+    ).withColumn("piece", F.col("piece").cast("bigint"))
+
+
+def _render_apart(
+    rows: DataFrame, template: Template, escape: Callable[[Turn], Turn], piece_turns: int
+) -> DataFrame:
+    """The ``rendering`` of each piece, made from its own turns and their context."""
+    result_type = StructType.fromDDL(_RENDERING)
+    arrow_type = to_arrow_type(result_type)
+
+    def render_pieces(pieces: pa.Array, numbers: pa.Array) -> pa.Array:
+        renderings = []
+        for piece, number in zip(pieces, numbers.to_pylist(), strict=True):
+            escaped = [escape(Turn(turn["role"], turn["text"])) for turn in piece.as_py()]
+            renderings.append(render(template, escaped, _CONTEXT_TURNS if number else 0))
+        return pa.array(renderings, arrow_type)
+
+    rendering = F.arrow_udf(render_pieces, result_type)("turns", "piece")
+    return _pieces(rows, piece_turns).withColumn("rendering", rendering)
+
+
+def _entries(turns: DataFrame) -> DataFrame:
+    """Each turn's ``conversation``, and an ``entry`` that sorts it into place."""
     entry = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    rows = turns.select(group_key(["conv_id"]).alias("conversation"), entry.alias("entry"))
+    return turns.select(group_key(["conv_id"]).alias("conversation"), entry.alias("entry"))
+
+
+def _pieces(rows: DataFrame, piece_turns: int) -> DataFrame:
+    """The ordered ``turns`` of each piece, those of its context first."""
     lengths = rows.groupBy("conversation").count()
     long = materialize(lengths.where(F.col("count") > piece_turns).select("conversation"))
     in_order = F.sort_array(F.collect_list("entry")).alias("turns")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -84,6 +85,29 @@ def test_the_pieces_of_a_long_conversation_add_up_to_the_whole(spark):
         assert learned == [turn.text for turn in turns[1:length:2]]
 
 
+@pytest.mark.parametrize(
+    "template",
+    [
+        lambda said: chatml([*(Turn(r, t.split("</think>")[-1]) for r, t in said[:-1]), said[-1]]),
+        lambda said: chatml(said) + "<eos>",
+        lambda said: "".join(f"[{n}] {turn.text};" for n, turn in enumerate(said)),
+        lambda said: chatml(said[::-1]),
+    ],
+    ids=["forgetful", "terminated", "numbered", "reversed"],
+)
+def test_any_template_sees_the_whole_of_a_long_conversation(spark, template):
+    turns = [Turn(("user", "assistant")[n % 2], f"<think>{n}</think>say {n}") for n in range(300)]
+    rows = local_table(spark, [(1, n, *turn) for n, turn in enumerate(turns)], SCHEMA)
+    pieces = sorted(format_conversations(rows, template).collect())
+    whole = render(template, turns)
+    assert "".join(piece.text for piece in pieces) == template(turns)
+    learned = [piece.text[start:end] for piece in pieces for start, end in piece.loss_spans]
+    assert learned == texts_of(whole)[1::2]
+    for number, piece in enumerate(pieces):
+        assert (piece.piece, piece.n_pieces) == (number, len(pieces))
+        assert piece.rewrites_history == whole.rewrites_history
+
+
 def test_digests_of_odd_and_very_long_conversations(spark):
     ordered = {
         1: [(0, None, "a"), (0, "user", None), (1, "assistant", "b\\"), (None, "assistant", "<|")],
