@@ -11,8 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cartloom.llm import banding
 from cartloom.llm.edit_distance import within_edits
 from cartloom.llm.fingerprints import EditEmbedding, find_edited_copies, likeness
+from cartloom.llm.frames import map_groups
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_changed_words
 
@@ -130,3 +132,21 @@ def test_chains_of_copies_are_grouped_as_by_comparing_all_pairs(spark):
             expected = [low if component == high else component for component in expected]
     found = find_edited_copies(documents(spark, enumerate(texts))).collect()
     assert [row.component_id for row in sorted(found)] == expected
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_only_a_part_of_the_texts_is_shuffled_at_a_time(spark, monkeypatch, broadcast_keys):
+    rows = [(n, edited(prose(200, n // 2), n % 2 * 3, n)) for n in range(120)]
+    shuffled = []
+
+    def weighed(frame, *arguments):
+        if "text" in frame.columns:
+            shuffled.append(frame.agg(F.sum(F.length("text"))).first()[0] or 0)
+        return map_groups(frame, *arguments)
+
+    monkeypatch.setattr(banding, "map_groups", weighed)
+    monkeypatch.setitem(vars(banding), "_LEAST_PASS_BYTES", 1)
+    monkeypatch.setitem(vars(banding), "_MAX_BROADCAST_KEYS", broadcast_keys)
+    found = find_edited_copies(documents(spark, rows + rows[:5])).collect()
+    assert dict(row[:2] for row in found) == {n: n - n % 2 for n in range(120)}
+    assert max(shuffled) < sum(len(text) for _, text in rows) / 2
