@@ -98,7 +98,7 @@ def edit_distance(first: str, second: str) -> int:
     return row[-1]
 
 
-def ruled_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def ruled_secrets(text: str | None, whole: bool = False) -> list[tuple[str, int, int]]:
     names = "(password|passwd|secret|token|api_?key)"
     assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
@@ -107,7 +107,7 @@ def ruled_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in rules
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least

@@ -69,9 +69,8 @@ def test_shards_are_even_and_hold_equal_texts_together(spark, folder):
 def test_secret_digests_list_the_rules_matches(spark, folder):
     found = table(folder, "documents").merge(queries.secret_findings(spark, folder).toPandas())
     for row in found.itertuples():
-        spans = [
-            f"{kind}:{start}:{end}" for kind, start, end in brute_force.ruled_secrets(row.text)
-        ]
+        matches = brute_force.ruled_secrets(row.text, whole=True)
+        spans = [f"{kind}:{start}:{end}" for kind, start, end in matches]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert set(spans) <= set(row.spans.split(","))
