@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartloom.llm.sharding import assign_shards, grant_wishes, group_links, write_shards
 from cartloom.operators.frames import local_table
 from tests.llm.texts import ODD_TEXTS, assert_passed_through, documents, prose
@@ -95,3 +96,14 @@ def test_odd_rows_get_a_slot_each_and_are_written_in_order(spark, tmp_path):
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert assign_shards(docs, group_links(docs, F.col("text")), 16).collect() == []
+
+
+def test_the_pipeline_keeps_related_texts_together_and_lays_the_shards_out(spark):
+    # The two texts of a pair have a similarity of about 0.76, so deduplication keeps both.
+    texts = [f"{prose(100, n // 2)} {prose(15, 1000 + n)}" for n in range(1000)]
+    rows = corpus_pipeline.place_in_shards(spark, documents(spark, enumerate(texts)), "").collect()
+    loads, shard = checked_loads(rows), {row.doc_id: row.shard for row in rows}
+    assert len(shard) == len(texts) and max(loads.values()) < 1.05 * min(loads.values())
+    assert sum(shard[n] == shard[n + 1] for n in range(0, 1000, 2)) > 150
+    places = [(row.shard, row.slot) for row in rows]
+    assert places == sorted(places)
