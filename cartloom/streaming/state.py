@@ -1,18 +1,25 @@
 """State that is laid out by key, so that a batch reads and rewrites only what it touches.
 
-A table is a set of Parquet folders, one per hash bucket of its key. When the buckets have grown
+A table is a set of Parquet folders, a few per hash bucket of its key. When the buckets have grown
 too large the table is dealt into several times as many, as a hash table would be.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.sources.scratch import materialize_counted
 from cartloom.sources.store import BUCKET, Snapshot, TableStore, Transaction
 
 ROWS_PER_BUCKET = 200_000
 _GROWTH = 4
+_MAX_PARTS_PER_BUCKET = 8
+_MAX_BROADCAST_KEYS = 2_000_000
+# Picking rows out of the state pays if they are no more than this share of it.
+_MAX_PICKED_SHARE = 1 / 4
 
 
 class TouchedState:
@@ -23,26 +30,70 @@ class TouchedState:
 
     def __init__(self, draft: Transaction, name: str, keys: DataFrame, like: DataFrame) -> None:
         self._draft, self._name, self._key = draft, name, keys.columns
-        self._buckets = _touched_buckets(draft, name, keys)
+        self._keys, self._buckets = keys, _touched_buckets(draft, name, keys)
+        self._n_stored = draft.tables[name].rows if name in draft.tables else 0
         self.rows = _read(draft, name, self._buckets) if name in draft.tables else like.limit(0)
         """All rows of those buckets, which include keys that the batch doesn't have."""
 
-    def add(self, rows: DataFrame) -> None:
-        """Store further rows under the batch's keys."""
-        self.replace(self.rows.union(rows))
+    def narrow(self, *frames: DataFrame) -> list[DataFrame]:
+        """Of each frame, a part that has all rows whose key is both stored and in the batch.
+
+        Only hashes of the keys are shuffled. If many keys have come again, the frames stay whole.
+        """
+        if not self._n_stored:
+            return [frame.limit(0) for frame in frames]
+        key_hash = F.xxhash64(*self._key)
+        stored, arrived = (side.select(key_hash.alias("_hash")) for side in (self.rows, self._keys))
+        known, n_known = materialize_counted(stored.join(arrived.distinct(), "_hash", "semi"))
+        if n_known > min(_MAX_BROADCAST_KEYS, _MAX_PICKED_SHARE * self._n_stored):
+            return list(frames)
+        is_known = key_hash == F.col("_hash")
+        return [frame.join(F.broadcast(known), is_known, "semi") for frame in frames]
+
+    def add(
+        self,
+        rows: DataFrame,
+        n_rows: int = 0,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Store further rows under the batch's keys; ``n_rows`` is their number, if it is known.
+
+        Stored rows are rewritten, through ``compact``, only when a bucket has too many folders or
+        the table needs more buckets.
+        """
+        draft, name = self._draft, self._name
+        if self._grows(self._n_stored + n_rows):
+            self._write(compact(draft.read(name).union(rows)) if self._n_stored else rows, None)
+        elif not self._n_stored:
+            self.replace(rows)
+        elif draft.most_parts(name, self._buckets) >= _MAX_PARTS_PER_BUCKET:
+            self.replace(compact(self.rows.union(rows)))
+        else:
+            draft.append_buckets(name, self._dealt(rows))
+            self._deal_anew_if_full()
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of :attr:`rows`."""
-        draft, name = self._draft, self._name
         self._write(rows, self._buckets)
-        n_rows = draft.tables[name].rows
-        if n_rows > _bucket_count(draft, name) * ROWS_PER_BUCKET:
-            draft.notes[f"{name}_buckets"] = _GROWTH * n_rows // ROWS_PER_BUCKET
-            self._write(draft.read(name), None)
+        self._deal_anew_if_full()
 
-    def _write(self, rows: DataFrame, buckets: set[int] | None) -> None:
+    def _deal_anew_if_full(self) -> None:
+        if self._grows(self._draft.tables[self._name].rows):
+            self._write(self._draft.read(self._name), None)
+
+    def _grows(self, n_rows: int) -> bool:
+        """Raise the number of buckets if ``n_rows`` need it; all must then be written anew."""
+        full = n_rows > _bucket_count(self._draft, self._name) * ROWS_PER_BUCKET
+        if full:
+            self._draft.notes[f"{self._name}_buckets"] = _GROWTH * n_rows // ROWS_PER_BUCKET
+        return full
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
         dealt = rows.withColumn(BUCKET, _bucket(self._draft, self._name, self._key))
-        self._draft.replace_buckets(self._name, dealt.hint("rebalance", BUCKET), buckets)
+        return dealt.hint("rebalance", BUCKET)
+
+    def _write(self, rows: DataFrame, buckets: set[int] | None) -> None:
+        self._draft.replace_buckets(self._name, self._dealt(rows), buckets)
 
 
 class KeyedLookup:

@@ -184,3 +184,19 @@ def test_a_small_batch_costs_no_more_after_ten_times_the_history(spark, tmp_path
         assert dict(totals.groupBy("n_facts").count().collect()) == {1: n_orders - 1, 2: 1}
     assert bytes_read[1] < 1.3 * bytes_read[0]
     assert len(list(scratch.glob("*/step-*"))) == n_scratch_tables
+
+
+def test_a_batch_leaves_stored_orders_and_keys_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(vars(state), "_MAX_PARTS_PER_BUCKET", 2)
+    store, parts = TableStore(spark, f"{tmp_path}/store"), []
+    for number, names in enumerate(["abcdefgh", "ai", "aij"]):
+        orders, items = [order(n, "c") for n in names], [line(n, 1, "p") for n in names]
+        items.append(line("b", number + 2, "p"))
+        folder = write_extracts(tmp_path / names, raw_orders=orders, raw_order_items=items)
+        extracts = Extracts(spark, folder)
+        incremental.merge_batch(store, datetime.date(2017, 1, 1), extracts[ORDERS], extracts[ITEMS])
+        stored = store.snapshot().tables
+        parts.append({*stored[facts.ORDERS].parts, *stored[facts.MERGED_LINES].parts})
+    assert parts[0] < parts[1] and len(parts[2]) == 2
+    assert store.read(facts.ORDERS).count() == 10 and store.read(facts.FACTS).count() == 13
+    assert rows_of(store.read(incremental.TOTALS).select("n_orders", "n_facts")) == [(10, 13)]
