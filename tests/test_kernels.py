@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -104,3 +105,16 @@ def test_skipping_hopeless_chunks_loses_no_similar_mask():
     scores = (shared / np.sqrt(np.outer(sizes[:300], sizes))).round(9)
     best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
     assert set(zip(*found, strict=True)) == {(row, one) for row in range(300) for one in best[row]}
+
+
+def test_many_queries_at_one_leaf_need_no_matrix_of_them_all():
+    random = np.random.default_rng(0)
+    targets, queries = random.random((boxes.LEAF_SIZE, 3)), random.random((50_000, 3))
+    tracemalloc.start()
+    try:
+        _, rows = boxes.nearest(targets, queries, np.full(len(queries), np.inf), 1, 9)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (rows[::97, 0] == boxes.distances(queries[::97], targets).argmin(axis=1)).all()
+    assert peak < 20 * queries.nbytes
