@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cartloom import session
 from cartloom.plans.definitions import definition_sql
 from cartloom.plans.warehouse import audit, cleaning, load, subset, tables, views
 from cartloom.plans.warehouse.model import open_warehouse
@@ -169,3 +170,34 @@ def test_cleaning_that_stopped_after_its_commit_reports_on_the_rerun(spark, smal
     cleaning.run_cleaning(small)
     steps = rows_of(small.reports.read(cleaning.REPORT))
     assert (tables.FACTS, "delete_negative_freight", 1) in steps
+
+
+def rows_from_small_tasks(spark, folder, monkeypatch, query):
+    """The result for 40 orders of the same two products, with tasks sized for two lines."""
+    names = list(map(str, range(40)))
+    source = write_extracts(
+        folder,
+        raw_orders=[order(name, "c") for name in names],
+        raw_order_items=[line(name, n, "pq"[n]) for name in names for n in (0, 1)],
+        raw_products=[{"product_id": name, "product_category_name": "toys"} for name in "pq"],
+        category_mapping=[{"product_category_name": "toys", "category_group_id": 1}],
+        category_groups=[{"group_id": 1, "group_name": "Play"}],
+    )
+    monkeypatch.setitem(vars(session), "ROWS_PER_TASK", 2)
+    any_size = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", query.__name__)
+    try:
+        with session.temporary_defaults(spark, any_size):
+            rows = rows_of(query(spark, source))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.__name__))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= 20
+    return rows
+
+
+def test_group_pairs_take_more_tasks_for_more_lines(spark, tmp_path, monkeypatch):
+    rows = rows_from_small_tasks(spark, tmp_path, monkeypatch, views.top_group_pairs)
+    assert rows == [(1, "Play", "Play", 40)]
