@@ -201,3 +201,8 @@ def rows_from_small_tasks(spark, folder, monkeypatch, query):
 def test_group_pairs_take_more_tasks_for_more_lines(spark, tmp_path, monkeypatch):
     rows = rows_from_small_tasks(spark, tmp_path, monkeypatch, views.top_group_pairs)
     assert rows == [(1, "Play", "Play", 40)]
+
+
+def test_product_pairs_take_more_tasks_for_more_lines(spark, tmp_path, monkeypatch):
+    rows = rows_from_small_tasks(spark, tmp_path, monkeypatch, views.top_product_pairs)
+    assert rows == [(1, "p", "q", 40)]
