@@ -206,3 +206,8 @@ def test_group_pairs_take_more_tasks_for_more_lines(spark, tmp_path, monkeypatch
 def test_product_pairs_take_more_tasks_for_more_lines(spark, tmp_path, monkeypatch):
     rows = rows_from_small_tasks(spark, tmp_path, monkeypatch, views.top_product_pairs)
     assert rows == [(1, "p", "q", 40)]
+
+
+def test_purchase_counts_take_more_tasks_for_more_lines(spark, tmp_path, monkeypatch):
+    rows = rows_from_small_tasks(spark, tmp_path, monkeypatch, views.customer_product_counts)
+    assert rows == [("c", "p", 40), ("c", "q", 40)]
