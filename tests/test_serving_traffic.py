@@ -6,6 +6,10 @@ import pytest
 
 from cartloom.operators.frames import local_table
 from cartloom.operators.skew import join_by_demand
+from cartloom.plans.definitions import definition_sql
+from cartloom.plans.recommendation import cards
+from cartloom.sources.store import Transaction
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
 @pytest.mark.parametrize(("room", "n_moved"), [(0, 20), (2, 4), (9, 0)])
@@ -18,3 +22,17 @@ def test_only_rows_with_rare_keys_are_moved(spark, monkeypatch, room, n_moved):
     assert len(moved) == n_moved
     found = sorted(in_place + moved, key=lambda row: row.n)
     assert found == [(key, n, names.get(key)) for n, key in enumerate(keys)]
+
+
+def test_cards_are_whole_without_sorting_all_their_rows(spark, awkward, monkeypatch):
+    plans, write = {}, Transaction.write
+
+    def noted(draft, name, frame):
+        plans[name] = frame._jdf.queryExecution().optimizedPlan().nodeName()
+        return write(draft, name, frame)
+
+    monkeypatch.setattr(Transaction, "write", noted)
+    monkeypatch.setattr("cartloom.operators.skew.MAX_BROADCAST_KEYS", 50)
+    found = rows_of(cards.recommendation_cards(spark, awkward))
+    assert_same_rows(found, run_sql(awkward, definition_sql("recommendation_cards"))[1])
+    assert "Sort" not in (plans[cards.CARDS], plans[cards.COMPONENT_LISTS])
