@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from cartloom.operators import recommend
 from cartloom.operators.frames import local_table
 from cartloom.operators.skew import join_by_demand
 from cartloom.plans.definitions import definition_sql
 from cartloom.plans.recommendation import cards
+from cartloom.plans.recommendation.components import EVALUATED_USERS, Components
+from cartloom.plans.recommendation.history import History
+from cartloom.plans.warehouse.model import open_warehouse
 from cartloom.sources.store import Transaction
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -36,3 +40,21 @@ def test_cards_are_whole_without_sorting_all_their_rows(spark, awkward, monkeypa
     found = rows_of(cards.recommendation_cards(spark, awkward))
     assert_same_rows(found, run_sql(awkward, definition_sql("recommendation_cards"))[1])
     assert "Sort" not in (plans[cards.CARDS], plans[cards.COMPONENT_LISTS])
+
+
+@pytest.fixture(scope="module")
+def history(spark, data_root):
+    return History(open_warehouse(spark, str(data_root / "sf0.001")))
+
+
+def test_blocks_are_sized_by_what_the_audience_owns(history, monkeypatch):
+    sizes = []
+
+    def noted(holdings, neighbors, census, k):
+        sizes.append(census.n_members)
+        return holdings
+
+    monkeypatch.setattr(recommend, "HOLDINGS_PER_BLOCK", 1)
+    monkeypatch.setattr(recommend, "by_similarity", noted)
+    holdings = Components(history, audience=EVALUATED_USERS).item_cf
+    assert sizes == [holdings.count()]
