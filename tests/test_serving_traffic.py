@@ -58,3 +58,11 @@ def test_blocks_are_sized_by_what_the_audience_owns(history, monkeypatch):
     monkeypatch.setattr(recommend, "by_similarity", noted)
     holdings = Components(history, audience=EVALUATED_USERS).item_cf
     assert sizes == [holdings.count()]
+
+
+def test_ranked_neighbours_become_lists_where_they_lie(history, monkeypatch, capsys):
+    monkeypatch.setattr("cartloom.plans.recommendation.components.materialize", lambda rows: rows)
+    Components(history).buyer_neighbors(3).explain()
+    after_ranking, ranking, _ = capsys.readouterr().out.partition("Window")
+    assert ranking
+    assert "Exchange" not in after_ranking
