@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from cartloom.operators import recommend
+from cartloom.operators.baskets import Baskets
 from cartloom.operators.frames import local_table
 from cartloom.operators.skew import join_by_demand
 from cartloom.plans.definitions import definition_sql
@@ -66,3 +68,29 @@ def test_ranked_neighbours_become_lists_where_they_lie(history, monkeypatch, cap
     after_ranking, ranking, _ = capsys.readouterr().out.partition("Window")
     assert ranking
     assert "Exchange" not in after_ranking
+
+
+@pytest.mark.parametrize("n_broadcast", [4, 12])
+def test_lists_that_many_blocks_need_are_not_shuffled(spark, monkeypatch, n_broadcast):
+    rng, requested, fan_out = np.random.default_rng(0), [], recommend.fan_out
+
+    def some(n):
+        return [f"p{item}" for item in rng.choice(12, n, replace=False)]
+
+    def noted(requests, *arguments, **options):
+        requested.append(requests.select("source").distinct().count())
+        return fan_out(requests, *arguments, **options)
+
+    rows = [(user, item, item) for user in range(200) for item in some(1 + user % 4)]
+    lists = [(source, [(item, rng.integers(1, 5) / 4) for item in some(6)]) for source in some(12)]
+    holdings = local_table(spark, rows, "user int, item string, source string")
+    schema = "source string, entries array<struct<item: string, score: double>>"
+    neighbors = local_table(spark, lists, schema)
+    census = Baskets.of(holdings, "user", "item").census
+    monkeypatch.setattr(recommend, "fan_out", noted)
+    expected = dict(recommend.by_similarity(holdings, neighbors, census, 3).collect())
+
+    monkeypatch.setattr(recommend, "HOLDINGS_PER_BLOCK", 50)
+    monkeypatch.setitem(vars(recommend), "BROADCAST_LISTS", n_broadcast)
+    assert dict(recommend.by_similarity(holdings, neighbors, census, 3).collect()) == expected
+    assert requested == [12, 12 - n_broadcast]
