@@ -118,3 +118,19 @@ def test_many_queries_at_one_leaf_need_no_matrix_of_them_all():
         tracemalloc.stop()
     assert (rows[::97, 0] == boxes.distances(queries[::97], targets).argmin(axis=1)).all()
     assert peak < 20 * queries.nbytes
+
+
+@pytest.mark.parametrize("spacing", [1.0, 1e-6])
+def test_few_exact_distances_settle_the_nearest(monkeypatch, spacing):
+    points = 1000 + spacing * np.random.default_rng(0).normal(size=(2000, 5))
+    measured, exact = [], boxes.paired_distances
+
+    def counted(first, second):
+        measured.append(len(first))
+        return exact(first, second)
+
+    monkeypatch.setattr(boxes, "paired_distances", counted)
+    _, rows = boxes.nearest(points, points, np.full(len(points), np.inf), 5, 9)
+    expected = boxes.distances(points, points).round(9).argsort(axis=1, kind="stable")[:, :5]
+    assert (rows == expected).all()
+    assert sum(measured) < 20 * len(points)
