@@ -61,7 +61,7 @@ class TouchedState:
         Stored rows are rewritten, through ``compact``, only when a bucket has too many folders or
         the table needs more buckets.
         """
-        draft, name = self._draft, self._name
+        draft, name, rows = self._draft, self._name, rows.toDF(*self.rows.columns)
         if self._grows(self._n_stored + n_rows):
             self._write(compact(draft.read(name).union(rows)) if self._n_stored else rows, None)
         elif not self._n_stored:
