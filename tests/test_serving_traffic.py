@@ -93,4 +93,5 @@ def test_lists_that_many_blocks_need_are_not_shuffled(spark, monkeypatch, n_broa
     monkeypatch.setattr(recommend, "HOLDINGS_PER_BLOCK", 50)
     monkeypatch.setitem(vars(recommend), "BROADCAST_LISTS", n_broadcast)
     assert dict(recommend.by_similarity(holdings, neighbors, census, 3).collect()) == expected
-    assert requested == [12, 12 - n_broadcast]
+    # Each call asks for the blocks and then for the wide baskets, of which there are none.
+    assert requested == [12, 0, 12 - n_broadcast, 0]
