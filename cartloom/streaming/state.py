@@ -20,6 +20,8 @@ _MAX_PARTS_PER_BUCKET = 8
 _MAX_BROADCAST_KEYS = 2_000_000
 # Picking rows out of the state pays if they are no more than this share of it.
 _MAX_PICKED_SHARE = 1 / 4
+# In a large state that share is first estimated, from the hashes that begin with this many zeros.
+_PROBE_BITS = 6
 
 
 class TouchedState:
@@ -44,8 +46,14 @@ class TouchedState:
             return [frame.limit(0) for frame in frames]
         key_hash = F.xxhash64(*self._key)
         stored, arrived = (side.select(key_hash.alias("_hash")) for side in (self.rows, self._keys))
+        most = min(_MAX_BROADCAST_KEYS, _MAX_PICKED_SHARE * self._n_stored)
+        if self._n_stored > ROWS_PER_BUCKET:
+            probed = F.shiftrightunsigned("_hash", 64 - _PROBE_BITS) == 0
+            again = stored.where(probed).join(arrived.where(probed).distinct(), "_hash", "semi")
+            if again.count() << _PROBE_BITS > most:
+                return list(frames)
         known, n_known = materialize_counted(stored.join(arrived.distinct(), "_hash", "semi"))
-        if n_known > min(_MAX_BROADCAST_KEYS, _MAX_PICKED_SHARE * self._n_stored):
+        if n_known > most:
             return list(frames)
         is_known = key_hash == F.col("_hash")
         return [frame.join(F.broadcast(known), is_known, "semi") for frame in frames]
@@ -72,8 +80,10 @@ class TouchedState:
             draft.append_buckets(name, self._dealt(rows))
             self._deal_anew_if_full()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Store ``rows`` in place of :attr:`rows`."""
+    def replace(self, rows: DataFrame, n_rows: int = 0) -> None:
+        """Store ``rows`` in place of :attr:`rows`; ``n_rows`` is their number, if it is known."""
+        if self._buckets is None:
+            self._grows(n_rows)
         self._write(rows, self._buckets)
         self._deal_anew_if_full()
 

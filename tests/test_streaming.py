@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from cartloom.session import temporary_defaults
 from cartloom.sources.extracts import Extracts
 from cartloom.sources.schemas import extract_schema
 from cartloom.sources.scratch import shared_folder
@@ -200,3 +201,35 @@ def test_a_batch_leaves_stored_orders_and_keys_in_place(spark, tmp_path, monkeyp
     assert parts[0] < parts[1] and len(parts[2]) == 2
     assert store.read(facts.ORDERS).count() == 10 and store.read(facts.FACTS).count() == 13
     assert rows_of(store.read(incremental.TOTALS).select("n_orders", "n_facts")) == [(10, 13)]
+
+
+def test_lines_are_shuffled_once_and_filed_once(spark, tmp_path, monkeypatch, capsys):
+    store, written = TableStore(spark, f"{tmp_path}/store"), []
+    measure, replace = facts.materialize_measured, Transaction.replace_buckets
+
+    def explained(frame, **measures):
+        frame.explain()
+        return measure(frame, **measures)
+
+    def noted(draft, name, *arguments):
+        written.append(name)
+        replace(draft, name, *arguments)
+
+    monkeypatch.setattr(state, "ROWS_PER_BUCKET", 2)
+    monkeypatch.setattr(facts, "materialize_measured", explained)
+    monkeypatch.setattr(Transaction, "replace_buckets", noted)
+    for names in ("abc", "dde"):
+        orders, items = [order(n, "c") for n in names], [line(n, 1, "p") for n in "abcdef"]
+        folder = write_extracts(tmp_path / names, raw_orders=orders, raw_order_items=items)
+        extracts = Extracts(spark, folder)
+        with (
+            temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+            store.transaction() as draft,
+        ):
+            facts.FactBatch(draft, extracts[ORDERS], extracts[ITEMS]).store()
+    shuffles = [row for row in capsys.readouterr().out.splitlines() if "Exchange hash" in row]
+    assert shuffles and not any("order_item_id" in row for row in shuffles)
+    assert written.count(facts.WAITING_LINES) == 2
+    expected = {facts.FACTS: "abcde", facts.ORDERS: "abcde", facts.WAITING_LINES: "f"}
+    for table, names in expected.items():
+        assert sorted(row.order_id for row in store.read(table).collect()) == list(names)
