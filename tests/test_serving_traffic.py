@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
-from cartloom.operators import recommend
+from cartloom.operators import recommend, sieve
 from cartloom.operators.baskets import Baskets
 from cartloom.operators.frames import local_table
 from cartloom.operators.skew import join_by_demand
@@ -95,3 +97,22 @@ def test_lists_that_many_blocks_need_are_not_shuffled(spark, monkeypatch, n_broa
     assert dict(recommend.by_similarity(holdings, neighbors, census, 3).collect()) == expected
     # Each call asks for the blocks and then for the wide baskets, of which there are none.
     assert requested == [12, 0, 12 - n_broadcast, 0]
+
+
+@pytest.mark.parametrize(("n_words", "most"), [(1, 2000), (sieve.SIEVE_WORDS, 105)])
+def test_a_sieve_keeps_every_wanted_row_however_full_it_is(spark, monkeypatch, n_words, most):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", n_words)
+    wanted = local_table(spark, [(None,), *((n,) for n in range(0, 2000, 20))], "key int")
+    passed = [row.id for row in sieve.sieved(spark.range(2000), "id", wanted).collect()]
+    assert set(range(0, 2000, 20)) <= set(passed)
+    assert len(passed) == len(set(passed)) <= most
+
+
+def test_users_whose_last_product_has_no_rule_are_not_joined(spark, history, monkeypatch):
+    users = Components(history).users.collect()
+    item = users[0].last_item
+    rules = local_table(spark, [(item,)], "query_item string")
+    handoff = SimpleNamespace(segments=None, segment_rules=lambda: rules)
+    monkeypatch.setattr(Components, "_following", lambda _, joined, *rest: joined)
+    joined = Components(history, handoff).segment_rules.collect()
+    assert {row.user for row in joined} == {row.user for row in users if row.last_item == item}
