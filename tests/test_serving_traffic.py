@@ -116,3 +116,12 @@ def test_users_whose_last_product_has_no_rule_are_not_joined(spark, history, mon
     monkeypatch.setattr(Components, "_following", lambda _, joined, *rest: joined)
     joined = Components(history, handoff).segment_rules.collect()
     assert {row.user for row in joined} == {row.user for row in users if row.last_item == item}
+
+
+def test_an_evaluation_profiles_only_returning_users(history):
+    fresh = History(history.warehouse)
+    components = Components(fresh, audience=EVALUATED_USERS)
+    found = rows_of(components.users)
+    assert found and found == rows_of(history.users.where(EVALUATED_USERS))
+    assert "users" not in vars(fresh)
+    assert components.served.users.count() == len(found)
