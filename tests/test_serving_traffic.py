@@ -12,6 +12,7 @@ from cartloom.operators.baskets import Baskets
 from cartloom.operators.frames import local_table
 from cartloom.operators.skew import join_by_demand
 from cartloom.plans.definitions import definition_sql
+from cartloom.plans.mining.miner import Miner
 from cartloom.plans.recommendation import cards
 from cartloom.plans.recommendation.components import EVALUATED_USERS, Components
 from cartloom.plans.recommendation.history import History
@@ -125,3 +126,16 @@ def test_an_evaluation_profiles_only_returning_users(history):
     assert found and found == rows_of(history.users.where(EVALUATED_USERS))
     assert "users" not in vars(fresh)
     assert components.served.users.count() == len(found)
+
+
+def test_lifetime_rules_read_the_stored_purchases(history, monkeypatch):
+    mined, keep = [], Baskets.with_frequent_items
+
+    def noted(baskets, *arguments):
+        mined.append(baskets.members)
+        return keep(baskets, *arguments)
+
+    monkeypatch.setattr(Baskets, "with_frequent_items", noted)
+    assert Components(history).lifetime_rules.columns == ["user", "entries"]
+    assert rows_of(mined[0]) == rows_of(Miner(history.before_cutoff()).lifetime_baskets().members)
+    assert set(mined[0].inputFiles()) == set(history.purchases.inputFiles())
