@@ -13,12 +13,13 @@ from cartloom.operators.frames import local_table
 from cartloom.operators.skew import join_by_demand
 from cartloom.plans.definitions import definition_sql
 from cartloom.plans.mining.miner import Miner
-from cartloom.plans.recommendation import cards
+from cartloom.plans.recommendation import cards, evaluation, systems
 from cartloom.plans.recommendation.components import EVALUATED_USERS, Components
 from cartloom.plans.recommendation.history import History
 from cartloom.plans.warehouse.model import open_warehouse
 from cartloom.sources.store import Transaction
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.datasets import line, order, write_extracts
 
 
 @pytest.mark.parametrize(("room", "n_moved"), [(0, 20), (2, 4), (9, 0)])
@@ -139,3 +140,22 @@ def test_lifetime_rules_read_the_stored_purchases(history, monkeypatch):
     assert Components(history).lifetime_rules.columns == ["user", "entries"]
     assert rows_of(mined[0]) == rows_of(Miner(history.before_cutoff()).lifetime_baskets().members)
     assert set(mined[0].inputFiles()) == set(history.purchases.inputFiles())
+
+
+def test_only_heavy_buyers_are_scored_by_a_join(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(evaluation, "TEST_ITEMS_PER_ROW", 2)
+    baskets = {("u", 2017): "a", ("v", 2017): "bc", ("u", 2018): "abcx", ("v", 2018): "ax"}
+    folder = write_extracts(
+        tmp_path,
+        raw_orders=[order(f"{user}{year}", user, f"{year}-06-01") for user, year in baskets],
+        raw_order_items=[
+            line(f"{user}{year}", number, item)
+            for (user, year), items in baskets.items()
+            for number, item in enumerate(items, start=1)
+        ],
+        raw_customers=[{"customer_id": user, "customer_unique_id": user} for user in "uv"],
+    )
+    scored = evaluation.Evaluation(open_warehouse(spark, folder), systems=[systems.MOST_POPULAR])
+    counts = scored.per_user.select("customer_unique_id", "n_recommended", "n_actual", "n_hits")
+    assert rows_of(counts) == [("u", 2, 4, 2), ("v", 1, 2, 1)]
+    assert rows_of(scored._listed.where("bought IS NULL").select("user")) == [("u",)]
