@@ -12,11 +12,13 @@ from cartloom.operators.baskets import Baskets
 from cartloom.operators.frames import local_table
 from cartloom.operators.skew import join_by_demand
 from cartloom.plans.definitions import definition_sql
+from cartloom.plans.mining import segments
 from cartloom.plans.mining.miner import Miner
 from cartloom.plans.recommendation import cards, evaluation, systems
 from cartloom.plans.recommendation.components import EVALUATED_USERS, Components
 from cartloom.plans.recommendation.history import History
 from cartloom.plans.warehouse.model import open_warehouse
+from cartloom.session import temporary_defaults
 from cartloom.sources.store import Transaction
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.datasets import line, order, write_extracts
@@ -159,3 +161,13 @@ def test_only_heavy_buyers_are_scored_by_a_join(spark, tmp_path, monkeypatch):
     counts = scored.per_user.select("customer_unique_id", "n_recommended", "n_actual", "n_hits")
     assert rows_of(counts) == [("u", 2, 4, 2), ("v", 1, 2, 1)]
     assert rows_of(scored._listed.where("bought IS NULL").select("user")) == [("u",)]
+
+
+def test_segment_baskets_lose_their_repeats_where_they_lie(spark, awkward, monkeypatch, capsys):
+    monkeypatch.setattr(segments, "materialize", lambda rows: rows)
+    members = segments.SegmentMiner(Miner.at(spark, awkward)).pooled().product_baskets.members
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        members.explain()
+    after_join, join, _ = capsys.readouterr().out.partition("SortMergeJoin")
+    assert join and "Exchange" not in after_join
+    assert rows_of(members) == rows_of(Miner.at(spark, awkward).product_baskets.members)
