@@ -171,3 +171,11 @@ def test_segment_baskets_lose_their_repeats_where_they_lie(spark, awkward, monke
     after_join, join, _ = capsys.readouterr().out.partition("SortMergeJoin")
     assert join and "Exchange" not in after_join
     assert rows_of(members) == rows_of(Miner.at(spark, awkward).product_baskets.members)
+
+
+def test_only_wanted_products_get_neighbour_lists(spark, history):
+    components = Components(history)
+    every = dict(components.buyer_neighbors(3).collect())
+    some = sorted(every)[::10]
+    wanted = local_table(spark, [(source,) for source in some], "source string")
+    assert dict(components.buyer_neighbors(3, wanted).collect()) == {s: every[s] for s in some}
