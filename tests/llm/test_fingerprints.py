@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartloom.llm import banding
+from cartloom.llm import banding, landmarks
 from cartloom.llm.edit_distance import within_edits
 from cartloom.llm.fingerprints import EditEmbedding, find_edited_copies, likeness
 from cartloom.llm.frames import map_groups
@@ -150,3 +151,11 @@ def test_only_a_part_of_the_texts_is_shuffled_at_a_time(spark, monkeypatch, broa
     found = find_edited_copies(documents(spark, rows + rows[:5])).collect()
     assert dict(row[:2] for row in found) == {n: n - n % 2 for n in range(120)}
     assert max(shuffled) < sum(len(text) for _, text in rows) / 2
+
+
+def test_texts_of_similar_length_share_the_plan_of_their_bands():
+    text, signature = prose(400, 1), landmarks.Landmarks().signature
+    landmarks._band_plan.cache_clear()
+    signatures = b"".join(signature(text[:length]).tobytes() for length in range(1024))
+    assert zlib.crc32(signatures) == 3790880676
+    assert landmarks._band_plan.cache_info().misses <= 80
