@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartloom.llm import banding, landmarks
+from cartloom.llm import banding, edit_distance, landmarks
 from cartloom.llm.edit_distance import within_edits
 from cartloom.llm.fingerprints import EditEmbedding, find_edited_copies, likeness
 from cartloom.llm.frames import map_groups
@@ -153,6 +153,50 @@ def test_only_a_part_of_the_texts_is_shuffled_at_a_time(spark, monkeypatch, broa
     assert max(shuffled) < sum(len(text) for _, text in rows) / 2
 
 
+@pytest.mark.parametrize("length", [0, 63, 64, 150])
+def test_pairs_counted_side_by_side_agree_with_the_full_table(monkeypatch, length):
+    monkeypatch.setattr(edit_distance, "_worth_batching", len)
+    base = prose(40, 1)[:length]
+    texts = [base, base[40:], base + "\x00", "漢" * 70 + base, prose(20, 2), ""]
+    texts += [edited(base + "ab" * seed, seed, seed) for seed in range(1, 20, 3)]
+    pairs = np.array(list(combinations(range(len(texts)), 2)))
+    distances = np.array([brute_force.edit_distance(texts[a], texts[b]) for a, b in pairs])
+    for limits in (distances, np.maximum(distances - 1, 0), distances // 2):
+        assert (edit_distance.surely_apart(texts, pairs, limits) == (distances > limits)).all()
+
+
+def test_lookalikes_are_not_refuted_one_pair_at_a_time(spark):
+    tests = spark.sparkContext.accumulator(0)
+
+    class Counting(EditEmbedding):
+        def confirm(self, first, second):
+            tests.add(1)
+            return super().confirm(first, second)
+
+    texts = [prose(60, seed)[:200] + prose(200, -1000)[:800] for seed in range(100)]
+    texts += [edited(text, 5, 1) for text in texts[:10]]
+    found = find_edited_copies(documents(spark, enumerate(texts)), Counting()).collect()
+    assert dict(row[:2] for row in found) == {n: n % 100 for n in range(110)}
+    assert tests.value < len(texts) ** 2 / 4
+
+
+def test_texts_that_meet_in_a_bucket_but_earn_no_test_are_not_shuffled(spark, monkeypatch):
+    copies = [prose(300, 1), prose(300, 1) + "!"]
+    others = [prose(60, seed)[:200] + prose(200, -1000)[:800] for seed in range(20)]
+    shuffled = set()
+
+    def noted(frame, *arguments):
+        if "text" in frame.columns:
+            shuffled.update(row.text for row in frame.select("text").collect())
+        return map_groups(frame, *arguments)
+
+    monkeypatch.setattr(banding, "map_groups", noted)
+    strict = landmarks.Landmarks(min_agreement=0.9)
+    found = find_edited_copies(documents(spark, enumerate(copies + others)), landmarks=strict)
+    assert [row.component_id for row in sorted(found.collect())] == [0, 0, *range(2, 22)]
+    assert shuffled == set(copies)
+
+
 def test_texts_of_similar_length_share_the_plan_of_their_bands():
     text, signature = prose(400, 1), landmarks.Landmarks().signature
     landmarks._band_plan.cache_clear()
