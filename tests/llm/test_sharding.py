@@ -10,8 +10,10 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cartloom.llm import sharding
 from cartloom.llm.sharding import assign_shards, grant_wishes, group_links, write_shards
 from cartloom.operators.frames import local_table
+from cartloom.sources.scratch import materialize_measured
 from tests.llm.texts import ODD_TEXTS, assert_passed_through, documents, prose
 
 
@@ -93,6 +95,24 @@ def test_odd_rows_get_a_slot_each_and_are_written_in_order(spark, tmp_path):
         assert slots == list(range(n_rows))
 
 
+def test_a_small_graph_is_stored_in_few_files_however_wide_the_session_is(spark, monkeypatch):
+    n_cores, wide, n_files = spark.sparkContext.defaultParallelism, spark.newSession(), []
+    wide.conf.set("spark.sql.shuffle.partitions", 4 * n_cores)
+    wide.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+    def noted(frame, **measures):
+        table, measured = materialize_measured(frame, **measures)
+        n_files.append(len(table.inputFiles()))
+        return table, measured
+
+    monkeypatch.setattr(sharding, "materialize_measured", noted)
+    docs = documents(wide, [(n, prose(10, n % 540)) for n in range(600)])
+    sharded = assign_shards(docs, group_links(docs, F.col("text")), 4).collect()
+    assert len(sharded) == 600 and len(checked_loads(sharded)) == 4
+    assert len({(row.text, row.shard) for row in sharded}) == 540
+    assert max(n_files) <= n_cores
+
+
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert assign_shards(docs, group_links(docs, F.col("text")), 16).collect() == []
